@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausemill.functions import keywords
-from clausemill.functions.patterns import WORD_END, WORD_START
+from clausemill.functions.patterns import WORD_END, WORD_START, Pattern, matches
 from clausemill.functions.text import clause_form, strip
 from clausemill.operators.relational import lookup
 from clausemill.operators.sentences import with_keyword_flags
@@ -55,25 +55,24 @@ def _affected_sentences(sentences: DataFrame, proposals: DataFrame, rules: Rules
         "folder_cik", "sentence", tokens.alias("tokens")
     )
     occurrences = candidates.select("folder_cik", "sentence", F.explode_outer("tokens").alias("token"))
-    today = constant_table(sentences.sparkSession, [(_KEPT_TODAY,) * 3], "token string, term string, category string")
+    today = constant_table(sentences.sparkSession, [(_KEPT_TODAY,)], "token string")
     terms = _searchable_terms(proposals).unionByName(today, allowMissingColumns=True)
     return (
         lookup(occurrences, terms, "token", "inner")
-        .where(F.expr("token = term") | F.rlike(clause_form("sentence"), "regex"))
+        .where(F.isnull("regex") | F.rlike(clause_form("sentence"), "regex"))
         .groupBy("rule_set", "folder_cik", "sentence")
         .agg(*(F.bool_or(F.col("category") == category).alias(category) for category in TERM_CATEGORIES))
     )
 
 
 def _searchable_terms(proposals: DataFrame) -> DataFrame:
-    """The usable terms, each with its longest `token`, which any match holds, and a `regex` that confirms it."""
+    """The usable terms, each with its longest `token` and, unless it is one plain word, a `regex` to confirm it."""
     usable = proposals.where(F.col("category").isin(*TERM_CATEGORIES))
     terms = usable.select("rule_set", "category", clause_form(strip("term")).alias("term")).where("term != ''")
     by_length = F.transform(_tokens("term"), lambda token: F.struct(F.length(token), token.alias("token")))
     escaped = F.regexp_replace("term", r"\p{Punct}", r"\\$0")
-    return terms.distinct().withColumns(
-        {"token": F.array_max(by_length)["token"], "regex": F.concat(F.lit(WORD_START), escaped, F.lit(WORD_END))}
-    )
+    regex = F.when(matches("term", Pattern(r"\W")), F.concat(F.lit(WORD_START), escaped, F.lit(WORD_END)))
+    return terms.distinct().withColumns({"token": F.array_max(by_length)["token"], "regex": regex})
 
 
 def _tokens(text: Column | str) -> Column:

@@ -1,13 +1,15 @@
 """The jobs' results stated in DuckDB SQL, one file per result, as a second definition to test against.
 
-The statements aim to be obvious and make no attempt to scale. A file's first line may name other files
-that it builds on, as in `-- uses: loan_exhibits`. DuckDB's regular expressions know only ASCII classes
-and have no lookaround, so the placeholders below stand for their Unicode forms.
+Each folder is named after the module of its jobs. The statements aim to be obvious and make no attempt
+to scale. A file's first line may name other files that it builds on, as in `-- uses: loan_exhibits`.
+DuckDB's regular expressions know only ASCII classes and have no lookaround, so the placeholders below
+stand for their Unicode forms.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from pathlib import Path
 
 _PLACEHOLDERS = {
@@ -20,21 +22,23 @@ _PLACEHOLDERS = {
 }
 
 
-def statements(*other_folders: Path) -> dict[str, str]:
-    """A self-contained statement over the input tables for each SQL file here and in the other folders."""
+def definitions(*other_folders: Path) -> dict[str, str]:
+    """The SQL files here and in the other folders by name, with their placeholders filled in."""
     files = (file for folder in (Path(__file__).parent, *other_folders) for file in sorted(folder.rglob("*.sql")))
-    texts = {file.stem: _expand(file.read_text(encoding="utf-8")) for file in files}
+    return {
+        file.stem: re.sub(r"\{[a-z]+\}", lambda found: _PLACEHOLDERS[found[0]], file.read_text(encoding="utf-8"))
+        for file in files
+    }
 
-    def needed(name: str) -> list[str]:
-        uses = re.match(r"-- uses: (.*)", texts[name])
-        return [*(step for used in (uses[1].split(", ") if uses else ()) for step in needed(used)), name]
 
-    def compose(name: str) -> str:
-        steps = ",\n".join(f"{step} AS MATERIALIZED (\n{texts[step]})" for step in dict.fromkeys(needed(name)))
-        return f"WITH {steps}\nSELECT * FROM {name}"
+def steps(name: str, known: Mapping[str, str]) -> list[str]:
+    """The definitions that one needs, each after those it builds on, and last the definition itself."""
+    uses = re.match(r"-- uses: (.*)", known[name])
+    needed = (step for used in (uses[1].split(", ") if uses else ()) for step in steps(used, known))
+    return list(dict.fromkeys([*needed, name]))
 
-    return {name: compose(name) for name in texts}
 
-
-def _expand(sql: str) -> str:
-    return re.sub(r"\{[a-z]+\}", lambda placeholder: _PLACEHOLDERS[placeholder[0]], sql)
+def statement(name: str, known: Mapping[str, str]) -> str:
+    """One definition as a self-contained statement over the input tables."""
+    parts = ",\n".join(f"{step} AS MATERIALIZED (\n{known[step]})" for step in steps(name, known))
+    return f"WITH {parts}\nSELECT * FROM {name}"
