@@ -14,9 +14,9 @@ _STRICT_MARKER = r"<(?i:html>|\?xml)"
 _LENIENT_MARKER = r"<(?i:html(?U:[>\s])|\?xml|!doctype html)"
 
 # A comment, a whole script or style element, or a tag.
-_MARKUP = r"<(?:!--.*?-->|(?i:script\b.*?</script\s*>|style\b.*?</style\s*>)|[A-Za-z/!?][^>]*+>)"
-# Filings nest many tags around each word. Cutting at whole runs of them saves handling the empty pieces.
-_MARKUP_RUN = rf"(?s){_MARKUP}(?:\s*+{_MARKUP})*+"
+_MARKUP = r"<(?:!--.*?-->|(?i:script\b.*?</script\s*>|style\b.*?</style\s*>)|[A-Za-z/!?](?>[^>]*)>)"
+# Skips markup and white space, then captures the text up to the next markup without its trailing white space.
+_STRIPPED_PIECE = rf"(?s)(?:(?U:\s+)|{_MARKUP})*+((?:(?U:[^<]*[^<\s])|(?U:\s*+)(?!{_MARKUP})<)*+)"
 _REFERENCE_OR_TEXT = r"&(?:#[0-9]+|#[xX]0*[0-9A-Fa-f]{1,8}|[A-Za-z][A-Za-z0-9]*);|[^&]+|&"
 
 _COMMON_NAMES = ("nbsp", "amp", "quot", "lt", "gt", "ldquo", "rdquo", "lsquo", "rsquo", "mdash", "ndash", "sect", "reg")
@@ -35,7 +35,7 @@ def is_markup(decoded: Column | str, lenient: bool = False) -> Column:
 
 def remove_markup(decoded: Column | str) -> Column:
     """The text between tags, comments, scripts and styles: decoded, stripped and joined by single spaces."""
-    pieces = F.transform(F.split(decoded, _MARKUP_RUN), lambda piece: strip(_decode_references(piece)))
+    pieces = F.transform(F.regexp_extract_all(decoded, F.lit(_STRIPPED_PIECE), 1), _decode_references)
     return F.array_join(F.array_remove(pieces, ""), " ")
 
 
@@ -45,8 +45,8 @@ def plain_text(decoded: Column | str, lenient: bool = False) -> Column:
 
 
 def _decode_references(piece: Column) -> Column:
-    tokens = F.regexp_extract_all(piece, F.lit(_REFERENCE_OR_TEXT), 0)
-    return F.when(piece.contains("&"), F.array_join(F.transform(tokens, _decode_token), "")).otherwise(piece)
+    tokens = F.transform(F.regexp_extract_all(piece, F.lit(_REFERENCE_OR_TEXT), 0), _decode_token)
+    return F.when(piece.contains("&"), strip(F.array_join(tokens, ""))).otherwise(piece)
 
 
 def _decode_token(token: Column) -> Column:

@@ -15,7 +15,9 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 from operator import or_
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,19 +31,22 @@ _WORD_ESCAPES = {
     r"\W": r"[^\p{L}\p{N}_]",
     r"\b": rf"(?:{WORD_START}(?!{WORD_END})|{WORD_END}(?!{WORD_START}))",
 }
-_LOOKUP_WIDTH = 3
+_LOOKUP_WIDTH = 4
 
 
 @dataclass(frozen=True)
 class Pattern:
-    """A Java regular expression and, optionally, literal texts of which every match starts with one."""
+    """A Java regular expression and, optionally, literal texts of which every match starts with one.
+
+    A start may end in a space, which stands for any white space.
+    """
 
     regex: str
     starts: tuple[str, ...] = ()
 
     def for_spark(self) -> str:
         """The expression that Spark runs. Group 1 is the match; the pattern's own groups follow."""
-        regex = re.sub(r"\\.", lambda escape: _WORD_ESCAPES.get(escape[0], escape[0]), self.regex)
+        regex = re.sub(r"(\\b(?=[a-z]{2}))|\\.", _word_escape, self.regex)
         if not self.starts:
             return f"(?isU)({regex})"
         width = min(_LOOKUP_WIDTH, *map(len, self.starts))
@@ -49,9 +54,27 @@ class Pattern:
         return f"{lookup}(?isU)(?<=(?=({regex})).{{{width}}})"
 
 
+def _word_escape(escape: re.Match[str]) -> str:
+    return WORD_START if escape[1] else _WORD_ESCAPES.get(escape[0], escape[0])
+
+
 def _either_case(characters: Iterable[str]) -> str:
     variants = {variant for c in characters for variant in (c, c.lower(), c.upper()) if len(variant) == 1}
-    return "[" + "".join(map(re.escape, sorted(variants))) + "]"
+    return "[" + "".join(r"\p{IsWhite_Space}" if c == " " else re.escape(c) for c in sorted(variants)) + "]"
+
+
+def any_of(phrases: Iterable[str]) -> str:
+    """A regular expression for any of the literal phrases, longest first, with a space for any white space.
+
+    Common beginnings are factored out, so the cost of trying it hardly grows with the number of phrases.
+    """
+    ordered = sorted(set(phrases), reverse=True)
+    shared = commonprefix(ordered)
+    opening = r"\s+".join(map(re.escape, shared.split(" ")))
+    if len(ordered) == 1:
+        return opening
+    rests = groupby((phrase[len(shared) :] for phrase in ordered), key=lambda rest: rest[:1])
+    return f"{opening}(?:{'|'.join(any_of(group) for _, group in rests)})"
 
 
 def whole_words(phrases: Iterable[str]) -> Pattern:
@@ -59,11 +82,11 @@ def whole_words(phrases: Iterable[str]) -> Pattern:
 
     A space in a phrase stands for any run of white space. Without phrases, nothing matches.
     """
-    ordered = sorted({" ".join(phrase.split()) for phrase in phrases} - {""}, key=lambda p: (-len(p), p))
-    if not ordered:
+    spelled = sorted({" ".join(phrase.lower().split()) for phrase in phrases} - {""})
+    if not spelled:
         return Pattern(r"^(?!)")
-    alternatives = "|".join(r"\s+".join(map(re.escape, phrase.split())) for phrase in ordered)
-    return Pattern(f"{WORD_START}(?:{alternatives}){WORD_END}", tuple(phrase.split()[0] for phrase in ordered))
+    starts = tuple("".join(phrase.partition(" ")[:2]) for phrase in spelled)
+    return Pattern(WORD_START + any_of(spelled) + WORD_END, starts)
 
 
 def matches(text: Column | str, *patterns: Pattern) -> Column:

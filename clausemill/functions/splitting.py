@@ -6,15 +6,13 @@ space. Other inner spacing is kept as filed.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clausemill.functions.patterns import WORD_END, WORD_START
+from clausemill.functions.patterns import WORD_END, WORD_START, any_of
 from clausemill.functions.text import replace, strip
 from clausemill.vocabulary import ABBREVIATIONS
 
@@ -28,20 +26,24 @@ class PunctuationSplitter:
     """Ends a sentence at '.', '?' or '!', plus closing quotes and brackets, when white space follows.
 
     A period after a single letter or one of `abbreviations` (in any case) ends nothing, unless the next
-    word is one of `sentence_starters` (in exactly that case).
+    word is one of `sentence_starters` (in exactly that case). The `number_prefixes`, such as 'no', count as
+    abbreviations only before a digit.
     """
 
     abbreviations: tuple[str, ...] = ABBREVIATIONS
     sentence_starters: tuple[str, ...] = ()
+    number_prefixes: tuple[str, ...] = ()
 
     def __call__(self, text: Column) -> Column:
-        short_form = f"[A-Za-z]|(?i:{_any_of(self.abbreviations)})" if self.abbreviations else "[A-Za-z]"
+        short_form = f"[A-Za-z]|(?i:{any_of(self.abbreviations)})" if self.abbreviations else "[A-Za-z]"
         inner_period = rf"\.(?=\s)(?<={WORD_START}(?:{short_form})\.)"
         if self.sentence_starters:
-            inner_period += rf"(?!\s++(?:{_any_of(self.sentence_starters)}){WORD_END})"
+            inner_period += rf"(?!\s++(?:{any_of(self.sentence_starters)}){WORD_END})"
+        if self.number_prefixes:
+            inner_period += rf"|\.(?=\s++\d)(?<={WORD_START}(?i:{any_of(self.number_prefixes)})\.)"
         # The repeat is possessive, which the JVM runs as a loop; a greedy one would overflow its stack.
-        sentence = rf"(?U)(?=\S)(?:[^.?!]+|[.?!](?!{_CLOSERS}\s)|{inner_period})*+(?:[.?!]{_CLOSERS})?"
-        return F.regexp_extract_all(clean_sentence(text), F.lit(sentence), 0)
+        body = rf"(?:[^.?!]*[^.?!\s]|\s++(?!\z)|[.?!](?!{_CLOSERS}\s)|{inner_period})*+"
+        return F.regexp_extract_all(replace(text, "\n", " "), F.lit(rf"(?U)(?=\S){body}(?:[.?!]{_CLOSERS})?"), 0)
 
 
 def split_literal(text: Column) -> Column:
@@ -52,11 +54,3 @@ def split_literal(text: Column) -> Column:
 def clean_sentence(piece: Column) -> Column:
     """The text stripped at both ends, with each line feed turned into a space."""
     return replace(strip(piece), "\n", " ")
-
-
-def _any_of(words: Iterable[str]) -> str:
-    """An alternation that branches on the first letter, so that long learned lists stay cheap."""
-    return "|".join(
-        f"{re.escape(first)}(?:{'|'.join(re.escape(word[1:]) for word in group)})"
-        for first, group in groupby(sorted(words), key=lambda word: word[0])
-    )

@@ -6,6 +6,7 @@ from those counts, whose number grows with the vocabulary and not with the corpu
 - A sentence starter is a capitalized word that mostly stands after a period, and after many different words.
 - An abbreviation is a short word that mostly carries a period, where the text either visibly runs on after
   that period or hardly ever goes on with a sentence starter, as after 'Mr.'.
+- A number prefix is a short ordinary word whose period is nearly always followed by a number, as in 'No. 4'.
 """
 
 from __future__ import annotations
@@ -25,19 +26,21 @@ _WORD_AND_SEQUEL = r"(?sU)(?=(\p{L}++(?:\.(?:\s*+(?:\p{L}++|.))?)?))\p{L}++"
 _PARTS = r"(?sU)\A(\p{L}+)(\.?)(\s*)(.*)"
 
 _IS_ABBREVIATION = """
-    n_total >= 5 AND period_share >= 0.5 AND (
+    period_share >= 0.5 AND (
         (length(word) <= 6 AND run_on_share >= 0.5)
         OR (length(word) <= 4 AND run_on_share >= 0.2)
         OR (length(word) <= 3 AND period_share >= 0.9 AND starter_share <= 0.1))"""
+_IS_NUMBER_PREFIX = "length(word) <= 4 AND number_share >= 0.9"
 _IS_STARTER = "n_predecessors >= 5 AND 2 * n_after_period >= n_total"
 
 
 @dataclass(frozen=True)
 class BoundaryModel:
-    """Tables of `abbreviations` (word, n_total, n_with_period, score) and sentence `starters` (word, n_total)."""
+    """Three tables of (word, n_total). The `abbreviations` also have n_with_period and a score from 0 to 1."""
 
     abbreviations: DataFrame
-    starters: DataFrame
+    sentence_starters: DataFrame
+    number_prefixes: DataFrame
 
     def splitter(self, max_words: int = 5000) -> PunctuationSplitter:
         """A splitter that knows the `max_words` most frequent words of each table, which bounds the plan's size."""
@@ -45,14 +48,19 @@ class BoundaryModel:
         def most_frequent(table: DataFrame) -> tuple[str, ...]:
             return tuple(sorted(row["word"] for row in table.orderBy(F.desc("n_total"), "word").take(max_words)))
 
-        return PunctuationSplitter(most_frequent(self.abbreviations), most_frequent(self.starters))
+        return PunctuationSplitter(**{name: most_frequent(table) for name, table in vars(self).items()})
 
 
 def learn_boundaries(documents: DataFrame, text: str = "text") -> BoundaryModel:
-    """Learns the abbreviations and sentence starters of a corpus."""
+    """Learns the abbreviations, sentence starters and number prefixes of a corpus."""
     counts = materialize(_count_words(documents, text), "words")
     starters = materialize(_sentence_starters(counts), "starters")
-    return BoundaryModel(materialize(_abbreviations(counts, starters), "abbreviations"), starters)
+    evidence = materialize(_period_evidence(counts, starters), "periods")
+    # The share of occurrences whose period does not look like a sentence end, shrunk for rare words.
+    score = "double(n_with_period - n_before_starter) / (n_total + 5) AS score"
+    abbreviations = evidence.where(_IS_ABBREVIATION).selectExpr("word", "n_total", "n_with_period", score)
+    prefixes = evidence.where(f"{_IS_NUMBER_PREFIX} AND NOT ({_IS_ABBREVIATION})").select("word", "n_total")
+    return BoundaryModel(abbreviations, starters, prefixes)
 
 
 def splitter_as_toml(splitter: PunctuationSplitter) -> str:
@@ -64,7 +72,7 @@ def splitter_as_toml(splitter: PunctuationSplitter) -> str:
 def _count_words(documents: DataFrame, text: str) -> DataFrame:
     tokens = documents.select(F.explode(F.regexp_extract_all(text, F.lit(_WORD_AND_SEQUEL), 1)).alias("token"))
     word, period, gap, sequel = (F.regexp_extract("token", _PARTS, group) for group in range(1, 5))
-    runs_on = F.when(gap == "", sequel.rlike(r"\A[,;:\p{L}]")).otherwise(sequel.rlike(r"(?U)\A[\p{Lower}\p{N}$]"))
+    runs_on = F.when(gap == "", sequel.rlike(r"\A[,;:]")).otherwise(sequel.rlike(r"(?U)\A[\p{Lower}\p{N}$]"))
     return (
         tokens.groupBy("token")
         .agg(F.count("*").alias("n"))
@@ -84,20 +92,19 @@ def _sentence_starters(counts: DataFrame) -> DataFrame:
     return totals.join(after_period, F.col("word") == F.col("sequel")).where(_IS_STARTER).select("word", "n_total")
 
 
-def _abbreviations(counts: DataFrame, starters: DataFrame) -> DataFrame:
+def _period_evidence(counts: DataFrame, starters: DataFrame) -> DataFrame:
     flagged = lookup(counts, starters.selectExpr("word AS sequel", "true AS before_starter"), "sequel")
     words = flagged.groupBy(F.lower("word").alias("word")).agg(
         F.sum("n").alias("n_total"),
         F.expr("sum(if(has_period, n, 0)) AS n_with_period"),
         F.expr("sum(if(runs_on, n, 0)) AS n_running_on"),
         F.expr("sum(if(before_starter, n, 0)) AS n_before_starter"),
+        F.expr("sum(if(sequel RLIKE '^[0-9]', n, 0)) AS n_before_number"),
     )
-    shares = words.selectExpr(
+    return words.where("n_with_period >= 5").selectExpr(
         "*",
         "n_with_period / n_total AS period_share",
         "try_divide(n_running_on, n_with_period) AS run_on_share",
         "try_divide(n_before_starter, n_with_period) AS starter_share",
+        "try_divide(n_before_number, n_with_period) AS number_share",
     )
-    # The share of occurrences whose period does not look like a sentence end, shrunk for rare words.
-    score = "double(n_with_period - n_before_starter) / (n_total + 5) AS score"
-    return shares.where(_IS_ABBREVIATION).selectExpr("word", "n_total", "n_with_period", score)

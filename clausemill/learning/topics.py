@@ -27,7 +27,7 @@ def assign_topics(sentences: DataFrame, n_topics: int = 8, n_top_words: int = 5,
         HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="words", outputCol="hashed"),
         IDF(minDocFreq=int(n_sentences * _MIN_WORD_SHARE), inputCol="hashed", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=n_topics, seed=seed, maxIter=15, tol=1e-2, predictionCol="topic"),
+        KMeans(k=n_topics, seed=seed, maxIter=15, tol=1e-2, solver="row", predictionCol="topic"),
     ]
     assigned = Pipeline(stages=steps).fit(worded).transform(worded)
     # One row per topic.

@@ -62,22 +62,22 @@ def frequent_phrases(sentences: DataFrame, length: int = 3, support: float = 0.0
     """Every phrase of `length` words with at least the share `support` of all occurrences, with its count.
 
     Counts are off by at most the share `error`, and no phrase below `support - 2 * error` is reported.
-    The tasks' sketches are merged in two levels, so that no single task receives all of them.
+    The tasks' sketches are merged in a fixed number of groups, so that no single task receives all of them.
     """
-    # A frequent-items sketch with k counters is off by at most 3.5 / k of the total.
-    counters, reported = math.ceil(3.5 / error), math.ceil(1 / (support - 2 * error))
+    # Half of the error goes to the sketch, which is off by 3.5 / counters, and half to cutting its report short.
+    counters, reported = math.ceil(7 / error), math.ceil(2 / error)
     occurrences = sentences.select(
         F.pmod(F.spark_partition_id(), _SKETCH_GROUPS).alias("task_group"),
         F.explode(phrases(words("sentence"), length)).alias("phrase"),
     )
-    merged = (
+    estimates = (
         occurrences.groupBy("task_group")
-        .agg(F.expr(f"approx_top_k_accumulate(phrase, {counters}) AS sketch"), F.count("*").alias("n"))
-        .selectExpr(
-            f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported}) AS top", "sum(n) AS n_total"
-        )
+        .agg(F.expr(f"approx_top_k(phrase, {reported}, {counters}) AS top"), F.count("*").alias("n"))
+        .withColumn("n_total", F.sum("n").over(Window.partitionBy()))
+        .selectExpr("inline(top) AS (phrase, in_group)", "n_total")
+        .groupBy("phrase")
+        .agg(F.sum("in_group").alias("estimate"), F.max("n_total").alias("n_total"))
     )
-    estimates = merged.selectExpr("inline(top) AS (phrase, estimate)", "n_total")
     return estimates.where(F.col("estimate") >= F.col("n_total") * (support - error))
 
 

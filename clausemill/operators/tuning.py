@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from clausemill.functions import keywords
 from clausemill.functions.identifiers import filing_period
-from clausemill.operators.relational import compute_once
+from clausemill.functions.splitting import Splitter
+from clausemill.functions.text import words
+from clausemill.operators.relational import compute_once, lookup
 from clausemill.rules import BASIC_RULES, DEFAULT_RULES, Rules
 from clausemill.sources.tables import constant_table
+from clausemill.sources.workspace import materialize_measuring
 
 
 def compare_rules(sentences: DataFrame, current: Rules = DEFAULT_RULES, basic: Rules = BASIC_RULES) -> DataFrame:
@@ -100,6 +103,23 @@ def length_sweep(sentences: DataFrame, lengths: Sequence[int], rules: Rules = DE
     return _with_zero_rows(sizes, [(length,) for length in lengths], "min_length int")
 
 
+def splitter_recall(documents: DataFrame, true_sentences: DataFrame, splitters: Mapping[str, Splitter]) -> DataFrame:
+    """Per splitter: its sentences, and how many of the distinct true sentences are among them exactly.
+
+    Only letters and digits are compared, as people who copy a sentence change its quotes and spacing.
+    """
+    fingerprint = F.unhex(F.md5(F.array_join(words("sentence", with_digits=True), ""))).alias("fingerprint")
+    truths, n_true = materialize_measuring(true_sentences.select(fingerprint).dropna().distinct(), F.count("*"))
+    splits = (F.struct(F.lit(name), splitter(F.col("text"))) for name, splitter in splitters.items())
+    sentences = documents.select(F.inline(F.array(*splits)).alias("splitter", "sentences")).select(
+        "splitter", F.explode("sentences").alias("sentence")
+    )
+    compared = lookup(sentences.select("splitter", fingerprint), truths.selectExpr("*", "fingerprint AS found"), "fingerprint")
+    counts = compared.groupBy("splitter").agg(F.count("*").alias("n_sentences"), F.count_distinct("found").alias("n_found"))
+    filled = _with_zero_rows(counts, [(name,) for name in splitters], "splitter string")
+    return filled.withColumn("recall", F.try_divide("n_found", F.lit(n_true)))
+
+
 def rule_verdicts(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """Whether `sentence` is accepted by the 'basic' rule, by the 'keywords' alone and by the 'full' rules."""
     return {

@@ -17,11 +17,12 @@ from clausemill.learning.classifier import TextClassifier, area_under_roc, with_
 from clausemill.learning.similarity import nearest_words, word_vectors
 from clausemill.learning.topics import assign_topics
 from clausemill.operators import tuning
-from clausemill.operators.documents import loan_exhibits
+from clausemill.operators.archive import exhibits
+from clausemill.operators.documents import loan_exhibits, with_text
 from clausemill.operators.labels import contract_labels, is_held_out, sentence_labels
 from clausemill.plans.inputs import read_records, read_sentences
 from clausemill.plans.sentences import split_sentences
-from clausemill.rules import DEFAULT_RULES, Rules
+from clausemill.rules import DEFAULT_RULES, SPLITTERS, Rules
 from clausemill.sources.filesystem import SparkPath
 from clausemill.sources.tables import read_corpus, read_table, write_table
 from clausemill.sources.workspace import materialize, scratch_path
@@ -86,7 +87,7 @@ def learn_abbreviations(
 ) -> DataFrame:
     """Learns the corpus's own abbreviations without labels, so that sentence splitting does not break at them.
 
-    Saves them, with the learned sentence starters, as the rules file `<output>/splitter.toml`.
+    Saves them, with the rest of the boundary model, as the rules file `<output>/splitter.toml`.
     """
     model = learn_boundaries(loan_exhibits(read_corpus(spark, data_dir), rules))
     output = output or scratch_path(spark, "boundaries")
@@ -103,6 +104,17 @@ def split_sentences_learned(spark: SparkSession, data_dir: str, *, rules: Rules
     return split_sentences(spark, data_dir, rules=replace(rules, splitter=model.splitter()))
 
 
+def splitter_accuracy(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Compares the fixed, literal and learned splitters by how many hand-copied sentences each cuts out exactly.
+
+    Every later rule depends on the boundaries, so this is the evidence for choosing `Rules.splitter`.
+    """
+    files = read_corpus(spark, data_dir)
+    splitters = {**SPLITTERS, "learned": learn_boundaries(loan_exhibits(files, rules)).splitter()}
+    copied = read_table(spark, data_dir, "sentence_reviews")
+    return tuning.splitter_recall(with_text(exhibits(files), rules), copied, splitters)
+
+
 def sentence_topics(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, n_topics: int = 8) -> DataFrame:
     """Sorts the distinct extracted sentences into themes by their wording alone, and names each by its words."""
     return assign_topics(_count_firms(read_records(spark, data_dir, rules)), n_topics)

@@ -7,6 +7,8 @@ import re
 import tomllib
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
+from typing import Any
 
 from clausemill import vocabulary
 from clausemill.functions.patterns import Pattern, whole_words
@@ -86,40 +88,59 @@ class Rules:
 
     def without_noise(self, *names: str) -> Rules:
         """These rules with the named noise rules switched off."""
-        if unknown := set(names) - set(self.noise):
-            raise ValueError(f"No such noise rule: {', '.join(sorted(unknown))}")
+        _check_names("noise rule", names, self.noise)
         return replace(self, noise={name: rule for name, rule in self.noise.items() if name not in names})
 
     @classmethod
     def from_toml(cls, document: str) -> Rules:
         """The built-in rules as changed by a TOML document; `examples/rules.toml` shows every setting."""
         settings = tomllib.loads(document)
-        added, noise = settings.pop("add", {}), settings.pop("noise", {})
+        added, noise = _word_lists(settings.pop("add", {})), _expect(dict, settings.pop("noise", {}))
         readers = {
-            "loan_words": tuple,
-            "core": lambda regexes: tuple(map(Pattern, regexes)),
-            "party": parse_terms,
-            "operational": parse_terms,
-            "min_length": int,
-            "date_window": int,
+            "loan_words": _word_list,
+            "core": lambda regexes: tuple(map(Pattern, _word_list(regexes))),
+            "party": lambda groups: parse_terms(_word_lists(groups)),
+            "operational": lambda groups: parse_terms(_word_lists(groups)),
+            "min_length": partial(_expect, int),
+            "date_window": partial(_expect, int),
             "splitter": _read_splitter,
-            "lenient_markup": bool,
+            "lenient_markup": partial(_expect, bool),
         }
-        if unknown := (set(settings) - set(readers)) | (set(added) - set(TERM_CATEGORIES)):
-            raise ValueError(f"No such setting: {', '.join(sorted(unknown))}")
+        _check_names("setting", settings, readers)
+        _check_names("category", added, TERM_CATEGORIES)
         rules = cls(**{name: readers[name](value) for name, value in settings.items()})
         for name, regex in noise.items():
             if regex is not True:
-                rules = rules.with_noise(name, regex) if regex else rules.without_noise(name)
+                rules = rules.with_noise(name, _expect(str, regex)) if regex else rules.without_noise(name)
         return rules.with_terms(**added)
 
 
-def _read_splitter(setting: str | Mapping[str, list[str]]) -> Splitter:
-    if not isinstance(setting, str):
-        return PunctuationSplitter(**{name: tuple(words) for name, words in setting.items()})
-    if setting not in SPLITTERS:
-        raise ValueError(f"No such splitter: {setting}")
-    return SPLITTERS[setting]
+def _read_splitter(setting: object) -> Splitter:
+    if isinstance(setting, str):
+        _check_names("splitter", [setting], SPLITTERS)
+        return SPLITTERS[setting]
+    lists = _word_lists(setting)
+    _check_names("splitter setting", lists, vars(PunctuationSplitter()))
+    return PunctuationSplitter(**lists)
+
+
+def _check_names(what: str, names: Iterable[str], known: Iterable[str]) -> None:
+    if unknown := set(names) - set(known):
+        raise ValueError(f"No such {what}: {', '.join(sorted(unknown))}")
+
+
+def _expect(kind: type, value: Any) -> Any:
+    if not isinstance(value, kind):
+        raise ValueError(f"Expected a value of type {kind.__name__} in the rules, not {value!r}")
+    return value
+
+
+def _word_list(value: object) -> tuple[str, ...]:
+    return tuple(_expect(str, word) for word in _expect(list, value))
+
+
+def _word_lists(value: object) -> dict[str, tuple[str, ...]]:
+    return {name: _word_list(words) for name, words in _expect(dict, value).items()}
 
 
 DEFAULT_RULES = Rules()

@@ -26,14 +26,15 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def list_folders(root_uri: str, recursive: bool, folders: Batches) -> Batches:
-    """Turns folders' `path` into the (path, is_folder) of their entries."""
+    """Turns folders' `path` into the (path, is_folder, fetched_at) of their entries, by modification time."""
     store, root = _open(root_uri)
     for batch in folders:
         selectors = (fs.FileSelector(root + path, True, recursive) for path in batch["path"].to_pylist())
         entries = [entry for selector in selectors for entry in store.get_file_info(selector)]
         paths = pa.array([entry.path[len(root) :] for entry in entries], pa.string())
         kinds = pa.array([entry.type == fs.FileType.Directory for entry in entries], pa.bool_())
-        yield pa.record_batch({"path": paths, "is_folder": kinds})
+        times = pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC"))
+        yield pa.record_batch({"path": paths, "is_folder": kinds, "fetched_at": times})
 
 
 def read_files(root_uri: str, files: Batches) -> Batches:

@@ -35,6 +35,8 @@ class SparkPath:
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.uri()} does not exist")
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -32,10 +32,11 @@ def list_folders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_files(folders: DataFrame, root: str) -> DataFrame:
-    """The key of every file in the folders' filings. The names of deeper files hold a '/'."""
+    """The key and `fetched_at` of every file in the folders' filings. The names of deeper files hold a '/'."""
     filings = _list(_scatter(folders.selectExpr("folder_cik AS path")), root).where("is_folder")
     files = _list(_scatter(filings), root, recursive=True).where("NOT is_folder")
-    return files.select(*(F.split("path", "/", 3)[level].alias(name) for level, name in enumerate(FILE_KEY)))
+    key = (F.split("path", "/", 3)[level].alias(name) for level, name in enumerate(FILE_KEY))
+    return files.select(*key, "fetched_at")
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
@@ -47,17 +48,17 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file of the tree as (folder_cik, filing_id, file_name, content)."""
-    return read_files(list_files(list_folders(spark, root), root), root)
+    """Every file of the tree as a row of the attachments table."""
+    return read_files(list_files(list_folders(spark, root), root), root).select(*FILE_KEY, "content", "fetched_at")
 
 
 def read_envelopes(folders: DataFrame, root: str) -> DataFrame:
-    """The full submission files as (path, folder_cik, raw): '.txt' files beside the filings or named after one."""
-    beside = _list(_scatter(folders.selectExpr("folder_cik AS path")), root).where("NOT is_folder").select("path")
-    inside = list_files(folders, root).where(is_envelope_copy()).select(_path())
+    """The folders' rows of the envelopes table: the '.txt' files beside their filings or named after one."""
+    beside = _list(_scatter(folders.selectExpr("folder_cik AS path")), root).where("NOT is_folder").drop("is_folder")
+    inside = list_files(folders, root).where(is_envelope_copy()).select(_path(), "fetched_at")
     raw = F.when(F.isnotnull("content"), decode_utf8(F.col("content")))
     files = _read(beside.union(inside).where(is_plain_text("path")), root)
-    return files.select("path", F.substring_index("path", "/", 1).alias("folder_cik"), raw.alias("raw"))
+    return files.select("path", F.substring_index("path", "/", 1).alias("folder_cik"), raw.alias("raw"), "fetched_at")
 
 
 def is_storable() -> Column:
@@ -86,7 +87,7 @@ def _path() -> Column:
 
 def _list(folders: DataFrame, root: str, recursive: bool = False) -> DataFrame:
     task = partial(file_tasks.list_folders, SparkPath(folders.sparkSession, root).uri(), recursive)
-    return folders.select("path").mapInArrow(task, "path string, is_folder boolean")
+    return folders.select("path").mapInArrow(task, "path string, is_folder boolean, fetched_at timestamp")
 
 
 def _read(files: DataFrame, root: str) -> DataFrame:

@@ -48,7 +48,7 @@ NOISE_RULES = {
     "table": (
         Pattern(
             r"-{5}|\bpage\s+\d|\bvendor\s+id\b|\bap\s+aging\b|\btotal\s+[\d,]",
-            starts=("-----", "page", "vendor", "ap", "total"),
+            starts=("-----", "page", "vendor", "ap ", "total"),
         ),
         Pattern(r"^\s*\w+\s+[\d,.]+\s"),
     ),

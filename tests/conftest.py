@@ -2,7 +2,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from clausemill.sources.tables import constant_table
 from tests import awkward_archive
 from tests.support import start_spark, write_tables
 
@@ -34,3 +36,14 @@ def empty_dir(tmp_path_factory) -> str:
 def tables(tmp_path_factory):
     """Writes the given rows as input tables into a new folder and returns that folder."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture(scope="session")
+def evaluate(spark):
+    """Applies a column function to each of the values and returns the results in order."""
+
+    def apply(function, values, kind="string"):
+        rows = constant_table(spark, [(value,) for value in values], f"value {kind}").coalesce(1)
+        return [row[0] for row in rows.select(function(F.col("value"))).collect()]
+
+    return apply

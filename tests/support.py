@@ -7,14 +7,17 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from clausemill import get_session
 from clausemill.plans import sql
+from clausemill.sources.filesystem import SparkPath
 from clausemill.sources.tables import SCHEMAS, table_path
 
 NOON = datetime(2020, 1, 1, 12, tzinfo=UTC)
@@ -49,6 +52,20 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def crash_at_commit(table: str) -> Iterator[None]:
+    """Makes the enclosed code fail after it has written rows to a stored table, but before it commits them."""
+    write_text = SparkPath.write_text
+
+    def write_unless_commit(path: SparkPath, text: str) -> None:
+        if f"{table}/commits/" in path.uri():
+            raise OSError("simulated crash")
+        write_text(path, text)
+
+    with patch.object(SparkPath, "write_text", write_unless_commit), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(", ")))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
