@@ -8,12 +8,15 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import chain
 from typing import Any
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from clausemill import streaming
+from clausemill.functions.patterns import matches
 from clausemill.ingest import ingest
 from clausemill.operators.submissions import ALL_8K_FILINGS, FilingSelection
 from clausemill.plans import JOBS
@@ -99,7 +102,8 @@ def _parser() -> argparse.ArgumentParser:
 def _build(args: argparse.Namespace) -> None:
     spark = get_session()
     options = _rule_options(spark, args)
-    build(spark, BuildConfig(args.archive, args.output, args.names, args.envelopes, output_format=args.format, **options))
+    locations = (args.archive, args.output, args.names, args.envelopes)
+    build(spark, BuildConfig(*locations, output_format=args.format, **options))
 
 
 def _unpack(args: argparse.Namespace) -> None:
@@ -144,7 +148,15 @@ def _check_options(job: str, options: dict[str, Any], parameters: dict[str, Any]
 
 
 def _rule_options(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
-    return {"rules": Rules.from_toml(SparkPath(spark, args.rules).read_text())} if args.rules else {}
+    if not args.rules:
+        return {}
+    rules = Rules.from_toml(SparkPath(spark, args.rules).read_text())
+    for pattern in chain(rules.core, *rules.noise.values()):
+        try:
+            spark.range(1).select(matches(F.lit(""), pattern)).first()
+        except PySparkException as error:
+            raise ValueError(f"Not a valid regular expression: {pattern.regex}") from error
+    return {"rules": rules}
 
 
 def _selection(args: argparse.Namespace, default: FilingSelection) -> FilingSelection:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from html.entities import html5, name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,15 +14,19 @@ _STRICT_MARKER = r"<(?i:html>|\?xml)"
 _LENIENT_MARKER = r"<(?i:html(?U:[>\s])|\?xml|!doctype html)"
 
 # A comment, a whole script or style element, or a tag.
-_MARKUP = r"<(?:!--.*?-->|(?i:script\b.*?</script\s*>|style\b.*?</style\s*>)|[A-Za-z/!?](?>[^>]*)>)"
+_MARKUP = r"<(?:!--.*?-->|(?i:script\b.*?</script\s*>|style\b.*?</style\s*>)|[A-Za-z/!?][^>]*>)"
 # Skips markup and white space, then captures the text up to the next markup without its trailing white space.
-_STRIPPED_PIECE = rf"(?s)(?:(?U:\s+)|{_MARKUP})*+((?:(?U:[^<]*[^<\s])|(?U:\s*+)(?!{_MARKUP})<)*+)"
+_STRIPPED_PIECE = rf"(?s)(?:{_MARKUP}|(?U:\s+))*+((?:(?U:[^<]*[^<\s])|(?U:\s*+)(?!{_MARKUP})<)*+)"
 _REFERENCE_OR_TEXT = r"&(?:#[0-9]+|#[xX]0*[0-9A-Fa-f]{1,8}|[A-Za-z][A-Za-z0-9]*);|[^&]+|&"
 
-_COMMON_NAMES = ("nbsp", "amp", "quot", "lt", "gt", "ldquo", "rdquo", "lsquo", "rsquo", "mdash", "ndash", "sect", "reg")
-_NAMED_REFERENCES = {
-    f"&{name};": html5[f"{name};"]
-    for name in (*_COMMON_NAMES, *name2codepoint, *(name[:-1] for name in html5 if name.endswith(";")))
+_NAMED_REFERENCES = {f"&{name}": text for name, text in html5.items() if name.endswith(";")}
+# Nearly all references in filings stand for one of these characters, so their spellings are tried first.
+_COMMON_NAMES = ("nbsp", "ldquo", "rdquo", "amp", "rsquo", "quot", "mdash", "lt", "gt", "ndash", "lsquo", "sect", "reg")
+_COMMON_REFERENCES = {
+    spelling: character
+    for name in _COMMON_NAMES
+    for character in html5[f"{name};"]
+    for spelling in (f"&{name};", f"&#{ord(character)};", f"&#{ord(character.encode('cp1252'))};")
 }
 # Browsers read the numbers 128 to 159 as Windows-1252, and filings rely on it for quotes and dashes.
 _WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
@@ -52,11 +56,10 @@ def _decode_references(piece: Column) -> Column:
 def _decode_token(token: Column) -> Column:
     digits = F.btrim(token, F.lit("&#xX;"))
     number = F.when(F.substring(token, 3, 1).isin("x", "X"), F.conv(digits, 16, 10)).otherwise(digits)
-    return (
-        F.when(token.startswith("&#"), bind(number.try_cast("int"), _character))
-        .when(token.startswith("&"), F.coalesce(F.try_element_at(constant_map(_NAMED_REFERENCES), token), token))
-        .otherwise(token)
-    )
+    named = F.coalesce(F.try_element_at(constant_map(_NAMED_REFERENCES), token), token)
+    decoded = F.when(token.startswith("&#"), bind(number.try_cast("int"), _character)).otherwise(named)
+    common = F.try_element_at(constant_map(_COMMON_REFERENCES), token)
+    return F.when(token.startswith("&") & token.endswith(";"), F.coalesce(common, decoded)).otherwise(token)
 
 
 def _character(code: Column) -> Column:

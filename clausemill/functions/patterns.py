@@ -38,17 +38,20 @@ _LOOKUP_WIDTH = 4
 class Pattern:
     """A Java regular expression and, optionally, literal texts of which every match starts with one.
 
-    A start may end in a space, which stands for any white space.
+    A start may end in a space, which stands for any white space. `anchored` promises that the expression
+    can only match at the beginning of the text. Neither changes what matches; both make searching faster.
     """
 
     regex: str
     starts: tuple[str, ...] = ()
+    anchored: bool = False
 
     def for_spark(self) -> str:
         """The expression that Spark runs. Group 1 is the match; the pattern's own groups follow."""
         regex = re.sub(r"(\\b(?=[a-z]{2}))|\\.", _word_escape, self.regex)
         if not self.starts:
-            return f"(?isU)({regex})"
+            # The JVM notices an anchor only outside of all groups.
+            return f"{'^' if self.anchored else ''}(?isU)({regex})"
         width = min(_LOOKUP_WIDTH, *map(len, self.starts))
         lookup = "".join(_either_case(start[i] for start in self.starts) for i in range(width))
         return f"{lookup}(?isU)(?<=(?=({regex})).{{{width}}})"
@@ -91,15 +94,20 @@ def whole_words(phrases: Iterable[str]) -> Pattern:
 
 def matches(text: Column | str, *patterns: Pattern) -> Column:
     """Whether any pattern matches anywhere. Patterns that name their starts share one pass over the text."""
-    searches = [pattern for pattern in patterns if not pattern.starts]
-    if shared := [pattern for pattern in patterns if pattern.starts]:
-        starts = tuple(start for pattern in shared for start in pattern.starts)
-        searches.insert(0, Pattern("|".join(f"(?:{pattern.regex})" for pattern in shared), starts))
+    searches = [pattern for pattern in patterns if not (pattern.starts or pattern.anchored)]
+    if scanned := [pattern for pattern in patterns if pattern.starts]:
+        searches.insert(0, Pattern(_union(scanned), tuple(start for pattern in scanned for start in pattern.starts)))
+    if anchored := [pattern for pattern in patterns if pattern.anchored]:
+        searches.insert(0, Pattern(f"^(?:{_union(anchored)})", anchored=True))
     if not searches:
         return F.lit(False)
     return reduce(or_, (F.rlike(text, F.lit(search.for_spark())) for search in searches))
 
 
+def _union(patterns: Iterable[Pattern]) -> str:
+    return "|".join(f"(?:{pattern.regex})" for pattern in patterns)
+
+
 def first_match(text: Column | str, pattern: Pattern, group: int = 0) -> Column:
     """The leftmost match, or one of its groups; '' if there is none."""
     return F.regexp_extract(text, pattern.for_spark(), group + 1)

@@ -35,6 +35,10 @@ class PunctuationSplitter:
     number_prefixes: tuple[str, ...] = ()
 
     def __call__(self, text: Column) -> Column:
+        return self.cut(replace(text, "\n", " "))
+
+    def cut(self, text: Column) -> Column:
+        """The sentences as filed: stripped, but still with their line feeds."""
         short_form = f"[A-Za-z]|(?i:{any_of(self.abbreviations)})" if self.abbreviations else "[A-Za-z]"
         inner_period = rf"\.(?=\s)(?<={WORD_START}(?:{short_form})\.)"
         if self.sentence_starters:
@@ -42,8 +46,8 @@ class PunctuationSplitter:
         if self.number_prefixes:
             inner_period += rf"|\.(?=\s++\d)(?<={WORD_START}(?i:{any_of(self.number_prefixes)})\.)"
         # The repeat is possessive, which the JVM runs as a loop; a greedy one would overflow its stack.
-        body = rf"(?:[^.?!]*[^.?!\s]|\s++(?!\z)|[.?!](?!{_CLOSERS}\s)|{inner_period})*+"
-        return F.regexp_extract_all(replace(text, "\n", " "), F.lit(rf"(?U)(?=\S){body}(?:[.?!]{_CLOSERS})?"), 0)
+        body = rf"(?:[^.?!]*[^.?!\s]|[.?!]+(?!{_CLOSERS}\s)|{inner_period}|\s++(?!\z))*+"
+        return F.regexp_extract_all(text, F.lit(rf"(?U)(?=\S){body}(?:[.?!]{_CLOSERS})?"), 0)
 
 
 def split_literal(text: Column) -> Column:

@@ -25,7 +25,8 @@ def strip(text: Column | str) -> Column:
 
 def collapse_spaces(text: Column | str) -> Column:
     """The text with each run of Unicode white space turned into one space."""
-    return F.regexp_replace(text, r"(?U) \s+|[^ \S]\s*", " ")
+    # Single spaces, by far the most common runs, are left unmatched.
+    return F.regexp_replace(text, r"(?U)\s(?:\s+|(?<! ))", " ")
 
 
 def clause_form(text: Column | str) -> Column:
@@ -76,16 +77,11 @@ def words(text: Column | str, with_digits: bool = False) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+" if with_digits else r"\p{L}+"), 0)
 
 
-def runs(tokens: Column | str, length: int) -> Column:
-    """Every run of `length` consecutive tokens, each as an array."""
+def with_word_pairs(tokens: Column | str) -> Column:
+    """The tokens, followed by each two consecutive ones joined by a space."""
 
-    def slide(items: Column) -> Column:
-        starts = F.slice(items, 1, F.greatest(F.size(items) - (length - 1), F.lit(0)))
-        return F.transform(starts, lambda _, i: F.slice(items, i + 1, length))
+    def extend(items: Column) -> Column:
+        successors = F.slice(items, 2, F.size(items))
+        return F.concat(items, F.transform(successors, lambda token, i: F.concat_ws(" ", F.get(items, i), token)))
 
-    return bind(tokens, slide)
-
-
-def phrases(tokens: Column | str, length: int) -> Column:
-    """Every run of `length` consecutive tokens, each joined by single spaces."""
-    return F.transform(runs(tokens, length), lambda run: F.array_join(run, " "))
+    return bind(tokens, extend)

@@ -22,11 +22,11 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Batch:
-    """Unfinished firms of one hash bucket, and the number under which their rows are stored."""
+    """Unfinished firms of one hash bucket, their files, and the number under which their rows are stored."""
 
     number: int
-    bucket: int
     firms: DataFrame
+    files: DataFrame
 
 
 class BatchedRun:
@@ -56,18 +56,23 @@ class BatchedRun:
 
     def pending_batches(self) -> list[Batch]:
         """The batches that are left, in the order in which they must be written and recorded."""
-        firms = firm_folders(self._files).join(self.finished.read().withColumn("done", F.lit(True)), "folder_cik", "left")
-        unfinished = firms.where("done IS NULL").select("folder_cik", self._bucket.alias("bucket"))
-        pending, buckets = materialize_measuring(unfinished, F.collect_set("bucket"), "firms")
-        return [
-            Batch(number, bucket, pending.where(F.col("bucket") == bucket).select("folder_cik"))
-            for number, bucket in enumerate(sorted(buckets), start=self._n_recorded() + 1)
-        ]
+        finished = self.finished.read().withColumn("done", F.lit(True))
+        firms = firm_folders(self._files).join(finished, "folder_cik", "left").fillna({"done": False})
+        firms, states = materialize_measuring(firms, F.collect_set(F.struct(self._bucket, "done")), "firms")
+        batches = []
+        for number, bucket in enumerate(sorted(b for b, done in states if not done), start=self._n_recorded() + 1):
+            unfinished = firms.where(self._bucket == bucket).where("NOT done").select("folder_cik")
+            files = self._files.where(self._bucket == bucket)
+            # A bucket is partly finished only if firms were added, or the number of batches changed.
+            if (bucket, True) in states:
+                files = lookup(files, unfinished, "folder_cik", "left_semi")
+            batches.append(Batch(number, unfinished, files))
+        return batches
 
     def write(self, batch: Batch) -> None:
         """Mines the batch and stores its rows."""
-        files = lookup(self._files.where(self._bucket == batch.bucket), batch.firms, "folder_cik", "left_semi")
-        write_table(build_dataset(extract_records(files, self._rules), self._name_lines), self._folder(batch.number))
+        rows = build_dataset(extract_records(batch.files, self._rules), self._name_lines)
+        write_table(rows, self._folder(batch.number))
 
     def record(self, batch: Batch) -> None:
         """Marks the batch's firms as finished, also those without rows."""
@@ -78,7 +83,9 @@ class BatchedRun:
         """The rows of all recorded batches."""
         spark = self._files.sparkSession
         folders = [self._folder(number) for number in range(1, self._n_recorded() + 1)]
-        return spark.read.schema(DATASET_SCHEMA).parquet(*folders) if folders else constant_table(spark, [], DATASET_SCHEMA)
+        if not folders:
+            return constant_table(spark, [], DATASET_SCHEMA)
+        return spark.read.schema(DATASET_SCHEMA).parquet(*folders)
 
     def _n_recorded(self) -> int:
         return int(self.finished.last_label() or 0)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from clausemill.sources import tree
 from clausemill.sources.name_file import read_name_file
 from clausemill.sources.tables import table_path, write_table
 
+logger = logging.getLogger(__name__)
+
 
 def ingest(spark: SparkSession, root: str, data_dir: str, name_file: str | None = None) -> None:
     """Writes the tables `attachments`, `envelopes` and `firm_map` into `data_dir`, in place of earlier ones."""
@@ -16,3 +20,4 @@ def ingest(spark: SparkSession, root: str, data_dir: str, name_file: str | None
     lines = read_name_file(spark, name_file).orderBy("line_no")
     numbered = lines.selectExpr("monotonically_increasing_id() line_no", "cik", "company_name", "string(NULL) ticker")
     write_table(numbered, table_path(data_dir, "firm_map"))
+    logger.info("Wrote the tables attachments, envelopes and firm_map to %s", data_dir)

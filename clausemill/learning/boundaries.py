@@ -25,11 +25,12 @@ from clausemill.sources.workspace import materialize
 _WORD_AND_SEQUEL = r"(?sU)(?=(\p{L}++(?:\.(?:\s*+(?:\p{L}++|.))?)?))\p{L}++"
 _PARTS = r"(?sU)\A(\p{L}+)(\.?)(\s*)(.*)"
 
+# Longer words need stronger evidence. So do single letters, at which the splitter never breaks anyway.
 _IS_ABBREVIATION = """
     period_share >= 0.5 AND (
-        (length(word) <= 6 AND run_on_share >= 0.5)
-        OR (length(word) <= 4 AND run_on_share >= 0.2)
-        OR (length(word) <= 3 AND period_share >= 0.9 AND starter_share <= 0.1))"""
+        (length(word) <= 6 AND period_share >= 0.95 AND run_on_share >= 0.5)
+        OR (length(word) BETWEEN 2 AND 4 AND run_on_share >= 0.2)
+        OR (length(word) BETWEEN 2 AND 3 AND period_share >= 0.9 AND starter_share <= 0.1 AND spaced_share >= 0.5))"""
 _IS_NUMBER_PREFIX = "length(word) <= 4 AND number_share >= 0.9"
 _IS_STARTER = "n_predecessors >= 5 AND 2 * n_after_period >= n_total"
 
@@ -76,7 +77,8 @@ def _count_words(documents: DataFrame, text: str) -> DataFrame:
     return (
         tokens.groupBy("token")
         .agg(F.count("*").alias("n"))
-        .select(word.alias("word"), (period != "").alias("has_period"), sequel.alias("sequel"), runs_on.alias("runs_on"), "n")
+        .withColumns({"word": word, "has_period": period != "", "gap": gap, "sequel": sequel, "runs_on": runs_on})
+        .drop("token")
     )
 
 
@@ -97,6 +99,7 @@ def _period_evidence(counts: DataFrame, starters: DataFrame) -> DataFrame:
     words = flagged.groupBy(F.lower("word").alias("word")).agg(
         F.sum("n").alias("n_total"),
         F.expr("sum(if(has_period, n, 0)) AS n_with_period"),
+        F.expr("sum(if(gap != '', n, 0)) AS n_spaced"),
         F.expr("sum(if(runs_on, n, 0)) AS n_running_on"),
         F.expr("sum(if(before_starter, n, 0)) AS n_before_starter"),
         F.expr("sum(if(sequel RLIKE '^[0-9]', n, 0)) AS n_before_number"),
@@ -104,6 +107,7 @@ def _period_evidence(counts: DataFrame, starters: DataFrame) -> DataFrame:
     return words.where("n_with_period >= 5").selectExpr(
         "*",
         "n_with_period / n_total AS period_share",
+        "try_divide(n_spaced, n_with_period) AS spaced_share",
         "try_divide(n_running_on, n_with_period) AS run_on_share",
         "try_divide(n_before_starter, n_with_period) AS starter_share",
         "try_divide(n_before_number, n_with_period) AS number_share",

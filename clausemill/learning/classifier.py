@@ -13,20 +13,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clausemill.functions.expressions import bind
-from clausemill.functions.text import phrases, words
+from clausemill.functions.text import with_word_pairs, words
+from clausemill.sources.filesystem import SparkPath
 from clausemill.sources.tables import constant_table
 from clausemill.sources.workspace import scratch_path
 
 THRESHOLD = 0.5
 
-_N_FEATURES = 2**17
+_N_FEATURES = 2**15
 _SCORE_STEPS = 10_000
 
 
-def with_features(rows: DataFrame, text: str) -> DataFrame:
-    """Adds `features`: which words and word pairs the whole text holds, ignoring case and spacing."""
-    terms = rows.withColumn("terms", bind(words(text), lambda tokens: F.concat(tokens, phrases(tokens, 2))))
+def with_features(rows: DataFrame, text: str, word_pairs: bool = True) -> DataFrame:
+    """Adds `features`: which words the whole text holds and, worthwhile for short texts, which word pairs."""
+    terms = rows.withColumn("terms", F.array_distinct(with_word_pairs(words(text)) if word_pairs else words(text)))
     hashed = HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="terms", outputCol="hashed").transform(terms)
     return Normalizer(inputCol="hashed", outputCol="features").transform(hashed).drop("terms", "hashed")
 
@@ -39,14 +39,16 @@ class TextClassifier:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, path: str | None = None, regularization: float = 1e-4, iterations: int = 20
+        cls, examples: DataFrame, path: str | None = None, regularization: float = 1e-4, iterations: int = 30
     ) -> TextClassifier:
         """Learns from rows with `features` and a boolean `label`, and saves the model in place of an earlier one."""
         path = path or scratch_path(examples.sparkSession, "model")
+        if SparkPath(examples.sparkSession, path).names() not in ([], ["data", "metadata"]):
+            raise FileExistsError(f"{path} holds something other than a saved model")
         # One blank example of each class keeps the problem solvable when a class, or every example, is missing.
         blanks = constant_table(examples.sparkSession, [("", True), ("", False)], "text string, label boolean")
-        training = examples.select("features", "label").union(with_features(blanks, "text").select("features", "label"))
-        learner = LogisticRegression(regParam=regularization, maxIter=iterations, standardization=False)
+        training = examples.select("label", "features").union(with_features(blanks.coalesce(1), "text").drop("text"))
+        learner = LogisticRegression(regParam=regularization, maxIter=iterations, tol=1e-3, standardization=False)
         learner.fit(training.withColumn("label", F.col("label").cast("double"))).write().overwrite().save(path)
         # The saved copy is used because a fresh model holds on to its session, which cannot always be sent to tasks.
         return cls.load(path)

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clausemill.functions.text import words
 from clausemill.operators.relational import lookup, top_per_group
+from clausemill.operators.sentences import explode_words, word_at
 from clausemill.sources.workspace import materialize, materialize_measuring
 
 _OFFSETS = (-2, -1, 1, 2)
@@ -24,13 +24,10 @@ def word_vectors(sentences: DataFrame, min_count: int = 5) -> DataFrame:
 
     Each distinct sentence counts once, so that boilerplate does not define a word.
     """
-    neighbours = ", ".join(f"concat('{offset} ', coalesce(get(words, i + {offset}), ''))" for offset in _OFFSETS)
+    neighbours = F.array(*(F.concat_ws(" ", F.lit(str(offset)), word_at(offset)) for offset in _OFFSETS))
     pairs = (
-        sentences.select("sentence")
-        .distinct()
-        .select(words("sentence").alias("words"))
-        .selectExpr(f"inline(transform(words, (word, i) -> struct(word, array({neighbours}) AS contexts)))")
-        .select("word", F.explode_outer("contexts").alias("context"))
+        explode_words(sentences.select("sentence").distinct())
+        .select("word", F.explode(neighbours).alias("context"))
         .groupBy("word", "context")
         .agg(F.count("*").cast("double").alias("n"))
     )

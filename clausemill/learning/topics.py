@@ -1,45 +1,53 @@
-"""Sorting sentences into themes: k-means on their words, weighted by rarity and scaled to unit length."""
+"""Sorting sentences into themes: k-means by the cosine between their words, weighted by rarity."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clausemill.functions.text import words
 from clausemill.operators.relational import top_per_group
-from clausemill.sources.workspace import materialize_measuring
+from clausemill.sources.workspace import materialize, materialize_measuring
 
-_N_FEATURES = 2**14
+_N_FEATURES = 2**13
 # Rarer words, which are mostly names, say nothing about a theme.
 _MIN_WORD_SHARE = 0.005
 
 
 def assign_topics(sentences: DataFrame, n_topics: int = 8, n_top_words: int = 5, seed: int = 0) -> DataFrame:
     """Adds to distinct sentences their `topic`, numbered from 0, and that topic's `top_words`."""
-    worded = sentences.withColumn("words", F.array_distinct(words("sentence")))
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    worded = sentences.withColumn("words", F.array_except(words("sentence"), stop_words))
     worded, n_sentences = materialize_measuring(worded, F.count("*"), "sentences")
     if n_sentences == 0:
         return worded.drop("words").withColumns({"topic": F.lit(0), "top_words": F.lit("")})
+
+    features = _with_features(worded, min_sentences=int(n_sentences * _MIN_WORD_SHARE))
+    clusterer = KMeans(k=n_topics, distanceMeasure="cosine", seed=seed, maxIter=12, predictionCol="topic")
+    assigned = materialize(clusterer.fit(features).transform(features).select(*worded.columns, "topic"), "topics")
+    one_row_per_topic = F.broadcast(_top_words(assigned, n_top_words))
+    described = assigned.join(one_row_per_topic, "topic", "left").fillna({"top_words": ""})
+    return described.select(*sentences.columns, "topic", "top_words")
+
+
+def _with_features(worded: DataFrame, min_sentences: int) -> DataFrame:
+    # A zero vector has no cosine. So every sentence gets a marker, which one blank row gives a tiny weight.
+    marked = worded.withColumn("terms", F.array_append("words", ""))
+    blank = worded.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<string>"))
     steps = [
-        HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="words", outputCol="hashed"),
-        IDF(minDocFreq=int(n_sentences * _MIN_WORD_SHARE), inputCol="hashed", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=n_topics, seed=seed, maxIter=15, tol=1e-2, solver="row", predictionCol="topic"),
+        HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="terms", outputCol="hashed"),
+        IDF(minDocFreq=min_sentences, inputCol="hashed", outputCol="features"),
     ]
-    assigned = Pipeline(stages=steps).fit(worded).transform(worded)
-    # One row per topic.
-    descriptions = F.broadcast(_top_words(assigned, n_top_words))
-    return assigned.join(descriptions, "topic", "left").select(*sentences.columns, "topic", "top_words").fillna("")
+    return Pipeline(stages=steps).fit(marked.select("terms").union(blank)).transform(marked)
 
 
 def _top_words(assigned: DataFrame, n: int) -> DataFrame:
     """Per topic, the words that are both frequent in it and concentrated in it."""
-    telling = F.array_except("words", F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " "))
-    counts = assigned.select("topic", F.explode(telling).alias("word")).groupBy("topic", "word").count()
-    weight = F.col("count") / F.sum("count").over(Window.partitionBy("word")) * F.col("count")
+    counts = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    weight = F.col("count") * (F.col("count") / F.sum("count").over(Window.partitionBy("word"))) ** 2
     best = top_per_group(counts.withColumn("weight", weight), ["topic"], [F.desc("weight"), F.col("word")], n, "rank")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))

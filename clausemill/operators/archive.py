@@ -89,11 +89,11 @@ def resolve_links(links: DataFrame, files: DataFrame) -> DataFrame:
     address = F.regexp_extract(strip("url"), r"\A[^?#]*", 0)
     paths = links.groupBy(F.regexp_extract(address, _LINK_PATH, 1).alias("path")).agg(F.count("*").alias("n_links"))
     key = ["cik", "filing_id", "original_name"]
-    segments = (F.split("path", "/")[index].alias(name) for index, name in enumerate(key))
+    segments = (F.get(F.split("path", "/"), index).alias(name) for index, name in enumerate(key))
     targets = paths.where("path != ''").select(*segments, "n_links")
 
     endings = F.explode(F.regexp_extract_all("file_name", F.lit("(?s)_(?=(.*))"), 1))
-    offered = listed_files(files).select(F.col("folder_cik").alias("cik"), "filing_id", "file_name", endings.alias(key[2]))
+    offered = listed_files(files).withColumnRenamed("folder_cik", "cik").withColumn("original_name", endings)
     found = lookup(targets, offered.groupBy(*key).agg(F.min("file_name").alias("file_name")), key)
     short_id = ids.contract_id(file_name=ids.stem("original_name"))
     return found.select(*key, short_id.alias("contract_id"), "n_links", "file_name")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,13 @@ GARBLED_SHARE = 0.3
 
 def text_of(files: DataFrame, rules: Rules = DEFAULT_RULES) -> Column:
     """The plain text of a file, from its `content` or from the `decoded` column of a landed corpus."""
-    decoded = F.col("decoded") if "decoded" in files.columns else decode_utf8(F.col("content"))
-    return plain_text(decoded, rules.lenient_markup)
+    return _text("decoded" in files.columns, rules.lenient_markup)
+
+
+# The expression takes hundreds of calls into the JVM to build, and nearly every job needs it.
+@cache
+def _text(is_decoded: bool, lenient: bool) -> Column:
+    return plain_text(F.col("decoded") if is_decoded else decode_utf8(F.col("content")), lenient)
 
 
 def with_text(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -47,8 +54,8 @@ def dated_contracts(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     that it amends.
     """
     dated = compute_once(loan_exhibits(files, rules), dates=announced_dates("text", rules.date_window))
-    dates = {"effective_on": F.expr("dates[0]"), "cited_on": F.expr("get(filter(dates, day -> day < dates[0]), 0)")}
-    return dated.where("size(dates) > 0").withColumns(dates).drop("dates")
+    effective = dated.withColumn("effective_on", F.get("dates", 0)).where("effective_on IS NOT NULL")
+    return effective.withColumn("cited_on", F.expr("get(filter(dates, day -> day < effective_on), 0)")).drop("dates")
 
 
 def with_text_by_format(files: DataFrame) -> DataFrame:

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from clausemill.functions import identifiers as ids
 from clausemill.functions.dates import date_phrase_end
 from clausemill.functions.identifiers import FILE_KEY
-from clausemill.functions.text import phrases, words
 from clausemill.operators.archive import exhibits
 from clausemill.operators.documents import loan_exhibits
-from clausemill.operators.sentences import explode_sentences, with_findings
+from clausemill.operators.sentences import explode_sentences, explode_words, with_findings, word_at
 from clausemill.rules import DEFAULT_RULES, Rules
 
 # 2^14 registers give a standard error of 0.8%.
@@ -66,9 +65,10 @@ def frequent_phrases(sentences: DataFrame, length: int = 3, support: float = 0.0
     """
     # Half of the error goes to the sketch, which is off by 3.5 / counters, and half to cutting its report short.
     counters, reported = math.ceil(7 / error), math.ceil(2 / error)
-    occurrences = sentences.select(
+    starts = explode_words(sentences.select("sentence")).where(word_at(length - 1).isNotNull())
+    occurrences = starts.select(
         F.pmod(F.spark_partition_id(), _SKETCH_GROUPS).alias("task_group"),
-        F.explode(phrases(words("sentence"), length)).alias("phrase"),
+        F.concat_ws(" ", *map(word_at, range(length))).alias("phrase"),
     )
     estimates = (
         occurrences.groupBy("task_group")

@@ -72,7 +72,8 @@ def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     for steps in count(1):
         onward = lookup(edges, frontier.selectExpr("origin", "node AS tail"), "tail", "inner")
         new = onward.selectExpr("origin", "head AS node").distinct().join(reached, ["origin", "node"], "left")
-        frontier, size = materialize_measuring(new.where("steps IS NULL").fillna({"steps": steps}), F.count("*"), "frontier")
+        unseen = new.where("steps IS NULL").fillna({"steps": steps})
+        frontier, size = materialize_measuring(unseen, F.count("*"), "frontier")
         if size == 0:
             break
         reached = reached.unionByName(frontier)

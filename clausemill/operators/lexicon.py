@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clausemill.functions import keywords
-from clausemill.functions.text import runs, words
+from clausemill.functions.text import words
 from clausemill.operators.relational import compute_once, lookup
+from clausemill.operators.sentences import explode_words, word_at
 from clausemill.rules import DEFAULT_RULES, Rules
 from clausemill.sources.tables import constant_table
 from clausemill.sources.workspace import materialize
@@ -63,8 +64,8 @@ def grow_word_list(
 
 def _shared_contexts(sentences: DataFrame, seeds: Sequence[str]) -> DataFrame:
     """The distinct (word, context) pairs, less the great majority whose context has only that one word."""
-    fives = sentences.select("sentence").distinct().select(F.explode(runs(words("sentence"), 5)).alias("run"))
-    places = fives.selectExpr("run[2] AS word", "concat_ws(' ', run[0], run[1], run[3], run[4]) AS context")
+    inner_words = explode_words(sentences.select("sentence").distinct()).where("i BETWEEN 2 AND size(words) - 3")
+    places = inner_words.select("word", F.concat_ws(" ", *map(word_at, (-2, -1, 1, 2))).alias("context"))
     eligible = materialize(places.where((F.length("word") >= MIN_LETTERS) | F.col("word").isin(*seeds)).distinct())
     shared = eligible.groupBy("context").count().where("count > 1").select("context")
     return lookup(eligible, shared, "context", "left_semi")

@@ -10,6 +10,7 @@ from clausemill.functions.keywords import has_term
 from clausemill.functions.text import words
 from clausemill.operators import graph
 from clausemill.operators.relational import lookup
+from clausemill.operators.sentences import explode_words, word_at
 from clausemill.operators.submissions import filers
 from clausemill.rules import DEFAULT_RULES, Rules
 from clausemill.sources.workspace import materialize, materialize_measuring
@@ -25,13 +26,7 @@ def counterparties(records: DataFrame, names: DataFrame, rules: Rules = DEFAULT_
     named = names.select(F.col("cik").alias("counterparty_id"), words("company_name", with_digits=True).alias("name"))
     named, longest = materialize_measuring(named.where("size(name) >= 2"), F.max(F.size("name")), "names")
     sentences = records.groupBy(ids.unpadded().alias("firm_id"), "sentence").agg(F.min(ids.filing_year()).alias("year"))
-    described = sentences.select(
-        "firm_id",
-        "year",
-        F.unhex(F.sha2("sentence", 256)).alias("digest"),
-        _role(rules).alias("role"),
-        words("sentence", with_digits=True).alias("words"),
-    )
+    described = sentences.withColumns({"digest": F.unhex(F.md5("sentence")), "role": _role(rules)})
     mentions = (
         _find_names(described, named.select("name").distinct(), longest or 2)
         .groupBy("firm_id", "name", "role")
@@ -49,7 +44,7 @@ def _role(rules: Rules) -> Column:
 
 
 def _find_names(sentences: DataFrame, names: DataFrame, longest: int) -> DataFrame:
-    """Replaces `words` by one row for each `name` that occurs among them.
+    """Replaces `sentence` by one row for each `name` that occurs among its words.
 
     Each pair of words looks up only the lengths of the names that open with it, and each such length is
     then tried once. Many names with the same opening therefore cost no more than a few.
@@ -57,9 +52,10 @@ def _find_names(sentences: DataFrame, names: DataFrame, longest: int) -> DataFra
     openings = names.groupBy(F.expr("name[0] AS word"), F.expr("name[1] AS next_word")).agg(
         F.collect_set(F.size("name")).alias("lengths")
     )
-    carried = [column for column in sentences.columns if column != "words"]
-    windows = sentences.selectExpr(*carried, f"explode(transform(words, (_, i) -> slice(words, i + 1, {longest}))) ahead")
-    starts = windows.selectExpr("*", "ahead[0] AS word", "get(ahead, 1) AS next_word")
+    carried = [column for column in sentences.columns if column != "sentence"]
+    starts = explode_words(sentences, with_digits=True).select(
+        *carried, "word", word_at(1).alias("next_word"), F.slice("words", F.col("i") + 1, longest).alias("ahead")
+    )
     candidates = lookup(starts, openings, ["word", "next_word"], "inner").selectExpr(
         *carried, "explode(transform(lengths, n -> slice(ahead, 1, n))) AS name"
     )

@@ -67,7 +67,7 @@ def stage_totals(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         **{f"n_{stage}": F.size(stage) for stage in ("sentences", "long_enough", "relevant", "noise_free", "records")},
     }
     # Each file gives one row without a sentence, which carries its counts, and one row for each record.
-    rows = stages.withColumns(counts).select("folder_cik", *counts, F.expr("explode(array_prepend(records, NULL)) sentence"))
+    rows = stages.withColumns(counts).withColumn("sentence", F.expr("explode(array_prepend(records, NULL))"))
     per_sentence = rows.groupBy("folder_cik", "sentence").agg(
         *(F.expr(f"sum({name}) FILTER (WHERE sentence IS NULL) AS {name}") for name in counts)
     )
@@ -141,7 +141,8 @@ def name_status(records: DataFrame, name_lines: DataFrame) -> DataFrame:
     names = first_names(name_lines)
     exact = names.selectExpr("cik AS firm_id", "if(company_name IS NULL, 'blank_name', 'matched') AS exact")
     loose = names.select(ids.unpadded("cik").alias("unpadded"), F.lit("padding_differs").alias("loose")).distinct()
-    joined = lookup(firms.join(exact, "firm_id", "left").withColumn("unpadded", ids.unpadded("firm_id")), loose, "unpadded")
+    matched = firms.join(exact, "firm_id", "left").withColumn("unpadded", ids.unpadded("firm_id"))
+    joined = lookup(matched, loose, "unpadded")
     return joined.selectExpr("firm_id", "n_rows", "coalesce(exact, loose, 'absent') AS status")
 
 

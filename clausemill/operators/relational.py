@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANKING_SALTS = 256
+_BROADCAST_BYTES = 8 << 20
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -34,6 +35,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop("key_hash")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measures the table and marks it for broadcast if it has at most a few megabytes; else it is shuffled.
+
+    This is for joins whose other side is so large that even starting to shuffle it would be costly.
+    """
+    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= _BROADCAST_BYTES else table
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str, *aggregates: Column) -> DataFrame:
     """The row with the lowest `order` for each key, with any further aggregates over all rows of the key.
 

@@ -78,7 +78,7 @@ def trends_by_industry(files: DataFrame, industries: DataFrame, rules: Rules = D
 def standard_clauses(records: DataFrame, min_users: int = 3) -> DataFrame:
     """The clauses, compared without case and spacing, that at least `min_users` firms and as many filings use."""
     return (
-        records.select(clause_form("sentence").alias("clause"), "folder_cik", "filing_id", ids.filing_year().alias("year"))
+        records.withColumns({"clause": clause_form("sentence"), "year": ids.filing_year()})
         .groupBy("clause")
         .agg(
             F.count_distinct("folder_cik").alias("n_firms"),
@@ -109,7 +109,8 @@ def sentence_history(records: DataFrame, index: DataFrame) -> DataFrame:
 def filing_lags(contracts: DataFrame, index: DataFrame) -> DataFrame:
     """For each of `documents.dated_contracts`, the days from its effective date to its filing."""
     filed = with_date_filed(contracts.select(*FILE_KEY, "effective_on"), index)
-    return filed.select(*FILE_KEY, "effective_on", "date_filed", F.datediff("date_filed", "effective_on").alias("lag_days"))
+    lag = F.datediff("date_filed", "effective_on")
+    return filed.select(*FILE_KEY, "effective_on", "date_filed", lag.alias("lag_days"))
 
 
 def historical_names(contracts: DataFrame, index: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def screen_exhibits(files: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
     return (
         with_format_choice(mined, files)
         .withColumn("outcome", outcome)
-        .selectExpr(*FILE_KEY, "outcome", "odd_share", "effective_date", "if(outcome = 'extracted', kept, array()) kept")
+        .withColumn("kept", F.expr("if(outcome = 'extracted', kept, array())"))
+        .select(*FILE_KEY, "outcome", "odd_share", "effective_date", "kept")
         .withColumn("n_sentences", F.size("kept"))
     )
 

@@ -11,6 +11,7 @@ from clausemill.functions import keywords
 from clausemill.functions.dates import date_phrase
 from clausemill.functions.expressions import bind, constant_map, first_true
 from clausemill.functions.identifiers import FILE_KEY, contract_id
+from clausemill.functions.text import words
 from clausemill.operators.documents import loan_exhibits, with_loan_flag
 from clausemill.rules import DEFAULT_RULES, Rules, Term
 
@@ -30,6 +31,21 @@ def find_sentences(documents: DataFrame, text: str = "text", rules: Rules = DEFA
     return documents.select("*", kept).drop(text).withColumn("position", F.col("position") + 1)
 
 
+def explode_words(sentences: DataFrame, with_digits: bool = False) -> DataFrame:
+    """Replaces `sentence` by one row per lower-case `word`, with its index `i` in the array `words`.
+
+    Select what is needed from `words` right away, for example with `word_at`; then it is never copied.
+    """
+    worded = sentences.withColumn("words", words("sentence", with_digits)).drop("sentence")
+    # For an inner explode, Spark would add a test for empty arrays that tokenizes the sentence again.
+    return worded.select("*", F.posexplode_outer("words").alias("i", "word")).where("i IS NOT NULL")
+
+
+def word_at(offset: int) -> Column:
+    """The word that stands `offset` places after a row of `explode_words`; null beyond the sentence."""
+    return F.expr(f"get(words, i + {offset})")
+
+
 def loan_sentences(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every sentence of the loan exhibits, repeats included, as the file's key, sentence_no and sentence."""
     return explode_sentences(loan_exhibits(files, rules).select(*FILE_KEY, "text"), rules=rules)

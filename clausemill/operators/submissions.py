@@ -86,8 +86,9 @@ def enclosed_files(envelopes: DataFrame, selection: FilingSelection = ALL_8K_FIL
     stored twice gives its files twice; `first_enclosure` chooses among them.
     """
     selected = with_header(envelopes).where(F.isnotnull("accession") & selection.includes("form_type", "filed_date"))
-    parts = {name: F.col(name) for name in ("doc_type", "sequence", "original_name", "description", "body")}
-    documents = compute_once(explode_documents(selected), document=F.struct(*parts)).drop(*parts).select("*", "document.*")
+    parts = ("doc_type", "sequence", "original_name", "description", "body")
+    parsed = compute_once(explode_documents(selected), document=F.struct(*parts))
+    documents = parsed.drop(*parts).select("*", "document.*")
     label = F.format_string("%04d-(%s)", "sequence", "doc_type")
     return documents.select(
         "folder_cik",

@@ -30,7 +30,9 @@ def value_as_of(rows: DataFrame, history: DataFrame, key: str, on: str, since: s
     return lookup(rows, answers, [key, on])
 
 
-def count_nearby(rows: DataFrame, events: DataFrame, key: Sequence[str], at: str, reach: timedelta, name: str) -> DataFrame:
+def count_nearby(
+    rows: DataFrame, events: DataFrame, key: Sequence[str], at: str, reach: timedelta, name: str
+) -> DataFrame:
     """Adds to each row the number of events of its key whose time `at` is within `reach` of its own.
 
     The count is the difference of two running totals. These are summed within one-minute slots and then
@@ -44,7 +46,8 @@ def count_nearby(rows: DataFrame, events: DataFrame, key: Sequence[str], at: str
     )
     probes = rows.select(*key, at).distinct().select("*", F.inline(edges), F.lit(0).alias("n"))
     ticks = events.groupBy(*key, micros.alias("moment")).agg(F.count("*").alias("n"))
-    timeline = probes.unionByName(ticks, allowMissingColumns=True).withColumn("slot", F.expr(f"moment div {_SLOT_MICROS}"))
+    slot = F.expr(f"moment div {_SLOT_MICROS}")
+    timeline = probes.unionByName(ticks, allowMissingColumns=True).withColumn("slot", slot)
 
     slots = timeline.groupBy(*key, "slot").agg(F.sum("n").alias("n"))
     earlier = F.sum("n").over(Window.partitionBy(*key).orderBy("slot")) - F.col("n")

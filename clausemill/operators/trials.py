@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clausemill.functions import keywords
 from clausemill.functions.patterns import WORD_END, WORD_START, Pattern, matches
 from clausemill.functions.text import clause_form, strip
-from clausemill.operators.relational import lookup
+from clausemill.operators.relational import broadcast_if_small, lookup
 from clausemill.operators.sentences import with_keyword_flags
 from clausemill.rules import DEFAULT_RULES, TERM_CATEGORIES, Rules
 from clausemill.sources.tables import constant_table
@@ -58,7 +58,7 @@ def _affected_sentences(sentences: DataFrame, proposals: DataFrame, rules: Rules
     today = constant_table(sentences.sparkSession, [(_KEPT_TODAY,)], "token string")
     terms = _searchable_terms(proposals).unionByName(today, allowMissingColumns=True)
     return (
-        lookup(occurrences, terms, "token", "inner")
+        lookup(occurrences, broadcast_if_small(terms), "token", "inner")
         .where(F.isnull("regex") | F.rlike(clause_form("sentence"), "regex"))
         .groupBy("rule_set", "folder_cik", "sentence")
         .agg(*(F.bool_or(F.col("category") == category).alias(category) for category in TERM_CATEGORIES))

@@ -59,7 +59,7 @@ def term_yields(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     kinds = flagged.selectExpr(
         "folder_cik", "has_core", "stack(2, 'party', party, 'operational', operational) AS (kind, terms)"
     )
-    uses = kinds.selectExpr("explode(terms) AS term", "kind", "folder_cik", "size(terms) = 1 AND NOT has_core AS is_sole")
+    uses = kinds.selectExpr("*", "size(terms) = 1 AND NOT has_core AS is_sole", "explode(terms) AS term")
     yields = uses.groupBy("term", "kind").agg(
         F.count("*").alias("n_records"),
         F.count_distinct("folder_cik").alias("n_firms"),
@@ -80,12 +80,12 @@ def term_pairs(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .agg(F.count("*").alias("n_records"), F.count_distinct("folder_cik").alias("n_firms"))
     )
     # There is one cell for each pair of listed terms, so the windows do not grow with the data.
-    expected = (
-        F.max("n_records").over(Window.partitionBy("party_term"))
-        / F.max("n_records").over(Window.partitionBy())
-        * F.max("n_records").over(Window.partitionBy("operational_term"))
+    n_all, n_party, n_operational = (
+        F.max("n_records").over(Window.partitionBy(*term)).cast("double")
+        for term in ([], ["party_term"], ["operational_term"])
     )
-    return cells.withColumn("lift", F.col("n_records") / expected).dropna(subset=["party_term", "operational_term"])
+    lift = F.col("n_records") * n_all / (n_party * n_operational)
+    return cells.withColumn("lift", lift).dropna(subset=["party_term", "operational_term"])
 
 
 def length_sweep(sentences: DataFrame, lengths: Sequence[int], rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -114,8 +114,12 @@ def splitter_recall(documents: DataFrame, true_sentences: DataFrame, splitters:
     sentences = documents.select(F.inline(F.array(*splits)).alias("splitter", "sentences")).select(
         "splitter", F.explode("sentences").alias("sentence")
     )
-    compared = lookup(sentences.select("splitter", fingerprint), truths.selectExpr("*", "fingerprint AS found"), "fingerprint")
-    counts = compared.groupBy("splitter").agg(F.count("*").alias("n_sentences"), F.count_distinct("found").alias("n_found"))
+    found = truths.withColumn("found", F.col("fingerprint"))
+    counts = (
+        lookup(sentences.select("splitter", fingerprint), found, "fingerprint")
+        .groupBy("splitter")
+        .agg(F.count("*").alias("n_sentences"), F.count_distinct("found").alias("n_found"))
+    )
     filled = _with_zero_rows(counts, [(name,) for name in splitters], "splitter string")
     return filled.withColumn("recall", F.try_divide("n_found", F.lit(n_true)))
 

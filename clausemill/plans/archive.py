@@ -11,15 +11,20 @@ from clausemill.sources.tables import read_table
 
 
 def scan_firms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists the firm folders with their filings, files, exhibits and bytes.
+    """An inventory of the archive, one row per firm folder.
 
-    A firm folder is named by digits alone. Names compare as text, so a zero-padded one is a firm of its own.
+    A folder belongs to a firm if its name is all digits; '007' and '7' are two firms. Files of every kind count
+    towards `n_files` and `n_bytes`, but only minable exhibits towards `n_exhibits`.
     """
     return archive.firm_inventory(read_table(spark, data_dir, "attachments"))
 
 
 def scan_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists the files that can be mined and tells exhibits from main forms and envelope copies."""
+    """Every '.htm' and '.txt' file directly inside a firm's filing, with the `role` it plays there.
+
+    The role is 'main_form' for the 8-K itself, 'envelope_copy' for a file named after the filing, and 'exhibit'
+    for the rest. Only exhibits go into the dataset. Other jobs call these rows the listed files.
+    """
     return archive.listed_files(read_table(spark, data_dir, "attachments")).select(
         *FILE_KEY,
         ids.file_role().alias("role"),
@@ -29,21 +34,30 @@ def scan_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prefer_txt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chooses each filing's plain-text exhibits, and its HTML exhibits only when it has none."""
+    """The exhibits to read when plain text is trusted over HTML.
+
+    A filing that has any '.txt' exhibit contributes only those, whatever their content, and `n_passed_over` says
+    how many '.htm' exhibits that leaves unread.
+    """
     files = read_table(spark, data_dir, "attachments").select(*FILE_KEY)
     chosen = archive.with_format_choice(archive.exhibits(files), files).where("is_preferred")
     return chosen.select(*FILE_KEY, "file_format", "n_passed_over")
 
 
 def filing_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogues every file from its path: accession number, year, document type, exhibit number and format."""
+    """What each file's path reveals, for choosing files without opening them.
+
+    That is the accession number with its year and serial, the document's sequence and type, and the format. Parts
+    that a path lacks are null. Exhibit 10 is flagged because contracts are filed under that number.
+    """
     return archive.catalog(read_table(spark, data_dir, "attachments"))
 
 
 def contract_id_short(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turns collected exhibit links into short contract IDs and finds each in the archive.
+    """Matches the links that researchers noted with the archive, one row per linked exhibit.
 
-    The short ID is the accession number plus the stem of the original file name. Invalid links give no
-    row; a link to a file that the archive lacks gives a null `file_name`.
+    Its `contract_id` is the short, citable form: the filing and the stem of the original file name. Malformed
+    links are left out, and `file_name` is null where the archive lacks the exhibit.
     """
-    return archive.resolve_links(read_table(spark, data_dir, "exhibit_links"), read_table(spark, data_dir, "attachments"))
+    links = read_table(spark, data_dir, "exhibit_links")
+    return archive.resolve_links(links, read_table(spark, data_dir, "attachments"))

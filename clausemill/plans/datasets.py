@@ -26,10 +26,10 @@ logger = logging.getLogger(__name__)
 def firm_contract_sentences(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Builds the dataset: each firm's distinct supply-chain sentences, with contract, effective date and name.
+    """Builds and stores the dataset: each firm's distinct supply-chain sentences, with contract, date and name.
 
-    A sentence is attributed to the first contract that holds it: by filing, then '.htm' before '.txt', then
-    by file name. Undated contracts have the date '', and firms that the name file lacks are 'unknown'.
+    A sentence is attributed to the first contract that holds it: by filing, then '.htm' before '.txt', then by
+    file name. Undated contracts have the date '', and firms that the name file lacks are 'unknown'.
     """
     return build(spark, BuildConfig.for_tables(data_dir, output or scratch_path(spark, "dataset"), rules=rules)).dataset
 
@@ -37,7 +37,11 @@ def firm_contract_sentences(
 def header_identity_dataset(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Builds the dataset with each firm's ID and name from its submission header, then from the name file."""
+    """The dataset with firms identified by their own submissions, for when the name file has gaps.
+
+    It has the same rows as `firm_contract_sentences`, with `firm_id` and `firm_name` from `firm_identity` and the
+    folder's name as `folder_cik`.
+    """
     output = output or scratch_path(spark, "dataset")
     return build(spark, BuildConfig.for_tables(data_dir, output, rules=rules, header_identity=True)).dataset
 
@@ -58,9 +62,10 @@ def submissions_to_dataset(
     rules: Rules = DEFAULT_RULES,
     selection: FilingSelection = ALL_8K_FILINGS,
 ) -> DataFrame:
-    """Builds the dataset straight from full submission files, without unpacking them to disk first.
+    """The dataset from submission files alone, which saves writing and reading a tree of small files.
 
-    Documents are mined before copies of a file are told apart, so only findings are shuffled, never bodies.
+    The result is what `unpack_submissions` followed by the usual build would give. Documents are mined before
+    copies of a file are told apart, so only findings are shuffled, never bodies.
     """
     files = enclosed_files(read_corpus(spark, data_dir, "envelopes"), selection).where("defect IS NULL")
     findings = with_findings(exhibits(files), rules).select(*FILE_KEY, "path", "position", "effective_date", "kept")
@@ -71,10 +76,10 @@ def submissions_to_dataset(
 def documented_dataset(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = BASIC_RULES
 ) -> DataFrame:
-    """Builds the broad dataset, with an audit trail: basic keywords, ISO dates and repeats removed per filing.
+    """A broader dataset with an audit trail: basic keywords, ISO dates, and one row per filing and sentence.
 
-    It reads text exhibits in preference to HTML, tolerates Latin-1 and has no loan gate. Under `output` it
-    writes `dataset` as CSV, and the tables `log`, `garbled` (files for manual handling) and `unnamed_firms`.
+    It reads text exhibits in preference to HTML, tolerates Latin-1 and has no loan gate. Under `output` it writes
+    `dataset` as CSV, and the tables `log`, `garbled` (files for manual handling) and `unnamed_firms`.
     """
     output = output or scratch_path(spark, "documented")
     screened = materialize(screening.screen_exhibits(read_corpus(spark, data_dir), rules), "screened")
@@ -88,12 +93,18 @@ def documented_dataset(
 
 
 def dedup_in_filing(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Removes repeated sentences per filing instead of per firm, so later contracts keep the clauses they repeat."""
+    """One row per filing and distinct sentence, for studies in which a repeated clause should count again.
+
+    The first file that holds the sentence supplies the contract and date, and `n_files` counts them all.
+    """
     filing = ("folder_cik", "filing_id")
     firsts = dataset.first_copies(read_records(spark, data_dir, rules), F.count("*").alias("n_files"), within=filing)
     return firsts.select(*filing, "sentence", "contract_id", "effective_date", "n_files")
 
 
 def dedup_joint_filings(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Counts a contract once when several firms filed it together, and keeps the list of those firms."""
+    """One row per contract and sentence, however many firms' folders hold that contract.
+
+    `firm_ids` lists the folders, and the first of them supplies the date.
+    """
     return dataset.merge_joint_filings(read_records(spark, data_dir, rules))

@@ -17,9 +17,10 @@ from clausemill.sources.workspace import scratch_path
 
 
 def load_documents(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Decodes the listed files as UTF-8, dropping invalid bytes, and lands them in one table.
+    """Stores the listed files as decoded text, so that later runs need not touch the raw bytes.
 
-    The mining operators accept the landed table in place of the archive, for repeated runs with other rules.
+    Invalid UTF-8 is dropped and line breaks become LF; markup stays. The mining operators accept the stored table
+    in place of the archive.
     """
     decoded = listed_files(read_corpus(spark, data_dir)).select(
         *FILE_KEY,
@@ -30,7 +31,11 @@ def load_documents(spark: SparkSession, data_dir: str, *, output: str | None = N
 
 
 def load_mixed_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decodes the listed files without losing bytes: as UTF-8 where the whole file is valid, else as Latin-1."""
+    """The listed files as text, for archives where accents from older encodings must survive.
+
+    A file with any invalid UTF-8 is read as Latin-1 throughout. `encoding` says which reading was used, and is
+    null for an unreadable file.
+    """
     is_utf8 = text.is_utf8(F.col("content"))
     return listed_files(read_corpus(spark, data_dir)).select(
         *FILE_KEY,
@@ -40,7 +45,11 @@ def load_mixed_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_text(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Turns the listed HTML, XML and text files into plain text."""
+    """The text that the rules see, one row per listed file.
+
+    Where `is_markup` is true, tags, comments, scripts and styles are gone, character references are decoded and
+    the remaining pieces are joined by single spaces. Other files pass through as decoded.
+    """
     return (
         listed_files(read_corpus(spark, data_dir))
         .withColumn("decoded", text.decode_utf8(F.col("content")))
@@ -51,24 +60,30 @@ def extract_text(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_R
 
 
 def extract_missed_markup(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Finds the HTML exhibits that keep their tags under the strict markup test, and extracts their text.
+    """Shows what `Rules.lenient_markup` would change: the HTML exhibits that are now mined with their tags.
 
-    `n_strict` and `n_lenient` count their records either way, which shows what `lenient_markup` would change.
+    These pages open with a doctype or with attributes in '<html'. Each comes with its clean `text` and its number
+    of records as it stands (`n_strict`) and once cleaned (`n_lenient`).
     """
     return quality.missed_markup(read_corpus(spark, data_dir), rules)
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gives each exhibit's text with markup removed by file type, and no control characters or surplus spaces."""
+    """Each exhibit as one tidy line of text, so that layout no longer makes equal sentences differ.
+
+    Latin-1 is tolerated, and '.htm' files always lose their markup. `n_removed` counts the control characters,
+    byte order marks and extra white space that were taken out.
+    """
     raw = documents.with_text_by_format(exhibits(read_corpus(spark, data_dir)))
     cleaned = raw.withColumn("text", text.normalize("raw_text"))
     return cleaned.selectExpr(*FILE_KEY, "text", "length(raw_text) - length(text) AS n_removed")
 
 
 def quarantine_garbled(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Marks exhibits whose text is over 30% non-standard characters, such as bad scans, for manual handling.
+    """Measures how much of each exhibit is not plain ASCII, and sets aside those above 30%.
 
-    The measurements are written in one pass. Garbled files keep their `content` there, under `is_garbled=true`.
+    Such files are mostly failed scans, which a person has to look at. The measurements are stored under `output`,
+    where the garbled files keep their `content` in the partition `is_garbled=true`.
     """
     measured = documents.with_garbling(documents.with_text_by_format(exhibits(read_corpus(spark, data_dir))))
     report = measured.selectExpr(
@@ -78,23 +93,32 @@ def quarantine_garbled(spark: SparkSession, data_dir: str, *, output: str | None
 
 
 def loan_gate(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Keeps the exhibits whose text uses a loan word, and lists the words found."""
+    """The loan exhibits: those whose text has a loan word anywhere, and so are worth splitting.
+
+    `loan_words` lists the ones found, alphabetically. Words match whole and in any case, so plurals do not count.
+    """
     return documents.loan_exhibits(read_corpus(spark, data_dir), rules).select(
-        *FILE_KEY, F.array_join(loan_words_in("text", rules), ",").alias("loan_words"), F.length("text").alias("n_chars")
+        *FILE_KEY,
+        F.array_join(loan_words_in("text", rules), ",").alias("loan_words"),
+        F.length("text").alias("n_chars"),
     )
 
 
 def effective_date(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Finds the phrase that gives each loan exhibit's effective date near the start of its text.
+    """The dataset's date for each loan exhibit: whatever follows 'dated as of' or the like, up to a year.
 
-    The phrase is returned as written and is not checked to be a date; it is '' if there is none.
+    Only the opening of the text is searched. The phrase is kept as written, need not be a valid date, and is ''
+    if there is none.
     """
     contracts = documents.loan_exhibits(read_corpus(spark, data_dir), rules)
     return contracts.select(*FILE_KEY, dates.date_phrase("text", rules.date_window).alias("effective_date"))
 
 
 def effective_date_iso(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Gives each loan exhibit a real effective date as YYYY-MM-DD, or marks it 'unknown'."""
+    """A date fit for calculation for each loan exhibit, as YYYY-MM-DD or 'unknown'.
+
+    It is the first real, fully written date after 'effective date' or 'as of' in the opening of the text.
+    """
     contracts = documents.loan_exhibits(read_corpus(spark, data_dir), rules)
     return contracts.select(*FILE_KEY, dates.iso_effective_date("text", rules.date_window).alias("effective_date"))
 
@@ -102,9 +126,10 @@ def effective_date_iso(spark: SparkSession, data_dir: str, *, rules: Rules = DEF
 def save_credit_agreements(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Saves the loan exhibits that are filed as material contracts, with original bytes and text, as a corpus.
+    """Stores the loan exhibits that were filed as exhibit 10, as a much smaller corpus for further study.
 
-    Returns an inventory that is computed from the saved table.
+    The table under `output` holds each one's original bytes and plain text. The returned inventory, with lengths
+    and checksums, is computed from what was stored.
     """
     contracts = documents.loan_exhibits(read_corpus(spark, data_dir).where(ids.is_material_contract()), rules).select(
         *FILE_KEY,

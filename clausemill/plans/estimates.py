@@ -11,22 +11,34 @@ from clausemill.sources.tables import read_corpus, read_table
 
 
 def approx_distinct_sentences(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Estimates how many different sentences the contracts hold, per year and cumulatively."""
+    """How repetitive the loan exhibits are: per year, all their sentences against the different ones.
+
+    `distinct_in_year` and the cumulative `distinct_to_date` are estimates with a standard error below 1%.
+    """
     return estimates.distinct_sentences_by_year(read_corpus(spark, data_dir), rules)
 
 
 def approx_date_offsets(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Estimates how deep into contracts the effective date lies, to choose the size of the search window."""
+    """How many characters must be read to reach the date phrase, as a guide to `Rules.date_window`.
+
+    Gives the median and three upper quantiles for each file format, from a search of the whole texts.
+    """
     return estimates.date_offset_quantiles(read_corpus(spark, data_dir), rules)
 
 
 def approx_frequent_phrases(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Finds the three-word phrases that make up at least 0.1% of those in the records, with approximate counts."""
+    """The stock phrases of the records: every run of three words that makes up at least 0.1% of all such runs.
+
+    Each `estimate` is off by at most 0.01% of `n_total`, so phrases just below the threshold may appear too.
+    """
     return estimates.frequent_phrases(read_records(spark, data_dir, rules))
 
 
 def trial_run_estimate(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, fraction: float = 0.1
 ) -> DataFrame:
-    """Tries the rules on a repeatable sample of the exhibits and estimates what a full run would give."""
+    """A cheap preview of a run: mines a repeatable `fraction` of the exhibits and scales the counts up.
+
+    One row each for exhibits, loan exhibits, sentences and records.
+    """
     return estimates.trial_run(read_table(spark, data_dir, "attachments"), rules, fraction)

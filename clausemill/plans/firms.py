@@ -13,27 +13,32 @@ from clausemill.sources.workspace import scratch_path
 
 
 def load_firm_map(spark: SparkSession, data_dir: str, *, name_file: str | None = None) -> DataFrame:
-    """Loads the name file as a lookup with one name per company key, the first listed.
+    """The names that the dataset uses: for each company key, the one on its first line in the name file.
 
-    Keys compare as exact text. `name_file` may name a CSV or Parquet file to read in place of the table;
-    if it is missing or unreadable, the lookup is empty.
+    Keys compare as exact text, and a blank first name stays null. `name_file` may name a CSV or Parquet file to
+    read in place of the table; if it is missing or unreadable, there are no rows.
     """
     return firms.first_names(read_name_file(spark, name_file or table_path(data_dir, "firm_map")))
 
 
 def clean_firm_map(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Cleans the name file into a stored lookup whose keys match regardless of zero padding.
+    """A forgiving name lookup: keys lose their padding, names are stripped, and blank names are skipped.
 
-    Writes `<output>/lookup`, and the unusable lines with a reason to `<output>/rejects`.
+    `n_names` above 1 marks a key whose lines disagree. Writes `<output>/lookup`, and the unusable lines with a
+    reason to `<output>/rejects`.
     """
     output = output or scratch_path(spark, "names")
     lines = read_table(spark, data_dir, "firm_map")
-    write_table(firms.check_lines(lines).where("reason IS NOT NULL").select(*lines.columns, "reason"), f"{output}/rejects")
+    unusable = firms.check_lines(lines).where("reason IS NOT NULL")
+    write_table(unusable.select(*lines.columns, "reason"), f"{output}/rejects")
     return write_table(firms.clean_names(lines), f"{output}/lookup")
 
 
 def backfill_firm_map(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Stores the cleaned name file and adds the firms it lacks, under the name of their latest submission."""
+    """The cleaned name lookup, stored and completed with the firms that only submission headers know.
+
+    Each added firm gets the name of its latest submission, and `name_source` tells the two kinds apart.
+    """
     stored = StoredNames(spark, output or scratch_path(spark, "names"))
     stored.load(read_table(spark, data_dir, "firm_map"))
     stored.backfill(read_table(spark, data_dir, "envelopes"))
@@ -41,6 +46,10 @@ def backfill_firm_map(spark: SparkSession, data_dir: str, *, output: str | None
 
 
 def firm_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolves each firm folder's ID and name from one of its submission headers, then from the name file."""
+    """Which company each firm folder stands for, and whether the name came from a 'header', the 'map' or 'none'.
+
+    One submission per folder is consulted, shown as `envelope_path`. If it states no key, the folder's own name
+    is used without leading zeros.
+    """
     files, envelopes, lines = (read_table(spark, data_dir, name) for name in ("attachments", "envelopes", "firm_map"))
     return firms.identify(firm_folders(files), envelopes, lines)

@@ -13,10 +13,10 @@ from clausemill.sources.workspace import scratch_path
 
 
 def merge_redownloads(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Upserts files that were fetched again or late into the stored archive, and says what became of each file.
+    """Applies the redownloads to the stored archive, and reports the `action` taken on every file.
 
-    The archive under `output` is first loaded from the attachments if it does not exist yet. The latest
-    successful fetch of a file wins; nothing is deleted.
+    A file's latest successful fetch wins, and nothing is deleted. The archive under `output` is first loaded from
+    the attachments if it does not exist yet.
     """
     archive = StoredArchive(spark, output or scratch_path(spark, "archive"))
     if not archive.table.exists():
@@ -27,9 +27,10 @@ def merge_redownloads(spark: SparkSession, data_dir: str, *, output: str | None
 def refresh_dataset(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Brings the stored dataset up to date with the redownloads, mining only those, and reports the changes.
+    """Applies the redownloads to the stored dataset, and reports the rows added, removed or changed.
 
-    The dataset under `output` is first built from the attachments if it does not exist yet.
+    Only the redownloaded files are mined. The dataset under `output` is first built from the attachments if it
+    does not exist yet.
     """
     stored = StoredDataset(spark, output or scratch_path(spark, "dataset"), rules)
     name_lines = read_table(spark, data_dir, "firm_map")

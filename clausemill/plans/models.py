@@ -33,7 +33,7 @@ logger = logging.getLogger(__name__)
 def relevance_classifier(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Learns from human verdicts whether a sentence is really about the supply chain, and scores held-out ones.
+    """Trains a model of relevance on judged sentences, and returns its scores for a held-out quarter of them.
 
     Saves the model as `<output>/model`, and its held-out quality beside that of the rules as `<output>/quality`.
     """
@@ -48,16 +48,18 @@ def relevance_classifier(
 def score_sentences(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, model: str | None = None
 ) -> DataFrame:
-    """Scores every distinct sentence with the relevance model and marks where it disagrees with the rules.
+    """A second opinion on the rules: the relevance model's `score` for every distinct, long enough sentence.
 
-    `model` may name a model that `relevance_classifier` saved; otherwise the same model is learned anew.
+    `finding` is 'possible_miss' or 'possible_false_hit' where model and rules differ. `model` may name a model
+    that `relevance_classifier` saved; otherwise the same model is trained anew.
     """
     if model is None:
         classifier = TextClassifier.fit(_labelled_sentences(spark, data_dir).where("NOT held_out"))
     else:
         classifier = TextClassifier.load(model)
     sentences = _count_firms(read_sentences(spark, data_dir, rules).where(keywords.is_long_enough("sentence", rules)))
-    scored = classifier.score(with_features(sentences.withColumn("is_kept", keywords.is_kept("sentence", rules)), "sentence"))
+    judged = sentences.withColumn("is_kept", keywords.is_kept("sentence", rules))
+    scored = classifier.score(with_features(judged, "sentence"))
     findings = {"possible_miss": F.expr("predicted > is_kept"), "possible_false_hit": F.expr("predicted < is_kept")}
     return scored.withColumn("finding", first_true(findings, otherwise="agree")).drop("predicted")
 
@@ -65,13 +67,13 @@ def score_sentences(
 def loan_contract_classifier(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Learns to tell real loan contracts from the other exhibits that hold a loan word, and scores them all.
+    """Scores how likely each loan exhibit is an actual loan contract; a press release can pass the gate too.
 
-    Whole filings are held out, so that the copies of a joint filing never train a model that is tested on
-    them. Held-out quality, beside that of the loan-word gate alone, is saved as `<output>/quality`.
+    Whole filings are held out, so that the copies of a joint filing never train a model that is tested on them.
+    Held-out quality, beside that of the loan-word gate alone, is saved as `<output>/quality`.
     """
     texts = loan_exhibits(read_corpus(spark, data_dir), rules)
-    documents = materialize(with_features(texts, "text").select(*FILE_KEY, "features"), "features")
+    documents = materialize(with_features(texts, "text", word_pairs=False).select(*FILE_KEY, "features"), "features")
     labels = contract_labels(read_table(spark, data_dir, "contract_reviews"))
     held_out = is_held_out("filing_id")
     classifier = TextClassifier.fit(documents.join(labels.where(~held_out), list(FILE_KEY)))
@@ -85,7 +87,7 @@ def loan_contract_classifier(
 def learn_abbreviations(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Learns the corpus's own abbreviations without labels, so that sentence splitting does not break at them.
+    """The words that this corpus abbreviates, found from how their periods behave; a higher `score` is surer.
 
     Saves them, with the rest of the boundary model, as the rules file `<output>/splitter.toml`.
     """
@@ -96,9 +98,10 @@ def learn_abbreviations(
 
 
 def split_sentences_learned(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Splits the loan exhibits with a boundary model that is trained on them, in place of the fixed abbreviations.
+    """Like `split_sentences`, but with boundaries learned from the loan exhibits themselves.
 
-    Unlike the fixed rule, it also ends a sentence at 'Inc.' when a typical first word such as 'The' follows.
+    It knows the corpus's own abbreviations, such as 'approx.', and can still end a sentence at 'Inc.' when a
+    typical first word such as 'The' follows.
     """
     model = learn_boundaries(loan_exhibits(read_corpus(spark, data_dir), rules))
     return split_sentences(spark, data_dir, rules=replace(rules, splitter=model.splitter()))
@@ -115,20 +118,26 @@ def splitter_accuracy(spark: SparkSession, data_dir: str, *, rules: Rules = DEFA
     return tuning.splitter_recall(with_text(exhibits(files), rules), copied, splitters)
 
 
-def sentence_topics(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, n_topics: int = 8) -> DataFrame:
-    """Sorts the distinct extracted sentences into themes by their wording alone, and names each by its words."""
+def sentence_topics(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, n_topics: int = 8
+) -> DataFrame:
+    """An overview of what the records are about: each distinct sentence with one of `n_topics` themes.
+
+    Themes are learned from the wording alone, and `top_words` gives the words that are typical of each.
+    """
     return assign_topics(_count_firms(read_records(spark, data_dir, rules)), n_topics)
 
 
 def keyword_synonyms(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, top: int = 10) -> DataFrame:
-    """Learns word meanings from all contract text and lists the nearest words to each one-word keyword.
+    """The `top` words that the contracts use most like each one-word keyword, by cosine `similarity`.
 
     Neighbours with `is_listed` false are synonyms that the rules may be missing.
     """
     terms = rules.party + rules.operational
     vectors = word_vectors(read_sentences(spark, data_dir, rules))
     nearest = nearest_words(vectors, [term.name.lower() for term in terms], top)
-    return nearest.select("keyword", "position", "word", "similarity", keywords.has_term("word", terms).alias("is_listed"))
+    is_listed = keywords.has_term("word", terms)
+    return nearest.select("keyword", "position", "word", "similarity", is_listed.alias("is_listed"))
 
 
 def _count_firms(sentences: DataFrame) -> DataFrame:

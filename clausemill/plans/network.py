@@ -12,21 +12,36 @@ from clausemill.sources.tables import read_table
 
 
 def named_counterparties(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Links the extracted sentences to the listed companies they name, giving supplier and customer pairs."""
+    """Who trades with whom: the companies of the name file that each firm's records mention by name.
+
+    `role` is 'supplier' or 'customer' if the sentence has counterparty terms of only that side, else 'unclear'.
+    """
     names = clean_names(read_table(spark, data_dir, "firm_map"))
     return network.counterparties(read_records(spark, data_dir, rules), names, rules)
 
 
-def disruption_reach(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, n_sources: int = 5) -> DataFrame:
-    """Finds the firms that depend, directly or through other firms, on each of the most used suppliers."""
+def disruption_reach(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, n_sources: int = 5
+) -> DataFrame:
+    """Who would be hit if one of the `n_sources` sellers with the most buyers failed.
+
+    One row per such seller and firm downstream of it. `tier` is 1 for direct buyers, 2 for theirs, and so on.
+    """
     return network.dependent_firms(network.trade_links(named_counterparties(spark, data_dir, rules=rules)), n_sources)
 
 
 def supplier_centrality(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Scores how much the whole network of named trading partners depends on each firm as a supplier."""
+    """Ranks firms by how much of the trading network rests on them, directly and through their buyers.
+
+    `score` is PageRank with each buyer passing its weight on to its sellers; the scores sum to 1.
+    """
     return network.supplier_scores(network.trade_links(named_counterparties(spark, data_dir, rules=rules)))
 
 
 def cofiler_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups firms into corporate families through the filings they made together."""
+    """Corporate families: firms that are connected by any chain of joint filings, one row per firm.
+
+    Links come from shared filing folders and from the filers in submission headers. `group_id` is the family's
+    lowest key, compared as text.
+    """
     return network.filing_families(read_table(spark, data_dir, "attachments"), read_table(spark, data_dir, "envelopes"))

@@ -20,29 +20,42 @@ logger = logging.getLogger(__name__)
 def extraction_log(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Writes the extraction log: what became of every file in the archive, and how many rows it gave."""
+    """Accounts for every file in the archive with an `outcome`, and stores that as a table.
+
+    The outcome names the stage at which a file dropped out, or is 'written'. `n_found` counts its records, and
+    `n_written` those that became dataset rows because they were the firm's first copy.
+    """
     return write_table(quality.file_outcomes(read_corpus(spark, data_dir), rules), output or scratch_path(spark, "log"))
 
 
 def run_totals(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Reports a run's totals at every stage, from firm folders to dataset rows, in one row."""
+    """The whole run as a funnel in one row: how many firms, files and sentences are left after each stage."""
     return quality.stage_totals(read_corpus(spark, data_dir), rules)
 
 
 def qc_date_coverage(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Checks, per year and overall, that the search window finds 99% of the dates that whole texts hold."""
+    """Tells whether `Rules.date_window` is wide enough, per filing year and for 'all'.
+
+    `coverage` is the share of loan exhibits with a date phrase anywhere that also have one inside the window. The
+    target is 99%.
+    """
     return quality.date_coverage(read_corpus(spark, data_dir), rules)
 
 
 def qc_date_phrases(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Measures how often the dataset's raw date phrases are usable dates that agree with the ISO date rule."""
+    """Tells how far the dataset's raw date phrases can be trusted, by counting files and records per `verdict`.
+
+    A phrase may be missing ('no_date', or 'iso_only' if a real date was found), be 'not_a_date', or be a date on
+    which it and `effective_date_iso` 'agree' or 'disagree'.
+    """
     return quality.date_phrase_verdicts(read_corpus(spark, data_dir), rules)
 
 
 def qc_name_coverage(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Checks that every firm in the dataset got a name, and says why the others did not.
+    """Shows for each firm in the dataset whether it was named, and if not, what to repair in the name file.
 
-    `match_rate` is the share of named firms. Whether it reaches the target of 100% is logged.
+    `status` is 'matched', 'blank_name', 'padding_differs' or 'absent'. `match_rate` is the share of matched
+    firms; whether it reaches the target of 100% is logged.
     """
     statuses = quality.name_status(read_records(spark, data_dir, rules), read_table(spark, data_dir, "firm_map"))
     statuses, rate = materialize_measuring(statuses, F.expr("avg(double(status = 'matched'))"), "names")
@@ -54,6 +67,9 @@ def qc_name_coverage(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAU
 
 
 def qc_review_sample(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, size: int = 100) -> DataFrame:
-    """Draws a repeatable sample of the dataset for manual checking: `size` dated and as many undated rows."""
+    """Dataset rows for a person to check: `size` dated ones and as many undated ones, where errors gather.
+
+    A hash of firm and sentence picks them, so the sample is the same on every run.
+    """
     dataset = build_dataset(read_records(spark, data_dir, rules), read_table(spark, data_dir, "firm_map"))
     return quality.review_sample(dataset, size)

@@ -12,43 +12,72 @@ from clausemill.sources.tables import read_corpus, read_table
 
 
 def firm_year_panel(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Builds a firm-by-year panel of supply-chain language in loan paperwork, with zeros for quiet years."""
+    """One row per firm and year, from its first filing to its last, ready to be joined with financial data.
+
+    It counts loan exhibits and records, the records about suppliers, customers and the supply chain as such, and
+    as `n_new` the sentences that the firm had never filed before. Years without files have zeros.
+    """
     return research.yearly_panel(read_corpus(spark, data_dir), rules)
 
 
 def industry_trends(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Shows the share of loan exhibits with supply-chain language by industry and year, with subtotals."""
+    """Where and when supply-chain clauses are common: the `share` of loan exhibits that have a record.
+
+    Rows are per industry and year, with subtotals under 'all'. A firm's industry is the code that its submissions
+    state most often.
+    """
     codes = industries(read_table(spark, data_dir, "envelopes"))
     return research.trends_by_industry(read_corpus(spark, data_dir), codes, rules)
 
 
 def boilerplate_clauses(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Finds the standard clauses that many firms use, to tell them from firm-specific language."""
+    """Wording that says little about any one firm, because at least three firms and three filings share it.
+
+    Sentences are compared in lower case with single spaces. Each clause comes with its counts and years.
+    """
     return research.standard_clauses(read_records(spark, data_dir, rules))
 
 
 def clause_history(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Recovers what removing repeats hides: when a firm first and last filed each sentence, and how often."""
+    """The life of each dataset row: how many of the firm's contracts hold the sentence, and from when to when.
+
+    Dates come from the filing index, as accession numbers are not in the order of time. So `earliest_contract_id`
+    can differ from the dataset's contract.
+    """
     return research.sentence_history(read_records(spark, data_dir, rules), read_table(spark, data_dir, "filing_index"))
 
 
 def disclosure_lag(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Measures the days between each contract's effective date and its public filing."""
+    """How many days after taking effect each dated contract became public.
+
+    `lag_days` is negative for a contract filed in advance, and null if the index has no date for the filing.
+    """
     contracts = read_dated_contracts(spark, data_dir, rules)
     return research.filing_lags(contracts, read_table(spark, data_dir, "filing_index"))
 
 
 def name_at_effective_date(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Names each contract's firm as it was called when the contract took effect, not as it is called today."""
+    """The name that each dated contract's firm went by at the time, which the name file may have forgotten.
+
+    It comes from the firm's last index entry up to the effective date, or else from its first one after;
+    `name_date` is that entry's date.
+    """
     contracts = read_dated_contracts(spark, data_dir, rules)
     return research.historical_names(contracts, read_table(spark, data_dir, "filing_index"))
 
 
 def amendment_chains(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Traces each amendment back, through the earlier contract dates it cites, to the firm's original agreement."""
+    """Arranges each firm's dated contracts in families, so that a loan and its amendments can count as one.
+
+    A contract's parent is the one whose effective date it cites. `root_contract_id` is the original agreement and
+    `depth` the number of amendments since; a contract without a parent is its own root.
+    """
     return amendments.chains(read_dated_contracts(spark, data_dir, rules))
 
 
 def amendment_changes(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Shows which supply-chain clauses an amendment introduces, repeats or omits, against the contract it amends."""
+    """Compares each amendment with its parent, one row per clause: 'new', 'repeated' or 'omitted'.
+
+    Clauses are the kept sentences in lower case with single spaces.
+    """
     return amendments.clause_changes(read_dated_contracts(spark, data_dir, rules), rules)

@@ -21,58 +21,89 @@ from clausemill.vocabulary import BASIC_KEYWORDS
 
 
 def split_sentences(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Expands the loan exhibits into numbered, cleaned sentences without breaking at abbreviations."""
+    """Every sentence of the loan exhibits, repeats included, numbered from 1 within its file.
+
+    Periods after initials and abbreviations such as 'Inc.' do not end a sentence. Line feeds become spaces; all
+    other spacing stays as filed.
+    """
     return read_sentences(spark, data_dir, rules).withColumn("n_chars", F.length("sentence"))
 
 
 def split_sentences_literal(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Expands the loan exhibits into sentences by the plainest rule, a period followed by a space."""
+    """Like `split_sentences`, but cutting at every '. ', for comparison with simpler tools.
+
+    Set `Rules.splitter` to `split_literal` to use this rule in any other job.
+    """
     return split_sentences(spark, data_dir, rules=replace(rules, splitter=split_literal))
 
 
 def match_party(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Indexes which upstream and downstream counterparty words each sentence uses, and how often."""
+    """An index of counterparty terms: one row per sentence and term, with its `side` and number of mentions.
+
+    Plurals and variant spellings are reported under the term's plain name.
+    """
     return sentences.index_terms(read_sentences(spark, data_dir, rules), rules.party, group="side")
 
 
 def match_operational(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Indexes which relationship, action and asset words each sentence uses, and how often."""
+    """An index of operational terms: one row per sentence and term, with its `category` and number of mentions.
+
+    Overlapping terms each count, so 'provide services' is also a mention of 'service'.
+    """
     return sentences.index_terms(read_sentences(spark, data_dir, rules), rules.operational, group="category")
 
 
 def match_basic_keywords(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Selects sentences by the widest rule: 'supplier', 'customer' or 'supply chain' on its own."""
+    """Every sentence that mentions a supplier, a customer or the supply chain, with a flag for each.
+
+    No length or noise rule applies, which makes this the baseline that the full rules are compared with.
+    """
     selected = read_sentences(spark, data_dir, rules).where(keywords.has_keywords("sentence", BASIC_RULES))
     return selected.withColumns({f"has_{name}": matches("sentence", word) for name, word in BASIC_KEYWORDS.items()})
 
 
 def relevant_sentences(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Selects the sentences that are long enough and speak of the supply chain, before any noise rule."""
+    """The candidates for the dataset, before noise and repeats are removed.
+
+    They reach the minimum length and have a core phrase, or a counterparty term together with an operational one.
+    The three flags show which.
+    """
     relevant = read_sentences(spark, data_dir, rules).where(keywords.is_relevant("sentence", rules))
     return sentences.with_keyword_flags(relevant, rules)
 
 
 def noise_reasons(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Tests every long enough sentence against the noise rules and reports which match, and which first."""
+    """The verdict of each noise rule on every sentence that reaches the minimum length, relevant or not.
+
+    `reason` names the first rule that matches, and is null for a clean sentence.
+    """
     tested = read_sentences(spark, data_dir, rules).where(keywords.is_long_enough("sentence", rules))
     return sentences.with_noise_flags(tested, rules).drop("sentence")
 
 
 def contract_sentences(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Turns each loan exhibit into records of its supply-chain sentences, with contract ID and effective date.
+    """The records: one row per loan exhibit and distinct kept sentence, with the contract's ID and date.
 
-    Repeats are removed within a file only; `sentence_no` is that of the first copy.
+    Repeats are removed only within a file, and `sentence_no` is that of the first copy. The dataset and most
+    reports are made from these rows.
     """
     return read_records(spark, data_dir, rules)
 
 
 def supply_chain_sentences(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Finds the distinct supply-chain sentences of all listed files, main forms and non-loan exhibits included."""
+    """The kept sentences of all listed files, to see what the focus on loan exhibits leaves out.
+
+    Main forms and files without a loan word are included. `position` counts a file's distinct kept sentences in
+    text order. For other corpora, use `find_sentences` directly.
+    """
     texts = with_text(listed_files(read_corpus(spark, data_dir)), rules)
     found = sentences.find_sentences(texts.select(*FILE_KEY, file_role().alias("role"), "text"), rules=rules)
     return found.select(*FILE_KEY, "position", "role", "sentence")
 
 
 def sentence_context(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Shows every extracted sentence with its neighbours, for checking matches and sentence boundaries."""
+    """Each record between the sentence before it and the one after it, to judge a match or a boundary by eye.
+
+    The neighbours are taken as they are, kept or not, and are null at either end of a file.
+    """
     return sentences.with_neighbours(read_corpus(spark, data_dir), rules)

@@ -18,8 +18,9 @@ WITH readings AS (
     FROM marked
 ), sentences AS (
     SELECT reading, folder_cik, filing_id, file_name, sentence_no::INT AS sentence_no,
-           replace(regexp_replace(string_agg(token, '' ORDER BY token_no), '{edges}', '', 'g'), chr(10), ' ') AS sentence
-    FROM numbered GROUP BY ALL
+           regexp_replace(string_agg(token, '' ORDER BY token_no), '{edges}', '', 'g') AS as_filed,
+           replace(as_filed, chr(10), ' ') AS sentence
+    FROM numbered GROUP BY reading, folder_cik, filing_id, file_name, sentence_no
 ), flagged AS (
     SELECT *,
         regexp_matches(sentence, '(?i){start}suppliers?{end}') AS has_supplier,

@@ -6,6 +6,8 @@ dataset. They share the build's own operators.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,12 @@ from clausemill.functions import identifiers as ids
 from clausemill.functions import keywords
 from clausemill.functions.identifiers import FILE_KEY
 from clausemill.functions.patterns import matches
+from clausemill.functions.splitting import PunctuationSplitter, clean_sentence
 from clausemill.operators import firms
 from clausemill.operators.archive import exhibits, firm_folders, listed_files
 from clausemill.operators.dataset import first_copies
 from clausemill.operators.documents import loan_exhibits, with_text
+from clausemill.operators.relational import lookup
 from clausemill.operators.sentences import find_sentences
 from clausemill.plans.inputs import read_records, read_sentences
 from clausemill.rules import DEFAULT_RULES, Rules
@@ -35,7 +39,8 @@ def drop_envelope_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maps each exhibit to its contract ID, which leads from a dataset row back to its file."""
-    return exhibits(read_table(spark, data_dir, "attachments")).select(*FILE_KEY, ids.contract_id().alias("contract_id"))
+    files = exhibits(read_table(spark, data_dir, "attachments"))
+    return files.select(*FILE_KEY, ids.contract_id().alias("contract_id"))
 
 
 def drop_unusable(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -44,6 +49,13 @@ def drop_unusable(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_
     return texts.where("text != ''").select(*FILE_KEY, F.length("text").alias("n_chars"))
 
 
+def clean_sentences(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Shows the sentences that cleaning changed beside their form `as_filed`, by which a file can be searched."""
+    pieces = read_sentences(spark, data_dir, replace(rules, splitter=PunctuationSplitter().cut))
+    cleaned = pieces.withColumns({"as_filed": F.col("sentence"), "sentence": clean_sentence(F.col("sentence"))})
+    return cleaned.where("sentence != as_filed")
+
+
 def min_length(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Lists the sentences that reach the minimum length."""
     return read_sentences(spark, data_dir, rules).where(keywords.is_long_enough("sentence", rules))
@@ -106,6 +118,13 @@ def dedup_in_firm(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_
     )
 
 
+def dedup_firm_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows for each keyed line of the name file whether it `is_used` or hidden by an earlier line for its key."""
+    lines = read_table(spark, data_dir, "firm_map").where("cik != ''")
+    firsts = lines.groupBy("cik").agg(F.min("line_no").alias("first_line_no"))
+    return lookup(lines, firsts, "cik").selectExpr("line_no", "cik", "company_name", "line_no = first_line_no is_used")
+
+
 def pick_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows which submission file is consulted for each folder's identity."""
     return firms.folder_filers(read_table(spark, data_dir, "envelopes")).select("folder_cik", "envelope_path")

@@ -16,20 +16,29 @@ EVERY_8K = FilingSelection(start=None)
 
 
 def envelope_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parses the header of every full submission into typed fields, which are null where it is malformed."""
+    """What each submission file says about itself: accession, form type, document count and filing date.
+
+    Every file gives a row. Fields that are missing or malformed are null.
+    """
     return submissions.with_header(read_table(spark, data_dir, "envelopes")).select(
         "path", "folder_cik", "has_header", "accession", "form_type", "document_count", "filed_date", "n_filers"
     )
 
 
 def envelope_filers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists every filer named in submission headers, with company key, name and industry code."""
+    """The companies behind each submission, one row per filer in the order of the header.
+
+    `cik` has no leading zeros, and `sic_code` is the four-digit industry code.
+    """
     filers = submissions.filers(read_table(spark, data_dir, "envelopes"))
     return filers.select("path", "filer_no", "cik", "company_name", "sic_code")
 
 
 def explode_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expands full submissions into one row per enclosed document, with its type, name, description and body."""
+    """The documents inside each submission file, numbered by `position`, with their tags and `body`.
+
+    A document that is cut off before its closing tag is left out; the ones before it are kept.
+    """
     return submissions.explode_documents(read_corpus(spark, data_dir, "envelopes")).select(
         "path", "position", "folder_cik", "doc_type", "sequence", "original_name", "description", "body"
     )
@@ -38,10 +47,10 @@ def explode_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_submissions(
     spark: SparkSession, data_dir: str, *, output: str | None = None, selection: FilingSelection = ALL_8K_FILINGS
 ) -> DataFrame:
-    """Unpacks the selected submissions into the archive's tree of firm, filing and document files.
+    """Writes the documents of the selected submissions as files, in the layout that the build reads.
 
-    The tree is `<output>/tree`, and what cannot be unpacked is listed in the table `<output>/rejects`.
-    Returns one row per written file.
+    The tree is `<output>/tree`, and what cannot be unpacked is listed in the table `<output>/rejects`. Returns
+    one row per written file, with its quarter, size and checksum.
     """
     output = output or scratch_path(spark, "unpacked")
     written = unpack(read_corpus(spark, data_dir, "envelopes"), f"{output}/tree", f"{output}/rejects", selection)
@@ -49,16 +58,28 @@ def unpack_submissions(
 
 
 def select_filings(spark: SparkSession, data_dir: str, *, selection: FilingSelection = FIRST_QUARTER) -> DataFrame:
-    """Makes a download list from the filing index by form type and date; by default the 8-Ks of early 2004."""
+    """What to download: the index entries of the chosen forms and dates, once per filer and file.
+
+    By default these are the 8-K filings of the first quarter of 2004. An entry that is listed several times gets
+    its earliest date within the range.
+    """
     return downloads.download_list(read_table(spark, data_dir, "filing_index"), selection)
 
 
 def download_gaps(spark: SparkSession, data_dir: str, *, selection: FilingSelection = EVERY_8K) -> DataFrame:
-    """Lists the indexed filings that the archive still lacks, so that an interrupted download can continue."""
-    index, files, envelopes = (read_table(spark, data_dir, name) for name in ("filing_index", "attachments", "envelopes"))
+    """What is left to do after a download: the indexed filings of which the archive has no file.
+
+    `status` is 'not_unpacked' if the submission file is already there, and else 'not_downloaded'.
+    """
+    index = read_table(spark, data_dir, "filing_index")
+    files, envelopes = read_table(spark, data_dir, "attachments"), read_table(spark, data_dir, "envelopes")
     return downloads.missing_filings(index, files, envelopes, selection)
 
 
 def reconcile_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks each submission's declared document count against what it encloses and what was unpacked from it."""
+    """Compares three counts for each submission: documents declared, enclosed, and present in the archive.
+
+    `status` names the first problem: 'bad_header', 'count_mismatch', 'not_unpacked', 'files_missing' or
+    'extra_files'; else it is 'ok'.
+    """
     return downloads.reconcile(read_table(spark, data_dir, "envelopes"), read_table(spark, data_dir, "attachments"))

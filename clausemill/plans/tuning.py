@@ -17,47 +17,78 @@ SWEPT_LENGTHS = tuple(range(0, 201, 10))
 
 
 def rule_set_trials(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Tries each proposed set of keywords on the whole archive and counts the dataset rows it gains and loses."""
+    """What each set of proposed keywords would do to the dataset, before anyone changes the rules.
+
+    One row per set of `keyword_terms`, with the dataset's size under it and the rows gained and lost.
+    """
     return try_rule_sets(read_sentences(spark, data_dir, rules), read_table(spark, data_dir, "keyword_terms"), rules)
 
 
 def compare_keyword_rules(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Compares the basic three-keyword rule with the full rules, year by year."""
+    """How far the basic rule and the full rules pick the same sentences, per filing year.
+
+    `overlap` is the share of the sentences picked by either that both pick.
+    """
     return tuning.compare_rules(read_sentences(spark, data_dir, rules), rules)
 
 
 def noise_rule_ablation(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Shows what each noise rule removes, and how many dataset rows switching it off would add."""
+    """The price of each noise rule among the relevant sentences.
+
+    It counts those that the rule matches, matches first and matches alone. `n_rows_gained` is how much larger the
+    dataset would be without the rule.
+    """
     return tuning.noise_rule_effects(read_sentences(spark, data_dir, rules), rules)
 
 
 def keyword_yield(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Shows how many records each keyword supports, and how many depend on it alone."""
+    """Which keywords earn their place: the records and firms that use each, also where there are none.
+
+    `n_sole` counts the records that would be lost if the term were taken off its list.
+    """
     return tuning.term_yields(read_records(spark, data_dir, rules), rules)
 
 
 def keyword_pairs(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Shows which counterparty and operational words occur together in the records, and how strongly."""
+    """What is said about each kind of counterparty: the operational terms that share records with it.
+
+    `lift` is how many times more often the two terms meet than they would by chance.
+    """
     return tuning.term_pairs(read_records(spark, data_dir, rules), rules)
 
 
-def keyword_candidates(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, top: int = 100) -> DataFrame:
-    """Suggests words for the keyword lists: those most typical of kept sentences that the lists lack."""
+def keyword_candidates(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, top: int = 100
+) -> DataFrame:
+    """The `top` unlisted words that are most at home in kept sentences, as ideas for new keywords.
+
+    `ratio` divides the distinct kept sentences with the word by the other ones. A word needs four letters and
+    five sentences of each kind.
+    """
     return lexicon.typical_words(read_sentences(spark, data_dir, rules), rules, top)
 
 
 def expand_keywords(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Grows the counterparty word list from 'supplier' and 'customer' by words that stand in the same places."""
+    """Finds more counterparty words, starting from 'supplier' and 'customer', by the words around them.
+
+    Each of five passes adds the three words that fit most of the places where listed words stand. `round_no` is
+    the pass, and `score` the number of such places.
+    """
     return lexicon.grow_word_list(read_sentences(spark, data_dir, rules))
 
 
 def min_length_sweep(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, lengths: Sequence[int] = SWEPT_LENGTHS
 ) -> DataFrame:
-    """Shows how the dataset's size depends on the minimum sentence length."""
+    """The rows and firms that the dataset would have at each of `lengths`, for choosing `Rules.min_length`."""
     return tuning.length_sweep(read_sentences(spark, data_dir, rules), lengths, rules)
 
 
 def rule_accuracy(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Measures precision and recall against human verdicts: of the basic rule, the keywords and the full rules."""
-    return tuning.accuracy(sentence_labels(read_table(spark, data_dir, "sentence_reviews")), tuning.rule_verdicts(rules))
+    """How often the rules agree with people who judged sentences, as confusion counts, precision and recall.
+
+    The rows are the 'basic' rule, the 'keywords' without length and noise rules, and the 'full' rules. A
+    sentence's label is the strict majority of its verdicts.
+    """
+    labelled = sentence_labels(read_table(spark, data_dir, "sentence_reviews"))
+    return tuning.accuracy(labelled, tuning.rule_verdicts(rules))

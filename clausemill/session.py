@@ -6,22 +6,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of each column expression slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # The joins count on adaptive execution to split the partitions of very large filers.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Rows hold whole documents, so the default of 4,096 per batch can take gigabytes.
+    # Rows hold whole documents, so Spark's 4,096 per batch can take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # Loading the ICU case tables costs every executor seconds, and the JVM's own give the same results here.
+    # Loading the ICU case tables costs every executor seconds, and the JVM's own serve as well.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Recording the Python call site of each column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or a new one. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("clausemill").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """The active session, or a new one. Leave `master` unset under spark-submit, whose SQL settings are kept."""
+    builder = SparkSession.builder.appName("clausemill").config(map={**_START_UP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -41,6 +41,8 @@ def write_csv(dataset: DataFrame, path: str, single_file: bool = False, headings
     # Spark's CSV writer would turn line feeds inside quoted fields into CRLF, so the records are built here.
     records = dataset.select(F.concat_ws(",", *map(_field, headings)).alias("record"))
     if single_file:
+        if SparkPath(spark, path).is_folder():
+            raise FileExistsError(f"{path} is a folder, but a single file was asked for")
         only_part = _write_parts(records.repartition(1), header, scratch_path(spark, "delivery"))
         only_part.copy_to(SparkPath(spark, path))
     else:

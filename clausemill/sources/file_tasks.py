@@ -11,6 +11,7 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,6 +20,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ENTRY_SCHEMA = "path string, is_folder boolean, size bigint, fetched_at timestamp"
+
+_BATCH_ENTRIES = 10_000
 _BATCH_BYTES = 32 << 20
 _READ_ATTEMPTS = 3
 
@@ -26,15 +30,20 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def list_folders(root_uri: str, recursive: bool, folders: Batches) -> Batches:
-    """Turns folders' `path` into the (path, is_folder, fetched_at) of their entries, by modification time."""
+    """Turns folders' `path` into their entries, with the columns of `ENTRY_SCHEMA`."""
     store, root = _open(root_uri)
-    for batch in folders:
-        selectors = (fs.FileSelector(root + path, True, recursive) for path in batch["path"].to_pylist())
-        entries = [entry for selector in selectors for entry in store.get_file_info(selector)]
-        paths = pa.array([entry.path[len(root) :] for entry in entries], pa.string())
-        kinds = pa.array([entry.type == fs.FileType.Directory for entry in entries], pa.bool_())
-        times = pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC"))
-        yield pa.record_batch({"path": paths, "is_folder": kinds, "fetched_at": times})
+    paths = (root + path for batch in folders for path in batch["path"].to_pylist())
+    selectors = (fs.FileSelector(path, allow_not_found=True, recursive=recursive) for path in paths)
+    remaining = (entry for selector in selectors for entry in store.get_file_info(selector))
+    while entries := list(islice(remaining, _BATCH_ENTRIES)):
+        yield pa.record_batch(
+            {
+                "path": pa.array([entry.path[len(root) :] for entry in entries], pa.string()),
+                "is_folder": pa.array([entry.type == fs.FileType.Directory for entry in entries], pa.bool_()),
+                "size": pa.array([entry.size or 0 for entry in entries], pa.int64()),
+                "fetched_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
+            }
+        )
 
 
 def read_files(root_uri: str, files: Batches) -> Batches:
@@ -55,7 +64,7 @@ def write_files(root_uri: str, files: Batches) -> Batches:
     store, root = _open(root_uri)
     for batch in files:
         for path, content in zip(batch["target"].to_pylist(), batch["content"], strict=True):
-            _write_file(store, root + path, content.as_buffer())
+            _write_file(store, root, path, content.as_buffer())
         yield batch.drop_columns("content")
 
 
@@ -78,13 +87,15 @@ def _read_file(store: fs.FileSystem, path: str) -> bytes | None:
     return None
 
 
-def _write_file(store: fs.FileSystem, path: str, content: pa.Buffer) -> None:
-    # Object stores publish a file only once it is complete. Elsewhere a rename does that.
-    has_folders = store.type_name in ("local", "hdfs")
-    target = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.partial") if has_folders else path
-    if has_folders:
-        store.create_dir(posixpath.dirname(path))
-    with store.open_output_stream(target, compression=None) as file:
+def _write_file(store: fs.FileSystem, root: str, path: str, content: pa.Buffer) -> None:
+    # Object stores publish a file only once it is complete. Elsewhere it is written outside all firm
+    # folders and then renamed, so that a stopped task leaves nothing behind in a filing.
+    is_renamed = store.type_name in ("local", "hdfs")
+    draft = f"{root}_unfinished/{uuid.uuid4().hex}" if is_renamed else root + path
+    if is_renamed:
+        store.create_dir(posixpath.dirname(draft))
+        store.create_dir(posixpath.dirname(root + path))
+    with store.open_output_stream(draft, compression=None) as file:
         file.write(content)
-    if has_folders:
-        store.move(target, path)
+    if is_renamed:
+        store.move(draft, root + path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +23,10 @@ class SparkPath:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is there."""
+        return self.exists() and self._files.getFileStatus(self._path).isDirectory()
+
     def size(self) -> int:
         """The size of the file in bytes."""
         return self._files.getFileStatus(self._path).getLen()
@@ -45,7 +50,7 @@ class SparkPath:
 
     def write_text(self, text: str) -> None:
         """Writes a small UTF-8 file, creating its folder."""
-        stream = self._files.create(self._path, True)
+        stream = self._writing_files().create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
@@ -54,7 +59,8 @@ class SparkPath:
     def copy_to(self, target: SparkPath) -> None:
         """Copies this file to the target, creating its folder."""
         settings = self._spark._jsc.hadoopConfiguration()
-        self._hadoop.FileUtil.copy(self._files, self._path, target._files, target._path, False, True, settings)
+        source, destination = (self._files, self._path), (target._writing_files(), target._path)
+        self._hadoop.FileUtil.copy(*source, *destination, False, True, settings)
 
     def make_temporary_folder(self) -> None:
         """Creates a new folder here that is removed when the application ends."""
@@ -62,3 +68,11 @@ class SparkPath:
             raise FileExistsError(self.uri())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def _writing_files(self) -> JavaObject:
+        """Bypasses the hidden checksum of a new local file, which would make it unreadable once edited by hand."""
+        if self.uri().startswith("file:"):
+            local = self._hadoop.FileSystem.getLocal(self._spark._jsc.hadoopConfiguration())
+            if not local.exists(local.getChecksumFile(self._path)):
+                return local.getRawFileSystem()
+        return self._files

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clausemill.sources.filesystem import SparkPath
 from clausemill.sources.tables import constant_table
 
 logger = logging.getLogger(__name__)
@@ -22,7 +23,9 @@ def read_name_file(
     `line_no` orders the lines: it is the file's own column of that name if there is one, else the file and
     the position in it. Names are optional to a run, so a missing or unreadable file gives no lines.
     """
-    if path is not None:
+    if path is not None and not SparkPath(spark, path).exists():
+        logger.warning("Going on without names, as %s does not exist", path)
+    elif path is not None:
         try:
             lines = _read_parquet(spark, path) if path.rstrip("/").endswith(".parquet") else _read_csv(spark, path)
             key, name = F.col(key_column).cast("string"), F.col(name_column).cast("string")

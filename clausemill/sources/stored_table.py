@@ -3,7 +3,7 @@
 Each change is written to a folder of its own and counts from the moment an empty marker file names it.
 A run that stops before the marker leaves the table as it was, and a reader keeps the state it started
 with. A change costs only its own size: reading merges the last snapshot with the changes since, and after
-`compact_after` changes they are folded into a new snapshot.
+`compact_after` changes, unless that is None, they are folded into a new snapshot.
 
 There must be one writer at a time. Nothing is ever deleted; `unused_folders` tells what may be.
 """
@@ -58,7 +58,9 @@ class _Commit(NamedTuple):
 class StoredTable:
     """A table under `path` with a declared schema and a rule for merging changes into it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge = keep_all, compact_after: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Merge = keep_all, compact_after: int | None = 32
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema
@@ -91,8 +93,12 @@ class StoredTable:
             return
         flags = [DELETED] if DELETED in changes.columns else []
         self._commit(changes.select(*self._columns, *flags), "change", label, commits)
-        if sum(commit.kind == "change" for commit in commits) + 1 >= self._compact_after:
-            self.replace(self.read(), label)
+        if self._compact_after and sum(commit.kind == "change" for commit in commits) + 1 >= self._compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Folds all changes into a new snapshot, so that reading no longer has to merge them."""
+        self.replace(self.read(), self.last_label())
 
     def last_label(self) -> str:
         """The label of the last commit; '' if it has none or there is no commit."""

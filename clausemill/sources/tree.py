@@ -18,9 +18,12 @@ from clausemill.functions.text import decode_utf8
 from clausemill.sources import file_tasks
 from clausemill.sources.filesystem import SparkPath
 from clausemill.sources.tables import constant_table
-from clausemill.sources.workspace import materialize
+from clausemill.sources.workspace import materialize, materialize_measuring
 
 _MAX_NAME_BYTES = 255
+_TASK_BYTES = 128 << 20
+# Opening a file takes about as long as reading and mining this many bytes.
+_OPENING_BYTES = 8 << 10
 
 
 def list_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -32,11 +35,11 @@ def list_folders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_files(folders: DataFrame, root: str) -> DataFrame:
-    """The key and `fetched_at` of every file in the folders' filings. The names of deeper files hold a '/'."""
+    """The key, `size` and modification time (`fetched_at`) of every file in the folders' filings, at any depth."""
     filings = _list(_scatter(folders.selectExpr("folder_cik AS path")), root).where("is_folder")
     files = _list(_scatter(filings), root, recursive=True).where("NOT is_folder")
     key = (F.split("path", "/", 3)[level].alias(name) for level, name in enumerate(FILE_KEY))
-    return files.select(*key, "fetched_at")
+    return files.select(*key, "size", "fetched_at")
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
@@ -55,7 +58,7 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
 def read_envelopes(folders: DataFrame, root: str) -> DataFrame:
     """The folders' rows of the envelopes table: the '.txt' files beside their filings or named after one."""
     beside = _list(_scatter(folders.selectExpr("folder_cik AS path")), root).where("NOT is_folder").drop("is_folder")
-    inside = list_files(folders, root).where(is_envelope_copy()).select(_path(), "fetched_at")
+    inside = list_files(folders, root).where(is_envelope_copy()).select(_path(), "size", "fetched_at")
     raw = F.when(F.isnotnull("content"), decode_utf8(F.col("content")))
     files = _read(beside.union(inside).where(is_plain_text("path")), root)
     return files.select("path", F.substring_index("path", "/", 1).alias("folder_cik"), raw.alias("raw"), "fetched_at")
@@ -87,16 +90,16 @@ def _path() -> Column:
 
 def _list(folders: DataFrame, root: str, recursive: bool = False) -> DataFrame:
     task = partial(file_tasks.list_folders, SparkPath(folders.sparkSession, root).uri(), recursive)
-    return folders.select("path").mapInArrow(task, "path string, is_folder boolean, fetched_at timestamp")
+    return folders.select("path").mapInArrow(task, file_tasks.ENTRY_SCHEMA)
 
 
 def _read(files: DataFrame, root: str) -> DataFrame:
+    """Fixes the listing, so that retried tasks see the same files, and reads it in tasks of a set size."""
+    listing, work = materialize_measuring(files, F.sum(F.col("size") + _OPENING_BYTES), "listing")
     task = partial(file_tasks.read_files, SparkPath(files.sparkSession, root).uri())
-    return _scatter(files).mapInArrow(task, f"{files.schema.toDDL()}, content binary")
+    return _scatter(listing, (work or 0) // _TASK_BYTES).mapInArrow(task, f"{listing.schema.toDDL()}, content binary")
 
 
-def _scatter(paths: DataFrame) -> DataFrame:
-    """Spreads paths over a fixed number of tasks; left to Spark, such small rows would be packed into few."""
-    spark = paths.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return paths.repartition(tasks, "path")
+def _scatter(paths: DataFrame, min_tasks: int = 1) -> DataFrame:
+    """Spreads paths over all cores; left to Spark, such small rows would be packed into few tasks."""
+    return paths.repartition(max(min_tasks, paths.sparkSession.sparkContext.defaultParallelism), "path")

@@ -10,17 +10,18 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from clausemill.sources.filesystem import SparkPath
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[tuple[str, str], str] = {}
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path that all executors can reach. What is written there lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _run_folders:
-        folder = f"{_shared_folder(spark)}/clausemill-{uuid.uuid4().hex}"
+    shared = _shared_folder(spark)
+    run = (shared, spark.sparkContext.applicationId)
+    if run not in _run_folders:
+        folder = f"{shared}/clausemill-{uuid.uuid4().hex}"
         SparkPath(spark, folder).make_temporary_folder()
-        _run_folders[application] = folder
-    return f"{_run_folders[application]}/{name}-{uuid.uuid4().hex[:12]}"
+        _run_folders[run] = folder
+    return f"{_run_folders[run]}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, name: str = "step") -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clausemill.sources.tables import SCHEMAS
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear anywhere under a folder, as a stream with the schema of an input table."""
@@ -23,15 +25,29 @@ class StreamJob(ABC):
 
     #: The input tables whose streams `start` takes, in order.
     inputs: tuple[str, ...]
+    #: Whether the query uses Spark's state store.
+    has_state = False
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Starts or resumes the job. It runs a batch `every` so often, such as '5 minutes', or else until caught up."""
-        writer = self._writer(*streams).option("checkpointLocation", f"{self.output}/checkpoint")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    def start(self, *streams: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Starts or resumes the job. It runs a batch `every` so often, such as '5 minutes', or until caught up.
+
+        Spark fixes the number of state `partitions` at the first start and commits each of them in every
+        batch, so the default is one per core instead of the larger number that suits batch jobs.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self._writer(*streams).option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger)
+        if not self.has_state:
+            return writer.start()
+        for_batch_jobs = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, partitions or self.spark.sparkContext.defaultParallelism)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, for_batch_jobs)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Processes everything that has arrived since the last run, then stops."""

@@ -25,6 +25,7 @@ class DownloadProgress(StreamJob):
     """Counts the files, bytes, failures, loan exhibits and sentences of each UTC hour. The state is a row per hour."""
 
     inputs = ("attachments",)
+    has_state = True
 
     def __init__(self, spark: SparkSession, output: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, output)
@@ -63,6 +64,7 @@ class RefetchedFiles(StreamJob):
     """
 
     inputs = ("redownloads",)
+    has_state = True
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -79,10 +81,11 @@ class RefetchedFiles(StreamJob):
 
     def _writer(self, redownloads: DataFrame) -> DataStreamWriter:
         fetches = redownloads.withColumn("content_md5", F.md5("content")).drop("content").dropDuplicates(["fetch_id"])
+        if_successful = F.when(F.isnotnull("content_md5"), F.struct("fetched_at", "fetch_id", "content_md5"))
         files = fetches.groupBy(*FILE_KEY).agg(
             F.count("*").alias("n_fetches"),
             F.count_if(F.isnull("content_md5")).alias("n_failed"),
-            F.max(F.when(F.isnotnull("content_md5"), F.struct("fetched_at", "fetch_id", "content_md5"))).alias("current"),
+            F.max(if_successful).alias("current"),
         )
         return _upsert_updates(files.select("*", "current.*"), self.table)
 
@@ -117,9 +120,10 @@ class FilingCompleteness(StreamJob):
         return self.table.read()
 
     def _writer(self, envelopes: DataFrame, files: DataFrame) -> DataStreamWriter:
-        declared = with_header(envelopes).selectExpr(*self._FILING, "fetched_at", "path", "document_count AS n_declared")
+        headers = with_header(envelopes).withColumnRenamed("document_count", "n_declared")
+        declared = headers.select(*self._FILING, "fetched_at", "path", "n_declared").dropna()
         documents = unpacked_documents(files).select(*self._FILING, "fetched_at")
-        return declared.dropna().unionByName(documents, allowMissingColumns=True).writeStream.foreachBatch(self._recount)
+        return declared.unionByName(documents, allowMissingColumns=True).writeStream.foreachBatch(self._recount)
 
     def _recount(self, arrived: DataFrame, batch_id: int) -> None:
         self.arrivals.apply(arrived.withColumn("batch_id", F.lit(batch_id).cast("bigint")), label=str(batch_id))

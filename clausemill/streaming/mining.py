@@ -80,6 +80,7 @@ class SubmissionStream(StreamJob):
             f"{output}/documents",
             "path string, position int, folder_cik string, accession string, filed_date date, doc_type string, "
             "sequence int, original_name string, description string, body string, n_chars int",
+            compact_after=None,
         )
         self.quarantine = StoredTable(
             spark, f"{output}/quarantine", "path string, folder_cik string, raw string, reason string"

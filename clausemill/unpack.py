@@ -30,5 +30,5 @@ def unpack(envelopes: DataFrame, root: str, rejects: str, selection: FilingSelec
     defects = documents.select("path", "position", "defect").unionByName(headers, allowMissingColumns=True)
     totals = Observation()
     write_table(defects.where("defect IS NOT NULL").observe(totals, F.count("*").alias("n")), rejects)
-    logger.info("%d envelopes and documents could not be unpacked; see %s", totals.get["n"], rejects)
+    logger.info("Unpacked into %s; %d broken envelopes and documents are listed in %s", root, totals.get["n"], rejects)
     return written

@@ -50,21 +50,23 @@ NOISE_RULES = {
             r"-{5}|\bpage\s+\d|\bvendor\s+id\b|\bap\s+aging\b|\btotal\s+[\d,]",
             starts=("-----", "page", "vendor", "ap ", "total"),
         ),
-        Pattern(r"^\s*\w+\s+[\d,.]+\s"),
+        Pattern(r"^\s*\w+\s+[\d,.]+\s", anchored=True),
     ),
     # Enumerated items that do not end like a sentence.
-    "list": (Pattern(r"^\s*(?:\(?[a-z0-9]{1,3}\)|[a-z0-9]{1,3}\.)\s.*[;:a-z0-9]\s*$"),),
+    "list": (Pattern(r"^\s*(?:\(?[a-z0-9]{1,3}\)|[a-z0-9]{1,3}\.)\s.*[;:a-z0-9]\s*$", anchored=True),),
     # The dot leaders of a table of contents.
     "dots": (Pattern(r"\.{3}", starts=("...",)),),
     # A heading followed by its page number.
     "page_number": (Pattern(r"\s\d+\s*$"),),
     # Nothing but digits, punctuation and white space.
-    "garbage": (Pattern(r"^[\d\W]+$"),),
+    "garbage": (Pattern(r"^[\d\W]+$", anchored=True),),
     # Definitions of terms.
     "definition": (
         Pattern(
-            r'^\s*(?:["“][^"”]+["”]\s+(?:,?\s*as\s+used\s+(?:herein|in\s+this\s+\w+),?\s*)?(?:shall\s+)?(?:mean|include)'
-            r"|\(?[a-z0-9]+\)?\s*for\s+purposes\s+of\s+this\s+(?:agreement|indenture|section))"
+            r'^\s*(?:["“][^"”]+["”]\s+(?:,?\s*as\s+used\s+(?:herein|in\s+this\s+\w+),?\s*)?'
+            r"(?:shall\s+)?(?:mean|include)"
+            r"|\(?[a-z0-9]+\)?\s*for\s+purposes\s+of\s+this\s+(?:agreement|indenture|section))",
+            anchored=True,
         ),
     ),
 }

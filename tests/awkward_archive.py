@@ -13,6 +13,8 @@ NOISY = [
     "“Eligible Vendor” shall mean any vendor that sells goods to the Borrower.",
     "*** 12345 67890 *** 12345 67890 *** 12345 67890 ### !",
 ]
+LIST_ITEM = "(a) all contracts with any supplier or distributor of the Borrower;"
+UNRELATED = [f"The Borrower shall keep proper books for year {n} of the term." for n in range(5)]
 TRADE = [
     "The Borrower buys most of its goods from its supplier Bolt & Nut Works, Inc. under a contract.",
     "The Borrower shall deliver all products to its customer CAFÉ   ROYAL on time each month.",
@@ -27,20 +29,20 @@ PROPOSED = [
 ]
 
 ATTACHMENTS = [
-    loan(10, F04, "0002-(EX-10.1)_a.txt", clause("steel"), clause("steel"), clause("tin"), *NOISY, "(a) " + TRADE[3][:-1] + ";"),
+    loan(10, F04, "0002-(EX-10.1)_a.txt", clause("steel"), clause("steel"), clause("tin"), *NOISY, LIST_ITEM),
     loan(10, F04, "0003-(EX-10.2)_LOAN_b.htm", clause("steel"), *TRADE, dated=f"May{NBSP}1,\n2004", hours=24),
     loan(10, F04, "0001-(8-k)_form.htm", clause("forms"), hours=24.01),
     loan(10, F04, f"{hyphenated(F04)}.txt", clause("copies")),
     loan(10, F04, "old/0002-(EX-10.1)_a.txt", clause("drafts")),
     loan(10, F04, "0004-(EX-101.INS)_c.HTM", clause("capitals")),
-    loan(10, F05, "0002-(ex-10)_a.htm", "It amends one dated as of May 1, 2004.", clause("STEEL"), dated="June 2, 2005"),
+    loan(10, F05, "0002-(ex-10)_a.htm", "See one dated as of May 1, 2004.", clause("STEEL"), dated="June 2, 2005"),
     loan(10, F09, "0002-(8-K_A)_a.htm", "Effective Date: 2005-06-02.", clause("zinc"), *PROPOSED, dated="July 3, 2009"),
     loan(10, "misc", "_hidden, 5% & more.txt", "Changed as of July 3, 2009.", clause("tin"), dated="March 4, 2011"),
     loan("0010", hyphenated(F07), "0002-(EX-4.1)_a.txt", clause("steel"), TRADE[0], dated="February 30, 2007"),
     loan(20, F04, "0003-(EX-10.2)_LOAN_b.htm", clause("steel"), TRADE[1], dated="the ____ day of ______, 2004"),
     loan(30, F07, "0002-(EX-10.1)_a.txt", clause("steel").replace(" ", "  ", 2), TRADE[2], dated="January 1, 0000"),
     loan(30, F07, "0003-(EX-10.1)_b.txt", "Contracts with Principal Customers and Suppliers of the Borrower 42"),
-    loan(30, F09, "0002-(EX-4)_i.htm", *(f"The Borrower shall keep proper books for year {n} of the term." for n in range(5))),
+    loan(30, F09, "0002-(EX-4)_i.htm", *UNRELATED),
     loan("tmp", F04, "0002-(EX-10.1)_a.txt", clause("scratch")),
     loan("40\n", F04, "0002-(EX-10.1)_a.txt", clause("line breaks")),
     attachment(40, F05, "0001-(EX-99)_null.htm", None),
@@ -63,6 +65,9 @@ ATTACHMENTS = [
 
 BODY = f"Credit Agreement dated as of May 1, 2004. {clause('ore')}"
 ACME, BOLT = ("0000000010", "ACME CORP", "TOOLS [3420]"), ("0000000020", "BOLT WORKS", "[3452]")
+NAMELESS, KEYLESS = ("10", " ", "TOOLS [1000]"), ("0", "NOBODY", "")
+OTHER, RENAMED = ("0000000077", "OTHER", ""), ("77", "RENAMED", "")
+NO_TEXT = "<DOCUMENT>\n<TYPE>EX-1\n</DOCUMENT>"
 JOINT = submission(
     F04,
     document("8-K", 1, "form.htm", BODY),
@@ -74,13 +79,13 @@ ENVELOPES = [
     envelope(10, F04, JOINT),
     envelope(10, F04, JOINT.replace("ore", "oil"), nested=True),
     envelope(20, F04, JOINT.replace("\n", "\r\n"), hours=48),
-    envelope(10, F05, submission(F05, filers=[("10", " ", "TOOLS [1000]"), ("0", "NOBODY", "")], filed="20050230", count="x")),
-    envelope(30, F07, submission(F07, document("EX-10.1", "two", "", BODY), filers=[("0000000077", "OTHER", "")], count=2)),
-    envelope(30, F09, submission(F09, document("EX-4", 1, "i.htm", BODY), filers=[("77", "RENAMED", "")], filed="20091231")),
+    envelope(10, F05, submission(F05, filers=[NAMELESS, KEYLESS], filed="20050230", count="x")),
+    envelope(30, F07, submission(F07, document("EX-10.1", "two", "", BODY), filers=[OTHER], count=2)),
+    envelope(30, F09, submission(F09, document("EX-4", 1, "i.htm", BODY), filers=[RENAMED], filed="20091231")),
     envelope(40, F05, None),
     envelope(50, F05, "<html>Too many requests</html>"),
     envelope(50, F07, submission(F07, document("EX-10", 1, "x.txt", BODY), form="8-K/A") + "<DOCUMENT>\n<TYPE>cut"),
-    envelope(60, F09, submission(F09, "<DOCUMENT>\n<TYPE>EX-1\n</DOCUMENT>", filers=[("x", "SIXTY", "")], filed="20031231"), nested=True),
+    envelope(60, F09, submission(F09, NO_TEXT, filers=[("x", "SIXTY", "")], filed="20031231"), nested=True),
 ]
 
 TABLES = {

@@ -34,7 +34,11 @@ _ARROW_TYPES = {
 
 
 def start_spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -99,7 +103,9 @@ def attachment(firm: object, filing_id: str, name: str, content: str | bytes | N
     return str(firm), filing_id, name, data, NOON + timedelta(hours=hours)
 
 
-def loan(firm: object, filing_id: str, name: str, *sentences: str, dated: str = "May 1, 2004", hours: float = 0) -> tuple:
+def loan(
+    firm: object, filing_id: str, name: str, *sentences: str, dated: str = "May 1, 2004", hours: float = 0
+) -> tuple:
     return attachment(firm, filing_id, name, " ".join([f"Credit Agreement dated as of {dated}.", *sentences]), hours)
 
 

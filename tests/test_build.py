@@ -10,6 +10,7 @@ import pytest
 
 from clausemill import BuildConfig, FilingSelection, build, extract_records
 from clausemill.cli import main
+from clausemill.functions.identifiers import FILE_KEY
 from clausemill.ingest import ingest
 from clausemill.operators.dataset import DATASET_SCHEMA
 from clausemill.plans import JOBS, datasets, documents, firms, submissions
@@ -25,6 +26,7 @@ from tests.support import (
     document,
     envelope,
     filing,
+    hyphenated,
     loan,
     rows_of,
     stored_rows,
@@ -36,14 +38,11 @@ HEADER = (",".join(HEADINGS.values()) + "\r\n").encode("utf-8-sig")
 
 
 def lay_out(root: Path, attachments, envelopes=()) -> str:
-    files = {"/".join(row[:3]): row[3] for row in attachments}
+    files = {"/".join(row[:3]): row[3] for row in attachments if row[3] is not None}
     files |= {path: raw.encode() for path, _, raw, _ in envelopes if raw is not None}
     for path, content in files.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)
-        if content is None:
-            (root / path).symlink_to(root / "nowhere")
-        else:
-            (root / path).write_bytes(content)
+        (root / path).write_bytes(content)
     return str(root)
 
 
@@ -80,11 +79,19 @@ def test_an_ingested_tree_holds_every_file_byte_for_byte(spark, awkward_files, a
     landed = rows_of(read_table(spark, str(tmp_path), "attachments").drop("fetched_at"))
     envelopes = sorted(row[:3] for row in awkward_archive.ENVELOPES if row[2] is not None)
     inside_filings = [(*path.split("/"), raw.encode()) for path, _, raw in envelopes if path.count("/") == 2]
-    assert landed == sorted([row[:4] for row in awkward_archive.ATTACHMENTS] + inside_filings)
-    assert rows_of(read_table(spark, str(tmp_path), "envelopes"), "path") == [row[:1] for row in envelopes]
+    assert landed == sorted([row[:4] for row in awkward_archive.ATTACHMENTS if row[3] is not None] + inside_filings)
+    paths = sorted([row[:1] for row in envelopes] + [(f"10/{F04}/{hyphenated(F04)}.txt",)])
+    assert rows_of(read_table(spark, str(tmp_path), "envelopes"), "path") == paths
     assert_same_table(firms.load_firm_map(spark, str(tmp_path)).toArrow(), SqlResults(awkward_dir)["load_firm_map"])
 
 
+def test_a_listed_file_that_cannot_be_read_has_null_content(spark, tmp_path):
+    root = lay_out(tmp_path, [("1", F04, "gone.txt", b"a"), ("1", F04, "here.txt", b"b")])
+    files = tree.read_tree(spark, root)
+    (tmp_path / "1" / F04 / "gone.txt").unlink()
+    assert rows_of(files, "file_name", "content") == [("gone.txt", None), ("here.txt", b"b")]
+
+
 def test_earlier_output_survives_a_missing_or_empty_archive_and_is_otherwise_replaced(spark, tmp_path):
     def run(name):
         return build(spark, BuildConfig(str(tmp_path / name), str(tmp_path / "out"), output_format="csv"))
@@ -114,7 +121,7 @@ def test_a_single_file_equals_what_the_standard_csv_writer_gives(spark, tmp_path
         write_csv(constant_table(spark, rows, DATASET_SCHEMA).coalesce(1), str(target), single_file=True)
     expected = io.StringIO()
     csv.writer(expected).writerows(rows)
-    assert target.read_bytes() == HEADER + expected.getvalue().encode()
+    assert files_under(target.parent) == {target.name: HEADER + expected.getvalue().encode()}
     assert rows_of(read_csv(spark, str(target))) == sorted(rows)
 
 
@@ -134,6 +141,8 @@ def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
         for target in (tmp_path, tmp_path / "thesis.txt"):
             with pytest.raises(FileExistsError):
                 write(rows, str(target))
+    with pytest.raises(FileExistsError):
+        write_csv(rows, str(tmp_path), single_file=True)
     assert files_under(tmp_path) == {"thesis.txt": b"mine"}
 
 
@@ -206,7 +215,7 @@ def test_the_landed_corpus_can_be_mined_in_place_of_the_archive(spark, awkward_d
 def test_the_broad_dataset_comes_with_its_audit_trail(spark, awkward_dir, tmp_path):
     datasets.documented_dataset(spark, awkward_dir, output=str(tmp_path))
     log, garbled, unnamed = (spark.read.parquet(str(tmp_path / name)) for name in ("log", "garbled", "unnamed_firms"))
-    assert rows_of(log, "folder_cik", "filing_id", "file_name") == [row[:3] for row in rows_of(SqlResults(awkward_dir)["contract_id"])]
+    assert rows_of(log, *FILE_KEY) == rows_of(SqlResults(awkward_dir)["exhibit_texts"], *FILE_KEY)
     assert rows_of(garbled, "file_name") == [("0003-(EX-10.2)_scan.txt",)]
     assert rows_of(unnamed) == [("0010",), ("20",), ("30",), ("50",), ("60",)]
 
@@ -234,6 +243,13 @@ def test_the_command_line_builds_with_a_rules_file(spark, tmp_path):
     assert (tmp_path / "out.csv").read_bytes() == HEADER + expected.encode()
 
 
+def test_the_command_line_refuses_a_broken_pattern_before_any_work(spark, tmp_path, capsys):
+    (tmp_path / "rules.toml").write_text("[noise]\nbroken = '(unclosed'\n")
+    with pytest.raises(SystemExit):
+        main(["build", "no archive", "no output", "--rules", str(tmp_path / "rules.toml")])
+    assert "(unclosed" in capsys.readouterr().err
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -3,18 +3,18 @@
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from clausemill.functions.identifiers import FILE_KEY
 from clausemill.operators.estimates import frequent_phrases
 from clausemill.plans import estimates
 from clausemill.vocabulary import DATE_PHRASE
 from tests import plain
 from tests.support import SqlResults, rows_of
 
-FILE = ("folder_cik", "filing_id", "file_name")
-
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def archive(request):
@@ -44,7 +44,7 @@ def test_date_offsets(spark, archive):
         if found := re.search(DATE_PHRASE.regex, text, re.IGNORECASE):
             offsets[name[-3:]].append(found.end())
     rows = rows_of(estimates.approx_date_offsets(spark, data_dir))
-    assert [(row[0], float(row[1])) for row in rows] == [(f, q) for f in sorted(offsets) for q in (0.5, 0.9, 0.95, 0.99)]
+    assert [(row[0], float(row[1])) for row in rows] == list(product(sorted(offsets), (0.5, 0.9, 0.95, 0.99)))
     for file_format, quantile, n, offset in rows:
         positions = [position for position, value in enumerate(sorted(offsets[file_format]), 1) if value == offset]
         assert n == len(offsets[file_format])
@@ -64,7 +64,8 @@ def assert_frequent_phrases(result, sentences):
 
 def test_frequent_phrases(spark, archive):
     data_dir, stated = archive
-    assert_frequent_phrases(estimates.approx_frequent_phrases(spark, data_dir), stated["records"]["sentence"].to_pylist())
+    sentences = stated["records"]["sentence"].to_pylist()
+    assert_frequent_phrases(estimates.approx_frequent_phrases(spark, data_dir), sentences)
 
 
 def test_frequent_phrases_when_the_sketches_overflow(spark):
@@ -76,8 +77,13 @@ def test_frequent_phrases_when_the_sketches_overflow(spark):
 
 def test_trial_run(spark, archive):
     data_dir, stated = archive
-    tables = {"exhibits": "exhibit_texts", "loan_exhibits": "loan_gate", "sentences": "split_sentences", "records": "records"}
-    per_file = {measure: Counter(rows_of(stated[table], *FILE)) for measure, table in tables.items()}
+    tables = {
+        "exhibits": "exhibit_texts",
+        "loan_exhibits": "loan_gate",
+        "sentences": "split_sentences",
+        "records": "records",
+    }
+    per_file = {measure: Counter(rows_of(stated[table], *FILE_KEY)) for measure, table in tables.items()}
     rows = rows_of(estimates.trial_run_estimate(spark, data_dir))
     assert [row[:2] for row in rows] == [(measure, len(per_file["exhibits"])) for measure in sorted(tables)]
     for measure, _, in_sample, estimate in rows:

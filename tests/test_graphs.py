@@ -41,7 +41,9 @@ def links_of(data_dir):
 def exact_scores(links):
     """Solves the defining equations directly."""
     firms = sorted({firm for link in links for firm in link})
-    sells_to = np.array([[(seller, buyer) in links for buyer in firms] for seller in firms]).reshape(len(firms), len(firms))
+    if not firms:
+        return []
+    sells_to = np.array([[(seller, buyer) in links for buyer in firms] for seller in firms])
     passes_on = np.where(sells_to.any(axis=0), sells_to, 1.0)
     system = np.eye(len(firms)) - 0.85 * passes_on / passes_on.sum(axis=0)
     scores = np.linalg.solve(system, np.full(len(firms), 0.15) / len(firms))
@@ -97,7 +99,8 @@ def test_cofiler_groups(spark, request, source):
     data_dir = request.getfixturevalue(source)
     stated = SqlResults(data_dir)
     accessions = dict(rows_of(stated["envelope_headers"], "path", "accession"))
-    parts = [(folder.lstrip("0"), filing) for folder, filing, *_ in stored_rows(data_dir, "attachments") if folder.isdigit()]
+    files = stored_rows(data_dir, "attachments")
+    parts = [(folder.lstrip("0"), filing) for folder, filing, *_ in files if folder.isdigit()]
     parts += [(cik, accessions[path]) for path, cik in rows_of(stated["envelope_filers"], "path", "cik") if cik]
     edges = [(firm, ("filing", filing.replace("-", ""))) for firm, filing in parts if filing]
     neighbours = neighbours_in(edges + [edge[::-1] for edge in edges])
@@ -110,7 +113,7 @@ def test_nearby_events_are_counted_with_both_ends_included(spark):
     draw, reach = random.Random(4), timedelta(seconds=90)
 
     def moments(count):
-        offsets = (timedelta(seconds=15 * draw.randrange(30), microseconds=draw.choice([-1, 0, 1])) for _ in range(count))
+        offsets = (timedelta(microseconds=15_000_000 * draw.randrange(30) + draw.randint(-1, 1)) for _ in range(count))
         return [(draw.choice("aab"), NOON + offset) for offset in offsets]
 
     rows, events = [*moments(60), ("c", NOON)], moments(300)

@@ -47,7 +47,8 @@ def test_merging_does_not_depend_on_order_or_repetition(spark, awkward_dir, tmp_
     archive.merge(feed.where("fetch_id >= 5"))
     archive.merge(feed.where("fetch_id < 5"))
     assert set(rows_of(archive.merge(feed), "action")) == {("unchanged",)}
-    assert_same_table(archive.read().drop("fetch_id", "content_md5").toArrow(), SqlResults(awkward_dir)["merged_archive"])
+    merged = archive.read().drop("fetch_id", "content_md5")
+    assert_same_table(merged.toArrow(), SqlResults(awkward_dir)["merged_archive"])
 
 
 def rebuilt_after_merge(data_dir, tables):

@@ -36,8 +36,8 @@ CASES = [
     (f"The AP{NBSP}AGING report lists each vendor and the goods it sold.", "party operational table", False),
     ("The subtotal 18 of the webpage 4 lists each vendor and its goods.", "party operational", True),
     ("Relationships with Customers and Suppliers.......see the annex.", "party operational dots", False),
-    ("“Eligible Vendor” shall mean any vendor that sells goods to the Borrower.", "party operational definition", False),
-    ("(b) For purposes of this Section, each licensee of software is a customer.", "party operational definition", False),
+    ("“Eligible Vendor” shall mean any vendor that sells goods to the Bank.", "party operational definition", False),
+    ("(b) For purposes of this Section, a licensee of software is a client.", "party operational definition", False),
     ("For purposes of this Section, each licensee of software is a customer.", "party operational", True),
     ('"Key Vendor", as used herein, means any vendor of goods to the Borrower.', "party operational", True),
     ("(c) The Borrower shall honor all contracts with each distributor.", "party operational", True),
@@ -70,7 +70,8 @@ def test_which_sentences_are_kept(evaluate):
 
 
 def test_the_basic_rule_takes_any_sentence_with_a_keyword(evaluate):
-    assert kept_by(evaluate, BASIC_RULES, ["Customers...", "a supply-chain", "a vendor of goods"]) == [True, True, False]
+    sentences = ["Customers...", "a supply-chain", "a vendor of goods"]
+    assert kept_by(evaluate, BASIC_RULES, sentences) == [True, True, False]
 
 
 def test_letters_and_digits_of_any_script_are_part_of_a_word(evaluate):
@@ -92,7 +93,8 @@ def test_naming_the_starts_of_a_pattern_never_changes_what_it_matches(evaluate):
     draw = random.Random(2)
     texts = ["".join(draw.choice(parts) + draw.choice(["", " ", NBSP]) for _ in range(5)) for _ in range(5000)]
     hinted = [pattern for rule in NOISE_RULES.values() for pattern in rule if pattern.starts]
-    found = evaluate(lambda text: F.array(*(matches(text, pattern) for pattern in hinted), matches(text, *hinted)), texts)
+    searches = [*([pattern] for pattern in hinted), hinted]
+    found = evaluate(lambda text: F.array(*(matches(text, *patterns) for patterns in searches)), texts)
     expected = [[bool(re.search(pattern.regex, text, re.IGNORECASE)) for pattern in hinted] for text in texts]
     assert found == [[*flags, any(flags)] for flags in expected]
 
@@ -129,7 +131,8 @@ def test_only_real_dates_are_announced(evaluate):
         f"as of February 30, 2005; has of May 1, 2001; AS{NBSP}OF\nmay  2,\n2004; as of Oct. 4, 2015; "
         "Effective Date := 2008-02-29; as of 2009-02-29; as of June 1, 20045; as of January 1, 0000"
     )
-    assert evaluate(lambda text: dates.announced_dates(text, 5000), [passage]) == [[date(2004, 5, 2), date(2008, 2, 29)]]
+    found = evaluate(lambda text: dates.announced_dates(text, 5000), [passage])
+    assert found == [[date(2004, 5, 2), date(2008, 2, 29)]]
 
 
 def test_noise_rules_can_be_switched_off_or_replaced(evaluate):

@@ -39,7 +39,8 @@ def explain(capsys):
 @pytest.mark.parametrize("name", TRANSFORMS)
 def test_text_is_extracted_and_split_once_in_the_jvm_and_never_shuffled(spark, sample_dir, explain, name):
     with configured(spark, NO_BROADCASTS | {"spark.sql.debug.maxToStringFields": "1000"}):
-        plan = explain(TRANSFORMS[name](*(read_table(spark, sample_dir, table) for table in ("attachments", "firm_map"))))
+        files, names = read_table(spark, sample_dir, "attachments"), read_table(spark, sample_dir, "firm_map")
+        plan = explain(TRANSFORMS[name](files, names))
     assert plan.count("tryValidateUTF8String") == 1
     assert plan.count(r"(?U)(?=\S)") == 1
     assert not re.search("Python|Arrow\\b|Cartesian|NestedLoop|BroadcastExchange", plan.split("\n\n")[0])
@@ -51,11 +52,13 @@ def test_text_is_extracted_and_split_once_in_the_jvm_and_never_shuffled(spark, s
 def test_listing_jobs_do_not_read_content_and_selections_reach_the_scan(spark, sample_dir, explain):
     for job in (archive.scan_attachments, archive.prefer_txt, archive.filing_catalog, archive.contract_id_short):
         assert "content" not in explain(job(spark, sample_dir))
-    assert "EqualTo(form_type,8-K), GreaterThanOrEqual(date_filed" in explain(submissions.select_filings(spark, sample_dir))
+    selection = explain(submissions.select_filings(spark, sample_dir))
+    assert "EqualTo(form_type,8-K), GreaterThanOrEqual(date_filed" in selection
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, explain):
-    rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS text")
+    numbers = spark.range(300_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS text")
     table = spark.range(1000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("value"))
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",

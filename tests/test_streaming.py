@@ -1,6 +1,7 @@
 """The streaming jobs must end with the batch results, whatever the order of arrival and wherever they stop."""
 
 import hashlib
+import uuid
 from collections import defaultdict
 from datetime import timedelta
 
@@ -33,7 +34,7 @@ def feed(spark, tmp_path):
         for table in job.inputs:
             (tmp_path / table).mkdir(exist_ok=True)
         for table, rows in arrivals.items():
-            pq.write_table(arrow_table(table, rows), tmp_path / table / f"{len(list((tmp_path / table).iterdir()))}.parquet")
+            pq.write_table(arrow_table(table, rows), tmp_path / table / f"{uuid.uuid4().hex}.parquet")
         job.catch_up(*(streaming.read_arrivals(spark, str(tmp_path / table), table) for table in job.inputs))
         return job.read()
 

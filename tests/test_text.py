@@ -109,6 +109,6 @@ def test_huge_degenerate_texts_neither_overflow_nor_stall(evaluate):
     assert evaluate(lambda page: F.size(PunctuationSplitter()(markup.plain_text(page))), pages) == [0, 1, 1, 1, 0, 1, 1]
 
 
-def test_phrases_are_consecutive_words(evaluate):
-    found = evaluate(lambda sentence: text.phrases(text.words(sentence), 3), ["One, 2 TWO thrée-four", "one two", ""])
-    assert found == [["one two thrée", "two thrée four"], [], []]
+def test_word_pairs_are_consecutive_words(evaluate):
+    found = evaluate(lambda sentence: text.with_word_pairs(text.words(sentence)), ["One, 2 TWO-thrée", "one", ""])
+    assert found == [["one", "two", "thrée", "one two", "two thrée"], ["one"], []]
