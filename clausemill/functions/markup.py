@@ -13,10 +13,23 @@ from clausemill.functions.text import strip
 _STRICT_MARKER = r"<(?i:html>|\?xml)"
 _LENIENT_MARKER = r"<(?i:html(?U:[>\s])|\?xml|!doctype html)"
 
-# A comment, a whole script or style element, or a tag.
-_MARKUP = r"<(?:!--.*?-->|(?i:script\b.*?</script\s*>|style\b.*?</style\s*>)|[A-Za-z/!?][^>]*>)"
+
+def _enclosed(opening: str, closing: str) -> str:
+    """From an opening that follows '<' to the first closing.
+
+    The search gives up after 32 further openings, or a page full of unclosed ones would take quadratic time.
+    """
+    between = rf"(?:[^<-]+|(?!<{opening}|{closing}).)*+"
+    return rf"(?i:{opening}{between}(?:(?!{closing})<{between}){{0,32}}+{closing})"
+
+
+# A comment, a whole script or style element, or a tag. An unclosed comment or element counts as just a tag.
+_ENCLOSURES = (("!--", "-->"), (r"script\b", r"</script\s*>"), (r"style\b", r"</style\s*>"))
+_MARKUP = rf"<(?:(?=[!Ss])(?:{'|'.join(_enclosed(*pair) for pair in _ENCLOSURES)})|[A-Za-z/!?][^>]*>)"
+# A '<' that opens no markup is text. If it looks like a tag, no '>' is left, and all the rest is text too.
+_LONE_BRACKET = rf"(?U:\s*+)(?!{_MARKUP})<(?:(?=[A-Za-z/!?])(?U:.*\S))?"
 # Skips markup and white space, then captures the text up to the next markup without its trailing white space.
-_STRIPPED_PIECE = rf"(?s)(?:{_MARKUP}|(?U:\s+))*+((?:(?U:[^<]*[^<\s])|(?U:\s*+)(?!{_MARKUP})<)*+)"
+_STRIPPED_PIECE = rf"(?s)(?:{_MARKUP}|(?U:\s+))*+((?:(?U:[^<]*[^<\s])|{_LONE_BRACKET})*+)"
 _REFERENCE_OR_TEXT = r"&(?:#[0-9]+|#[xX]0*[0-9A-Fa-f]{1,8}|[A-Za-z][A-Za-z0-9]*);|[^&]+|&"
 
 _NAMED_REFERENCES = {f"&{name}": text for name, text in html5.items() if name.endswith(";")}

@@ -30,6 +30,7 @@ def distinct_sentences_by_year(files: DataFrame, rules: Rules = DEFAULT_RULES) -
         .groupBy("filing_year")
         .agg(F.count("*").alias("n_sentences"), F.hll_sketch_agg("sentence", _HLL_BITS).alias("sketch"))
     )
+    # The window runs over one sketch per year.
     to_date = F.hll_union_agg("sketch").over(Window.orderBy("filing_year"))
     return years.select(
         "filing_year",

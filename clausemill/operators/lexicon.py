@@ -36,6 +36,7 @@ def typical_words(sentences: DataFrame, rules: Rules = DEFAULT_RULES, top: int =
     unlisted = compute_once(counts, is_listed=keywords.has_term("word", rules.party + rules.operational))
     order = (F.desc("ratio"), F.col("word"))
     best = unlisted.where("NOT is_listed").withColumn("ratio", F.expr("n_kept / n_other")).orderBy(*order).limit(top)
+    # Only the `top` rows are left to be numbered.
     position = F.row_number().over(Window.orderBy(*order))
     return best.select("word", position.alias("position"), "n_kept", "n_other", "ratio")
 

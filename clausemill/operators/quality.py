@@ -12,8 +12,9 @@ from clausemill.functions.identifiers import FILE_KEY
 from clausemill.functions.markup import is_markup, remove_markup
 from clausemill.functions.text import decode_utf8
 from clausemill.operators.archive import exhibits
+from clausemill.operators.dataset import DATASET_COLUMNS, first_copies
 from clausemill.operators.documents import loan_exhibits
-from clausemill.operators.firms import first_names
+from clausemill.operators.firms import attach_names, first_names
 from clausemill.operators.relational import compute_once, lookup, top_per_group
 from clausemill.operators.sentences import with_findings
 from clausemill.rules import DEFAULT_RULES, Rules
@@ -146,8 +147,10 @@ def name_status(records: DataFrame, name_lines: DataFrame) -> DataFrame:
     return joined.selectExpr("firm_id", "n_rows", "coalesce(exact, loose, 'absent') AS status")
 
 
-def review_sample(dataset: DataFrame, size: int) -> DataFrame:
-    """Up to `size` dated and as many undated rows. A hash picks them, so the same data gives the same sample."""
-    strata = dataset.withColumn("stratum", F.expr("if(effective_date = '', 'undated', 'dated')"))
+def review_sample(records: DataFrame, name_lines: DataFrame, size: int) -> DataFrame:
+    """Up to `size` dated and as many undated dataset rows. A hash picks them, so the sample is repeatable."""
+    rows = first_copies(records).withColumnRenamed("folder_cik", "firm_id")
+    strata = rows.withColumn("stratum", F.expr("if(effective_date = '', 'undated', 'dated')"))
     order = [F.md5(F.concat_ws("|", "firm_id", "sentence")), F.col("firm_id"), F.col("sentence")]
-    return top_per_group(strata, ["stratum"], order, size, "sample_no").select("stratum", "sample_no", *dataset.columns)
+    sample = top_per_group(strata, ["stratum"], order, size, "sample_no")
+    return attach_names(sample, name_lines).select("stratum", "sample_no", *DATASET_COLUMNS)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clausemill.operators import quality
-from clausemill.operators.dataset import build_dataset
 from clausemill.plans.inputs import read_records
 from clausemill.rules import DEFAULT_RULES, Rules
 from clausemill.sources.tables import read_corpus, read_table, write_table
@@ -71,5 +70,4 @@ def qc_review_sample(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAU
 
     A hash of firm and sentence picks them, so the sample is the same on every run.
     """
-    dataset = build_dataset(read_records(spark, data_dir, rules), read_table(spark, data_dir, "firm_map"))
-    return quality.review_sample(dataset, size)
+    return quality.review_sample(read_records(spark, data_dir, rules), read_table(spark, data_dir, "firm_map"), size)

@@ -6,7 +6,7 @@ import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from clausemill.sources.filesystem import SparkPath
@@ -36,15 +36,19 @@ def read_name_file(
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    # A quoted name may hold a line break, so each file is read from its start, and in order.
-    lines = spark.read.option("ignoreCorruptFiles", True).csv(path, header=True, multiLine=True, escape='"')
+    # A file is split among tasks unless a line leaves a quote open, as a name with a line break does.
+    open_quotes = _tolerant_reader(spark).text(path).where("""regexp_count(value, '"') % 2 = 1""")
+    lines = _tolerant_reader(spark).csv(path, header=True, multiLine=not open_quotes.isEmpty(), escape='"')
     position = F.monotonically_increasing_id().alias("position")
-    return _numbered(lines, F.struct(F.col("_metadata.file_path"), position))
+    return _numbered(lines, F.struct("_metadata.file_path", "_metadata.file_block_start", position))
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.option("ignoreCorruptFiles", True).parquet(path)
-    return _numbered(lines, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index").alias("position")))
+    return _numbered(_tolerant_reader(spark).parquet(path), F.struct("_metadata.file_path", "_metadata.row_index"))
+
+
+def _tolerant_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("ignoreCorruptFiles", True)
 
 
 def _numbered(lines: DataFrame, position: Column) -> DataFrame:

@@ -63,7 +63,7 @@ NOISE_RULES = {
     # Definitions of terms.
     "definition": (
         Pattern(
-            r'^\s*(?:["“][^"”]+["”]\s+(?:,?\s*as\s+used\s+(?:herein|in\s+this\s+\w+),?\s*)?'
+            r'^\s*(?:["“][^"”]+["”]\s++(?:,?\s*as\s+used\s+(?:herein|in\s+this\s+\w+),?\s*)?'
             r"(?:shall\s+)?(?:mean|include)"
             r"|\(?[a-z0-9]+\)?\s*for\s+purposes\s+of\s+this\s+(?:agreement|indenture|section))",
             anchored=True,

@@ -23,6 +23,7 @@ from tests.support import (
     SqlResults,
     assert_same_table,
     clause,
+    configured,
     document,
     envelope,
     filing,
@@ -146,14 +147,16 @@ def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
     assert files_under(tmp_path) == {"thesis.txt": b"mine"}
 
 
-def test_name_files_keep_their_order_and_leading_zeros(spark, tmp_path):
-    lines = [("007", "Z, FIRST"), ("7", "OTHER"), *(("007", f"A {n}") for n in range(500))]
+@pytest.mark.parametrize("other", ['THE "OTHER"', "TWO\nLINES"])
+def test_name_files_keep_their_order_and_leading_zeros(spark, tmp_path, other):
+    lines = [("007", "Z, FIRST"), ("7", other), *(("007", f"A {n}") for n in range(500))]
     with open(tmp_path / "names.csv", "w", newline="") as file:
         csv.writer(file).writerows([("CIK", "COMPANY_NAME"), *lines])
     pq.write_table(pa.table(list(zip(*lines, strict=True)), ["CIK", "COMPANY_NAME"]), tmp_path / "names.parquet")
     for name in ("names.csv", "names.parquet"):
-        lookup = firms.load_firm_map(spark, "", name_file=str(tmp_path / name))
-        assert rows_of(lookup) == [("007", "Z, FIRST", 501), ("7", "OTHER", 1)]
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+            lookup = firms.load_firm_map(spark, "", name_file=str(tmp_path / name))
+            assert rows_of(lookup) == [("007", "Z, FIRST", 501), ("7", other, 1)]
 
 
 @pytest.mark.parametrize("name", ["missing.csv", "missing.parquet", "broken.parquet", "broken.csv", "empty.csv"])

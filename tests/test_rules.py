@@ -69,6 +69,10 @@ def test_which_sentences_are_kept(evaluate):
     assert kept_by(evaluate, DEFAULT_RULES, SENTENCES) == [kept for _, _, kept in CASES]
 
 
+def test_huge_gaps_in_a_sentence_do_not_stall_the_rules(evaluate):
+    assert kept_by(evaluate, DEFAULT_RULES, [(" " * 200_000).join(['"Its"', "supplier", "of", "1", "part"])]) == [True]
+
+
 def test_the_basic_rule_takes_any_sentence_with_a_keyword(evaluate):
     sentences = ["Customers...", "a supply-chain", "a vendor of goods"]
     assert kept_by(evaluate, BASIC_RULES, sentences) == [True, True, False]

@@ -105,8 +105,10 @@ def test_the_literal_splitter_needs_a_plain_space(evaluate):
 
 
 def test_huge_degenerate_texts_neither_overflow_nor_stall(evaluate):
-    pages = ["<html>" + part * 300_000 for part in ("<b> ", "a.", "A. ", "x < ", " ", "&nbsp;x", '.")')]
-    assert evaluate(lambda page: F.size(PunctuationSplitter()(markup.plain_text(page))), pages) == [0, 1, 1, 1, 0, 1, 1]
+    blank, one_sentence = ["<b> ", " ", "<!-- x>", "<script>"], ["a.", "A. ", "x < ", "<a ", "&nbsp;x", '.")']
+    pages = ["<html>" + part * 100_000 for part in blank + one_sentence]
+    sizes = evaluate(lambda page: F.size(PunctuationSplitter()(markup.plain_text(page))), pages)
+    assert sizes == [0] * len(blank) + [1] * len(one_sentence)
 
 
 def test_word_pairs_are_consecutive_words(evaluate):
