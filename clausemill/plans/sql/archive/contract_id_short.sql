@@ -8,5 +8,6 @@ WITH parsed AS (
 )
 SELECT cik, filing_id, original_name, filing_id || '_' || left(original_name, -4) AS contract_id, n_links,
        (SELECT min(file_name) FROM scan_attachments AS listed
-        WHERE folder_cik = cik AND listed.filing_id = links.filing_id AND ends_with(file_name, '_' || original_name)) AS file_name
+        WHERE folder_cik = cik AND listed.filing_id = links.filing_id
+          AND ends_with(file_name, '_' || original_name)) AS file_name
 FROM links

@@ -1,2 +1,3 @@
 -- uses: date_phrases
-SELECT folder_cik, filing_id, file_name, regexp_replace(in_header, '{edges}', '', 'g') AS effective_date FROM date_phrases
+SELECT folder_cik, filing_id, file_name, regexp_replace(in_header, '{edges}', '', 'g') AS effective_date
+FROM date_phrases

@@ -6,6 +6,7 @@ WITH tried AS (
 SELECT folder_cik, filing_id, file_name,
        CASE WHEN as_utf8 IS NOT NULL THEN 'utf-8' WHEN content IS NOT NULL THEN 'latin-1' END AS encoding,
        regexp_replace(
-           coalesce(as_utf8, array_to_string([chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(hex(content), '..')], ''), ''),
+           coalesce(as_utf8,
+                    array_to_string([chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(hex(content), '..')], ''), ''),
            '\r\n?', chr(10), 'g') AS decoded
 FROM tried

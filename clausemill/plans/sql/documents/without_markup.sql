@@ -12,11 +12,14 @@ WITH texts AS (
     SELECT text_no, piece_no, unnest(cut) AS token, generate_subscripts(cut, 1) AS token_no
     FROM (SELECT text_no, piece_no, regexp_extract_all(piece, '&#?\w+;|[^&]+|&') AS cut FROM pieces)
 ), characters AS (
-    SELECT *, try_cast(regexp_replace(lower(regexp_extract(token, '^&#([0-9]+|[xX][0-9a-fA-F]+);$', 1)), '^x', '0x') AS INT) AS code,
-           CASE WHEN code BETWEEN 128 AND 159 THEN coalesce(nullif('€ ‚ƒ„…†‡ˆ‰Š‹Œ Ž  ‘’“”•–—˜™š›œ žŸ'[code - 127], ' '), chr(code))
+    SELECT *, try_cast(regexp_replace(lower(regexp_extract(token, '^&#([0-9]+|[xX][0-9a-fA-F]+);$', 1)),
+                                      '^x', '0x') AS INT) AS code,
+           CASE WHEN code BETWEEN 128 AND 159
+                THEN coalesce(nullif('€ ‚ƒ„…†‡ˆ‰Š‹Œ Ž  ‘’“”•–—˜™š›œ žŸ'[code - 127], ' '), chr(code))
                 WHEN code IS NOT NULL THEN chr(code)
-                ELSE coalesce(MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"', '&nbsp;': chr(160), '&ldquo;': '“',
-                                   '&rdquo;': '”', '&lsquo;': '‘', '&rsquo;': '’', '&mdash;': '—', '&ndash;': '–', '&sect;': '§',
+                ELSE coalesce(MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"',
+                                   '&nbsp;': chr(160), '&ldquo;': '“', '&rdquo;': '”', '&lsquo;': '‘',
+                                   '&rsquo;': '’', '&mdash;': '—', '&ndash;': '–', '&sect;': '§',
                                    '&reg;': '®', '&eacute;': 'é', '&uuml;': 'ü'}[token], token) END AS shown
     FROM tokens
 ), stripped AS (

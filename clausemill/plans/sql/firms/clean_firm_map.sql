@@ -1,5 +1,6 @@
 WITH stripped AS (
-    SELECT line_no, regexp_replace(cik, '{edges}', '', 'g') AS padded, regexp_replace(company_name, '{edges}', '', 'g') AS name
+    SELECT line_no, regexp_replace(cik, '{edges}', '', 'g') AS padded,
+           regexp_replace(company_name, '{edges}', '', 'g') AS name
     FROM firm_map
 )
 SELECT ltrim(padded, '0') AS cik, first(name ORDER BY line_no) AS company_name, count(DISTINCT lower(name)) AS n_names

@@ -2,7 +2,8 @@
 WITH names AS (
     SELECT cik, regexp_extract_all(lower(company_name), '[\pL\pN]+') AS words FROM clean_firm_map WHERE len(words) >= 2
 ), sentences AS (
-    SELECT *, ' ' || array_to_string(regexp_extract_all(lower(sentence), '[\pL\pN]+'), ' ') || ' ' AS wording FROM record_sides
+    SELECT *, ' ' || array_to_string(regexp_extract_all(lower(sentence), '[\pL\pN]+'), ' ') || ' ' AS wording
+    FROM record_sides
 )
 SELECT ltrim(folder_cik, '0') AS firm_id, cik AS counterparty_id,
        CASE WHEN is_upstream = is_downstream THEN 'unclear' WHEN is_upstream THEN 'supplier' ELSE 'customer' END AS role,

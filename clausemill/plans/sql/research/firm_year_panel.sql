@@ -1,6 +1,7 @@
 -- uses: scan_attachments, loan_exhibits, record_sides
 WITH years AS (
-    SELECT folder_cik, unnest(range(min(filing_year), max(filing_year) + 1))::INT AS filing_year FROM scan_attachments GROUP BY folder_cik
+    SELECT folder_cik, unnest(range(min(filing_year), max(filing_year) + 1))::INT AS filing_year
+    FROM scan_attachments GROUP BY folder_cik
 ), loans AS (
     SELECT folder_cik, filing_year, count(*) AS n_files FROM loan_exhibits GROUP BY ALL
 ), uses AS (

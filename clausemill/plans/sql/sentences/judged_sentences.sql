@@ -26,29 +26,35 @@ WITH readings AS (
         regexp_matches(sentence, '(?i){start}suppliers?{end}') AS has_supplier,
         regexp_matches(sentence, '(?i){start}customers?{end}') AS has_customer,
         regexp_matches(sentence, '(?i){start}supply[{spaces}-]chains?{end}') AS has_core,
-        regexp_matches(sentence, '(?i){start}(supplier|vendor|manufacturer|licensor|sub-?contractor|service{space}+provider'
-            || '|customer|client|distributor|reseller|licensee|franchisee)s?{end}') AS has_party,
-        regexp_matches(sentence, '(?i){start}(relationships?|relations?|doing{space}+business|goodwill|franchise|supply|supplying'
-            || '|supplied|purchase|purchasing|procure|procurement|orders?|fulfill|fulfillment|ship|shipping|shipments?|deliver'
-            || '|delivery|deliverables|transport|transportation|provide{space}+services|agreements?|contracts?|inventory|stock'
-            || '|materials?|goods|products?|services?|parts?|components?|equipment|software){end}') AS has_operational,
-        regexp_matches(sentence, '(?i)motions?{space}+(for|relating{space}+to){space}+(authority|customers|entry|order|vendors)'
+        regexp_matches(sentence, '(?i){start}(supplier|vendor|manufacturer|licensor|sub-?contractor'
+            || '|service{space}+provider|customer|client|distributor|reseller|licensee|franchisee)s?{end}') AS has_party,
+        regexp_matches(sentence, '(?i){start}(relationships?|relations?|doing{space}+business|goodwill'
+            || '|franchise|supply|supplying|supplied|purchase|purchasing|procure|procurement|orders?|fulfill|fulfillment'
+            || '|ship|shipping|shipments?|deliver|delivery|deliverables|transport|transportation|provide{space}+services'
+            || '|agreements?|contracts?|inventory|stock|materials?|goods|products?|services?|parts?|components?'
+            || '|equipment|software){end}') AS has_operational,
+        regexp_matches(sentence, '(?i)motions?{space}+(for|relating{space}+to){space}+'
+            || '(authority|customers|entry|order|vendors)'
             || '|under{space}+\p{Nd}+{space}+u\.s\.c\.[^{spaces}]*{space}*$') AS is_legal,
         regexp_matches(sentence, '(?i)-{5}|{start}(page{space}+\p{Nd}|vendor{space}+id{end}|ap{space}+aging{end}'
             || '|total{space}+[\p{Nd},])|^{space}*[{word}]+{space}+[\p{Nd},.]+{space}') AS is_table,
-        regexp_matches(sentence, '(?is)^{space}*(\(?[a-z0-9]{1,3}\)|[a-z0-9]{1,3}\.){space}+.*[;:a-z0-9]{space}*$') AS is_list,
+        regexp_matches(sentence, '(?is)^{space}*(\(?[a-z0-9]{1,3}\)|[a-z0-9]{1,3}\.)'
+            || '{space}+.*[;:a-z0-9]{space}*$') AS is_list,
         contains(sentence, '...') AS is_dots,
         regexp_matches(sentence, '{space}\p{Nd}+{space}*$') AS is_page_number,
         regexp_full_match(sentence, '(\p{Nd}|[^{word}])+') AS is_garbage,
         regexp_matches(sentence, '(?i)^{space}*(["“][^"”]+["”]{space}+'
-            || '(,?{space}*as{space}+used{space}+(herein|in{space}+this{space}+[{word}]+),?{space}*)?(shall{space}+)?(mean|include)'
-            || '|\(?[a-z0-9]+\)?{space}*for{space}+purposes{space}+of{space}+this{space}+(agreement|indenture|section))') AS is_definition
+            || '(,?{space}*as{space}+used{space}+(herein|in{space}+this{space}+[{word}]+),?{space}*)?'
+            || '(shall{space}+)?(mean|include)'
+            || '|\(?[a-z0-9]+\)?{space}*for{space}+purposes{space}+of{space}+this{space}+'
+            || '(agreement|indenture|section))') AS is_definition
     FROM (FROM sentences UNION BY NAME SELECT 'reviewed' AS reading, sentence FROM sentence_reviews)
 )
 SELECT *, has_supplier OR has_customer OR has_core AS is_basic,
        has_core OR (has_party AND has_operational) AS has_keywords,
        list_where(['legal', 'table', 'list', 'dots', 'page_number', 'garbage', 'definition'],
-                  [hit IS TRUE FOR hit IN [is_legal, is_table, is_list, is_dots, is_page_number, is_garbage, is_definition]]) AS noise,
+                  [hit IS TRUE
+                   FOR hit IN [is_legal, is_table, is_list, is_dots, is_page_number, is_garbage, is_definition]]) AS noise,
        length(sentence) >= 50 AS is_long,
        is_long AND has_keywords AND len(noise) = 0 AS is_kept
 FROM flagged

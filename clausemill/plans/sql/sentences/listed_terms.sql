@@ -5,10 +5,11 @@ WITH starred AS (
         ('party', 'upstream', 'supplier*, vendor*, manufacturer*, licensor*, subcontractor*, service provider*'),
         ('party', 'downstream', 'customer*, client*, distributor*, reseller*, licensee*, franchisee*'),
         ('operational', 'relationship', 'relationship*, relation*, doing business, goodwill, franchise'),
-        ('operational', 'action', 'supply, supplying, supplied, purchase, purchasing, procure, procurement, order*, fulfill, '
-            || 'fulfillment, ship, shipping, shipment*, deliver, delivery, deliverables, transport, transportation, provide services'),
-        ('operational', 'asset', 'agreement*, contract*, inventory, stock, material*, goods, product*, service*, part*, '
-            || 'component*, equipment, software')
+        ('operational', 'action', 'supply, supplying, supplied, purchase, purchasing, procure, procurement, '
+            || 'order*, fulfill, fulfillment, ship, shipping, shipment*, deliver, delivery, deliverables, transport, '
+            || 'transportation, provide services'),
+        ('operational', 'asset', 'agreement*, contract*, inventory, stock, material*, goods, product*, '
+            || 'service*, part*, component*, equipment, software')
     ) AS lists(kind, grouped_as, terms)
 )
 SELECT kind, grouped_as, rtrim(notation, '*') AS term,

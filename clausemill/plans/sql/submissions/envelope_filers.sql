@@ -6,6 +6,7 @@ WITH fields AS (
            first(value ORDER BY line_no) FILTER (label = 'STANDARD INDUSTRIAL CLASSIFICATION:') AS industry
     FROM header_lines WHERE filer_no > 0 GROUP BY path, filer_no
 )
-SELECT path, filer_no, CASE WHEN regexp_full_match(stated_key, '\d+') THEN nullif(ltrim(stated_key, '0'), '') END AS cik,
+SELECT path, filer_no,
+       CASE WHEN regexp_full_match(stated_key, '\d+') THEN nullif(ltrim(stated_key, '0'), '') END AS cik,
        company_name, nullif(regexp_extract(industry, '\[(\d{4})\]', 1), '') AS sic_code
 FROM fields

@@ -9,6 +9,7 @@ WITH fields AS (
 )
 SELECT path, folder_cik, n_filers IS NOT NULL AS has_header, accession, form_type,
        CASE WHEN regexp_full_match(declared, '\d{1,9}') THEN declared::INT END AS document_count,
-       CASE WHEN regexp_full_match(filed, '\d{8}') AND filed > '0001' THEN try_strptime(filed, '%Y%m%d')::DATE END AS filed_date,
+       CASE WHEN regexp_full_match(filed, '\d{8}') AND filed > '0001'
+            THEN try_strptime(filed, '%Y%m%d')::DATE END AS filed_date,
        coalesce(n_filers, 0) AS n_filers
 FROM envelopes LEFT JOIN fields USING (path)

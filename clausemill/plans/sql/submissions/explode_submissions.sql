@@ -2,7 +2,8 @@ WITH blocks AS (
     SELECT path, generate_subscripts(cut, 1)::INT AS position, folder_cik, unnest(cut) AS block
     FROM (SELECT path, folder_cik, regexp_extract_all(raw, '(?s)<DOCUMENT>(.*?)</DOCUMENT>', 1) AS cut FROM envelopes)
 ), tagged AS (
-    SELECT *, [nullif(regexp_replace(regexp_extract(split_part(block, '<TEXT>', 1), '(?m)^<' || tag || '>(.*)', 1), '{edges}', '', 'g'), '')
+    SELECT *, [nullif(regexp_replace(regexp_extract(split_part(block, '<TEXT>', 1), '(?m)^<' || tag || '>(.*)', 1),
+                                     '{edges}', '', 'g'), '')
                FOR tag IN ['TYPE', 'SEQUENCE', 'FILENAME', 'DESCRIPTION']] AS tags
     FROM blocks
 )

@@ -3,7 +3,8 @@ WITH counts AS (
     SELECT path, accession, document_count AS n_declared,
            (SELECT count(*) FROM explode_submissions WHERE path = header.path)::INT AS n_enclosed,
            (SELECT count(DISTINCT sequence) FROM filing_catalog NATURAL JOIN attachments
-            WHERE octet_length(content) > 0 AND folder_cik = header.folder_cik AND accession = header.accession)::INT AS n_unpacked
+            WHERE octet_length(content) > 0
+              AND folder_cik = header.folder_cik AND accession = header.accession)::INT AS n_unpacked
     FROM envelope_headers AS header
 )
 SELECT path, n_declared, n_enclosed, n_unpacked,

@@ -1,6 +1,9 @@
 """Properties of the physical plans that decide whether the jobs hold up on a large archive."""
 
 import re
+import tempfile
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from clausemill.operators.relational import lookup, top_per_group
 from clausemill.operators.sentences import loan_sentences, with_neighbours
 from clausemill.plans import archive, submissions
 from clausemill.sources.tables import read_table, spread
+from clausemill.sources.workspace import materialize, scratch_path
 from tests.support import configured, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -82,3 +86,17 @@ def test_only_scans_with_too_few_splits_are_repartitioned(spark):
     large = spark.range(1000, numPartitions=3 * cores)
     assert spread(large) is large
     assert spread(spark.range(1000, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
+def test_intermediate_results_are_tables_in_the_shared_folder(spark):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()
+    files = materialize(spark.range(10)).inputFiles()
+    assert files and all(f"{urlparse(shared).path.rstrip('/')}/clausemill-" in file for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "step")
