@@ -24,7 +24,7 @@ from clausemill.rules import Rules
 from clausemill.runner import OUTPUT_FORMATS, BuildConfig, build, read_envelopes
 from clausemill.session import get_session
 from clausemill.sources.filesystem import SparkPath
-from clausemill.sources.name_file import read_name_file
+from clausemill.sources.name_file import NAME_COLUMN, read_name_file
 from clausemill.sources.tables import write_table
 from clausemill.unpack import unpack
 
@@ -57,7 +57,8 @@ def _parser() -> argparse.ArgumentParser:
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--rules", help="TOML file that changes the built-in rules")
     names = argparse.ArgumentParser(add_help=False)
-    names.add_argument("--names", help="CSV or Parquet file with the columns CIK and COMPANY_NAME")
+    names.add_argument("--names", help="CSV or Parquet file with the column CIK and a column of company names")
+    names.add_argument("--name-column", default=NAME_COLUMN, help="the column of names (default: %(default)s)")
     filings = argparse.ArgumentParser(add_help=False)
     filings.add_argument("--quarter", type=_quarter, help="only the filings of one quarter, such as 2004Q1")
     filings.add_argument("--forms", nargs="+", help="form types to take in place of 8-K")
@@ -78,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("ingest", parents=[names], help="land a folder tree as input tables for the jobs")
     command.add_argument("root", help="root of the folder tree")
     command.add_argument("data_dir", help="folder to write the tables to")
-    command.set_defaults(command=lambda args: ingest(get_session(), args.root, args.data_dir, args.names))
+    command.set_defaults(command=_ingest)
 
     command = commands.add_parser("jobs", help="list the jobs that `run` knows")
     command.set_defaults(command=_list_jobs)
@@ -103,13 +104,17 @@ def _build(args: argparse.Namespace) -> None:
     spark = get_session()
     options = _rule_options(spark, args)
     locations = (args.archive, args.output, args.names, args.envelopes)
-    build(spark, BuildConfig(*locations, output_format=args.format, **options))
+    build(spark, BuildConfig(*locations, output_format=args.format, name_column=args.name_column, **options))
 
 
 def _unpack(args: argparse.Namespace) -> None:
     unpack(read_envelopes(get_session(), args.envelopes), args.root, args.rejects, _selection(args, ALL_8K_FILINGS))
 
 
+def _ingest(args: argparse.Namespace) -> None:
+    ingest(get_session(), args.root, args.data_dir, args.names, args.name_column)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
@@ -136,7 +141,7 @@ def _stream(args: argparse.Namespace) -> None:
     parameters = inspect.signature(job).parameters
     options = _rule_options(spark, args)
     if args.names or "name_lines" in parameters:
-        options["name_lines"] = read_name_file(spark, args.names)
+        options["name_lines"] = read_name_file(spark, args.names, args.name_column)
     _check_options(args.job, options, parameters)
     streams = (streaming.read_arrivals(spark, f"{args.landing}/{table}", table) for table in job.inputs)
     job(spark, args.output, **options).start(*streams, every=args.every).awaitTermination()
@@ -151,7 +156,7 @@ def _rule_options(spark: SparkSession, args: argparse.Namespace) -> dict[str, An
     if not args.rules:
         return {}
     rules = Rules.from_toml(SparkPath(spark, args.rules).read_text())
-    for pattern in chain(rules.core, *rules.noise.values()):
+    for pattern in chain([rules.date_pattern], rules.core, *rules.noise.values()):
         try:
             spark.range(1).select(matches(F.lit(""), pattern)).first()
         except PySparkException as error:

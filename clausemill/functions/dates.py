@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from clausemill.functions.expressions import bind
 from clausemill.functions.patterns import Pattern, all_matches, first_match, matches
-from clausemill.functions.text import strip
-from clausemill.vocabulary import DATE_PHRASE, UNKNOWN
+from clausemill.functions.text import strip, words
+from clausemill.rules import Rules
+from clausemill.vocabulary import UNKNOWN
 
 _MONTHS = "january february march april may june july august september october november december".split()
 _WRITTEN_DATE = rf"(?:{'|'.join(_MONTHS)})\s+[0-9]{{1,2}},\s+[0-9]{{4}}"
@@ -18,37 +19,51 @@ _ANNOUNCED_DATE = Pattern(
 )
 
 
-def date_phrase(text: Column | str, window: int) -> Column:
-    """The first effective-date phrase in the opening `window` characters, as written and unchecked; else ''."""
-    return strip(first_match(F.substring(text, 1, window), DATE_PHRASE, group=1))
+def opening(text: Column | str, rules: Rules) -> Column:
+    """The part of a contract in which its own date is expected. Later dates mostly belong to other documents."""
+    return F.substring(text, 1, rules.date_window)
 
 
-def has_date_phrase(text: Column | str) -> Column:
+def date_phrase(text: Column | str, rules: Rules) -> Column:
+    """The first effective-date phrase in the opening, as written and unchecked; else ''."""
+    return strip(first_match(opening(text, rules), rules.date_pattern, group=1))
+
+
+def has_date_phrase(text: Column | str, rules: Rules) -> Column:
     """Whether an effective-date phrase occurs anywhere in the text."""
-    return matches(text, DATE_PHRASE)
+    return matches(text, rules.date_pattern)
 
 
-def date_phrase_end(text: Column | str) -> Column:
+def date_phrase_end(text: Column | str, rules: Rules) -> Column:
     """How many characters must be read to see the whole first effective-date phrase; null without one."""
-    return bind(
-        first_match(text, DATE_PHRASE), lambda found: F.when(found != "", F.instr(text, found) + F.length(found) - 1)
-    )
+    phrase = first_match(text, rules.date_pattern)
+    return bind(phrase, lambda found: F.when(found != "", F.instr(text, found) + F.length(found) - 1))
 
 
-def announced_dates(text: Column | str, window: int) -> Column:
-    """The real dates that follow 'effective date' or 'as of' in the opening `window` characters, in order.
+def announced_dates(text: Column | str, rules: Rules) -> Column:
+    """The real dates that follow 'effective date' or 'as of' in the opening, in order.
 
     They are written 'Month D, YYYY' or 'YYYY-MM-DD'. Impossible dates are left out.
     """
-    found = all_matches(F.substring(text, 1, window), _ANNOUNCED_DATE, group=1)
+    found = all_matches(opening(text, rules), _ANNOUNCED_DATE, group=1)
     return F.array_compact(
         F.transform(found, lambda day: real_date(F.when(day.contains("-"), day).otherwise(_in_digits(day))))
     )
 
 
-def iso_effective_date(text: Column | str, window: int) -> Column:
+def iso_effective_date(text: Column | str, rules: Rules) -> Column:
     """The first announced date as YYYY-MM-DD, else 'unknown'."""
-    return F.coalesce(F.get(announced_dates(text, window), 0).cast("string"), F.lit(UNKNOWN))
+    return F.coalesce(F.get(announced_dates(text, rules), 0).cast("string"), F.lit(UNKNOWN))
+
+
+def date_lead_in(text: Column | str, rules: Rules, n_words: int) -> Column:
+    """The words before the first 'Month D, YYYY' in the opening, in lower case; else null."""
+
+    def last_words(found: Column) -> Column:
+        latest_first = F.reverse(words(F.left(text, F.instr(text, found) - 1)))
+        return F.when(found != "", F.array_join(F.reverse(F.slice(latest_first, 1, n_words)), " "))
+
+    return bind(first_match(opening(text, rules), Pattern(_WRITTEN_DATE, tuple(_MONTHS))), last_words)
 
 
 def written_date(phrase: Column | str) -> Column:

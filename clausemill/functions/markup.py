@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from html.entities import html5
+import sys
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +33,14 @@ _LONE_BRACKET = rf"(?U:\s*+)(?!{_MARKUP})<(?:(?=[A-Za-z/!?])(?U:.*\S))?"
 _STRIPPED_PIECE = rf"(?s)(?:{_MARKUP}|(?U:\s+))*+((?:(?U:[^<]*[^<\s])|{_LONE_BRACKET})*+)"
 _REFERENCE_OR_TEXT = r"&(?:#[0-9]+|#[xX]0*[0-9A-Fa-f]{1,8}|[A-Za-z][A-Za-z0-9]*);|[^&]+|&"
 
-_NAMED_REFERENCES = {f"&{name}": text for name, text in html5.items() if name.endswith(";")}
+# Every named reference followed by its one or two characters and an end mark, those of HTML 4 first. As one
+# string it costs next to nothing to plan and to send to tasks, unlike a map of two thousand entries.
+_ENTRY_END = "\N{SYMBOL FOR UNIT SEPARATOR}"
+_NAMED_REFERENCES = "".join(
+    f"&{name}{html5[name]}{_ENTRY_END}"
+    for name in sorted(html5, key=lambda name: name2codepoint.get(name[:-1], sys.maxunicode))
+    if name.endswith(";")
+)
 # Nearly all references in filings stand for one of these characters, so their spellings are tried first.
 _COMMON_NAMES = ("nbsp", "ldquo", "rdquo", "amp", "rsquo", "quot", "mdash", "lt", "gt", "ndash", "lsquo", "sect", "reg")
 _COMMON_REFERENCES = {
@@ -69,12 +77,20 @@ def _decode_references(piece: Column) -> Column:
 def _decode_token(token: Column) -> Column:
     digits = F.btrim(token, F.lit("&#xX;"))
     number = F.when(F.substring(token, 3, 1).isin("x", "X"), F.conv(digits, 16, 10)).otherwise(digits)
-    named = F.coalesce(F.try_element_at(constant_map(_NAMED_REFERENCES), token), token)
-    decoded = F.when(token.startswith("&#"), bind(number.try_cast("int"), _character)).otherwise(named)
+    decoded = F.when(token.startswith("&#"), bind(number.try_cast("int"), _character)).otherwise(_named(token))
     common = F.try_element_at(constant_map(_COMMON_REFERENCES), token)
     return F.when(token.startswith("&") & token.endswith(";"), F.coalesce(common, decoded)).otherwise(token)
 
 
+def _named(reference: Column) -> Column:
+    def look_up(table: Column) -> Column:
+        start = F.instr(table, reference)
+        entry = F.substring(table, start + F.length(reference), 2)
+        return F.when(start > 0, F.substring_index(entry, _ENTRY_END, 1)).otherwise(reference)
+
+    return bind(F.lit(_NAMED_REFERENCES), look_up)
+
+
 def _character(code: Column) -> Column:
     # Spark's `char` stops at 255. The leading byte order mark keeps a real U+FEFF from being taken for one.
     from_utf32 = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32")

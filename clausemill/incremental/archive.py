@@ -14,7 +14,8 @@ from clausemill.sources.tables import SCHEMAS
 class StoredArchive:
     """The attachments, each with the `fetch_id` that supplied it (null for the original) and its `content_md5`.
 
-    Merging reads only those small columns of the archive and writes only the files that win.
+    Merging reads only those small columns of the archive and writes only the files that win. After merging
+    more keys than Spark can broadcast, call `table.compact()`, or every read of the content will shuffle it.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -7,17 +7,19 @@ import logging
 from pyspark.sql import SparkSession
 
 from clausemill.sources import tree
-from clausemill.sources.name_file import read_name_file
+from clausemill.sources.name_file import NAME_COLUMN, read_name_file
 from clausemill.sources.tables import table_path, write_table
 
 logger = logging.getLogger(__name__)
 
 
-def ingest(spark: SparkSession, root: str, data_dir: str, name_file: str | None = None) -> None:
+def ingest(
+    spark: SparkSession, root: str, data_dir: str, name_file: str | None = None, name_column: str = NAME_COLUMN
+) -> None:
     """Writes the tables `attachments`, `envelopes` and `firm_map` into `data_dir`, in place of earlier ones."""
     write_table(tree.read_tree(spark, root), table_path(data_dir, "attachments"))
     write_table(tree.read_envelopes(tree.list_folders(spark, root), root), table_path(data_dir, "envelopes"))
-    lines = read_name_file(spark, name_file).orderBy("line_no")
+    lines = read_name_file(spark, name_file, name_column).orderBy("line_no")
     numbered = lines.selectExpr("monotonically_increasing_id() line_no", "cik", "company_name", "string(NULL) ticker")
     write_table(numbered, table_path(data_dir, "firm_map"))
     logger.info("Wrote the tables attachments, envelopes and firm_map to %s", data_dir)

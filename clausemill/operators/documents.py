@@ -53,7 +53,7 @@ def dated_contracts(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     `cited_on` is the first earlier date that they go on to state, as an amendment does for the contract
     that it amends.
     """
-    dated = compute_once(loan_exhibits(files, rules), dates=announced_dates("text", rules.date_window))
+    dated = compute_once(loan_exhibits(files, rules), dates=announced_dates("text", rules))
     effective = dated.withColumn("effective_on", F.get("dates", 0)).where("effective_on IS NOT NULL")
     return effective.withColumn("cited_on", F.expr("get(filter(dates, day -> day < effective_on), 0)")).drop("dates")
 

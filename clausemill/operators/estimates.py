@@ -45,7 +45,7 @@ def date_offset_quantiles(
 ) -> DataFrame:
     """Per file format, quantiles of how many characters of a loan exhibit must be read to see its date."""
     offsets = loan_exhibits(files, rules).select(
-        ids.file_format().alias("file_format"), date_phrase_end("text").alias("offset")
+        ids.file_format().alias("file_format"), date_phrase_end("text", rules).alias("offset")
     )
     formats = offsets.groupBy("file_format").agg(
         F.count("offset").alias("n_documents"),

@@ -97,8 +97,8 @@ def date_coverage(files: DataFrame, rules: Rules = DEFAULT_RULES, target: float
     """Per filing year and for 'all', the share of the dates in whole texts that the search window finds."""
     documents = loan_exhibits(files, rules).select(
         ids.filing_period().alias("year"),
-        dates.has_date_phrase(F.substring("text", 1, rules.date_window)).alias("in_header"),
-        dates.has_date_phrase("text").alias("anywhere"),
+        dates.has_date_phrase(dates.opening("text", rules), rules).alias("in_header"),
+        dates.has_date_phrase("text", rules).alias("anywhere"),
     )
     counted_twice = documents.selectExpr("explode(array(year, 'all')) AS period", "in_header", "anywhere")
     total_row = constant_table(files.sparkSession, [("all",)], "period string")
@@ -118,8 +118,8 @@ def date_coverage(files: DataFrame, rules: Rules = DEFAULT_RULES, target: float
 def date_phrase_verdicts(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many loan exhibits and records have a raw date phrase that agrees with their real date, and why not."""
     documents = loan_exhibits(files, rules).select(
-        dates.date_phrase("text", rules.date_window).alias("phrase"),
-        F.get(dates.announced_dates("text", rules.date_window), 0).alias("announced"),
+        dates.date_phrase("text", rules).alias("phrase"),
+        F.get(dates.announced_dates("text", rules), 0).alias("announced"),
         F.size(keywords.kept_sentences(rules.splitter(F.col("text")), rules)).alias("n_records"),
     )
     checks = {
@@ -136,6 +136,22 @@ def date_phrase_verdicts(files: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
+def missed_date_anchors(files: DataFrame, rules: Rules = DEFAULT_RULES, n_words: int = 3) -> DataFrame:
+    """Groups the loan exhibits without a date phrase by the `lead_in` of the first date that they do state."""
+    undated = loan_exhibits(files, rules).where(~dates.has_date_phrase(dates.opening("text", rules), rules))
+    stated = compute_once(undated, lead_in=dates.date_lead_in("text", rules, n_words))
+    n_records = F.size(keywords.kept_sentences(rules.splitter(F.col("text")), rules))
+    return (
+        stated.where("lead_in IS NOT NULL")
+        .groupBy("lead_in")
+        .agg(
+            F.count("*").alias("n_documents"),
+            F.count_distinct("folder_cik").alias("n_firms"),
+            F.sum(n_records).alias("n_records"),
+        )
+    )
+
+
 def name_status(records: DataFrame, name_lines: DataFrame) -> DataFrame:
     """For each firm with records, its number of dataset rows and whether the name file names it, or why not."""
     firms = records.groupBy(F.col("folder_cik").alias("firm_id")).agg(F.count_distinct("sentence").alias("n_rows"))

@@ -27,7 +27,7 @@ def screen_exhibits(files: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
         *FILE_KEY,
         "is_garbled",
         "odd_share",
-        iso_effective_date("text", rules.date_window).alias("effective_date"),
+        iso_effective_date("text", rules).alias("effective_date"),
         kept_sentences(rules.splitter(F.col("text")), rules).alias("kept"),
     )
     checks = {

@@ -57,7 +57,7 @@ def extract_records(files: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequen
     `keep` names further columns of `files` to carry along. Works on batches and on streams.
     """
     contracts = loan_exhibits(files, rules).withColumns(
-        {"contract_id": contract_id(), "effective_date": date_phrase("text", rules.date_window)}
+        {"contract_id": contract_id(), "effective_date": date_phrase("text", rules)}
     )
     kept = F.inline(keywords.numbered_kept_sentences(rules.splitter(F.col("text")), rules))
     return contracts.select("*", kept).select(*RECORD_COLUMNS, *keep)
@@ -72,7 +72,7 @@ def with_findings(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     sentences = F.when(F.col("is_loan_exhibit"), rules.splitter(F.col("text"))).otherwise(F.array())
     split = with_loan_flag(files, rules).withColumn("sentences", sentences)
     return split.withColumns(
-        {"kept": keywords.kept_sentences("sentences", rules), "effective_date": date_phrase("text", rules.date_window)}
+        {"kept": keywords.kept_sentences("sentences", rules), "effective_date": date_phrase("text", rules)}
     )
 
 

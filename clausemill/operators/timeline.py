@@ -35,27 +35,24 @@ def count_nearby(
 ) -> DataFrame:
     """Adds to each row the number of events of its key whose time `at` is within `reach` of its own.
 
-    The count is the difference of two running totals. These are summed within one-minute slots and then
-    across slots, so that a key with a flood of events is still spread over many tasks. Both inputs are
-    read more than once.
+    Time is cut into blocks as long as the range, so a range is the rest of one block plus the beginning of
+    the next. Both are running totals, which are summed within one-minute slots and then over a block's
+    slots. A key with a flood of events is thus spread over many tasks. Both inputs are read more than once.
     """
     micros, span = F.unix_micros(at), reach // timedelta(microseconds=1)
-    edges = F.array(
-        F.struct((micros + span).alias("moment"), F.lit(1).alias("sign")),
-        F.struct((micros - span - 1).alias("moment"), F.lit(-1).alias("sign")),
-    )
-    probes = rows.select(*key, at).distinct().select("*", F.inline(edges), F.lit(0).alias("n"))
+    edges = F.create_map(micros - span - 1, F.lit(True), micros + span, F.lit(False))
+    probes = rows.select(*key, at).distinct().select("*", F.explode(edges).alias("moment", "opens"))
     ticks = events.groupBy(*key, micros.alias("moment")).agg(F.count("*").alias("n"))
-    slot = F.expr(f"moment div {_SLOT_MICROS}")
-    timeline = probes.unionByName(ticks, allowMissingColumns=True).withColumn("slot", slot)
-
-    slots = timeline.groupBy(*key, "slot").agg(F.sum("n").alias("n"))
-    earlier = F.sum("n").over(Window.partitionBy(*key).orderBy("slot")) - F.col("n")
-    within = F.sum("n").over(Window.partitionBy(*key, "slot").orderBy("moment"))
-    totals = lookup(
-        timeline.withColumn("within", within).where(F.isnotnull("sign")),
-        slots.select(*key, "slot", earlier.alias("earlier")),
-        [*key, "slot"],
+    timeline = probes.withColumn("n", F.lit(0)).unionByName(ticks, allowMissingColumns=True).selectExpr(
+        "*", f"moment - pmod(moment, {2 * span + 1}) AS block", f"moment div {_SLOT_MICROS} AS slot"
+    )
+    block, slot = [*key, "block"], [*key, "block", "slot"]
+
+    before_slot = F.sum("n").over(Window.partitionBy(*block).orderBy("slot")) - F.col("n")
+    slots = timeline.groupBy(*slot).agg(F.sum("n").alias("n")).select(
+        *slot, before_slot.alias("before_slot"), F.sum("n").over(Window.partitionBy(*block)).alias("in_block")
     )
-    counts = totals.groupBy(*key, at).agg(F.expr("sum(sign * (earlier + within))").alias(name))
-    return lookup(rows, counts, [*key, at])
+    in_slot = F.sum("n").over(Window.partitionBy(*slot).orderBy("moment"))
+    totals = lookup(timeline.withColumn("in_slot", in_slot).where(F.isnotnull("opens")), slots, slot)
+    count = F.expr("sum(if(opens, in_block - before_slot - in_slot, before_slot + in_slot))")
+    return lookup(rows, totals.groupBy(*key, at).agg(count.alias(name)), [*key, at])

@@ -111,7 +111,7 @@ def effective_date(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT
     if there is none.
     """
     contracts = documents.loan_exhibits(read_corpus(spark, data_dir), rules)
-    return contracts.select(*FILE_KEY, dates.date_phrase("text", rules.date_window).alias("effective_date"))
+    return contracts.select(*FILE_KEY, dates.date_phrase("text", rules).alias("effective_date"))
 
 
 def effective_date_iso(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -120,7 +120,7 @@ def effective_date_iso(spark: SparkSession, data_dir: str, *, rules: Rules = DEF
     It is the first real, fully written date after 'effective date' or 'as of' in the opening of the text.
     """
     contracts = documents.loan_exhibits(read_corpus(spark, data_dir), rules)
-    return contracts.select(*FILE_KEY, dates.iso_effective_date("text", rules.date_window).alias("effective_date"))
+    return contracts.select(*FILE_KEY, dates.iso_effective_date("text", rules).alias("effective_date"))
 
 
 def save_credit_agreements(
@@ -135,7 +135,7 @@ def save_credit_agreements(
         *FILE_KEY,
         ids.contract_id().alias("contract_id"),
         ids.filing_year().alias("filing_year"),
-        dates.date_phrase("text", rules.date_window).alias("effective_date"),
+        dates.date_phrase("text", rules).alias("effective_date"),
         "text",
         "content",
     )

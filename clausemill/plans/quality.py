@@ -50,6 +50,15 @@ def qc_date_phrases(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAUL
     return quality.date_phrase_verdicts(read_corpus(spark, data_dir), rules)
 
 
+def qc_date_anchors(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Explains the undated rows: the wordings that introduce a date where the date rule finds none.
+
+    One row per `lead_in`, the three words before an undated loan exhibit's first written date, with the
+    files, firms and records that would get a date if the rule knew that wording.
+    """
+    return quality.missed_date_anchors(read_corpus(spark, data_dir), rules)
+
+
 def qc_name_coverage(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Shows for each firm in the dataset whether it was named, and if not, what to repair in the name file.
 

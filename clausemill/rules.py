@@ -46,8 +46,9 @@ class Rules:
 
     An exhibit is mined if it holds one of `loan_words`. A sentence is kept if it has at least
     `min_length` characters, matches a `core` pattern or holds both a `party` and an `operational` term,
-    and matches no `noise` rule. The effective date is looked for in the first `date_window` characters.
-    With `lenient_markup`, pages that open with a doctype or '<html lang=...>' also lose their tags.
+    and matches no `noise` rule. The effective date is the first group of `date_pattern` within the first
+    `date_window` characters. With `lenient_markup`, pages that open with a doctype or '<html lang=...>'
+    also lose their tags.
     """
 
     loan_words: tuple[str, ...] = vocabulary.LOAN_WORDS
@@ -56,6 +57,7 @@ class Rules:
     operational: tuple[Term, ...] = parse_terms(vocabulary.OPERATIONAL_TERMS)
     noise: Mapping[str, tuple[Pattern, ...]] = field(default_factory=lambda: dict(vocabulary.NOISE_RULES))
     min_length: int = vocabulary.MIN_SENTENCE_LENGTH
+    date_pattern: Pattern = vocabulary.DATE_PHRASE
     date_window: int = vocabulary.DATE_WINDOW
     splitter: Splitter = SPLITTERS["punctuation"]
     lenient_markup: bool = False
@@ -102,6 +104,7 @@ class Rules:
             "party": lambda groups: parse_terms(_word_lists(groups)),
             "operational": lambda groups: parse_terms(_word_lists(groups)),
             "min_length": partial(_expect, int),
+            "date_pattern": lambda regex: Pattern(_expect(str, regex)),
             "date_window": partial(_expect, int),
             "splitter": _read_splitter,
             "lenient_markup": partial(_expect, bool),

@@ -17,7 +17,7 @@ from clausemill.operators.sentences import extract_records
 from clausemill.rules import DEFAULT_RULES, Rules
 from clausemill.sources import tree
 from clausemill.sources.delivery import read_csv, write_csv
-from clausemill.sources.name_file import read_name_file
+from clausemill.sources.name_file import NAME_COLUMN, read_name_file
 from clausemill.sources.tables import SCHEMAS, spread, table_path, write_table
 
 logger = logging.getLogger(__name__)
@@ -40,6 +40,7 @@ class BuildConfig:
     envelopes: str | None = None
     rules: Rules = DEFAULT_RULES
     output_format: Literal["parquet", "csv", "single-csv"] = "parquet"
+    name_column: str = NAME_COLUMN
 
     def __post_init__(self) -> None:
         if self.output_format not in OUTPUT_FORMATS:
@@ -68,7 +69,8 @@ def build(spark: SparkSession, config: BuildConfig) -> BuildResult:
     and one without any firm folder gives an empty result; in both cases earlier output is left untouched.
     """
     firms, files = _read_archive(spark, config.archive)
-    records, name_lines = extract_records(files, config.rules), read_name_file(spark, config.name_file)
+    records = extract_records(files, config.rules)
+    name_lines = read_name_file(spark, config.name_file, config.name_column)
     if config.envelopes is None:
         dataset = build_dataset(records, name_lines)
     else:

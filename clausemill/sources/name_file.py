@@ -14,10 +14,11 @@ from clausemill.sources.tables import constant_table
 
 logger = logging.getLogger(__name__)
 
+KEY_COLUMN = "CIK"
+NAME_COLUMN = "COMPANY_NAME"
 
-def read_name_file(
-    spark: SparkSession, path: str | None, key_column: str = "CIK", name_column: str = "COMPANY_NAME"
-) -> DataFrame:
+
+def read_name_file(spark: SparkSession, path: str | None, name_column: str = NAME_COLUMN) -> DataFrame:
     """The lines of a CSV or '.parquet' name file as (line_no, cik, company_name), with the key as text.
 
     `line_no` orders the lines: it is the file's own column of that name if there is one, else the file and
@@ -28,7 +29,7 @@ def read_name_file(
     elif path is not None:
         try:
             lines = _read_parquet(spark, path) if path.rstrip("/").endswith(".parquet") else _read_csv(spark, path)
-            key, name = F.col(key_column).cast("string"), F.col(name_column).cast("string")
+            key, name = F.col(KEY_COLUMN).cast("string"), F.col(name_column).cast("string")
             return lines.select("line_no", key.alias("cik"), name.alias("company_name"))
         except (PySparkException, Py4JJavaError) as error:
             logger.warning("Going on without names, as %s cannot be read: %s", path, str(error).partition("\n")[0])

@@ -136,5 +136,9 @@ class FilingCompleteness(StreamJob):
 
 
 def _upsert_updates(aggregates: DataFrame, table: StoredTable) -> DataStreamWriter:
-    """Writes the rows of a streaming aggregation that each batch changed into a keyed table."""
-    return aggregates.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.apply(rows, str(batch)))
+    """Writes the rows of a streaming aggregation that each batch changed into a keyed table.
+
+    A replayed batch is upserted again, which changes nothing. It must not be skipped: Spark commits the
+    batch's state only when its rows are read.
+    """
+    return aggregates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.apply(rows))

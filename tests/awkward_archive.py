@@ -52,6 +52,8 @@ ATTACHMENTS = [
     attachment(50, F05, "0002-(EX-10.1)_latin.txt", f"Loan\r\n{clause('café')}\r".encode("latin-1")),
     attachment(50, F05, "0003-(EX-10.2)_scan.txt", "loan " + "░▒" * 90 + " " + clause("scans")),
     attachment(50, F07, "0002-(EX-10.1)_late.txt", "credit " + "x" * 5000 + ". Effective Date: March 1, 2005"),
+    attachment(50, F07, "0003-(EX-10.2)_made.txt", f"This Loan is MADE on May 1, 2004. {clause('wool')}"),
+    attachment(50, F07, "0004-(EX-10.3)_letter.txt", "June 2, 2005\nOur loan of May 1, 2004"),
     attachment(50, F09, "0002-(EX-99.1)_news.txt", "Loans and agreements. " + clause("news")),
     attachment(60, F09, "0002-(EX-10.1)_page.htm", f'<html lang="en"><p>Loan.</p> <p>{clause("web")}</p></html>'),
     attachment(

@@ -1,12 +1,15 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from clausemill.plans import JOBS
 from clausemill.sources.tables import constant_table
 from tests import awkward_archive
-from tests.support import start_spark, write_tables
+from tests.support import SOURCES, start_spark, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +41,20 @@ def tables(tmp_path_factory):
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """The result of a job on a source. The jobs in the test module's `RUN_AHEAD` run side by side to save time."""
+    folders = {source: request.getfixturevalue(source) for source in SOURCES}
+
+    def run(name, source):
+        return JOBS[name](spark, folders[source]).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        results = {case: pool.submit(run, *case) for case in product(request.module.RUN_AHEAD, SOURCES)}
+        yield lambda name, source="sample_dir": results[name, source].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def evaluate(spark):
     """Applies a column function to each of the values and returns the results in order."""

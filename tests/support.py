@@ -21,6 +21,7 @@ from clausemill.sources.filesystem import SparkPath
 from clausemill.sources.tables import SCHEMAS, table_path
 
 NOON = datetime(2020, 1, 1, 12, tzinfo=UTC)
+SOURCES = ("sample_dir", "awkward_dir", "empty_dir")
 NBSP = "\N{NO-BREAK SPACE}"
 
 _ARROW_TYPES = {

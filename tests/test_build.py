@@ -20,6 +20,7 @@ from clausemill.sources.tables import constant_table, read_table, write_table
 from tests import awkward_archive
 from tests.support import (
     NOON,
+    SOURCES,
     SqlResults,
     assert_same_table,
     clause,
@@ -201,7 +202,7 @@ def test_what_cannot_be_unpacked_is_reported_and_never_leaves_the_tree(spark, ta
     ]
 
 
-@pytest.mark.parametrize("source", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("source", SOURCES)
 def test_mining_submissions_equals_mining_their_unpacked_files(spark, tables, request, source):
     data_dir = request.getfixturevalue(source)
     unpacked = rows_of(SqlResults(data_dir)["unpacked_files"], "folder_cik", "filing_id", "file_name", "content")

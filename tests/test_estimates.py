@@ -13,10 +13,10 @@ from clausemill.operators.estimates import frequent_phrases
 from clausemill.plans import estimates
 from clausemill.vocabulary import DATE_PHRASE
 from tests import plain
-from tests.support import SqlResults, rows_of
+from tests.support import SOURCES, SqlResults, rows_of
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=SOURCES)
 def archive(request):
     data_dir = request.getfixturevalue(request.param)
     return data_dir, SqlResults(data_dir)

@@ -9,11 +9,10 @@ import pytest
 
 from clausemill.operators import graph, network
 from clausemill.operators.timeline import count_nearby
-from clausemill.plans import network as jobs
 from clausemill.sources.tables import constant_table
-from tests.support import NOON, SqlResults, rows_of, stored_rows
+from tests.support import NOON, SOURCES, SqlResults, rows_of, stored_rows
 
-SOURCES = ["sample_dir", "awkward_dir", "empty_dir"]
+RUN_AHEAD = ["supplier_centrality", "disruption_reach", "cofiler_groups"]
 
 
 def steps_from(origin, neighbours):
@@ -80,22 +79,22 @@ def test_scores_converge_where_a_closed_cycle_traps_them(spark):
 
 
 @pytest.mark.parametrize("source", SOURCES)
-def test_supplier_centrality(spark, request, source):
+def test_supplier_centrality(result_of, request, source):
     data_dir = request.getfixturevalue(source)
-    assert rows_of(jobs.supplier_centrality(spark, data_dir)) == exact_scores(links_of(data_dir))
+    assert rows_of(result_of("supplier_centrality", source)) == exact_scores(links_of(data_dir))
 
 
 @pytest.mark.parametrize("source", SOURCES)
-def test_disruption_reach(spark, request, source):
+def test_disruption_reach(result_of, request, source):
     data_dir = request.getfixturevalue(source)
     buyers = neighbours_in(links_of(data_dir))
     sellers = sorted(buyers, key=lambda seller: (-len(buyers[seller]), seller))[:5]
     expected = [(seller, firm, tier) for seller in sellers for firm, tier in steps_from(seller, buyers).items() if tier]
-    assert rows_of(jobs.disruption_reach(spark, data_dir)) == sorted(expected)
+    assert rows_of(result_of("disruption_reach", source)) == sorted(expected)
 
 
 @pytest.mark.parametrize("source", SOURCES)
-def test_cofiler_groups(spark, request, source):
+def test_cofiler_groups(result_of, request, source):
     data_dir = request.getfixturevalue(source)
     stated = SqlResults(data_dir)
     accessions = dict(rows_of(stated["envelope_headers"], "path", "accession"))
@@ -106,7 +105,7 @@ def test_cofiler_groups(spark, request, source):
     neighbours = neighbours_in(edges + [edge[::-1] for edge in edges])
     groups = {firm: [node for node in steps_from(firm, neighbours) if isinstance(node, str)] for firm, _ in parts}
     expected = sorted((firm, min(group), len(group)) for firm, group in groups.items())
-    assert rows_of(jobs.cofiler_groups(spark, data_dir)) == expected
+    assert rows_of(result_of("cofiler_groups", source)) == expected
 
 
 def test_nearby_events_are_counted_with_both_ends_included(spark):

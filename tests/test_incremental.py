@@ -9,7 +9,7 @@ from clausemill.incremental.names import StoredNames
 from clausemill.plans import maintenance
 from clausemill.sources.stored_table import StoredTable, keep_latest
 from clausemill.sources.tables import constant_table, read_table
-from tests.support import SqlResults, assert_same_table, crash_at_commit, rows_of, stored_rows
+from tests.support import SOURCES, SqlResults, assert_same_table, crash_at_commit, rows_of, stored_rows
 
 
 def changes(spark, *rows):
@@ -56,7 +56,7 @@ def rebuilt_after_merge(data_dir, tables):
     return SqlResults(tables(attachments=merged, firm_map=stored_rows(data_dir, "firm_map")))["firm_contract_sentences"]
 
 
-@pytest.mark.parametrize("source", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("source", SOURCES)
 def test_a_refresh_reports_the_difference_to_a_full_rebuild(spark, tables, tmp_path, request, source):
     data_dir = request.getfixturevalue(source)
     rebuilt = rebuilt_after_merge(data_dir, tables)

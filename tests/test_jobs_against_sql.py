@@ -5,12 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from clausemill.plans import JOBS, sql
-from tests.support import SqlResults, assert_same_table
+from tests.support import SOURCES, SqlResults, assert_same_table
 
 STATED_JOBS = [name for name in JOBS if name in sql.definitions()]
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=SOURCES)
 def outcomes(request, spark):
     """Runs the selected jobs side by side, as one small job alone leaves most cores idle."""
     data_dir = request.getfixturevalue(request.param)

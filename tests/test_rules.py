@@ -127,7 +127,7 @@ def test_date_phrases_are_taken_as_written(evaluate):
         "." * 4978 + "dated as of May 1, 2004": "",
         "Effective Date" + " " * 4900: "",
     }
-    assert evaluate(lambda text: dates.date_phrase(text, 5000), expected) == list(expected.values())
+    assert evaluate(lambda text: dates.date_phrase(text, DEFAULT_RULES), expected) == list(expected.values())
 
 
 def test_only_real_dates_are_announced(evaluate):
@@ -135,7 +135,7 @@ def test_only_real_dates_are_announced(evaluate):
         f"as of February 30, 2005; has of May 1, 2001; AS{NBSP}OF\nmay  2,\n2004; as of Oct. 4, 2015; "
         "Effective Date := 2008-02-29; as of 2009-02-29; as of June 1, 20045; as of January 1, 0000"
     )
-    found = evaluate(lambda text: dates.announced_dates(text, 5000), [passage])
+    found = evaluate(lambda text: dates.announced_dates(text, DEFAULT_RULES), [passage])
     assert found == [[date(2004, 5, 2), date(2008, 2, 29)]]
 
 
@@ -155,7 +155,8 @@ def test_the_example_rules_file(evaluate):
         "/s/ Signed for the supplier of the goods and parts.": False,
     }
     assert kept_by(evaluate, rules, expected) == list(expected.values())
-    assert (rules.date_window, rules.lenient_markup) == (8000, True)
+    assert evaluate(lambda text: dates.date_phrase(text, rules), ["." * 6000 + "Made as of May 2004."]) == ["May 2004"]
+    assert rules.lenient_markup
 
 
 @pytest.mark.parametrize(

@@ -4,6 +4,7 @@ import hashlib
 import uuid
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -47,17 +48,21 @@ def output(tmp_path):
 
 
 def feed_with_crash(feed, job, table, crashing):
-    """Feeds a table backwards in three parts. The second fails just before its commit to `crashing` and is redone."""
+    """Feeds a table backwards in three parts, of which two are done twice.
+
+    The first stops just after it has stored its results, the second just before its commit to `crashing`.
+    """
     rows = TABLES[table][::-1]
     feed(job, **{table: rows[0::3]})
+    forget_last_batch(job.output)
     with crash_at_commit(f"{job.output}/{crashing}"):
         feed(job, **{table: rows[1::3]})
     return feed(job, **{table: rows[2::3]})
 
 
-def forget_last_batch(tmp_path):
+def forget_last_batch(output):
     """Puts the checkpoint into the state after a stop between a batch's output and its acknowledgement."""
-    commits = tmp_path / "output" / "checkpoint" / "commits"
+    commits = Path(output) / "checkpoint" / "commits"
     last = max(int(file.name) for file in commits.glob("[0-9]*"))
     for file in (commits / str(last), commits / f".{last}.crc"):
         file.unlink(missing_ok=True)
@@ -66,17 +71,16 @@ def forget_last_batch(tmp_path):
 def test_records_are_appended_exactly_once(spark, feed, output, tmp_path, awkward_dir):
     for part in range(3):
         feed(streaming.RecordStream(spark, output), attachments=ATTACHMENTS[part::3])
-        forget_last_batch(tmp_path)
+        forget_last_batch(output)
     main(["stream", "records", str(tmp_path), output])
     records = streaming.RecordStream(spark, output).read()
     assert_same_table(records.drop("fetched_at").toArrow(), SqlResults(awkward_dir)["contract_sentences"])
 
 
-def test_a_late_first_copy_replaces_the_stored_one(spark, feed, output, tmp_path, awkward_dir):
+def test_a_late_first_copy_replaces_the_stored_one(spark, feed, output, awkward_dir):
     job = streaming.DatasetStream(spark, output, read_table(spark, awkward_dir, "firm_map"))
-    feed_with_crash(feed, job, "attachments", crashing="dataset")
-    forget_last_batch(tmp_path)
-    assert_same_table(feed(job).toArrow(), SqlResults(awkward_dir)["firm_contract_sentences"])
+    dataset = feed_with_crash(feed, job, "attachments", crashing="dataset")
+    assert_same_table(dataset.toArrow(), SqlResults(awkward_dir)["firm_contract_sentences"])
 
 
 def test_documents_and_quarantine_survive_a_stop_between_them(spark, feed, output, awkward_dir):
