@@ -34,6 +34,11 @@ def clause_form(text: Column | str) -> Column:
     return F.lower(collapse_spaces(text))
 
 
+def letters_and_digits(text: Column | str) -> Column:
+    """The lower-cased text without anything else, for comparisons that also ignore punctuation."""
+    return replace(F.regexp_replace(F.lower(text), r"[^ \p{L}\p{N}]+", ""), " ", "")
+
+
 def normalize(text: Column | str) -> Column:
     """The text without byte order marks, control characters and surplus white space."""
     return F.trim(collapse_spaces(F.regexp_replace(text, r"(?U)[\p{Cc}\ufeff&&\S]", "")))

@@ -25,5 +25,5 @@ class StoredNames:
 
     def backfill(self, envelopes: DataFrame) -> None:
         """Adds the filers that the lookup lacks. Names that it already has are never changed."""
-        missing = header_names(envelopes).join(self.read().select("cik", "name_source"), "cik", "left")
-        self.table.apply(missing.where("name_source IS NULL").withColumn("name_source", F.lit("header")))
+        missing = header_names(envelopes).join(self.read(), "cik", "left_anti")
+        self.table.apply(missing.withColumn("name_source", F.lit("header")))

@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins. They run until done, and no node's neighbours are ever collected.
 
-Each iteration is written to the shared scratch folder, so a lost executor costs at most that iteration.
+Progress is written to the shared scratch folder, so a lost executor costs at most a few iterations.
 """
 
 from __future__ import annotations
@@ -71,9 +71,8 @@ def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     frontier = reached = materialize(origins.selectExpr("origin", "origin AS node", "0 AS steps"), "frontier")
     for steps in count(1):
         onward = lookup(edges, frontier.selectExpr("origin", "node AS tail"), "tail", "inner")
-        new = onward.selectExpr("origin", "head AS node").distinct().join(reached, ["origin", "node"], "left")
-        unseen = new.where("steps IS NULL").fillna({"steps": steps})
-        frontier, size = materialize_measuring(unseen, F.count("*"), "frontier")
+        new = onward.selectExpr("origin", "head AS node").distinct().join(reached, ["origin", "node"], "left_anti")
+        frontier, size = materialize_measuring(new.withColumn("steps", F.lit(steps)), F.count("*"), "frontier")
         if size == 0:
             break
         reached = reached.unionByName(frontier)

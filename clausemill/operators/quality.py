@@ -143,11 +143,12 @@ def missed_date_anchors(files: DataFrame, rules: Rules = DEFAULT_RULES, n_words:
     n_records = F.size(keywords.kept_sentences(rules.splitter(F.col("text")), rules))
     return (
         stated.where("lead_in IS NOT NULL")
+        .withColumn("n_records", n_records)
         .groupBy("lead_in")
         .agg(
             F.count("*").alias("n_documents"),
             F.count_distinct("folder_cik").alias("n_firms"),
-            F.sum(n_records).alias("n_records"),
+            F.sum("n_records").alias("n_records"),
         )
     )
 

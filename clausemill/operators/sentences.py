@@ -13,6 +13,7 @@ from clausemill.functions.expressions import bind, constant_map, first_true
 from clausemill.functions.identifiers import FILE_KEY, contract_id
 from clausemill.functions.text import words
 from clausemill.operators.documents import loan_exhibits, with_loan_flag
+from clausemill.operators.relational import compute_once
 from clausemill.rules import DEFAULT_RULES, Rules, Term
 
 SENTENCE_KEY = (*FILE_KEY, "sentence_no")
@@ -36,9 +37,8 @@ def explode_words(sentences: DataFrame, with_digits: bool = False) -> DataFrame:
 
     Select what is needed from `words` right away, for example with `word_at`; then it is never copied.
     """
-    worded = sentences.withColumn("words", words("sentence", with_digits)).drop("sentence")
-    # For an inner explode, Spark would add a test for empty arrays that tokenizes the sentence again.
-    return worded.select("*", F.posexplode_outer("words").alias("i", "word")).where("i IS NOT NULL")
+    worded = compute_once(sentences, words=words("sentence", with_digits)).drop("sentence")
+    return worded.select("*", F.posexplode("words").alias("i", "word"))
 
 
 def word_at(offset: int) -> Column:

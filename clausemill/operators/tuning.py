@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clausemill.functions import keywords
 from clausemill.functions.identifiers import filing_period
 from clausemill.functions.splitting import Splitter
-from clausemill.functions.text import words
+from clausemill.functions.text import letters_and_digits
 from clausemill.operators.relational import compute_once, lookup
 from clausemill.rules import BASIC_RULES, DEFAULT_RULES, Rules
 from clausemill.sources.tables import constant_table
@@ -108,7 +108,7 @@ def splitter_recall(documents: DataFrame, true_sentences: DataFrame, splitters:
 
     Only letters and digits are compared, as people who copy a sentence change its quotes and spacing.
     """
-    fingerprint = F.unhex(F.md5(F.array_join(words("sentence", with_digits=True), ""))).alias("fingerprint")
+    fingerprint = F.unhex(F.md5(letters_and_digits("sentence"))).alias("fingerprint")
     truths, n_true = materialize_measuring(true_sentences.select(fingerprint).dropna().distinct(), F.count("*"))
     splits = (F.struct(F.lit(name), splitter(F.col("text"))) for name, splitter in splitters.items())
     sentences = documents.select(F.inline(F.array(*splits)).alias("splitter", "sentences")).select(
