@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clausemill.functions import identifiers as ids
@@ -21,12 +21,12 @@ GARBLED_SHARE = 0.3
 
 def text_of(files: DataFrame, rules: Rules = DEFAULT_RULES) -> Column:
     """The plain text of a file, from its `content` or from the `decoded` column of a landed corpus."""
-    return _text("decoded" in files.columns, rules.lenient_markup)
+    return _text(files.sparkSession, "decoded" in files.columns, rules.lenient_markup)
 
 
-# The expression takes hundreds of calls into the JVM to build, and nearly every job needs it.
-@cache
-def _text(is_decoded: bool, lenient: bool) -> Column:
+# The expression takes hundreds of calls into the JVM to build, so it is kept for the session.
+@lru_cache(maxsize=4)
+def _text(_session: SparkSession, is_decoded: bool, lenient: bool) -> Column:
     return plain_text(F.col("decoded") if is_decoded else decode_utf8(F.col("content")), lenient)
 
 
