@@ -31,7 +31,7 @@ Batches = Iterator[pa.RecordBatch]
 
 def list_folders(root_uri: str, recursive: bool, folders: Batches) -> Batches:
     """Turns folders' `path` into their entries, with the columns of `ENTRY_SCHEMA`."""
-    store, root = _open(root_uri)
+    store, root = open_folder(root_uri)
     paths = (root + path for batch in folders for path in batch["path"].to_pylist())
     selectors = (fs.FileSelector(path, allow_not_found=True, recursive=recursive) for path in paths)
     remaining = (entry for selector in selectors for entry in store.get_file_info(selector))
@@ -48,7 +48,7 @@ def list_folders(root_uri: str, recursive: bool, folders: Batches) -> Batches:
 
 def read_files(root_uri: str, files: Batches) -> Batches:
     """Adds the `content` at each `path`, in batches of bounded size."""
-    store, root = _open(root_uri)
+    store, root = open_folder(root_uri)
     for batch in files:
         contents, size = [], 0
         for row, path in enumerate(batch["path"].to_pylist(), start=1):
@@ -61,14 +61,15 @@ def read_files(root_uri: str, files: Batches) -> Batches:
 
 def write_files(root_uri: str, files: Batches) -> Batches:
     """Writes each `content` to the path `target`, and passes the rows on without their content."""
-    store, root = _open(root_uri)
+    store, root = open_folder(root_uri)
     for batch in files:
         for path, content in zip(batch["target"].to_pylist(), batch["content"], strict=True):
             _write_file(store, root, path, content.as_buffer())
         yield batch.drop_columns("content")
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder that Spark has resolved, and the folder's path there with a closing slash."""
     scheme, _, path = uri.partition(":")
     if scheme == "file":
         store, root = fs.LocalFileSystem(), "/" + path.lstrip("/")
