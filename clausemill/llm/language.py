@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from clausemill.llm.buffers import blocks, owners, pack, sum_items, unpack
 from clausemill.llm.columns import computed, whole_text, with_fields
 from clausemill.llm.words import Pretokenizer, WordMemo
-from clausemill.operators.relational import top_per_group
 from clausemill.sources.tables import constant_table
 from clausemill.sources.workspace import materialize
 
@@ -62,37 +61,35 @@ def train_language_model(
 ) -> LanguageModel:
     """Learns the languages of the rows that have one and whose text has a letter; without such rows, none.
 
-    Training reads the whole of at most `texts_per_language` distinct texts of each language, chosen by hash, with
-    their copies. The priors count all distinct texts. Only the model, a number per piece and language, is collected.
+    A language with more than `texts_per_language` distinct texts is sampled by hash at the rate that gives so many.
+    Whole texts are read and copies count once, also in the priors, which cover all texts. Only the model, a number
+    per piece and language, is collected.
     """
     spark = docs.sparkSession
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    draws = materialize(labelled.select("lang", "draw").distinct(), "language-draws")
-    chosen = top_per_group(draws, ["lang"], [F.col("draw")], texts_per_language, "rank")
-    limits = chosen.groupBy("lang").agg(F.max("draw").alias("last_draw")).join(draws.groupBy("lang").count(), "lang")
-    languages = limits.orderBy("lang").take(MAX_LANGUAGES + 1)
+    counted = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n_texts"))
+    languages = counted.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column {lang} has more than {MAX_LANGUAGES} languages")
 
     index = PieceIndex(pieces)
-    sizes = np.array([row["count"] for row in languages], float)
+    sizes = np.array([row.n_texts for row in languages], float)
     uniform = np.full((len(index), len(languages)), 1 / len(index), np.float32)
     model = LanguageModel(index, [row.lang for row in languages], sizes / max(1, sizes.sum()), uniform)
     if not languages:
         return model
 
-    numbers = [(row.lang, number, row.last_draw) for number, row in enumerate(languages)]
-    numbered = F.broadcast(constant_table(spark, numbers, "lang string, language int, last_draw bigint"))
-    sample = labelled.join(numbered, "lang").where("draw <= last_draw").select("language", "text")
-    counted = sample.mapInArrow(partial(_count_words, Pretokenizer()), "language int, word binary, n bigint")
-    words = materialize(counted.groupBy("language", "word").agg(F.sum("n").alias("n")), "language-words")
+    rates = [(row.lang, number, texts_per_language / row.n_texts) for number, row in enumerate(languages)]
+    rated = labelled.join(F.broadcast(constant_table(spark, rates, "lang string, language int, rate double")), "lang")
+    sample = rated.where(F.xxhash64("text") / 2.0**64 + 0.5 <= F.col("rate")).select("language", "text").distinct()
+    found = sample.mapInArrow(partial(_count_words, Pretokenizer()), "language int, word binary, n bigint")
+    words = materialize(found.groupBy("language", "word").agg(F.sum("n").alias("n")), "language-words")
     for _ in range(iterations):
         partial_uses = words.mapInArrow(partial(_expected_uses, model), "cell bigint, uses double")
         cells = partial_uses.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
         uses = np.bincount(cells["cell"], cells["uses"], uniform.size).reshape(uniform.shape)
-        smoothed = (1 - _UNIFORM_SHARE) * uses / uses.sum(axis=0) + _UNIFORM_SHARE * uniform
+        smoothed = (1 - _UNIFORM_SHARE) * uses / uses.sum(axis=0).clip(min=1) + _UNIFORM_SHARE * uniform
         model = replace(model, probabilities=smoothed.astype(np.float32))
     return model
 
