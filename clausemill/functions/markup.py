@@ -16,16 +16,18 @@ _LENIENT_MARKER = r"<(?i:html(?U:[>\s])|\?xml|!doctype html)"
 
 
 def _enclosed(opening: str, closing: str) -> str:
-    """From an opening that follows '<' to the first closing.
+    """From an opening that follows '<' to the first closing."""
+    return rf"(?i:{opening}(?:[^<-]+|(?!{closing}).)*+{closing})"
 
-    The search gives up after 32 further openings, or a page full of unclosed ones would take quadratic time.
-    """
-    between = rf"(?:[^<-]+|(?!<{opening}|{closing}).)*+"
-    return rf"(?i:{opening}{between}(?:(?!{closing})<{between}){{0,32}}+{closing})"
+
+def _reopened(opening: str, closing: str) -> str:
+    """From an opening that follows '<' to another one that comes before any closing."""
+    return rf"(?i:{opening}(?:[^<-]+|(?!<{opening}|{closing}).)*+<{opening})"
 
 
 # A comment, a whole script or style element, or a tag. An unclosed comment or element counts as just a tag.
 _ENCLOSURES = (("!--", "-->"), (r"script\b", r"</script\s*>"), (r"style\b", r"</style\s*>"))
+_REOPENED = rf"(?s)<(?=[!Ss])(?:{'|'.join(_reopened(*pair) for pair in _ENCLOSURES)})"
 _MARKUP = rf"<(?:(?=[!Ss])(?:{'|'.join(_enclosed(*pair) for pair in _ENCLOSURES)})|[A-Za-z/!?][^>]*>)"
 # A '<' that opens no markup is text. If it looks like a tag, no '>' is left, and all the rest is text too.
 _LONE_BRACKET = rf"(?U:\s*+)(?!{_MARKUP})<(?:(?=[A-Za-z/!?])(?U:.*\S))?"
@@ -60,7 +62,8 @@ def is_markup(decoded: Column | str, lenient: bool = False) -> Column:
 
 def remove_markup(decoded: Column | str) -> Column:
     """The text between tags, comments, scripts and styles: decoded, stripped and joined by single spaces."""
-    pieces = F.transform(F.regexp_extract_all(decoded, F.lit(_STRIPPED_PIECE), 1), _decode_references)
+    page = bind(decoded, _with_unclosed_as_tags)
+    pieces = F.transform(F.regexp_extract_all(page, F.lit(_STRIPPED_PIECE), 1), _decode_references)
     return F.array_join(F.array_remove(pieces, ""), " ")
 
 
@@ -69,6 +72,18 @@ def plain_text(decoded: Column | str, lenient: bool = False) -> Column:
     return bind(decoded, lambda text: F.when(is_markup(text, lenient), remove_markup(text)).otherwise(text))
 
 
+def _with_unclosed_as_tags(page: Column) -> Column:
+    """Respells the openings behind the last closing of their kind as the plain tags that they count as.
+
+    Otherwise each would search the rest of the page in vain. A page without a reopening has at most one of a kind.
+    """
+    respelled = page
+    for opening, closing in _ENCLOSURES:
+        unclosed = rf"(?is)\G((?:\A.*{closing})?+(?>.*?<(?={opening})))([^>]*+>)"
+        respelled = F.regexp_replace(respelled, unclosed, "$1?$2")
+    return F.when(page.rlike(_REOPENED), respelled).otherwise(page)
+
+
 def _decode_references(piece: Column) -> Column:
     tokens = F.transform(F.regexp_extract_all(piece, F.lit(_REFERENCE_OR_TEXT), 0), _decode_token)
     return F.when(piece.contains("&"), strip(F.array_join(tokens, ""))).otherwise(piece)

@@ -39,16 +39,20 @@ class Pattern:
     """A Java regular expression and, optionally, literal texts of which every match starts with one.
 
     A start may end in a space, which stands for any white space. `anchored` promises that the expression
-    can only match at the beginning of the text. Neither changes what matches; both make searching faster.
+    can only match at the beginning of the text. `skip` matches, where the expression has just failed, text in
+    which no match can start; only the first match is then found. None changes what matches; all save time.
     """
 
     regex: str
     starts: tuple[str, ...] = ()
     anchored: bool = False
+    skip: str = ""
 
     def for_spark(self) -> str:
         """The expression that Spark runs. Group 1 is the match; the pattern's own groups follow."""
-        regex = re.sub(r"(\\b(?=[a-z]{2}))|\\.", _word_escape, self.regex)
+        regex, skip = (re.sub(r"(\\b(?=[a-z]{2}))|\\.", _word_escape, part) for part in (self.regex, self.skip))
+        if skip:
+            return f"^(?isU)(?>{skip}|.)*?({regex})"
         if not self.starts:
             # The JVM notices an anchor only outside of all groups.
             return f"{'^' if self.anchored else ''}(?isU)({regex})"

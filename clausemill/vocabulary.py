@@ -7,6 +7,7 @@ LOAN_WORDS = ("loan", "credit", "facility", "agreement", "indenture")
 
 # This phrase makes a sentence relevant on its own.
 SUPPLY_CHAIN = Pattern(r"\bsupply[\s-]chains?\b", starts=("supply",))
+SUPPLY_CHAIN_SPELLINGS = ("supply chain", "supply chains", "supply-chain", "supply-chains")
 
 # Counterparties, by their side of the supply chain. Text in parentheses is optional.
 PARTY_TERMS = {
@@ -77,9 +78,14 @@ ABBREVIATIONS = (
     "jan", "feb", "mar", "apr", "jun", "jul", "aug", "sep", "sept", "oct", "nov", "dec",
 )
 
-# The words that introduce an effective date, then the phrase up to the last year that follows them.
+# The words that introduce an effective date, then the phrase up to the last year that follows them. If no year
+# follows one introduction, none follows the later ones up to the next punctuation, unless that is their colon.
 DATE_PHRASE = Pattern(
-    r"(?:effective\s+(?:as\s+of|date)(?:\s*[:=])?|dated\s+as\s+of)([\w\s,]+\d{4})", starts=("effective", "dated")
+    r"(?:effective\s+(?:as\s+of|date)(?:\s*[:=])?|dated\s+as\s+of)([\w\s,]+\d{4})",
+    skip=(
+        r"(?=effective\s+(?:as\s+of|date)|dated\s+as\s+of).(?:(?!effective\s+(?:as\s+of|date)\s*[:=])[\w\s,])*+"
+        r"|.(?-i:[^deDE]*+)"
+    ),
 )
 
 # Limits, in characters: the shortest sentence that is kept, and how far into a contract its date is looked for.

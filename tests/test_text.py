@@ -1,11 +1,13 @@
 """Decoding, markup removal and sentence splitting. The corrupted inputs are made up for the tests."""
 
 import random
+import re
 from html.entities import html5
 
 from pyspark.sql import functions as F
 
-from clausemill.functions import markup, text
+from clausemill import DEFAULT_RULES
+from clausemill.functions import dates, markup, text
 from clausemill.functions.splitting import PunctuationSplitter, split_literal
 from tests import plain
 from tests.support import NBSP, stored_rows
@@ -67,6 +69,29 @@ def test_markup_removal_on_jumbled_fragments(evaluate):
     assert evaluate(markup.remove_markup, pages) == [plain.cut_at_markup(page) for page in pages]
 
 
+def test_closed_enclosures_vanish_however_many_openings_they_hold(evaluate):
+    enclosures = [("<!-- ", "-->"), ("<script ", "</script>"), ("<STYLE ", "</style >")]
+    pages = [f"a{opening * n}>hidden{closing}b{opening * n}>c" for opening, closing in enclosures for n in (34, 10_001)]
+    assert evaluate(markup.remove_markup, pages) == ["a b c"] * 6
+
+
+def test_date_phrases_are_those_of_the_plain_pattern(evaluate):
+    pattern = re.compile(r"(?i)(?:effective\s+(?:as\s+of|date)\s*[:=\s]?|dated\s+as\s+of)\s*([\w\s,]+\d{4})")
+    leads = ["effective date", "Effective\nas of", "DATED as of", "ffective date", "d as of"]
+    passages = jumbles([*leads, " ", ":", "=", ",", ".", "é", "e", "20", "2004"], count=20_000)
+    found = [pattern.search(passage) for passage in passages]
+
+    def search(passage):
+        return F.struct(dates.date_phrase(passage, DEFAULT_RULES), dates.date_phrase_end(passage, DEFAULT_RULES))
+
+    assert evaluate(search, passages) == [(match[1].strip(), match.end()) if match else ("", None) for match in found]
+
+
+def test_megabytes_of_introductions_without_a_year_do_not_stall_the_date_search(evaluate):
+    passages = ["effective date " * 140_000 + ending for ending in ("", ": May 2004")]
+    assert evaluate(lambda passage: dates.date_phrase_end(passage, DEFAULT_RULES), passages) == [None, len(passages[1])]
+
+
 def test_complete_pages_read_as_with_a_real_parser(evaluate, sample_dir):
     files = (plain.decode(content) for *_, content, _ in stored_rows(sample_dir, "attachments") if content)
     pages = [page for page in files if "</html>" in page.lower()]
