@@ -50,9 +50,25 @@ class PunctuationSplitter:
         return F.regexp_extract_all(text, F.lit(rf"(?U)(?=\S){body}(?:[.?!]{_CLOSERS})?"), 0)
 
 
-def split_literal(text: Column) -> Column:
+@dataclass(frozen=True)
+class LiteralSplitter:
     """Splits at every period followed by a space, consuming both and ignoring abbreviations."""
-    return F.array_remove(F.transform(F.split(text, r"\. "), clean_sentence), "")
+
+    def __call__(self, text: Column) -> Column:
+        return F.transform(self.cut(text), lambda piece: replace(piece, "\n", " "))
+
+    def cut(self, text: Column) -> Column:
+        """The sentences as filed: stripped, but still with their line feeds."""
+        return F.array_remove(F.transform(F.split(text, r"\. "), strip), "")
+
+
+split_literal = LiteralSplitter()
+
+
+def fragments(text: Column | str) -> Column:
+    """The text cut wherever a `PunctuationSplitter` could end a sentence, with the white space that follows."""
+    fragment = rf"(?U)(?=\S)(?:[^.?!]+|[.?!](?!{_CLOSERS}\s))*+(?:[.?!]{_CLOSERS}\s++)?"
+    return F.regexp_extract_all(text, F.lit(fragment), 0)
 
 
 def clean_sentence(piece: Column) -> Column:

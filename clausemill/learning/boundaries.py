@@ -11,15 +11,21 @@ from those counts, whose number grows with the vocabulary and not with the corpu
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clausemill.functions.splitting import PunctuationSplitter
-from clausemill.operators.relational import lookup
-from clausemill.sources.workspace import materialize
+from clausemill.functions.expressions import bind
+from clausemill.functions.patterns import WORD_END, WORD_START
+from clausemill.functions.splitting import PunctuationSplitter, clean_sentence, fragments
+from clausemill.operators.relational import compute_once, lookup
+from clausemill.sources.filesystem import SparkPath
+from clausemill.sources.tables import constant_table, write_table
+from clausemill.sources.workspace import materialize, scratch_path
+
+INLINE_WORDS = 5000
 
 # A word, its period if it has one, and the word or the one other character that comes next.
 _WORD_AND_SEQUEL = r"(?sU)(?=(\p{L}++(?:\.(?:\s*+(?:\p{L}++|.))?)?))\p{L}++"
@@ -43,13 +49,72 @@ class BoundaryModel:
     sentence_starters: DataFrame
     number_prefixes: DataFrame
 
-    def splitter(self, max_words: int = 5000) -> PunctuationSplitter:
-        """A splitter that knows the `max_words` most frequent words of each table, which bounds the plan's size."""
-
-        def most_frequent(table: DataFrame) -> tuple[str, ...]:
-            return tuple(sorted(row["word"] for row in table.orderBy(F.desc("n_total"), "word").take(max_words)))
-
-        return PunctuationSplitter(**{name: most_frequent(table) for name, table in vars(self).items()})
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BoundaryModel:
+        """The model that `save` has written to a folder."""
+        words = spark.read.parquet(f"{path}/words")
+        return cls(*(words.where(F.col("kind") == field.name).drop("kind") for field in fields(cls)))
+
+    def save(self, path: str) -> None:
+        """Writes all of the model as the table `words`, and as the rules file `splitter.toml` that any job takes."""
+        words = write_table(self._words(), f"{path}/words")
+        spark = words.sparkSession
+        brackets = [(kind, place, line) for kind in vars(self) for place, line in ((0, f"{kind} = ["), (2, "]"))]
+        frame = constant_table(spark, [("", 0, "[splitter]"), *brackets], "kind string, place int, line string")
+        lines = frame.union(words.select("kind", F.lit(1), F.format_string('    "%s",', "word")))
+        draft = scratch_path(spark, "splitter")
+        lines.repartition(1).sortWithinPartitions(*lines.columns).select("line").write.text(draft, "none")
+        only_part = SparkPath(spark, f"{draft}/{SparkPath(spark, draft).names('part-*')[0]}")
+        only_part.copy_to(SparkPath(spark, f"{path}/splitter.toml"))
+
+    def splitter(self, max_words: int = INLINE_WORDS) -> PunctuationSplitter | None:
+        """The whole model as one expression; None if it has over `max_words` words, which only `split` can apply."""
+        rows = self._words().take(max_words + 1)
+        lists = {kind: tuple(sorted(row.word for row in rows if row.kind == kind)) for kind in vars(self)}
+        return PunctuationSplitter(**lists) if len(rows) <= max_words else None
+
+    def split(self, documents: DataFrame, text: str = "text", inline_words: int = INLINE_WORDS) -> DataFrame:
+        """Adds the array of each text's `sentences`.
+
+        A small model becomes an expression, which needs no shuffle. A larger one is joined to the words on either
+        side of each possible end, with the same result.
+        """
+        if splitter := self.splitter(inline_words):
+            return documents.withColumn("sentences", splitter(F.col(text)))
+
+        def regroup(parts: Column) -> Column:
+            def sentence(end: Column, number: Column) -> Column:
+                start = F.coalesce(F.get("ends", number - 1), F.lit(0))
+                return clean_sentence(F.array_join(F.slice(parts, start + 1, end - start), ""))
+
+            return F.coalesce(F.transform("ends", sentence), parts)
+
+        keyed = documents.withColumn("text_key", F.unhex(F.md5(text)))
+        ended = lookup(keyed, self._sentence_ends(keyed, text), "text_key")
+        return ended.select(*documents.columns, bind(fragments(text), regroup).alias("sentences"))
+
+    def _sentence_ends(self, keyed: DataFrame, text: str) -> DataFrame:
+        """For each text, the numbers of the fragments with which its sentences end."""
+        cut = compute_once(keyed, parts=fragments(text)).select("*", F.posexplode("parts").alias("i", "part"))
+        following = F.get("parts", F.col("i") + 1)
+        places = cut.select(
+            "text_key",
+            (F.col("i") + 1).alias("end"),
+            F.regexp_extract("part", rf"(?U){WORD_START}(\p{{L}}++)\.\s++\z", 1).alias("word"),
+            F.regexp_extract(following, rf"\A\p{{L}}++{WORD_END}", 0).alias("sequel"),
+            following.rlike(r"(?U)\A\d").alias("before_digit"),
+        ).withColumn("lowered", F.lower("word"))
+        keys = {"abbreviations": "lowered", "number_prefixes": "lowered", "sentence_starters": "sequel"}
+        for kind, key in keys.items():
+            places = lookup(places, getattr(self, kind).selectExpr(f"word AS {key}", f"true AS in_{kind}"), key)
+        runs_on = """(in_abbreviations OR word RLIKE '^[A-Za-z]$') AND in_sentence_starters IS NULL
+                     OR in_number_prefixes AND before_digit"""
+        ends = places.where(f"sequel IS NULL OR ({runs_on}) IS NOT TRUE")
+        return ends.groupBy("text_key").agg(F.sort_array(F.collect_set("end")).alias("ends"))
+
+    def _words(self) -> DataFrame:
+        tables = (table.select(F.lit(kind).alias("kind"), "word", "n_total") for kind, table in vars(self).items())
+        return reduce(DataFrame.union, tables)
 
 
 def learn_boundaries(documents: DataFrame, text: str = "text") -> BoundaryModel:
@@ -64,12 +129,6 @@ def learn_boundaries(documents: DataFrame, text: str = "text") -> BoundaryModel:
     return BoundaryModel(abbreviations, starters, prefixes)
 
 
-def splitter_as_toml(splitter: PunctuationSplitter) -> str:
-    """The splitter as a rules file that `Rules.from_toml` reads."""
-    lists = (f"{name} = {json.dumps(words, ensure_ascii=False)}\n" for name, words in vars(splitter).items())
-    return "[splitter]\n" + "".join(lists)
-
-
 def _count_words(documents: DataFrame, text: str) -> DataFrame:
     tokens = documents.select(F.explode(F.regexp_extract_all(text, F.lit(_WORD_AND_SEQUEL), 1)).alias("token"))
     word, period, gap, sequel = (F.regexp_extract("token", _PARTS, group) for group in range(1, 5))

@@ -9,24 +9,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clausemill.operators.relational import lookup, top_per_group
-from clausemill.operators.sentences import explode_words, word_at
+from clausemill.functions.expressions import constant_map
+from clausemill.functions.patterns import WORD_END, any_of
+from clausemill.functions.text import clause_form, words
+from clausemill.operators.relational import compute_once, lookup, top_per_group
+from clausemill.operators.sentences import word_at
+from clausemill.rules import Term
 from clausemill.sources.workspace import materialize, materialize_measuring
 
 _OFFSETS = (-2, -1, 1, 2)
 
 
-def word_vectors(sentences: DataFrame, min_count: int = 5) -> DataFrame:
+def word_vectors(sentences: DataFrame, min_count: int = 5, terms: Sequence[Term] = ()) -> DataFrame:
     """Unit-length vectors as (word, context, weight), for the words with at least `min_count` occurrences.
 
-    Each distinct sentence counts once, so that boilerplate does not define a word.
+    Each distinct sentence counts once, so that boilerplate does not define a word. All spellings of one of the
+    `terms`, plurals and phrases included, count as a single word: the term's name in lower case.
     """
     neighbours = F.array(*(F.concat_ws(" ", F.lit(str(offset)), word_at(offset)) for offset in _OFFSETS))
     pairs = (
-        explode_words(sentences.select("sentence").distinct())
+        compute_once(sentences.select("sentence").distinct(), words=_words_and_terms("sentence", terms))
+        .select("words", F.posexplode("words").alias("i", "word"))
         .select("word", F.explode(neighbours).alias("context"))
         .groupBy("word", "context")
         .agg(F.count("*").cast("double").alias("n"))
@@ -51,3 +57,12 @@ def nearest_words(vectors: DataFrame, keywords: Sequence[str], n: int = 10) -> D
         .agg(F.expr("round(sum(weight * keyword_weight), 9) AS similarity"))
     )
     return top_per_group(similarities, ["keyword"], [F.desc("similarity"), F.col("word")], n, "position")
+
+
+def _words_and_terms(sentence: str, terms: Sequence[Term]) -> Column:
+    names = {" ".join(spelling.lower().split()): term.name.lower() for term in terms for spelling in term.spellings}
+    if phrases := [spelling for spelling in names if spelling and not spelling.isalpha()]:
+        tokens = F.regexp_extract_all(clause_form(sentence), F.lit(rf"{any_of(phrases)}{WORD_END}|\p{{L}}+"), 0)
+    else:
+        tokens = words(sentence)
+    return F.transform(tokens, lambda token: F.when(token.isin(*names), constant_map(names)[token]).otherwise(token))

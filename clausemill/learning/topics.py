@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,19 +13,22 @@ from clausemill.operators.relational import top_per_group
 from clausemill.sources.workspace import materialize, materialize_measuring
 
 _N_FEATURES = 2**13
-# Rarer words, which are mostly names, say nothing about a theme.
-_MIN_WORD_SHARE = 0.005
 
 
-def assign_topics(sentences: DataFrame, n_topics: int = 8, n_top_words: int = 5, seed: int = 0) -> DataFrame:
-    """Adds to distinct sentences their `topic`, numbered from 0, and that topic's `top_words`."""
+def assign_topics(
+    sentences: DataFrame, n_topics: int = 8, n_top_words: int = 5, seed: int = 0, min_sentences: int = 10
+) -> DataFrame:
+    """Adds to distinct sentences their `topic`, numbered from 0, and that topic's `top_words`.
+
+    Every word counts. Those in fewer than `min_sentences` sentences, which are mostly names, count in proportion.
+    """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     worded = sentences.withColumn("words", F.array_except(words("sentence"), stop_words))
     worded, n_sentences = materialize_measuring(worded, F.count("*"), "sentences")
     if n_sentences == 0:
         return worded.drop("words").withColumns({"topic": F.lit(0), "top_words": F.lit("")})
 
-    features = _with_features(worded, min_sentences=int(n_sentences * _MIN_WORD_SHARE))
+    features = _with_features(worded, min_sentences)
     clusterer = KMeans(k=n_topics, distanceMeasure="cosine", seed=seed, maxIter=12, predictionCol="topic")
     assigned = materialize(clusterer.fit(features).transform(features).select(*worded.columns, "topic"), "topics")
     one_row_per_topic = F.broadcast(_top_words(assigned, n_top_words))
@@ -34,14 +37,13 @@ def assign_topics(sentences: DataFrame, n_topics: int = 8, n_top_words: int = 5,
 
 
 def _with_features(worded: DataFrame, min_sentences: int) -> DataFrame:
-    # A zero vector has no cosine. So every sentence gets a marker, which one blank row gives a tiny weight.
-    marked = worded.withColumn("terms", F.array_append("words", ""))
-    blank = worded.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<string>"))
-    steps = [
-        HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="terms", outputCol="hashed"),
-        IDF(minDocFreq=min_sentences, inputCol="hashed", outputCol="features"),
-    ]
-    return Pipeline(stages=steps).fit(marked.select("terms").union(blank)).transform(marked)
+    # A zero vector has no cosine. So every sentence gets a marker, which the smoothing gives a tiny weight.
+    hasher = HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="terms", outputCol="hashed")
+    hashed = hasher.transform(worded.withColumn("terms", F.array_append("words", "")))
+    counts = IDF(inputCol="hashed").fit(hashed)
+    frequencies = (counts.numDocs + 1) / np.exp(counts.idf.toArray()) - 1
+    weights = np.log((counts.numDocs + 2) / (frequencies + 1)) * np.minimum(frequencies / min_sentences, 1)
+    return ElementwiseProduct(scalingVec=weights, inputCol="hashed", outputCol="features").transform(hashed)
 
 
 def _top_words(assigned: DataFrame, n: int) -> DataFrame:

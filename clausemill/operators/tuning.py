@@ -110,7 +110,7 @@ def splitter_recall(documents: DataFrame, true_sentences: DataFrame, splitters:
     """
     fingerprint = F.unhex(F.md5(letters_and_digits("sentence"))).alias("fingerprint")
     truths, n_true = materialize_measuring(true_sentences.select(fingerprint).dropna().distinct(), F.count("*"))
-    splits = (F.struct(F.lit(name), splitter(F.col("text"))) for name, splitter in splitters.items())
+    splits = (F.struct(F.lit(name), split(F.col("text")).alias("sentences")) for name, split in splitters.items())
     sentences = documents.select(F.inline(F.array(*splits)).alias("splitter", "sentences")).select(
         "splitter", F.explode("sentences").alias("sentence")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clausemill.functions import keywords
 from clausemill.functions.expressions import first_true
 from clausemill.functions.identifiers import FILE_KEY
-from clausemill.learning.boundaries import learn_boundaries, splitter_as_toml
+from clausemill.learning.boundaries import BoundaryModel, learn_boundaries
 from clausemill.learning.classifier import TextClassifier, area_under_roc, with_features
 from clausemill.learning.similarity import nearest_words, word_vectors
 from clausemill.learning.topics import assign_topics
@@ -20,12 +20,12 @@ from clausemill.operators import tuning
 from clausemill.operators.archive import exhibits
 from clausemill.operators.documents import loan_exhibits, with_text
 from clausemill.operators.labels import contract_labels, is_held_out, sentence_labels
+from clausemill.operators.sentences import explode_sentences
 from clausemill.plans.inputs import read_records, read_sentences
-from clausemill.plans.sentences import split_sentences
-from clausemill.rules import DEFAULT_RULES, SPLITTERS, Rules
-from clausemill.sources.filesystem import SparkPath
-from clausemill.sources.tables import read_corpus, read_table, write_table
+from clausemill.rules import DEFAULT_RULES, SPLITTERS, Rules, Term
+from clausemill.sources.tables import constant_table, read_corpus, read_table, write_table
 from clausemill.sources.workspace import materialize, scratch_path
+from clausemill.vocabulary import SUPPLY_CHAIN, SUPPLY_CHAIN_SPELLINGS
 
 logger = logging.getLogger(__name__)
 
@@ -89,22 +89,25 @@ def learn_abbreviations(
 ) -> DataFrame:
     """The words that this corpus abbreviates, found from how their periods behave; a higher `score` is surer.
 
-    Saves them, with the rest of the boundary model, as the rules file `<output>/splitter.toml`.
+    Saves them, with the rest of the boundary model, under `output`: as a table and as the rules file `splitter.toml`.
     """
     model = learn_boundaries(loan_exhibits(read_corpus(spark, data_dir), rules))
-    output = output or scratch_path(spark, "boundaries")
-    SparkPath(spark, f"{output}/splitter.toml").write_text(splitter_as_toml(model.splitter()))
+    model.save(output or scratch_path(spark, "boundaries"))
     return model.abbreviations
 
 
-def split_sentences_learned(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def split_sentences_learned(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, model: str | None = None
+) -> DataFrame:
     """Like `split_sentences`, but with boundaries learned from the loan exhibits themselves.
 
     It knows the corpus's own abbreviations, such as 'approx.', and can still end a sentence at 'Inc.' when a
-    typical first word such as 'The' follows.
+    typical first word such as 'The' follows. `model` may name the output of `learn_abbreviations` to use instead.
     """
-    model = learn_boundaries(loan_exhibits(read_corpus(spark, data_dir), rules))
-    return split_sentences(spark, data_dir, rules=replace(rules, splitter=model.splitter()))
+    texts = loan_exhibits(read_corpus(spark, data_dir), rules).select(*FILE_KEY, "text")
+    split = (BoundaryModel.load(spark, model) if model else learn_boundaries(texts)).split(texts)
+    sentences = explode_sentences(split, rules=replace(rules, splitter=_as_split)).drop("sentences")
+    return sentences.withColumn("n_chars", F.length("sentence"))
 
 
 def splitter_accuracy(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -113,9 +116,9 @@ def splitter_accuracy(spark: SparkSession, data_dir: str, *, rules: Rules = DEFA
     Every later rule depends on the boundaries, so this is the evidence for choosing `Rules.splitter`.
     """
     files = read_corpus(spark, data_dir)
-    splitters = {**SPLITTERS, "learned": learn_boundaries(loan_exhibits(files, rules)).splitter()}
+    texts = learn_boundaries(loan_exhibits(files, rules)).split(with_text(exhibits(files), rules).select("text"))
     copied = read_table(spark, data_dir, "sentence_reviews")
-    return tuning.splitter_recall(with_text(exhibits(files), rules), copied, splitters)
+    return tuning.splitter_recall(texts, copied, {**SPLITTERS, "learned": _as_split})
 
 
 def sentence_topics(
@@ -129,15 +132,24 @@ def sentence_topics(
 
 
 def keyword_synonyms(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, top: int = 10) -> DataFrame:
-    """The `top` words that the contracts use most like each one-word keyword, by cosine `similarity`.
+    """The `top` words that the contracts use most like each keyword or key phrase, by cosine `similarity`.
 
-    Neighbours with `is_listed` false are synonyms that the rules may be missing.
+    Neighbours with `is_listed` false are synonyms that the rules may be missing. A keyword that is too rare to have
+    neighbours gets one row, at position 0 and with an empty word, in which `has_evidence` is false.
     """
-    terms = rules.party + rules.operational
-    vectors = word_vectors(read_sentences(spark, data_dir, rules))
-    nearest = nearest_words(vectors, [term.name.lower() for term in terms], top)
-    is_listed = keywords.has_term("word", terms)
-    return nearest.select("keyword", "position", "word", "similarity", is_listed.alias("is_listed"))
+    core = (Term(SUPPLY_CHAIN_SPELLINGS[0], "core", SUPPLY_CHAIN_SPELLINGS),) if SUPPLY_CHAIN in rules.core else ()
+    terms = core + rules.party + rules.operational
+    names = sorted({term.name.lower() for term in terms})
+    nearest = nearest_words(word_vectors(read_sentences(spark, data_dir, rules), terms=terms), names, top)
+    answers = constant_table(spark, [(name,) for name in names], "keyword string").join(nearest, "keyword", "left")
+    flags = F.col("word").isin(*names).alias("is_listed"), F.expr("position > 0 AS has_evidence")
+    filled = answers.fillna({"position": 0, "word": "", "similarity": 0.0})
+    return filled.select("keyword", "position", "word", "similarity", *flags)
+
+
+def _as_split(_text: Column) -> Column:
+    """The splitter for texts that `BoundaryModel.split` has already seen."""
+    return F.col("sentences")
 
 
 def _count_firms(sentences: DataFrame) -> DataFrame:
