@@ -25,7 +25,7 @@ from clausemill.runner import OUTPUT_FORMATS, BuildConfig, build, read_envelopes
 from clausemill.session import get_session
 from clausemill.sources.filesystem import SparkPath
 from clausemill.sources.name_file import NAME_COLUMN, read_name_file
-from clausemill.sources.tables import write_table
+from clausemill.sources.tables import check_apart, write_table
 from clausemill.unpack import unpack
 
 STREAMS = {
@@ -68,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("output", help="folder to write; with --format single-csv, the file")
     command.add_argument("--format", choices=OUTPUT_FORMATS, default="csv")
     command.add_argument("--envelopes", help="tree or table of submissions whose headers identify the firms")
+    command.add_argument("--unreadable", help="table to write with every exhibit that could not be read")
     command.set_defaults(command=_build)
 
     command = commands.add_parser("unpack", parents=[filings], help="unpack full submissions into a folder tree")
@@ -96,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("landing", help="folder with one subfolder of arriving Parquet files for each input table")
     command.add_argument("output", help="folder for the results and the checkpoint")
     command.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else stop when caught up")
+    command.add_argument("--batch-mb", type=int, default=16384, help="input per table and batch (default: %(default)s)")
     command.set_defaults(command=_stream)
     return parser
 
@@ -104,7 +106,11 @@ def _build(args: argparse.Namespace) -> None:
     spark = get_session()
     options = _rule_options(spark, args)
     locations = (args.archive, args.output, args.names, args.envelopes)
-    build(spark, BuildConfig(*locations, output_format=args.format, name_column=args.name_column, **options))
+    if args.unreadable:
+        check_apart(spark, args.unreadable, *locations)
+    result = build(spark, BuildConfig(*locations, output_format=args.format, name_column=args.name_column, **options))
+    if args.unreadable:
+        write_table(result.failure_report(), args.unreadable)
 
 
 def _unpack(args: argparse.Namespace) -> None:
@@ -143,7 +149,8 @@ def _stream(args: argparse.Namespace) -> None:
     if args.names or "name_lines" in parameters:
         options["name_lines"] = read_name_file(spark, args.names, args.name_column)
     _check_options(args.job, options, parameters)
-    streams = (streaming.read_arrivals(spark, f"{args.landing}/{table}", table) for table in job.inputs)
+    limit = args.batch_mb << 20
+    streams = (streaming.read_arrivals(spark, f"{args.landing}/{table}", table, limit) for table in job.inputs)
     job(spark, args.output, **options).start(*streams, every=args.every).awaitTermination()
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausemill.operators.archive import firm_folders
 from clausemill.operators.dataset import DATASET_SCHEMA, build_dataset
-from clausemill.operators.relational import lookup
+from clausemill.operators.relational import broadcast_if_small, lookup
 from clausemill.operators.sentences import extract_records
 from clausemill.rules import DEFAULT_RULES, Rules
 from clausemill.sources.stored_table import StoredTable
@@ -19,10 +20,12 @@ from clausemill.sources.workspace import materialize_measuring
 
 logger = logging.getLogger(__name__)
 
+_SAMPLED_FIRMS_PER_BATCH = 100
+
 
 @dataclass(frozen=True)
 class Batch:
-    """Unfinished firms of one hash bucket, their files, and the number under which their rows are stored."""
+    """Unfinished firms of one range of keys, their files, and the number under which their rows are stored."""
 
     number: int
     firms: DataFrame
@@ -34,7 +37,8 @@ class BatchedRun:
 
     Repeats are removed per firm, so batches are independent. A batch counts only once it is recorded.
     Numbers continue from the last recorded batch, so after a stop the next batch replaces any rows that
-    were left behind. Each batch scans the archive but mines only its own share of it.
+    were left behind. A batch is a range of firms, which reaches the scan as a filter: of an archive that
+    lies in order of firm, as `ingest` writes it, each batch reads only its own share.
     """
 
     def __init__(
@@ -44,7 +48,7 @@ class BatchedRun:
         self._name_lines = name_lines
         self._output = output
         self._rules = rules
-        self._bucket = F.pmod(F.xxhash64("folder_cik"), n_batches)
+        self._n_batches = n_batches
         self.finished = StoredTable(files.sparkSession, f"{output}/finished", "folder_cik string")
 
     def run(self) -> DataFrame:
@@ -58,15 +62,15 @@ class BatchedRun:
         """The batches that are left, in the order in which they must be written and recorded."""
         finished = self.finished.read().withColumn("done", F.lit(True))
         firms = firm_folders(self._files).join(finished, "folder_cik", "left").fillna({"done": False})
-        firms, states = materialize_measuring(firms, F.collect_set(F.struct(self._bucket, "done")), "firms")
+        firms, n_done = materialize_measuring(firms, F.count_if("done"), "firms")
+        unfinished = firms.where("NOT done").select("folder_cik")
         batches = []
-        for number, bucket in enumerate(sorted(b for b, done in states if not done), start=self._n_recorded() + 1):
-            unfinished = firms.where(self._bucket == bucket).where("NOT done").select("folder_cik")
-            files = self._files.where(self._bucket == bucket)
-            # A bucket is partly finished only if firms were added, or the number of batches changed.
-            if (bucket, True) in states:
-                files = lookup(files, unfinished, "folder_cik", "left_semi")
-            batches.append(Batch(number, unfinished, files))
+        for number, in_range in enumerate(self._ranges(unfinished), start=self._n_recorded() + 1):
+            files = self._files.where(in_range)
+            # Firms are finished in order, so a range holds finished ones only if firms were added since.
+            if n_done and not firms.where(in_range & F.col("done")).isEmpty():
+                files = lookup(files, broadcast_if_small(unfinished.where(in_range)), "folder_cik", "left_semi")
+            batches.append(Batch(number, unfinished.where(in_range), files))
         return batches
 
     def write(self, batch: Batch) -> None:
@@ -87,6 +91,14 @@ class BatchedRun:
             return constant_table(spark, [], DATASET_SCHEMA)
         return spark.read.schema(DATASET_SCHEMA).parquet(*folders)
 
+    def _ranges(self, unfinished: DataFrame) -> list[Column]:
+        """Cuts the firms into the batches that are left, of about equal size according to a sample."""
+        n_ranges, key = max(1, self._n_batches - self._n_recorded()), F.col("folder_cik")
+        drawn = unfinished.orderBy(F.xxhash64(key)).limit(_SAMPLED_FIRMS_PER_BATCH * n_ranges)
+        sample = sorted(set(drawn.union(unfinished.select(F.min(key))).dropna().toArrow()[0].to_pylist()))
+        starts = sorted({sample[len(sample) * number // n_ranges] for number in range(n_ranges) if sample})
+        return [(key >= start) & (key < end) if end else key >= start for start, end in pairwise([*starts, None])]
+
     def _n_recorded(self) -> int:
         return int(self.finished.last_label() or 0)
 

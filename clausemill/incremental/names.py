@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clausemill.operators.firms import clean_names, header_names
+from clausemill.operators.relational import first_per_key
 from clausemill.sources.stored_table import StoredTable
+from clausemill.sources.workspace import materialize
 
 
 class StoredNames:
@@ -27,3 +29,22 @@ class StoredNames:
         """Adds the filers that the lookup lacks. Names that it already has are never changed."""
         missing = header_names(envelopes).join(self.read(), "cik", "left_anti")
         self.table.apply(missing.withColumn("name_source", F.lit("header")))
+
+    def update(self, name_lines: DataFrame, envelopes: DataFrame) -> None:
+        """Loads and backfills in one atomic step, which commits nothing if the lookup is already current.
+
+        Firms that were added from headers earlier stay, unless the name file now has them.
+        """
+        stored = self.read()
+        candidates = (
+            clean_names(name_lines)
+            .selectExpr("cik", "company_name", "'map' AS name_source", "1 AS precedence")
+            .union(stored.where("name_source = 'header'").withColumn("precedence", F.lit(2)))
+            .union(header_names(envelopes).selectExpr("*", "'header'", "3"))
+        )
+        wanted = first_per_key(candidates, ["cik"], "precedence").select(*stored.columns)
+        if self.table.exists():
+            wanted = materialize(wanted, "names")
+            if wanted.exceptAll(stored).union(stored.exceptAll(wanted)).isEmpty():
+                return
+        self.table.replace(wanted)

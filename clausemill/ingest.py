@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from clausemill.sources import tree
 from clausemill.sources.name_file import NAME_COLUMN, read_name_file
-from clausemill.sources.tables import table_path, write_table
+from clausemill.sources.tables import check_apart, table_path, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -16,10 +17,19 @@ logger = logging.getLogger(__name__)
 def ingest(
     spark: SparkSession, root: str, data_dir: str, name_file: str | None = None, name_column: str = NAME_COLUMN
 ) -> None:
-    """Writes the tables `attachments`, `envelopes` and `firm_map` into `data_dir`, in place of earlier ones."""
-    write_table(tree.read_tree(spark, root), table_path(data_dir, "attachments"))
-    write_table(tree.read_envelopes(tree.list_folders(spark, root), root), table_path(data_dir, "envelopes"))
+    """Writes the tables `attachments`, `envelopes` and `firm_map` into `data_dir`, in place of earlier ones.
+
+    The first two lie in order of firm, so that a filter on firms skips the rest. Unreadable files get null content.
+    """
+    check_apart(spark, table_path(data_dir, "firm_map"), name_file)
+    totals = Observation()
+    files = tree.read_tree(spark, root).observe(totals, F.count_if(F.isnull("content")).alias("n_unreadable"))
+    write_table(files, table_path(data_dir, "attachments"), is_input=True)
+    if n_unreadable := totals.get["n_unreadable"]:
+        logger.warning("%d files could not be read, and are stored with null content", n_unreadable)
+    envelopes = tree.read_envelopes(tree.list_envelopes(tree.list_folders(spark, root), root), root)
+    write_table(envelopes, table_path(data_dir, "envelopes"), is_input=True)
     lines = read_name_file(spark, name_file, name_column).orderBy("line_no")
     numbered = lines.selectExpr("monotonically_increasing_id() line_no", "cik", "company_name", "string(NULL) ticker")
-    write_table(numbered, table_path(data_dir, "firm_map"))
+    write_table(numbered, table_path(data_dir, "firm_map"), is_input=True)
     logger.info("Wrote the tables attachments, envelopes and firm_map to %s", data_dir)

@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clausemill.functions.envelopes import header_text
 from clausemill.functions.expressions import first_true, null_if_empty
 from clausemill.functions.identifiers import company_key, unpadded
 from clausemill.functions.text import strip
-from clausemill.operators.relational import first_per_key, lookup
-from clausemill.operators.submissions import filers, with_header
+from clausemill.operators.relational import broadcast_if_small, first_per_key, lookup
+from clausemill.operators.submissions import filers, parse_header
 from clausemill.vocabulary import UNKNOWN
 
 
@@ -70,20 +71,28 @@ def industries(envelopes: DataFrame) -> DataFrame:
     return stated.groupBy("cik").agg(F.mode("sic_code", deterministic=True).alias("industry"))
 
 
-def folder_filers(envelopes: DataFrame) -> DataFrame:
-    """The envelope that speaks for each folder, as `envelope_path`, with its filer's header_cik and header_name.
+def pick_envelopes(envelopes: DataFrame) -> DataFrame:
+    """The `path` of the envelope that speaks for each folder, chosen from the paths alone.
 
-    Envelopes directly in the folder come before those inside a filing, then the lowest path wins. Of
-    joint filers, the one whose key is the folder's is taken, else the first.
+    Envelopes directly in the folder come before those inside a filing, then the lowest path wins.
     """
     depth = F.when(F.col("path").rlike(r"\A[^/]+/[^/]+\.txt\z"), 1).when(
         F.col("path").rlike(r"\A[^/]+/([^/]+)/\1\.txt\z"), 2
     )
+    candidates = envelopes.select("folder_cik", "path").where(depth.isNotNull())
+    return first_per_key(candidates, ["folder_cik"], F.struct(depth, "path"))
+
+
+def folder_filers(envelopes: DataFrame) -> DataFrame:
+    """Each folder's picked envelope, as `envelope_path`, with its filer's header_cik and header_name.
+
+    Only the picked headers are parsed, and no documents are shuffled. Of joint filers, the one whose key is the
+    folder's is taken, else the first.
+    """
+    headers = envelopes.select("folder_cik", "path", header_text("raw").alias("header"))
+    picked = parse_header(headers.join(broadcast_if_small(pick_envelopes(envelopes)), ["folder_cik", "path"]))
     own = F.filter("filers", lambda filer: filer["cik"] == unpadded())
-    candidates = with_header(envelopes.where(depth.isNotNull())).select(
-        "folder_cik", "path", F.coalesce(F.get(own, 0), F.get("filers", 0)).alias("filer")
-    )
-    return first_per_key(candidates, ["folder_cik"], F.struct(depth, "path")).selectExpr(
+    return picked.withColumn("filer", F.coalesce(F.get(own, 0), F.get("filers", 0))).selectExpr(
         "folder_cik", "path AS envelope_path", "filer.cik AS header_cik", "filer.company_name AS header_name"
     )
 

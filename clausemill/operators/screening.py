@@ -22,7 +22,8 @@ def screen_exhibits(files: DataFrame, rules: Rules = BASIC_RULES) -> DataFrame:
 
     The choice of format is joined on after the mining, as joining it before would shuffle the documents.
     """
-    texts = with_garbling(with_text_by_format(exhibits(files))).withColumn("text", normalize("raw_text"))
+    legible = F.when(F.col("is_garbled"), "").otherwise(normalize("raw_text"))
+    texts = with_garbling(with_text_by_format(exhibits(files))).withColumn("text", legible)
     mined = texts.select(
         *FILE_KEY,
         "is_garbled",

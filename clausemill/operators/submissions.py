@@ -27,6 +27,12 @@ class FilingSelection:
         """The filings of one calendar quarter."""
         return cls(form_types, date(year, 3 * quarter - 2, 1), date(year, 3 * quarter, 30 if quarter in (2, 3) else 31))
 
+    @property
+    def name(self) -> str:
+        """The forms and days as text that can name a folder."""
+        parts = (*sorted(self.form_types), "from", self.start or "any", "to", self.end or "any")
+        return "_".join(map(str, parts)).replace("/", "-")
+
     def includes(self, form_type: str, filed: str) -> Column:
         """Whether the filing described by these two columns is selected."""
         selected = F.col(form_type).isin(*self.form_types)
@@ -42,6 +48,11 @@ ALL_8K_FILINGS = FilingSelection()
 
 def with_header(envelopes: DataFrame) -> DataFrame:
     """Adds has_header, accession, form_type, document_count, filed_date, n_filers and the array `filers`."""
+    return parse_header(compute_once(envelopes, header=parse.header_text("raw")))
+
+
+def parse_header(headers: DataFrame) -> DataFrame:
+    """Replaces the text `header` by the columns that `with_header` adds."""
     blocks = parse.filer_blocks("header")
     fields = {
         "has_header": F.isnotnull("header"),
@@ -49,7 +60,7 @@ def with_header(envelopes: DataFrame) -> DataFrame:
         "n_filers": F.size(blocks),
         "filers": F.transform(blocks, parse.filer_fields),
     }
-    return compute_once(envelopes, header=parse.header_text("raw")).withColumns(fields).drop("header")
+    return headers.withColumns(fields).drop("header")
 
 
 def header_defect() -> Column:
@@ -72,9 +83,13 @@ def filers(envelopes: DataFrame) -> DataFrame:
     return headers.select("path", "accession", "filed_date", F.inline(numbered))
 
 
-def explode_documents(envelopes: DataFrame) -> DataFrame:
-    """Replaces `raw` by one row per document: position, doc_type, sequence, original_name, description, body."""
-    blocks = envelopes.select("*", F.posexplode(parse.document_blocks("raw")).alias("position", "block"))
+def explode_documents(envelopes: DataFrame, outer: bool = False) -> DataFrame:
+    """Replaces `raw` by one row per document: position, doc_type, sequence, original_name, description, body.
+
+    With `outer`, an envelope without documents keeps one row of nulls.
+    """
+    explode = F.posexplode_outer if outer else F.posexplode
+    blocks = envelopes.select("*", explode(parse.document_blocks("raw")).alias("position", "block"))
     fields = {"position": F.col("position") + 1, **parse.document_fields(F.col("block"))}
     return blocks.withColumns(fields).drop("raw", "block")
 
@@ -82,12 +97,16 @@ def explode_documents(envelopes: DataFrame) -> DataFrame:
 def enclosed_files(envelopes: DataFrame, selection: FilingSelection = ALL_8K_FILINGS) -> DataFrame:
     """The documents of the selected envelopes as archive files, with their origin and `filing_quarter`.
 
-    `defect` says why a document cannot become a file and is null for the others. An envelope that is
-    stored twice gives its files twice; `first_enclosure` chooses among them.
+    `defect` says why a document cannot become a file and is null for the others. An envelope whose header is too
+    broken to be selected, or that holds no document, gives one row with a defect and no position. An envelope that
+    is stored twice gives its files twice; `first_enclosure` chooses among them.
     """
-    selected = with_header(envelopes).where(F.isnotnull("accession") & selection.includes("form_type", "filed_date"))
+    is_selected = F.isnotnull("accession") & selection.includes("form_type", "filed_date")
+    defect = F.when(is_selected, "no_documents").otherwise(header_defect())
+    checked = with_header(envelopes).withColumns({"raw": F.when(is_selected, F.col("raw")), "if_empty": defect})
     parts = ("doc_type", "sequence", "original_name", "description", "body")
-    parsed = compute_once(explode_documents(selected), document=F.struct(*parts))
+    parsed = compute_once(explode_documents(checked.dropna(subset="if_empty"), outer=True), document=F.struct(*parts))
+    missing = first_true({f"no_{name}": F.isnull(name) for name in parts if name != "description"})
     documents = parsed.drop(*parts).select("*", "document.*")
     label = F.format_string("%04d-(%s)", "sequence", "doc_type")
     return documents.select(
@@ -98,7 +117,7 @@ def enclosed_files(envelopes: DataFrame, selection: FilingSelection = ALL_8K_FIL
         F.format_string("%dQ%d", F.year("filed_date"), F.quarter("filed_date")).alias("filing_quarter"),
         "path",
         "position",
-        first_true({f"no_{name}": F.isnull(name) for name in parts if name != "description"}).alias("defect"),
+        F.when(F.isnull("position"), F.col("if_empty")).otherwise(missing).alias("defect"),
     )
 
 

@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from clausemill.incremental.names import StoredNames
 from clausemill.operators import firms
 from clausemill.operators.archive import firm_folders
-from clausemill.sources.name_file import read_name_file
+from clausemill.sources.name_file import NAME_COLUMN, read_name_file
 from clausemill.sources.tables import read_table, table_path, write_table
 from clausemill.sources.workspace import scratch_path
 
 
-def load_firm_map(spark: SparkSession, data_dir: str, *, name_file: str | None = None) -> DataFrame:
+def load_firm_map(
+    spark: SparkSession, data_dir: str, *, name_file: str | None = None, name_column: str = NAME_COLUMN
+) -> DataFrame:
     """The names that the dataset uses: for each company key, the one on its first line in the name file.
 
     Keys compare as exact text, and a blank first name stays null. `name_file` may name a CSV or Parquet file to
-    read in place of the table; if it is missing or unreadable, there are no rows.
+    read in place of the table, with the names in `name_column`; if it is missing or unreadable, there are no rows.
     """
-    return firms.first_names(read_name_file(spark, name_file or table_path(data_dir, "firm_map")))
+    return firms.first_names(read_name_file(spark, name_file or table_path(data_dir, "firm_map"), name_column))
 
 
 def clean_firm_map(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -40,8 +42,7 @@ def backfill_firm_map(spark: SparkSession, data_dir: str, *, output: str | None
     Each added firm gets the name of its latest submission, and `name_source` tells the two kinds apart.
     """
     stored = StoredNames(spark, output or scratch_path(spark, "names"))
-    stored.load(read_table(spark, data_dir, "firm_map"))
-    stored.backfill(read_table(spark, data_dir, "envelopes"))
+    stored.update(read_table(spark, data_dir, "firm_map"), read_table(spark, data_dir, "envelopes"))
     return stored.read()
 
 

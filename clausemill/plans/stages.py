@@ -1,7 +1,7 @@
 """The dataset build, stage by stage.
 
 Each job shows the rows at one point of the build, for tracing why a file or sentence is or is not in the
-dataset. They share the build's own operators.
+dataset. They share the build's own operators. The `noise_*` jobs list all matches of a rule, of any length.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from clausemill.functions import identifiers as ids
 from clausemill.functions import keywords
 from clausemill.functions.identifiers import FILE_KEY
 from clausemill.functions.patterns import matches
-from clausemill.functions.splitting import PunctuationSplitter, clean_sentence
+from clausemill.functions.splitting import clean_sentence
 from clausemill.operators import firms
 from clausemill.operators.archive import exhibits, firm_folders, listed_files
 from clausemill.operators.dataset import first_copies
@@ -50,8 +50,8 @@ def drop_unusable(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_
 
 
 def clean_sentences(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Shows the sentences that cleaning changed beside their form `as_filed`, by which a file can be searched."""
-    pieces = read_sentences(spark, data_dir, replace(rules, splitter=PunctuationSplitter().cut))
+    """Shows the sentences that lost line feeds beside their form `as_filed`, by which a file can be searched."""
+    pieces = read_sentences(spark, data_dir, replace(rules, splitter=getattr(rules.splitter, "cut", rules.splitter)))
     cleaned = pieces.withColumns({"as_filed": F.col("sentence"), "sentence": clean_sentence(F.col("sentence"))})
     return cleaned.where("sentence != as_filed")
 
@@ -127,7 +127,7 @@ def dedup_firm_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pick_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows which submission file is consulted for each folder's identity."""
-    return firms.folder_filers(read_table(spark, data_dir, "envelopes")).select("folder_cik", "envelope_path")
+    return firms.pick_envelopes(read_table(spark, data_dir, "envelopes")).toDF("folder_cik", "envelope_path")
 
 
 def header_cik(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,4 +149,4 @@ def attach_firm_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matched_by(noise_rule: str, spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    return min_length(spark, data_dir, rules=rules).where(matches("sentence", *rules.noise.get(noise_rule, ())))
+    return read_sentences(spark, data_dir, rules).where(matches("sentence", *rules.noise.get(noise_rule, ())))

@@ -4,26 +4,30 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clausemill.functions.identifiers import is_firm_folder
+from clausemill.functions.identifiers import FILE_KEY, is_firm_folder
 from clausemill.operators.archive import exhibits, firm_folders
 from clausemill.operators.dataset import build_dataset, build_dataset_with_identities
-from clausemill.operators.firms import identify
-from clausemill.operators.sentences import extract_records
+from clausemill.operators.firms import identify, pick_envelopes
+from clausemill.operators.sentences import explode_findings, extract_records, with_findings
 from clausemill.rules import DEFAULT_RULES, Rules
 from clausemill.sources import tree
 from clausemill.sources.delivery import read_csv, write_csv
 from clausemill.sources.name_file import NAME_COLUMN, read_name_file
-from clausemill.sources.tables import SCHEMAS, spread, table_path, write_table
+from clausemill.sources.tables import SCHEMAS, check_apart, spread, table_path, write_table
+from clausemill.sources.workspace import materialize, materialize_measuring
 
 logger = logging.getLogger(__name__)
 
 OUTPUT_FORMATS = ("parquet", "csv", "single-csv")
 
+_LOGGED_FAILURES = 20
+
 
 @dataclass(frozen=True)
 class BuildConfig:
@@ -55,53 +59,84 @@ class BuildConfig:
 
 @dataclass(frozen=True)
 class BuildResult:
-    """The dataset as read back from the output, and the run's totals."""
+    """The dataset as read back from the output, the run's totals, and each `unreadable` exhibit with its `error`."""
 
     dataset: DataFrame
     n_firms: int
     n_rows: int
+    unreadable: DataFrame
+
+    @cached_property
+    def n_unreadable(self) -> int:
+        """How many exhibits are missing from the dataset because they could not be read."""
+        return self.unreadable.count()
+
+    def failure_report(self) -> DataFrame:
+        """The unreadable exhibits, each beside the run's `n_unreadable` and `n_rows_written`."""
+        totals = {"n_unreadable": self.n_unreadable, "n_rows_written": self.n_rows}
+        return self.unreadable.withColumns({name: F.lit(total).cast("bigint") for name, total in totals.items()})
 
 
 def build(spark: SparkSession, config: BuildConfig) -> BuildResult:
     """Mines the archive and writes the dataset in place of any earlier output.
 
-    Empty, unreadable and malformed files give no rows and never stop the run. A missing archive raises,
-    and one without any firm folder gives an empty result; in both cases earlier output is left untouched.
+    Empty, unreadable and malformed files give no rows and never stop the run; the result lists the unreadable
+    ones. A missing archive raises, as does an output that overlaps an input, and an archive without any firm folder
+    gives an empty result; in these cases earlier output is left untouched.
     """
-    firms, files = _read_archive(spark, config.archive)
-    records = extract_records(files, config.rules)
+    check_apart(spark, config.output, config.archive, config.name_file, config.envelopes)
+    mine = _mine_table if _is_table(config.archive) else _mine_tree
+    firms, records, unreadable = mine(spark, config.archive, config.rules)
     name_lines = read_name_file(spark, config.name_file, config.name_column)
     if config.envelopes is None:
         dataset = build_dataset(records, name_lines)
     else:
-        identities = identify(firms, read_envelopes(spark, config.envelopes), name_lines)
+        identities = identify(firms, read_envelopes(spark, config.envelopes, one_per_folder=True), name_lines)
         dataset = build_dataset_with_identities(records, identities)
 
     n_firms = firms.count()
     if n_firms == 0:
         logger.warning("%s holds no firm folder, so nothing was written", config.archive)
-        return BuildResult(dataset.limit(0), n_firms=0, n_rows=0)
+        return BuildResult(dataset.limit(0), 0, 0, unreadable)
 
     totals = Observation()
     written = _write(dataset.observe(totals, F.count("*").alias("n_rows")), config)
     logger.info("Wrote %d rows from %d firm folders to %s", totals.get["n_rows"], n_firms, config.output)
-    return BuildResult(written, n_firms, totals.get["n_rows"])
-
+    return BuildResult(written, n_firms, totals.get["n_rows"], unreadable)
 
-def read_envelopes(spark: SparkSession, location: str) -> DataFrame:
-    """The full submission files of a folder tree or, if the location ends in '.parquet', of a table."""
-    if _is_table(location):
-        return spark.read.schema(SCHEMAS["envelopes"]).parquet(location)
-    return tree.read_envelopes(tree.list_folders(spark, location), location)
 
+def read_envelopes(spark: SparkSession, location: str, one_per_folder: bool = False) -> DataFrame:
+    """The full submission files of a folder tree or, if the location ends in '.parquet', of a table.
 
-def _read_archive(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """The firm folders and the files. In a tree, only exhibits are opened."""
+    With `one_per_folder`, only the file that speaks for each folder of a tree is opened.
+    """
     if _is_table(location):
-        files = spark.read.schema(SCHEMAS["attachments"]).parquet(location)
-        return firm_folders(files), spread(files)
-    firms = tree.list_folders(spark, location).where(is_firm_folder())
-    return firms, tree.read_files(exhibits(tree.list_files(firms, location)), location)
+        return spark.read.schema(SCHEMAS["envelopes"]).parquet(location)
+    listed = tree.list_envelopes(tree.list_folders(spark, location), location)
+    if one_per_folder:
+        listed = materialize(listed, "envelopes")
+        listed = listed.join(pick_envelopes(listed), "path", "left_semi")
+    return tree.read_envelopes(listed, location)
+
+
+def _mine_table(spark: SparkSession, path: str, rules: Rules) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The firm folders, the records, and the exhibits that could not be read when the table was made."""
+    files = spark.read.schema(SCHEMAS["attachments"]).parquet(path)
+    unreadable = exhibits(files).where("content IS NULL").selectExpr(*FILE_KEY, "'No content was stored' AS error")
+    return firm_folders(files), extract_records(spread(files), rules), unreadable
+
+
+def _mine_tree(spark: SparkSession, root: str, rules: Rules) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The firm folders, the records and the unreadable exhibits. Only exhibits are opened, and each only once."""
+    firms = tree.list_folders(spark, root).where(is_firm_folder())
+    files = tree.read_files(exhibits(tree.list_files(firms, root)), root)
+    findings = with_findings(files, rules).select(*FILE_KEY, "effective_date", "kept", "error")
+    findings, n_unreadable = materialize_measuring(findings, F.count("error"), "findings")
+    unreadable = findings.select(*FILE_KEY, "error").dropna(subset="error")
+    logger.log(logging.WARNING if n_unreadable else logging.INFO, "%d exhibits could not be read", n_unreadable)
+    for *key, error in unreadable.take(min(n_unreadable, _LOGGED_FAILURES)):
+        logger.warning("Among them is %s: %s", "/".join(key), error)
+    return firms, explode_findings(findings), unreadable
 
 
 def _write(dataset: DataFrame, config: BuildConfig) -> DataFrame:

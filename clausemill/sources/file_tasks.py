@@ -6,9 +6,10 @@ imports nothing from the package and travels with the job, so executors need no
 
 from __future__ import annotations
 
-import logging
+import os
 import posixpath
 import sys
+import time
 import uuid
 from collections.abc import Iterator
 from itertools import islice
@@ -24,7 +25,7 @@ ENTRY_SCHEMA = "path string, is_folder boolean, size bigint, fetched_at timestam
 
 _BATCH_ENTRIES = 10_000
 _BATCH_BYTES = 32 << 20
-_READ_ATTEMPTS = 3
+_RETRY_PAUSES = (0.2, 1, 4)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,8 +34,7 @@ def list_folders(root_uri: str, recursive: bool, folders: Batches) -> Batches:
     """Turns folders' `path` into their entries, with the columns of `ENTRY_SCHEMA`."""
     store, root = open_folder(root_uri)
     paths = (root + path for batch in folders for path in batch["path"].to_pylist())
-    selectors = (fs.FileSelector(path, allow_not_found=True, recursive=recursive) for path in paths)
-    remaining = (entry for selector in selectors for entry in store.get_file_info(selector))
+    remaining = (entry for path in paths for entry in _entries(store, path, recursive))
     while entries := list(islice(remaining, _BATCH_ENTRIES)):
         yield pa.record_batch(
             {
@@ -47,16 +47,18 @@ def list_folders(root_uri: str, recursive: bool, folders: Batches) -> Batches:
 
 
 def read_files(root_uri: str, files: Batches) -> Batches:
-    """Adds the `content` at each `path`, in batches of bounded size."""
+    """Adds the `content` at each `path`, or else the `error` that reading gave, in batches of bounded size."""
     store, root = open_folder(root_uri)
     for batch in files:
-        contents, size = [], 0
+        results, size = [], 0
         for row, path in enumerate(batch["path"].to_pylist(), start=1):
-            contents.append(_read_file(store, root + path))
-            size += len(contents[-1] or b"")
+            results.append(_read_file(store, root + path))
+            size += len(results[-1][0] or b"")
             if size >= _BATCH_BYTES or row == batch.num_rows:
-                yield batch[row - len(contents) : row].append_column("content", pa.array(contents, pa.binary()))
-                contents, size = [], 0
+                contents, errors = zip(*results, strict=True)
+                read = batch[row - len(results) : row].append_column("content", pa.array(contents, pa.binary()))
+                yield read.append_column("error", pa.array(errors, pa.string()))
+                results, size = [], 0
 
 
 def write_files(root_uri: str, files: Batches) -> Batches:
@@ -73,19 +75,41 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, path = uri.partition(":")
     if scheme == "file":
         store, root = fs.LocalFileSystem(), "/" + path.lstrip("/")
+        if not os.path.isdir(root):
+            raise FileNotFoundError(f"This executor does not see {root}, which must be on a mount that all share")
     else:
         store, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
     return store, root.rstrip("/") + "/"
 
 
-def _read_file(store: fs.FileSystem, path: str) -> bytes | None:
-    for attempt in range(1, _READ_ATTEMPTS + 1):
+def _entries(store: fs.FileSystem, folder: str, recursive: bool) -> Iterator[fs.FileInfo]:
+    for entry in store.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive)):
+        yield entry
+        if recursive and entry.type == fs.FileType.Directory:
+            yield from _broken_links(store, entry.path)
+    yield from _broken_links(store, folder)
+
+
+def _broken_links(store: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
+    """PyArrow leaves these out of a listing, so they would be lost without a report."""
+    if store.type_name != "local" or not os.path.isdir(folder):
+        return []
+    with os.scandir(folder) as entries:
+        broken = (entry.path for entry in entries if entry.is_symlink() and not os.path.exists(entry))
+        return [fs.FileInfo(path, fs.FileType.File, mtime_ns=os.lstat(path).st_mtime_ns, size=0) for path in broken]
+
+
+def _read_file(store: fs.FileSystem, path: str) -> tuple[bytes | None, str | None]:
+    """Waits ever longer between attempts, as a store that throttles needs, unless trying again cannot help."""
+    pauses = list(_RETRY_PAUSES)
+    while True:
         try:
             with store.open_input_file(path) as file:
-                return file.read()
+                return file.read(), None
         except OSError as error:
-            logging.getLogger(__name__).warning("Attempt %d to read %s failed: %s", attempt, path, error)
-    return None
+            if not pauses or isinstance(error, FileNotFoundError | PermissionError):
+                return None, f"{type(error).__name__}: {error}"
+            time.sleep(pauses.pop(0))
 
 
 def _write_file(store: fs.FileSystem, root: str, path: str, content: pa.Buffer) -> None:

@@ -62,11 +62,15 @@ class SparkPath:
         source, destination = (self._files, self._path), (target._writing_files(), target._path)
         self._hadoop.FileUtil.copy(*source, *destination, False, True, settings)
 
+    def make_folder(self) -> None:
+        """Creates a folder here, with its parents, unless there is one."""
+        self._files.mkdirs(self._path)
+
     def make_temporary_folder(self) -> None:
         """Creates a new folder here that is removed when the application ends."""
         if self.exists():
             raise FileExistsError(self.uri())
-        self._files.mkdirs(self._path)
+        self.make_folder()
         self._files.deleteOnExit(self._path)
 
     def _writing_files(self) -> JavaObject:

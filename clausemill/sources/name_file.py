@@ -22,7 +22,8 @@ def read_name_file(spark: SparkSession, path: str | None, name_column: str = NAM
     """The lines of a CSV or '.parquet' name file as (line_no, cik, company_name), with the key as text.
 
     `line_no` orders the lines: it is the file's own column of that name if there is one, else the file and
-    the position in it. Names are optional to a run, so a missing or unreadable file gives no lines.
+    the position in it. Names are optional to a run, so a missing or unreadable file gives no lines. That
+    goes for a partly unreadable one too, in which a later line could otherwise pass for a key's first.
     """
     if path is not None and not SparkPath(spark, path).exists():
         logger.warning("Going on without names, as %s does not exist", path)
@@ -30,7 +31,9 @@ def read_name_file(spark: SparkSession, path: str | None, name_column: str = NAM
         try:
             lines = _read_parquet(spark, path) if path.rstrip("/").endswith(".parquet") else _read_csv(spark, path)
             key, name = F.col(KEY_COLUMN).cast("string"), F.col(name_column).cast("string")
-            return lines.select("line_no", key.alias("cik"), name.alias("company_name"))
+            lines = lines.select("line_no", key.alias("cik"), name.alias("company_name"))
+            lines.write.format("noop").mode("overwrite").save()
+            return lines
         except (PySparkException, Py4JJavaError) as error:
             logger.warning("Going on without names, as %s cannot be read: %s", path, str(error).partition("\n")[0])
     return constant_table(spark, [], "line_no bigint, cik string, company_name string")
@@ -38,18 +41,18 @@ def read_name_file(spark: SparkSession, path: str | None, name_column: str = NAM
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     # A file is split among tasks unless a line leaves a quote open, as a name with a line break does.
-    open_quotes = _tolerant_reader(spark).text(path).where("""regexp_count(value, '"') % 2 = 1""")
-    lines = _tolerant_reader(spark).csv(path, header=True, multiLine=not open_quotes.isEmpty(), escape='"')
+    open_quotes = _strict_reader(spark).text(path).where("""regexp_count(value, '"') % 2 = 1""")
+    lines = _strict_reader(spark).csv(path, header=True, multiLine=not open_quotes.isEmpty(), escape='"')
     position = F.monotonically_increasing_id().alias("position")
     return _numbered(lines, F.struct("_metadata.file_path", "_metadata.file_block_start", position))
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return _numbered(_tolerant_reader(spark).parquet(path), F.struct("_metadata.file_path", "_metadata.row_index"))
+    return _numbered(_strict_reader(spark).parquet(path), F.struct("_metadata.file_path", "_metadata.row_index"))
 
 
-def _tolerant_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("ignoreCorruptFiles", True)
+def _strict_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("ignoreCorruptFiles", False)
 
 
 def _numbered(lines: DataFrame, position: Column) -> DataFrame:

@@ -11,18 +11,21 @@ There must be one writer at a time. Nothing is ever deleted; `unused_folders` te
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clausemill.sources.filesystem import SparkPath
 from clausemill.sources.tables import constant_table
+from clausemill.sources.workspace import materialize_measuring
 
 DELETED = "is_deleted"
 _COMMIT_NO = "commit_no"
+_MARKERS_PER_FOLDER = 256
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -44,6 +47,29 @@ def keep_latest(*key: str) -> Merge:
     return merge
 
 
+def keep_latest_in_place(*key: str, slice_rows: int = 1_000_000) -> Merge:
+    """Like `keep_latest`, for rows so large that they must never be shuffled.
+
+    The keys alone tell at which places in which files the superseded rows lie. The files are then read in slices,
+    each once, with so many slices that each has about `slice_rows` places, of 16 bytes, to broadcast and leave out.
+    """
+
+    def merge(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        place = {"file": F.xxhash64("_metadata.file_name"), "row": F.col("_metadata.row_index")}
+        rows = changes.withColumns(place)
+        if not snapshot.isLocal():
+            rows = rows.unionByName(snapshot.withColumns({**place, _COMMIT_NO: F.lit(0), DELETED: F.lit(False)}))
+        compared = rows.join(changes.groupBy(*key).agg(F.max(_COMMIT_NO).alias("last_commit")), list(key))
+        superseded = compared.where(f"{_COMMIT_NO} < last_commit OR {DELETED}").select(*place)
+        superseded, n_superseded = materialize_measuring(superseded, F.count("*"), "superseded")
+        n_slices = n_superseded // slice_rows + 1
+        slices = (F.pmod("file", n_slices) == number for number in range(n_slices))
+        kept = (rows.where(part).join(F.broadcast(superseded.where(part)), [*place], "left_anti") for part in slices)
+        return reduce(DataFrame.union, kept)
+
+    return merge
+
+
 class _Commit(NamedTuple):
     number: str
     kind: str
@@ -56,10 +82,19 @@ class _Commit(NamedTuple):
 
 
 class StoredTable:
-    """A table under `path` with a declared schema and a rule for merging changes into it."""
+    """A table under `path` with a declared schema and a rule for merging changes into it.
+
+    With a `bucket`, a whole number that is never null, each commit has a folder per bucket, to be read separately.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Merge = keep_all, compact_after: int | None = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Merge = keep_all,
+        compact_after: int | None = 32,
+        bucket: Column | None = None,
     ):
         self._spark = spark
         self._path = path
@@ -67,32 +102,34 @@ class StoredTable:
         self._columns = StructType.fromDDL(schema).names
         self._merge = merge
         self._compact_after = compact_after
+        self._bucket = bucket
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return bool(self._live_commits())
 
-    def read(self) -> DataFrame:
-        """The current rows. Later commits do not affect the returned DataFrame."""
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those of some buckets. Later commits do not affect the returned DataFrame."""
         commits = self._live_commits()
-        snapshot = self._scan([commit for commit in commits if commit.kind == "snapshot"], self._schema)
+        snapshot = self._scan([commit for commit in commits if commit.kind == "snapshot"], self._schema, buckets)
         changes = [commit for commit in commits if commit.kind == "change"]
         if not changes:
             return snapshot
         change_schema = f"{self._schema}, {_COMMIT_NO} bigint, {DELETED} boolean"
-        return self._merge(snapshot, self._scan(changes, change_schema)).select(*self._columns)
+        return self._merge(snapshot, self._scan(changes, change_schema, buckets)).select(*self._columns)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Makes the rows the whole content of the table."""
         self._commit(rows.select(*self._columns), "snapshot", label, self._live_commits())
 
     def apply(self, changes: DataFrame, label: str = "") -> None:
-        """Merges the rows into the table. Repeating the label of the last commit does nothing."""
+        """Merges the rows into the table. No rows, or the label of the last commit again, commit nothing."""
         commits = self._live_commits()
         if label and commits and commits[-1].label == label:
             return
         flags = [DELETED] if DELETED in changes.columns else []
-        self._commit(changes.select(*self._columns, *flags), "change", label, commits)
+        if not self._commit(changes.select(*self._columns, *flags), "change", label, commits):
+            return
         if self._compact_after and sum(commit.kind == "change" for commit in commits) + 1 >= self._compact_after:
             self.compact()
 
@@ -112,19 +149,36 @@ class StoredTable:
         return [f"{self._path}/data/{name}" for name in stored if name not in live]
 
     def _live_commits(self) -> list[_Commit]:
-        """The last snapshot and the changes since, oldest first."""
-        markers = SparkPath(self._spark, f"{self._path}/commits").names("[0-9]*")
-        commits = [_Commit(*marker.split("-", 3)) for marker in markers]
-        start = max((index for index, commit in enumerate(commits) if commit.kind == "snapshot"), default=0)
-        return commits[start:]
-
-    def _commit(self, rows: DataFrame, kind: str, label: str, earlier: Sequence[_Commit]) -> None:
+        """The last snapshot and the changes since, oldest first. Older folders of markers are not listed."""
+        commits = []
+        for name in reversed(SparkPath(self._spark, f"{self._path}/commits").names("{[0-9],from_}*")):
+            is_folder = name.startswith("from_")
+            markers = SparkPath(self._spark, f"{self._path}/commits/{name}").names("[0-9]*") if is_folder else [name]
+            for marker in reversed(markers):
+                commits.append(_Commit(*marker.split("-", 3)))
+                if commits[-1].kind == "snapshot":
+                    return commits[::-1]
+        return commits[::-1]
+
+    def _commit(self, rows: DataFrame, kind: str, label: str, earlier: Sequence[_Commit]) -> bool:
+        """Writes the rows and, unless they are an empty change, their marker. Returns whether it did."""
         number = int(earlier[-1].number) + 1 if earlier else 1
-        commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex[:12], label)
-        rows.withColumn(_COMMIT_NO, F.lit(number).cast("bigint")).write.parquet(f"{self._path}/data/{commit.name}")
-        SparkPath(self._spark, f"{self._path}/commits/{commit.name}").write_text("")
-
-    def _scan(self, commits: Sequence[_Commit], schema: str) -> DataFrame:
-        if not commits:
+        commit, totals = _Commit(f"{number:010d}", kind, uuid.uuid4().hex[:12], label), Observation()
+        rows, folders = rows.withColumn(_COMMIT_NO, F.lit(number).cast("bigint")), None
+        if self._bucket is not None:
+            rows, folders = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket"), "bucket"
+        rows.observe(totals, F.count("*").alias("n")).write.parquet(f"{self._path}/data/{commit.name}", None, folders)
+        if kind == "change" and totals.get["n"] == 0:
+            return False
+        first = number - number % _MARKERS_PER_FOLDER
+        SparkPath(self._spark, f"{self._path}/commits/from_{first:010d}/{commit.name}").write_text("")
+        return True
+
+    def _scan(self, commits: Sequence[_Commit], schema: str, buckets: Collection[int] | None) -> DataFrame:
+        folders = [f"{self._path}/data/{commit.name}" for commit in commits]
+        if buckets is not None:
+            pattern = f"bucket={{{','.join(map(str, buckets))}}}"
+            folders = [f"{path}/{name}" for path in folders for name in SparkPath(self._spark, path).names(pattern)]
+        if not folders:
             return constant_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*(f"{self._path}/data/{commit.name}" for commit in commits))
+        return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Sequence
 
@@ -28,6 +29,10 @@ SCHEMAS = {
         "review_id bigint, folder_cik string, filing_id string, file_name string, is_loan boolean, "
         "reviewed_at timestamp"
     ),
+    "date_reviews": (
+        "review_id bigint, folder_cik string, filing_id string, file_name string, effective_on date, "
+        "reviewed_at timestamp"
+    ),
     "keyword_terms": "rule_set string, category string, term string",
 }
 
@@ -62,15 +67,33 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Writes the rows as Parquet in place of any earlier output, and returns the written table."""
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), is_input: bool = False) -> DataFrame:
+    """Writes the rows as Parquet in place of any earlier output, and returns the written table.
+
+    Only a caller that sets `is_input` may write to a path that is named like an input table.
+    """
     spark = rows.sparkSession
-    check_replaceable(spark, path)
+    check_replaceable(spark, path, is_input)
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
+def check_replaceable(spark: SparkSession, path: str, is_input: bool = False) -> None:
     """Raises unless the path is free or holds only what Spark writes, so that a mistyped path costs no data."""
+    if not is_input and any(f"{name}.parquet" in path.split("/") for name in SCHEMAS):
+        raise ValueError(f"The output {path} would be written over or into an input table")
     if foreign := [name for name in SparkPath(spark, path).names() if not _SPARK_OUTPUT_NAME.match(name)]:
         raise FileExistsError(f"{path} is not the output of an earlier run: it holds {foreign[0]!r}")
+
+
+def check_apart(spark: SparkSession, output: str, *inputs: str | None) -> None:
+    """Raises if the output equals, contains or lies inside one of the inputs."""
+
+    def resolved(path: str) -> str:
+        scheme, _, rest = SparkPath(spark, path).uri().partition(":")
+        return f"{scheme}:{os.path.realpath(rest) if scheme == 'file' else rest}".rstrip("/") + "/"
+
+    target = resolved(output)
+    for path in filter(None, inputs):
+        if target.startswith(source := resolved(path)) or source.startswith(target):
+            raise ValueError(f"The output {output} overlaps the input {path}")

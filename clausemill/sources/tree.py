@@ -43,7 +43,7 @@ def list_files(folders: DataFrame, root: str) -> DataFrame:
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
-    """The listed files with their `content`, which is null for a file that cannot be read.
+    """The listed files with their `content`, or with null there and an `error` if they cannot be read.
 
     Filter the listing first: files that it leaves out are never opened.
     """
@@ -55,13 +55,18 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
     return read_files(list_files(list_folders(spark, root), root), root).select(*FILE_KEY, "content", "fetched_at")
 
 
-def read_envelopes(folders: DataFrame, root: str) -> DataFrame:
-    """The folders' rows of the envelopes table: the '.txt' files beside their filings or named after one."""
+def list_envelopes(folders: DataFrame, root: str) -> DataFrame:
+    """The `path`, `folder_cik`, size and time of the '.txt' files beside the folders' filings or named after one."""
     beside = _list(_scatter(folders.selectExpr("folder_cik AS path")), root).where("NOT is_folder").drop("is_folder")
     inside = list_files(folders, root).where(is_envelope_copy()).select(_path(), "size", "fetched_at")
+    listed = beside.union(inside).where(is_plain_text("path"))
+    return listed.withColumn("folder_cik", F.substring_index("path", "/", 1))
+
+
+def read_envelopes(listed: DataFrame, root: str) -> DataFrame:
+    """The listed envelopes as rows of the envelopes table."""
     raw = F.when(F.isnotnull("content"), decode_utf8(F.col("content")))
-    files = _read(beside.union(inside).where(is_plain_text("path")), root)
-    return files.select("path", F.substring_index("path", "/", 1).alias("folder_cik"), raw.alias("raw"), "fetched_at")
+    return _read(listed, root).select("path", "folder_cik", raw.alias("raw"), "fetched_at")
 
 
 def is_storable() -> Column:
@@ -77,13 +82,17 @@ def write_tree(files: DataFrame, root: str) -> DataFrame:
     at all, so retried tasks and repeated runs end with the same tree. All rows must be `is_storable`.
     """
     checked = F.when(is_storable(), _path()).otherwise(F.raise_error(F.concat(F.lit("Not a storable path: "), _path())))
-    described = files.withColumns(
-        {"target": checked, "n_bytes": F.octet_length("content").cast("bigint"), "content_md5": F.md5("content")}
-    )
+    described = with_checksums(files).withColumn("target", checked)
+    SparkPath(files.sparkSession, root).make_folder()
     task = partial(file_tasks.write_files, SparkPath(files.sparkSession, root).uri())
     return materialize(described.mapInArrow(task, described.drop("content").schema).drop("target"), "manifest")
 
 
+def with_checksums(files: DataFrame) -> DataFrame:
+    """Adds the `n_bytes` and `content_md5` of each row's content."""
+    return files.withColumns({"n_bytes": F.octet_length("content").cast("bigint"), "content_md5": F.md5("content")})
+
+
 def _path() -> Column:
     return F.concat_ws("/", *FILE_KEY)
 
@@ -94,12 +103,17 @@ def _list(folders: DataFrame, root: str, recursive: bool = False) -> DataFrame:
 
 
 def _read(files: DataFrame, root: str) -> DataFrame:
-    """Fixes the listing, so that retried tasks see the same files, and reads it in tasks of a set size."""
+    """Fixes the listing, so that retried tasks see the same files, and reads it in tasks of a set size.
+
+    The tasks take ranges of paths, so a table that is written from them lies in order of firm.
+    """
     listing, work = materialize_measuring(files, F.sum(F.col("size") + _OPENING_BYTES), "listing")
     task = partial(file_tasks.read_files, SparkPath(files.sparkSession, root).uri())
-    return _scatter(listing, (work or 0) // _TASK_BYTES).mapInArrow(task, f"{listing.schema.toDDL()}, content binary")
+    n_tasks = max((work or 0) // _TASK_BYTES, files.sparkSession.sparkContext.defaultParallelism)
+    ordered = listing.repartitionByRange(n_tasks, "path").sortWithinPartitions("path")
+    return ordered.mapInArrow(task, f"{listing.schema.toDDL()}, content binary, error string")
 
 
-def _scatter(paths: DataFrame, min_tasks: int = 1) -> DataFrame:
+def _scatter(paths: DataFrame) -> DataFrame:
     """Spreads paths over all cores; left to Spark, such small rows would be packed into few tasks."""
-    return paths.repartition(max(min_tasks, paths.sparkSession.sparkContext.defaultParallelism), "path")
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clausemill.sources.tables import SCHEMAS
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
@@ -27,6 +29,8 @@ class StreamJob(ABC):
     inputs: tuple[str, ...]
     #: Whether the query uses Spark's state store.
     has_state = False
+    #: Whether that state grows with the input. It is then kept on disk, in RocksDB, unless the session names a store.
+    state_grows = False
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -42,12 +46,21 @@ class StreamJob(ABC):
         writer = self._writer(*streams).option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger)
         if not self.has_state:
             return writer.start()
-        for_batch_jobs = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, partitions or self.spark.sparkContext.defaultParallelism)
+        conf = self.spark.conf
+        settings = {_PARTITIONS: partitions or self.spark.sparkContext.defaultParallelism}
+        if self.state_grows:
+            settings[_STATE_STORE] = conf.get(_STATE_STORE, _ROCKSDB)
+        before = {name: conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                conf.set(name, value)
             return writer.start()
         finally:
-            self.spark.conf.set(_PARTITIONS, for_batch_jobs)
+            for name, value in before.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Processes everything that has arrived since the last run, then stops."""

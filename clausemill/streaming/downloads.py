@@ -17,7 +17,6 @@ from clausemill.operators.submissions import with_header
 from clausemill.operators.timeline import count_nearby
 from clausemill.rules import DEFAULT_RULES, Rules
 from clausemill.sources.stored_table import StoredTable, keep_latest
-from clausemill.sources.workspace import materialize
 from clausemill.streaming.base import StreamJob
 
 
@@ -59,12 +58,13 @@ class DownloadProgress(StreamJob):
 class RefetchedFiles(StreamJob):
     """Tracks each refetched file's fetches, failures and current version, from a feed that repeats and reorders.
 
-    The state holds one ID per fetch and one digest per file, never content. For long feeds, choose the
-    RocksDB state store so that it lives on disk.
+    The state holds one ID per fetch and one digest per file, never content. A repeat may come at any
+    time, so no ID is ever dropped, and the state lives on disk.
     """
 
     inputs = ("redownloads",)
     has_state = True
+    state_grows = True
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -95,7 +95,8 @@ class FilingCompleteness(StreamJob):
 
     A file counts if it was fetched within `tolerance` of its envelope. Either may arrive first and any time
     later, so instead of a stream-stream join, whose state could never be dropped, each batch logs its
-    arrivals and recounts just the filings that they touch.
+    arrivals and recounts just the filings that they touch. The log is divided by the year in the accession
+    number, as downloads are, so a batch reads only the years of its own filings.
     """
 
     inputs = ("envelopes", "attachments")
@@ -103,10 +104,12 @@ class FilingCompleteness(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, tolerance: timedelta = timedelta(hours=24)):
         super().__init__(spark, output)
+        self._year = F.coalesce(F.substring("accession", 12, 2).try_cast("int"), F.lit(0))
         self.arrivals = StoredTable(
             spark,
             f"{output}/arrivals",
             "folder_cik string, accession string, fetched_at timestamp, path string, n_declared int, batch_id bigint",
+            bucket=self._year,
         )
         self.table = StoredTable(
             spark,
@@ -126,10 +129,15 @@ class FilingCompleteness(StreamJob):
         return declared.unionByName(documents, allowMissingColumns=True).writeStream.foreachBatch(self._recount)
 
     def _recount(self, arrived: DataFrame, batch_id: int) -> None:
-        self.arrivals.apply(arrived.withColumn("batch_id", F.lit(batch_id).cast("bigint")), label=str(batch_id))
-        log = self.arrivals.read()
+        arrived.persist()
+        try:
+            years = arrived.select(F.collect_set(self._year)).first()[0]
+            self.arrivals.apply(arrived.withColumn("batch_id", F.lit(batch_id).cast("bigint")), label=str(batch_id))
+        finally:
+            arrived.unpersist()
+        log = self.arrivals.read(years)
         touched = log.where(F.col("batch_id") == batch_id).select(*self._FILING).distinct()
-        history = materialize(lookup(log, touched, self._FILING, "left_semi"), "arrivals")
+        history = lookup(log, touched, self._FILING, "left_semi")
         envelopes, files = history.where("path IS NOT NULL"), history.where("path IS NULL")
         counted = count_nearby(envelopes, files, self._FILING, "fetched_at", self._tolerance, "n_arrived")
         self.table.apply(counted.withColumn("is_complete", F.expr("n_arrived >= n_declared")), label=str(batch_id))

@@ -62,7 +62,9 @@ class DatasetStream(StreamJob):
 
     @staticmethod
     def _keep_first_copies(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        return first_per_key(keep_all(snapshot, changes), DATASET_KEY, archive_order())
+        """Regroups only the keys that the changes touch; the rest of the snapshot passes as it is."""
+        touched, untouched = (snapshot.join(changes, list(DATASET_KEY), how) for how in ("left_semi", "left_anti"))
+        return keep_all(untouched, first_per_key(keep_all(touched, changes), DATASET_KEY, archive_order()))
 
 
 class SubmissionStream(StreamJob):

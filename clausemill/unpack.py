@@ -7,10 +7,13 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from clausemill.functions.identifiers import FILE_KEY
 from clausemill.operators import submissions
+from clausemill.operators.relational import broadcast_if_small, lookup
 from clausemill.operators.submissions import ALL_8K_FILINGS, FilingSelection
 from clausemill.sources import tree
 from clausemill.sources.tables import write_table
+from clausemill.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -20,15 +23,22 @@ def unpack(envelopes: DataFrame, root: str, rejects: str, selection: FilingSelec
 
     Other files in the tree stay as they are, and writing a file again changes nothing, so quarters can be
     unpacked one at a time, in any order and repeatedly. Broken envelopes and the documents that cannot
-    become files are written to the table `rejects` as (path, position, defect).
+    become files are written to the table `rejects` as (path, position, defect), in a partition for this selection.
+
+    A first pass lists the documents without their bodies, and settles which one supplies each file. The second
+    writes the bodies where they are read, and leaves out only those that differ from the one chosen.
     """
     defect = F.coalesce("defect", F.when(~tree.is_storable(), "unsafe_path"))
     documents = submissions.enclosed_files(envelopes, selection).withColumn("defect", defect)
-    written = tree.write_tree(submissions.first_enclosure(documents.where("defect IS NULL").drop("defect")), root)
+    listing = materialize(tree.with_checksums(documents).drop("content"), "documents")
+    chosen = submissions.first_enclosure(listing.where("defect IS NULL").drop("defect"))
+    rivals = lookup(listing, chosen.selectExpr(*FILE_KEY, "content_md5 AS chosen_md5"), FILE_KEY, "inner")
+    overruled = materialize(rivals.where("content_md5 != chosen_md5").select("path", "position"), "overruled")
+    sound = documents.where("defect IS NULL").select(*FILE_KEY, "content", "path", "position")
+    tree.write_tree(sound.join(broadcast_if_small(overruled), ["path", "position"], "left_anti"), root)
 
-    headers = submissions.with_header(envelopes).select("path", submissions.header_defect().alias("defect"))
-    defects = documents.select("path", "position", "defect").unionByName(headers, allowMissingColumns=True)
     totals = Observation()
-    write_table(defects.where("defect IS NOT NULL").observe(totals, F.count("*").alias("n")), rejects)
+    defects = listing.select("path", "position", "defect").dropna(subset="defect")
+    write_table(defects.observe(totals, F.count("*").alias("n")), f"{rejects}/selection={selection.name}")
     logger.info("Unpacked into %s; %d broken envelopes and documents are listed in %s", root, totals.get["n"], rejects)
-    return written
+    return chosen

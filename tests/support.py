@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -71,6 +73,16 @@ def crash_at_commit(table: str) -> Iterator[None]:
         yield
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def shuffled_columns(plan: str) -> set[str]:
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan))))
+
+
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(", ")))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)

@@ -3,6 +3,7 @@
 import csv
 import io
 from pathlib import Path
+from unittest.mock import Mock, patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,10 +14,12 @@ from clausemill.cli import main
 from clausemill.functions.identifiers import FILE_KEY
 from clausemill.ingest import ingest
 from clausemill.operators.dataset import DATASET_SCHEMA
+from clausemill.operators.firms import pick_envelopes
 from clausemill.plans import JOBS, datasets, documents, firms, submissions
-from clausemill.sources import tree
+from clausemill.runner import read_envelopes
+from clausemill.sources import file_tasks, tree
 from clausemill.sources.delivery import HEADINGS, read_csv, write_csv
-from clausemill.sources.tables import constant_table, read_table, write_table
+from clausemill.sources.tables import SCHEMAS, constant_table, read_table, write_table
 from tests import awkward_archive
 from tests.support import (
     NOON,
@@ -94,6 +97,52 @@ def test_a_listed_file_that_cannot_be_read_has_null_content(spark, tmp_path):
     assert rows_of(files, "file_name", "content") == [("gone.txt", None), ("here.txt", b"b")]
 
 
+def test_a_build_tells_which_exhibits_it_could_not_read(spark, tmp_path, caplog):
+    root = lay_out(tmp_path / "archive", [loan(1, F04, "a.txt", clause("steel")), ("1", F04, "empty.txt", b"")])
+    assert build(spark, BuildConfig(root, str(tmp_path / "out"))).n_unreadable == 0
+    for name in ("lost.htm", "lost.jpg"):
+        (tmp_path / "archive" / "1" / F04 / name).symlink_to(tmp_path / "nothing")
+    main(["build", root, str(tmp_path / "out"), "--unreadable", str(tmp_path / "report")])
+    [(*key, error, n_unreadable, n_rows)] = rows_of(spark.read.parquet(str(tmp_path / "report")))
+    assert (key, n_unreadable, n_rows) == (["1", F04, "lost.htm"], 1, 1)
+    assert "FileNotFoundError" in error and "1 exhibits could not be read" in caplog.text
+
+
+def test_a_throttled_read_is_tried_again_after_ever_longer_pauses():
+    outcomes = [OSError("slow down")] * 2 + [io.BytesIO(b"a")] + [OSError("no")] * 4
+    store = Mock(open_input_file=Mock(side_effect=outcomes))
+    with patch.object(file_tasks, "open_folder", return_value=(store, "")), patch.object(file_tasks, "time") as time:
+        [batch] = file_tasks.read_files("", [pa.record_batch({"path": ["first", "second"]})])
+    assert rows_of(pa.table(batch)) == [("first", b"a", None), ("second", None, "OSError: no")]
+    assert [call.args[0] for call in time.sleep.call_args_list] == [0.2, 1, 0.2, 1, 4]
+
+
+def test_a_task_that_does_not_see_the_folder_fails(tmp_path):
+    with pytest.raises(FileNotFoundError, match="mount"):
+        file_tasks.open_folder(f"file:{tmp_path}/unmounted")
+
+
+def test_only_one_envelope_of_each_firm_is_opened(spark, awkward_files):
+    opened = read_envelopes(spark, awkward_files[0], one_per_folder=True)
+    everything = read_envelopes(spark, awkward_files[0])
+    assert rows_of(opened, "folder_cik", "path") == rows_of(pick_envelopes(everything))
+    assert spark.read.parquet(*opened.inputFiles()).count() == opened.count() < everything.count()
+
+
+def test_an_input_is_never_overwritten(spark, tmp_path):
+    rows = constant_table(spark, [loan(1, F04, "a.txt", clause("steel"))], SCHEMAS["attachments"])
+    for name in ("attachments.parquet", "year=2004/mine.parquet"):
+        rows.write.parquet(str(tmp_path / name))
+    (tmp_path / "link").symlink_to(tmp_path / "year=2004")
+    before = files_under(tmp_path)
+    for output in ("year=2004/mine.parquet/", "year=2004", "year=2004/mine.parquet/out", "link/mine.parquet"):
+        with pytest.raises(ValueError, match="overlaps"):
+            build(spark, BuildConfig(f"{tmp_path}/year=2004/mine.parquet", f"{tmp_path}/{output}"))
+    with pytest.raises(ValueError, match="input table"):
+        documents.load_documents(spark, str(tmp_path), output=str(tmp_path / "attachments.parquet"))
+    assert files_under(tmp_path) == before
+
+
 def test_earlier_output_survives_a_missing_or_empty_archive_and_is_otherwise_replaced(spark, tmp_path):
     def run(name):
         return build(spark, BuildConfig(str(tmp_path / name), str(tmp_path / "out"), output_format="csv"))
@@ -169,6 +218,29 @@ def test_an_unusable_name_file_gives_an_empty_lookup(spark, tmp_path, name):
     assert rows_of(firms.load_firm_map(spark, "", name_file=str(tmp_path / name))) == []
 
 
+def test_a_partly_corrupt_name_file_gives_an_empty_lookup_and_a_warning(spark, tmp_path, caplog):
+    folder = tmp_path / "names.parquet"
+    folder.mkdir()
+    for part in range(3):
+        pq.write_table(pa.table({"CIK": ["7"], "LABEL": [f"NAME {part}"]}), folder / f"part-{part}.parquet")
+    assert rows_of(firms.load_firm_map(spark, "", name_file=str(folder), name_column="LABEL")) == [("7", "NAME 0", 3)]
+    # A deliberately corrupted file, made up for the test.
+    (folder / "part-1.parquet").write_bytes(b"\x00\xff not a table")
+    assert rows_of(firms.load_firm_map(spark, "", name_file=str(folder), name_column="LABEL")) == []
+    assert "Going on without names" in caplog.text
+
+
+def test_the_rejects_of_one_quarter_survive_unpacking_the_next(spark, tables, tmp_path):
+    for quarter, filed, enclosed in [(1, "20040331", document("EX-1", 1, "", "x")), (2, "20040401", "")]:
+        data_dir = tables(envelopes=[(f"1/{quarter}.txt", "1", submission(F04, enclosed, filed=filed), NOON)])
+        selection = FilingSelection.quarter(2004, quarter)
+        submissions.unpack_submissions(spark, data_dir, output=str(tmp_path), selection=selection)
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejects"))) == [
+        ("1/1.txt", 1, "no_original_name", "8-K_from_2004-01-01_to_2004-03-31"),
+        ("1/2.txt", None, "no_documents", "8-K_from_2004-04-01_to_2004-06-30"),
+    ]
+
+
 def test_quarters_are_unpacked_independently_and_repeatably(spark, tables, tmp_path):
     first, second = filing(2004, 1), filing(2004, 2)
     data_dir = tables(
@@ -193,7 +265,7 @@ def test_what_cannot_be_unpacked_is_reported_and_never_leaves_the_tree(spark, ta
     data_dir = tables(envelopes=[(f"1/{n}.txt", "1", raw, NOON) for n, raw in enumerate(raws)])
     submissions.unpack_submissions(spark, data_dir, output=str(tmp_path))
     assert [path for path in files_under(tmp_path) if "rejects" not in path] == [f"tree/1/{F04}/0001-(EX-1)_a.txt"]
-    assert rows_of(spark.read.parquet(str(tmp_path / "rejects"))) == [
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejects")), "path", "position", "defect") == [
         ("1/0.txt", 2, "no_original_name"),
         ("1/0.txt", 3, "unsafe_path"),
         ("1/1.txt", 1, "unsafe_path"),

@@ -6,8 +6,9 @@ from clausemill.incremental.archive import StoredArchive
 from clausemill.incremental.batches import BatchedRun
 from clausemill.incremental.dataset import StoredDataset
 from clausemill.incremental.names import StoredNames
-from clausemill.plans import maintenance
-from clausemill.sources.stored_table import StoredTable, keep_latest
+from clausemill.plans import firms, maintenance
+from clausemill.sources import stored_table
+from clausemill.sources.stored_table import StoredTable, keep_latest, keep_latest_in_place
 from clausemill.sources.tables import constant_table, read_table
 from tests.support import SOURCES, SqlResults, assert_same_table, crash_at_commit, rows_of, stored_rows
 
@@ -16,9 +17,11 @@ def changes(spark, *rows):
     return constant_table(spark, rows, "id int, value string, is_deleted boolean")
 
 
+@pytest.mark.parametrize("merge", [keep_latest("id"), keep_latest_in_place("id", slice_rows=2)])
 @pytest.mark.parametrize("compact_after", [2, 32])
-def test_a_keyed_table_takes_upserts_and_deletes(spark, tmp_path, compact_after):
-    table = StoredTable(spark, str(tmp_path), "id int, value string", keep_latest("id"), compact_after)
+def test_a_keyed_table_takes_upserts_and_deletes(spark, tmp_path, monkeypatch, compact_after, merge):
+    monkeypatch.setattr(stored_table, "_MARKERS_PER_FOLDER", 2)
+    table = StoredTable(spark, str(tmp_path), "id int, value string", merge, compact_after)
     assert not table.exists() and rows_of(table.read()) == []
     table.replace(changes(spark, (1, "a", None), (2, "b", None), (3, "c", None)))
     before = table.read()
@@ -29,6 +32,14 @@ def test_a_keyed_table_takes_upserts_and_deletes(spark, tmp_path, compact_after)
     assert rows_of(before) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_an_empty_change_is_not_committed(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id int, value string", keep_latest_in_place("id"))
+    table.apply(changes(spark))
+    assert not table.exists()
+    table.apply(changes(spark, (1, "a", None)))
+    assert rows_of(table.read()) == [(1, "a")]
+
+
 def test_a_stop_before_the_commit_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id int, value string")
     table.apply(changes(spark, (1, "a", None)), label="1")
@@ -94,6 +105,19 @@ def test_a_second_backfill_changes_nothing(spark, awkward_dir, tmp_path):
     assert_same_table(names.read().toArrow(), SqlResults(awkward_dir)["backfill_firm_map"])
 
 
+def test_a_repeated_or_stopped_backfill_job_loses_nothing(spark, awkward_dir, tables, tmp_path):
+    first = rows_of(firms.backfill_firm_map(spark, awkward_dir, output=str(tmp_path)))
+    everything = set(tmp_path.rglob("*"))
+    assert rows_of(firms.backfill_firm_map(spark, awkward_dir, output=str(tmp_path))) == first
+    assert set(tmp_path.rglob("*")) == everything
+
+    longer_map = tables(firm_map=[*stored_rows(awkward_dir, "firm_map"), (99, "999", "NEW", None)])
+    with crash_at_commit(str(tmp_path)):
+        firms.backfill_firm_map(spark, longer_map, output=str(tmp_path))
+    assert rows_of(StoredNames(spark, str(tmp_path)).read()) == first
+    assert rows_of(firms.backfill_firm_map(spark, longer_map, output=str(tmp_path))) == [*first, ("999", "NEW", "map")]
+
+
 def test_a_restart_skips_finished_firms_even_with_other_batches(spark, awkward_dir, tmp_path):
     inputs = (read_table(spark, awkward_dir, "attachments"), read_table(spark, awkward_dir, "firm_map"), str(tmp_path))
     stated = SqlResults(awkward_dir)

@@ -2,20 +2,24 @@
 
 import re
 import tempfile
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from clausemill import build_dataset, extract_records
-from clausemill.operators import quality, research, screening, tuning
+from clausemill.incremental.archive import StoredArchive
+from clausemill.incremental.batches import BatchedRun
+from clausemill.operators import firms, quality, research, screening, tuning
 from clausemill.operators.relational import lookup, top_per_group
 from clausemill.operators.sentences import loan_sentences, with_neighbours
-from clausemill.plans import archive, submissions
+from clausemill.plans import archive, stages, submissions
+from clausemill.sources import tree
 from clausemill.sources.tables import read_table, spread
 from clausemill.sources.workspace import materialize, scratch_path
-from tests.support import configured, rows_of
+from clausemill.unpack import unpack
+from tests.support import configured, plan_of, rows_of, shuffled_columns
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -31,20 +35,11 @@ TRANSFORMS = {
 }
 
 
-@pytest.fixture
-def explain(capsys):
-    def plan_of(frame):
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return plan_of
-
-
 @pytest.mark.parametrize("name", TRANSFORMS)
-def test_text_is_extracted_and_split_once_in_the_jvm_and_never_shuffled(spark, sample_dir, explain, name):
+def test_text_is_extracted_and_split_once_in_the_jvm_and_never_shuffled(spark, sample_dir, name):
     with configured(spark, NO_BROADCASTS | {"spark.sql.debug.maxToStringFields": "1000"}):
         files, names = read_table(spark, sample_dir, "attachments"), read_table(spark, sample_dir, "firm_map")
-        plan = explain(TRANSFORMS[name](files, names))
+        plan = plan_of(TRANSFORMS[name](files, names))
     assert plan.count("tryValidateUTF8String") == 1
     assert plan.count(r"(?U)(?=\S)") == 1
     assert not re.search("Python|Arrow\\b|Cartesian|NestedLoop|BroadcastExchange", plan.split("\n\n")[0])
@@ -53,14 +48,42 @@ def test_text_is_extracted_and_split_once_in_the_jvm_and_never_shuffled(spark, s
     assert not any(re.search(r"\b(content|text|raw_text|sentences)#", columns) for columns in shuffled)
 
 
-def test_listing_jobs_do_not_read_content_and_selections_reach_the_scan(spark, sample_dir, explain):
+def test_listing_jobs_do_not_read_content_and_selections_reach_the_scan(spark, sample_dir):
     for job in (archive.scan_attachments, archive.prefer_txt, archive.filing_catalog, archive.contract_id_short):
-        assert "content" not in explain(job(spark, sample_dir))
-    selection = explain(submissions.select_filings(spark, sample_dir))
+        assert "content" not in plan_of(job(spark, sample_dir))
+    selection = plan_of(submissions.select_filings(spark, sample_dir))
     assert "EqualTo(form_type,8-K), GreaterThanOrEqual(date_filed" in selection
 
 
-def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, explain):
+def test_envelopes_are_picked_unread_and_never_shuffled(spark, sample_dir):
+    assert "raw" not in plan_of(stages.pick_envelope(spark, sample_dir))
+    with configured(spark, NO_BROADCASTS), patch.object(firms, "broadcast_if_small", lambda table: table):
+        shuffled = shuffled_columns(plan_of(firms.folder_filers(read_table(spark, sample_dir, "envelopes"))))
+    assert "header" in shuffled and "raw" not in shuffled
+
+
+def test_a_merged_archive_is_read_without_shuffling_its_content(spark, awkward_dir, tmp_path):
+    stored = StoredArchive(spark, str(tmp_path))
+    stored.load(read_table(spark, awkward_dir, "attachments"))
+    stored.merge(read_table(spark, awkward_dir, "redownloads"))
+    with configured(spark, NO_BROADCASTS):
+        assert not shuffled_columns(plan_of(stored.read()))
+
+
+def test_documents_are_unpacked_without_shuffling_their_bodies(spark, awkward_dir, tmp_path):
+    with configured(spark, NO_BROADCASTS), patch.object(tree, "write_tree") as write_tree:
+        unpack(read_table(spark, awkward_dir, "envelopes"), str(tmp_path / "tree"), str(tmp_path / "rejects"))
+        assert not shuffled_columns(plan_of(write_tree.call_args.args[0]))
+
+
+def test_the_firms_of_each_batch_are_a_filter_that_reaches_the_scan(spark, sample_dir, tmp_path):
+    files, names = read_table(spark, sample_dir, "attachments"), read_table(spark, sample_dir, "firm_map")
+    plans = [plan_of(batch.files) for batch in BatchedRun(files, names, str(tmp_path), n_batches=3).pending_batches()]
+    assert all("GreaterThanOrEqual(folder_cik," in plan for plan in plans)
+    assert ["LessThan(folder_cik," in plan for plan in plans] == [True, True, False]
+
+
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
     numbers = spark.range(300_000, numPartitions=8)
     rows = numbers.selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS text")
     table = spark.range(1000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("value"))
@@ -72,7 +95,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, explain):
     with configured(spark, NO_BROADCASTS | small_limits):
         totals = lookup(rows, table, "key").groupBy("key").agg(F.max("text"), F.count("value").alias("n"))
         assert sum(row["n"] for row in totals.collect()) == 300_000
-        assert "skew=true" in explain(totals)
+        assert "skew=true" in plan_of(totals)
 
 
 @pytest.mark.parametrize("n", [3, 1200])

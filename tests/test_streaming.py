@@ -47,12 +47,12 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
-def feed_with_crash(feed, job, table, crashing):
+def feed_with_crash(feed, job, table, crashing, rows=None):
     """Feeds a table backwards in three parts, of which two are done twice.
 
     The first stops just after it has stored its results, the second just before its commit to `crashing`.
     """
-    rows = TABLES[table][::-1]
+    rows = (rows or TABLES[table])[::-1]
     feed(job, **{table: rows[0::3]})
     forget_last_batch(job.output)
     with crash_at_commit(f"{job.output}/{crashing}"):
@@ -83,10 +83,20 @@ def test_a_late_first_copy_replaces_the_stored_one(spark, feed, output, awkward_
     assert_same_table(dataset.toArrow(), SqlResults(awkward_dir)["firm_contract_sentences"])
 
 
+def test_changes_are_merged_into_a_compacted_dataset(spark, feed, output, awkward_dir):
+    job = streaming.DatasetStream(spark, output, read_table(spark, awkward_dir, "firm_map"))
+    feed(job, attachments=ATTACHMENTS[1::2])
+    job.table.compact()
+    dataset = feed(job, attachments=ATTACHMENTS[0::2])
+    assert_same_table(dataset.toArrow(), SqlResults(awkward_dir)["firm_contract_sentences"])
+
+
 def test_documents_and_quarantine_survive_a_stop_between_them(spark, feed, output, awkward_dir):
     job, stated = streaming.SubmissionStream(spark, output), SqlResults(awkward_dir)
-    documents = feed_with_crash(feed, job, "envelopes", crashing="quarantine")
     headers = rows_of(stated["envelope_headers"], "path", "form_type", "filed_date")
+    broken = {path for path, _, filed in headers if not filed}
+    one_broken_per_part = sorted(TABLES["envelopes"], key=lambda row: row[0] in broken)
+    documents = feed_with_crash(feed, job, "envelopes", crashing="quarantine", rows=one_broken_per_part)
     kept = {path for path, form_type, filed in headers if form_type == "8-K" and filed}
     expected = [row for row in rows_of(stated["explode_submissions"]) if row[0] in kept]
     assert rows_of(documents, *stated["explode_submissions"].column_names) == expected
@@ -110,6 +120,7 @@ def test_repeated_and_late_fetches(spark, feed, output):
     by_name = {row[2]: row[3:] for row in rows_of(versions)}
     newest = hashlib.md5(TABLES["redownloads"][0][4]).hexdigest()
     assert len(by_name) == 6
+    assert any(Path(output, "checkpoint", "state").rglob("*.zip")), "The state must be RocksDB's, which lives on disk"
     assert by_name["0003-(EX-10.2)_LOAN_b.htm"] == (3, 1, 5, NOON + timedelta(hours=24), newest)
     assert by_name["0002-(EX-99)_empty.txt"] == (1, 0, 3, NOON + timedelta(hours=1), hashlib.md5(b"").hexdigest())
     assert by_name["0002-(EX-10.1)_lost.txt"] == (1, 1, None, None, None)
@@ -133,3 +144,13 @@ def test_a_filing_is_completed_by_whichever_side_arrives_last(spark, feed, outpu
     with crash_at_commit(f"{output}/status"):
         status(attachments=late)
     assert status() == [(first, 2, True), (second, 0, False)]
+
+
+def test_a_batch_reads_only_the_years_of_the_log_that_it_touches(spark, feed, output):
+    job = streaming.FilingCompleteness(spark, output)
+    feed(job, envelopes=[envelope(1, filing, submission(filing, count=1)) for filing in (F04, F09)])
+    [other_year] = Path(output, "arrivals").rglob("bucket=9/part-*")
+    # A deliberately corrupted file, made up for the test.
+    other_year.write_bytes(b"not a table")
+    status = feed(job, attachments=[attachment(1, F04, "0001-(8-K)_a.htm", "x")])
+    assert rows_of(status, "accession", "is_complete") == [(hyphenated(F04), True), (hyphenated(F09), False)]
