@@ -27,6 +27,12 @@ def contract_labels(reviews: DataFrame) -> DataFrame:
     return majority_labels(reviews, FILE_KEY, "is_loan")
 
 
+def checked_dates(reviews: DataFrame) -> DataFrame:
+    """Each reviewed file's date as last checked, `checked_on`; null if that check found none."""
+    latest = F.max_by(F.struct("effective_on"), F.struct("reviewed_at", "review_id"))["effective_on"]
+    return reviews.groupBy(*FILE_KEY).agg(latest.alias("checked_on"))
+
+
 def is_held_out(key: Column | str) -> Column:
     """Sets a quarter of all keys aside for testing. A hash decides, so a key never changes sides."""
     return F.md5(key) < "4"

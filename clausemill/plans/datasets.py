@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from clausemill.runner import BuildConfig, build
 from clausemill.functions.identifiers import FILE_KEY
-from clausemill.operators import dataset, screening
+from clausemill.operators import dataset, reviews, screening
 from clausemill.operators.archive import exhibits
+from clausemill.operators.firms import attach_names
 from clausemill.operators.sentences import explode_findings, with_findings
 from clausemill.operators.submissions import ALL_8K_FILINGS, FilingSelection, enclosed_files, first_enclosure
 from clausemill.plans.inputs import read_records
@@ -83,13 +84,30 @@ def documented_dataset(
     """
     output = output or scratch_path(spark, "documented")
     screened = materialize(screening.screen_exhibits(read_corpus(spark, data_dir), rules), "screened")
-    write_csv(screening.filing_dataset(screened, read_table(spark, data_dir, "firm_map")), f"{output}/dataset")
+    name_lines = read_table(spark, data_dir, "firm_map")
+    write_csv(screening.filing_dataset(screened, name_lines), f"{output}/dataset")
     log = write_table(screened.drop("kept"), f"{output}/log")
     write_table(log.where("outcome = 'garbled'"), f"{output}/garbled")
-    delivered = read_csv(spark, f"{output}/dataset")
-    write_table(delivered.where(F.col("firm_name") == UNKNOWN).select("firm_id").distinct(), f"{output}/unnamed_firms")
+    firms = attach_names(log.where("n_sentences > 0").selectExpr("folder_cik AS firm_id").distinct(), name_lines)
+    write_table(firms.where(F.col("firm_name") == UNKNOWN).select("firm_id"), f"{output}/unnamed_firms")
     logger.info("Wrote the dataset, its log, the garbled files and the firms without a name under %s", output)
-    return delivered
+    return read_csv(spark, f"{output}/dataset")
+
+
+def apply_reviews(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The dataset as corrected by hand: without rejected contracts and sentences, and with checked dates.
+
+    When a firm's first copy of a sentence is rejected with its file, the next copy takes its place. Dates are ISO
+    or 'unknown'. Under `output` it writes the tables `dataset` and `rejected`, the latter with each `reason`.
+    """
+    output = output or scratch_path(spark, "reviewed")
+    verdicts = (read_table(spark, data_dir, name) for name in ("contract_reviews", "sentence_reviews"))
+    judged = materialize(reviews.judge_records(read_corpus(spark, data_dir), *verdicts, rules), "judged")
+    write_table(judged.where("reason IS NOT NULL"), f"{output}/rejected")
+    lookups = (read_table(spark, data_dir, name) for name in ("date_reviews", "firm_map"))
+    return write_table(reviews.corrected_dataset(judged.where("reason IS NULL"), *lookups), f"{output}/dataset")
 
 
 def dedup_in_filing(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:

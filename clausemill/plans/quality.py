@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clausemill.operators import quality
+from clausemill.operators import quality, reviews
 from clausemill.plans.inputs import read_records
 from clausemill.rules import DEFAULT_RULES, Rules
 from clausemill.sources.tables import read_corpus, read_table, write_table
@@ -59,6 +59,15 @@ def qc_date_anchors(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAUL
     return quality.missed_date_anchors(read_corpus(spark, data_dir), rules)
 
 
+def date_rule_accuracy(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Measures the 'phrase' and 'iso' date rules against hand-checked dates, in the 'header' and the 'whole_text'.
+
+    The gap between the scopes is what `Rules.date_window` costs. A phrase is right only if all of it is the date.
+    `n_spurious` counts answers for files that have no date, and `n_undated` such files that get none.
+    """
+    return reviews.date_rule_scores(read_corpus(spark, data_dir), read_table(spark, data_dir, "date_reviews"), rules)
+
+
 def qc_name_coverage(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Shows for each firm in the dataset whether it was named, and if not, what to repair in the name file.
 

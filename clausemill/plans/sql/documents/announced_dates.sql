@@ -2,9 +2,10 @@
 WITH readings AS (
     SELECT 'plain' AS reading, folder_cik, filing_id, file_name, text FROM loan_exhibits
     UNION ALL SELECT 'normalized', folder_cik, filing_id, file_name, text FROM normalize_text
+    UNION ALL SELECT 'whole', folder_cik, filing_id, file_name, text FROM loan_exhibits
 ), written AS (
     SELECT *, regexp_extract_all(
-               text[1:5000],
+               if(reading = 'whole', text, text[1:5000]),
                '(?i){start}(?:effective{space}+date|as{space}+of)[{spaces}:=]+'
                || '((?:(?:january|february|march|april|may|june|july'
                || '|august|september|october|november|december){space}+\d\d?,{space}+\d{4}|\d{4}-\d\d-\d\d)\p{Nd}*)',

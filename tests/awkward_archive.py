@@ -155,6 +155,13 @@ TABLES = {
         (4, "99", F05, "missing.htm", False, NOON),
         (5, "30", F07, "0002-(EX-10.1)_a.txt", None, NOON),
     ],
+    "date_reviews": [
+        (1, "10", F04, "0002-(EX-10.1)_a.txt", date(1999, 1, 1), NOON),
+        (2, "10", F04, "0002-(EX-10.1)_a.txt", date(2004, 5, 1), NOON),
+        (2, "10", F04, "0002-(EX-10.1)_a.txt", date(2004, 5, 1), NOON),
+        (3, "10", F05, "0002-(ex-10)_a.htm", None, NOON),
+        (4, "99", F05, "missing.htm", date(2005, 1, 1), NOON),
+    ],
     "keyword_terms": [
         ("haulage", "party", " freight \t forwarder "),
         ("haulage", "party", "Carrier"),
