@@ -5,12 +5,14 @@ brings equal runs together, which shows on how many distinct pages each run occu
 the template and are removed; the unique runs between them are the text.
 
 Repetition cannot reveal furniture that differs from page to page, such as reader comments, nor anything on a host
-with a single page. So blocks that the markup itself names as furniture are removed as well.
+with a single page. So blocks that the markup itself names as furniture are removed as well, and where it names no
+article, the text is the unique run around the title.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +23,16 @@ from pyspark.sql import functions as F
 
 from clausemill.llm.buffers import as_lists, offsets_of, owners, sum_items
 from clausemill.llm.columns import computed, whole_text, with_fields
-from clausemill.llm.page_blocks import ARTICLE, FURNITURE, UNMARKED, page_blocks
+from clausemill.llm.page_blocks import ARTICLE, FURNITURE, UNMARKED, Block, page_blocks
 from clausemill.llm.words import SpacedWords
 from clausemill.operators.relational import broadcast_if_small, lookup
 from clausemill.sources.workspace import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-_BLOCK_COLUMNS = "texts array<string>, slots array<bigint>, roles array<tinyint>, content bigint"
+_BLOCK_COLUMNS = (
+    "text array<string>, role array<tinyint>, slot array<bigint>, depth array<int>, shared_depth array<int>, "
+    "rank array<tinyint>, content bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -59,7 +64,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     """For each row of (page_id, url, html): `page_id`, `url`, the main `text`, and its code points `n_chars`.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by blank lines.
-    `n_template_blocks` were removed as repeats, and `n_marked_blocks` more because of their markup.
+    `n_template_blocks` were removed as repeats, and `n_marked_blocks` more because of their markup or place.
 
     Null HTML gives an empty text. Pages with the same content count as one page, so copies and repeated rows all
     keep their text, and so does an article that is mostly repeated. A page whose URL has no host is judged by its
@@ -76,9 +81,9 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     def parse(htmls: pa.Array) -> list[list]:
         parsed = [page_blocks(page) for page in htmls.to_pylist()]
         if not rules.trusts_markup:
-            parsed = [[(text, slot, UNMARKED) for text, slot, _ in page] for page in parsed]
-        contents = ("\n".join(text for text, _, role in page if role != FURNITURE).encode() for page in parsed)
-        columns = [[[block[column] for block in page] for page in parsed] for column in range(3)]
+            parsed = [[block._replace(role=UNMARKED) for block in page] for page in parsed]
+        contents = ("\n".join(block.text for block in page if block.role != FURNITURE).encode() for page in parsed)
+        columns = zip(*(zip(*page, strict=True) if page else [()] * len(Block._fields) for page in parsed), strict=True)
         return [*columns, [xxhash.xxh3_64_intdigest(content) >> 1 for content in contents]]
 
     parsed_pages = with_fields(sliced, computed(parse, _BLOCK_COLUMNS, F.col("html"))).drop("html", "n_slices")
@@ -120,14 +125,15 @@ def pages_with_run(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.nda
 
 def _strip_template(rules: TemplateRules, group: pa.Table) -> pa.Table:
     group = group.sort_by("content")
-    texts, slots, roles = (group[name].combine_chunks().flatten() for name in ("texts", "slots", "roles"))
-    offsets, roles = offsets_of(pc.list_value_length(group["texts"]).to_numpy()), roles.to_numpy()
+    texts, slots, roles = (group[name].combine_chunks().flatten() for name in ("text", "slot", "role"))
+    offsets, roles = offsets_of(pc.list_value_length(group["text"]).to_numpy()), roles.to_numpy()
     contents = np.unique(group["content"], return_inverse=True)[1]
     is_template = np.zeros(len(texts), bool)
     if group["host"][0].as_py() and contents[-1] > 0:
         is_template = _find_template(rules, SpacedWords.of(texts), slots.to_numpy(), roles, offsets, contents)
 
     stays = ~is_template & (roles != FURNITURE)
+    stays &= ~_find_outliers(group, stays & (roles == UNMARKED), offsets)
     text = pc.binary_join(as_lists(texts.filter(pa.array(stays)), offsets_of(stays)[offsets]), "\n\n")
     columns = {
         "text": text,
@@ -138,6 +144,33 @@ def _strip_template(rules: TemplateRules, group: pa.Table) -> pa.Table:
     return pa.table({"page_id": group["page_id"], "url": group["url"], **columns})
 
 
+def _find_outliers(group: pa.Table, is_unique: np.ndarray, page_offsets: np.ndarray) -> np.ndarray:
+    """Which of the unique blocks lie outside their page's main run, as comments and teasers do.
+
+    The run is the innermost container around the title, or else around a typical paragraph, that holds most unique
+    text of the pages that are built alike. Blocks elsewhere in the same slots belong to it too.
+    """
+    columns = {name: group[name].combine_chunks().flatten() for name in Block._fields}
+    slots, depths, shared, ranks = (columns[name].to_numpy() for name in ("slot", "depth", "shared_depth", "rank"))
+    slots, sizes = np.unique(slots, return_inverse=True)[1], pc.binary_length(columns["text"]).to_numpy() * is_unique
+    fitness = (ranks * sizes.sum() + np.bincount(slots, sizes)[slots]) * (is_unique & (ranks > 0))
+    layouts, closeness = np.full(len(slots), -1), np.zeros(len(slots), np.int64)
+    for start, end in pairwise(page_offsets.tolist()):
+        if fitness[start:end].any():
+            anchor = start + fitness[start:end].argmax()
+            before = np.minimum.accumulate(np.r_[depths[anchor] - 1, shared[anchor:start:-1]])
+            after = np.minimum.accumulate(np.r_[depths[anchor] - 1, shared[anchor + 1 : end]])
+            layouts[start:end], closeness[start:end] = slots[anchor], np.r_[before[:0:-1], after]
+
+    is_near = np.ones(len(slots), bool)
+    for layout in np.unique(layouts[layouts >= 0]):
+        alike = layouts == layout
+        held_outside = np.cumsum(np.bincount(closeness[alike], sizes[alike]))
+        is_near[alike] = closeness[alike] >= np.searchsorted(held_outside, held_outside[-1] / 2)
+    places = owners(page_offsets) * len(slots) + slots
+    return is_unique & ~np.isin(places, places[is_near])
+
+
 def _find_template(
     rules: TemplateRules,
     words: SpacedWords,

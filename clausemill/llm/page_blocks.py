@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 FURNITURE, UNMARKED, ARTICLE = range(3)
 
@@ -41,16 +42,37 @@ _DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LINK_SHARE = 0.8
+_RANKS = {"h1": 2, "p": 1}
 
 
-def page_blocks(html: str) -> list[tuple[str, int, int]]:
-    """The blocks in page order as (text, slot, role). A slot is a hash of the tags and classes around a block."""
+class Block(NamedTuple):
+    """A block's `text`, its `role`, and its `slot`: a hash of the tags and classes from the root down to it.
+
+    `depth` counts those elements, and `shared_depth` the ones that the block before has too. `rank` is 2 for a
+    title, 1 for a paragraph and otherwise 0.
+    """
+
+    text: str
+    role: int
+    slot: int
+    depth: int
+    shared_depth: int
+    rank: int
+
+
+def page_blocks(html: str) -> list[Block]:
+    """The blocks in page order."""
     page = _Page()
     page.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     page.close()
     page.end_block()
     _assign_roles(page.elements)
-    return [(text, element.slot, FURNITURE if is_link else element.role) for text, element, is_link in page.blocks]
+    found, before = [], page.elements[0]
+    for text, element, is_link in page.blocks:
+        role, rank = FURNITURE if is_link else element.role, _RANKS.get(element.tag, 0)
+        found.append(Block(text, role, element.slot, element.depth, _shared_depth(before, element), rank))
+        before = element
+    return found
 
 
 @dataclass(eq=False)
@@ -58,6 +80,7 @@ class _Element:
     tag: str
     parent: _Element | None = None
     slot: int = 0
+    depth: int = 0
     names: frozenset[str] = frozenset()
     size: int = 0
     holds_title: bool = False
@@ -128,7 +151,13 @@ def _open_element(tag: str, values: dict[str, str], parent: _Element) -> _Elemen
         names = frozenset(map(str.lower, _NAME_WORD.findall(f"{classes} {anchor} {values.get('role', '')}")))
         tag = values["role"] if values.get("role") in ("article", "main") else tag
     slot = zlib.crc32(" ".join([tag, *_NAME_WORD.findall(classes)]).encode(), parent.slot)
-    return _Element(tag, parent, slot, names, holds_title=tag == "h1", holds_main=tag == "main")
+    return _Element(tag, parent, slot, parent.depth + 1, names, holds_title=tag == "h1", holds_main=tag == "main")
+
+
+def _shared_depth(one: _Element, other: _Element) -> int:
+    while one.slot != other.slot:
+        one, other = (one.parent, other) if one.depth > other.depth else (one, other.parent)
+    return one.depth
 
 
 def _assign_roles(elements: list[_Element]) -> None:

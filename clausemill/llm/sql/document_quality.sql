@@ -15,7 +15,8 @@ WITH texts AS (
     )
     GROUP BY doc_id
 ), lines AS (
-    SELECT *, nullif(regexp_replace(regexp_replace(lower(line), '[[:punct:] \t-\r]', '', 'g'), '\d', '0', 'g'), '') AS form
+    SELECT *,
+           nullif(regexp_replace(regexp_replace(lower(line), '[[:punct:] \t-\r]', '', 'g'), '\d', '0', 'g'), '') AS form
     FROM (SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line FROM texts)
 ), line_sets AS (
     SELECT DISTINCT source, list_sort(list_distinct(list(form))) AS forms FROM lines GROUP BY doc_id, source

@@ -68,6 +68,7 @@ def write_warc(
     repeated = materialize(firsts.where("n > 1").drop("n"), "repeated-payloads")
     planned = lookup(rows, broadcast_if_small(repeated), "content").drop("content")
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    SparkPath(spark, folder).make_folder()
     write = partial(_write_file, SparkPath(spark, folder).uri(), stamp, level)
     return materialize(planned.mapInArrow(write, "path string, n_records bigint"), "warc-files")
 
@@ -103,7 +104,6 @@ def _write_file(folder_uri: str, date: str, level: int, batches: Batches) -> Bat
     if (first := next(members, None)) is None:
         return
     store, root = open_folder(folder_uri)
-    store.create_dir(root)
     name, n_records = f"{uuid.uuid4().hex}.warc.gz", 1
     with store.open_output_stream(root + name, compression=None, buffer_size=_BUFFER_BYTES) as file:
         file.write(first)

@@ -18,7 +18,8 @@ FRAGMENTS = [*"are's \n\t1!=é\x85\xa0\x1c　😀", "the", "'ll", "'ve", "  ", "
 def jumbles(count):
     draw = random.Random(1)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(30))) for _ in range(count)]
-    return [*texts, "a" * 5001, "".join(draw.choices("abcdefg", k=4000)), " " * 3000 + "x", "!" * 2000 + "'s", "語" * 900]
+    long_words = ["a" * 5001, "".join(draw.choices("abcdefg", k=4000)), " " * 3000 + "x", "!" * 2000 + "'s", "語" * 900]
+    return texts + long_words
 
 
 def toy_vocabulary(pairs):

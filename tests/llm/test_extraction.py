@@ -48,36 +48,54 @@ def test_repeats_alone_reveal_the_template_but_spare_quotes_and_copies(spark, sl
     assert texts_of(spark, pages, slice_pages=slice_pages) == list(enumerate(map("\n\n".join, articles)))
 
 
+@pytest.mark.parametrize(("heading", "last_url"), [("h1", None), ("h3", "http://a.example")])
+def test_unmarked_teasers_and_comments_lie_outside_the_main_run(spark, heading, last_url):
+    def page(n, title, first, item, last):
+        comments = "".join(f'<div class="k"><p>{prose(1000 + 10 * n + k, 25)}</div>' for k in range(n % 4))
+        return (
+            f'<div class="t"><h1>The site</h1></div><div class="w"><div class="s"><p>{prose(-n - 1, 15)}</div>'
+            f'<div class="c"><{heading}>{title}</{heading}><p>{first}<ul><li>{item}</ul></div><div>Offer {n}</div>'
+            f'<div class="c"><p>{last}</div><div class="r">{comments}</div></div>'
+        )
+
+    articles = [[prose(f"{n} {size}", size) for size in (5, 3 + 20 * n, 6, 8)] for n in range(12)]
+    pages = [(n, "http://a.example" if n < 11 else last_url, page(n, *article)) for n, article in enumerate(articles)]
+    assert texts_of(spark, pages) == list(enumerate(map("\n\n".join, articles)))
+
+
 def test_repeats_count_only_within_a_host(spark):
     hosts = ["//a.example", "http://user@A.example?x", "http://b.example", None, "no host"]
     texts = dict(texts_of(spark, [(n, url, unmarked_page(0, [prose(n, 30)])) for n, url in enumerate(hosts)]))
     assert [texts[n] == prose(n, 30) for n in range(5)] == [True, True, False, False, False]
-    assert texts[2].startswith("Home\n\nAbout us\n\nContact")
+    assert texts[2] == f"{prose(2, 30)}\n\nTell a friend"
 
 
 def test_inside_a_marked_article_only_the_template_goes(spark):
     pages = [(n, "http://a.example", f"<article><p>{prose(n, 30)}<p>Tell a friend</article>") for n in range(6)]
     pages += [(n, "http://b.example", f"<article><p>{prose(0, 30)}<p>Version {n}</article>") for n in range(6, 12)]
-    assert texts_of(spark, pages) == [(n, prose(n, 30) if n < 6 else f"{prose(0, 30)}\n\nVersion {n}") for n in range(12)]
+    expected = [prose(n, 30) if n < 6 else f"{prose(0, 30)}\n\nVersion {n}" for n in range(12)]
+    assert texts_of(spark, pages) == list(enumerate(expected))
 
 
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
         ("<title>T</title><style>p{}</style><script>'</p>x'</script><!-- <p>c -->a<noscript>n</noscript>", ["a"]),
-        ("<p> a\n&amp;lt; &#x41;&nbsp;&eacute; <b>bo</b>ld<br>x<br> <br>y<p>z &copy", ["a &lt; A é bold x", "y", "z ©"]),
+        ("<p> a\n&amp;lt; &#x41;&nbsp;&eacute; <p>z &copy", ["a &lt; A é", "z ©"]),
+        ("<b>bo</b>ld<br>x<br> <br>y", ["bold x", "y"]),
         ("<header><h1>Site</h1></header><nav>n</nav><p>a<aside>s</aside><form>f</form><footer>f", ["a"]),
         ('<div id="cookieBar">c</div><div class="x ad">d</div><p class="lead">a<ol class="comment-list"><li>c', ["a"]),
         ("x<article><header><h1>T</h1>By me</header>a<footer>f</footer></article><article>reply</article>", ["T", "a"]),
         ('<form><div class="sidebar-layout"><main>a<p hidden>h<p style="display: none">h<p>b</main>x', ["a", "b"]),
-        ('<div class="tag-social"><ul><li><a>Link</a><li>See <a>this</a> too</ul><h2 id="menu">M', ["See this too", "M"]),
+        ("<ul><li><a>Link</a><li>See <a>this</a> too</ul>", ["See this too"]),
+        ('<div class="tag-social">a<h2 id="menu">M', ["a", "M"]),
         ("<table><tr><td>a<td>b<tr><td><i>c</table></div></i>d < e", ["a", "b", "c", "d < e"]),
         ("<div><span>" * 20_000 + "deep" + "</b>" * 20_000, ["deep"]),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_what_the_markup_of_a_single_page_leaves(page, expected):
-    assert [text for text, _, role in page_blocks(page) if role != FURNITURE] == expected
+    assert [block.text for block in page_blocks(page) if block.role != FURNITURE] == expected
 
 
 def test_odd_pages(spark):

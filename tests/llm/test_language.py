@@ -47,7 +47,8 @@ def test_training_counts_pieces_in_proportion_to_their_segmentations(spark):
 
 
 def test_odd_documents_get_a_language_or_none(spark):
-    labelled = [(n, prose(n, 40), "latin") for n in range(9)] + [(n, prose(n, 40, CYRILLIC), "slavic") for n in range(9)]
+    labelled = [(n, prose(n, 40), "latin") for n in range(9)]
+    labelled += [(n, prose(n, 40, CYRILLIC), "slavic") for n in range(9)]
     model = train_language_model(documents(spark, labelled + ODD_DOCUMENTS, clashing=True), PIECES, 6, iterations=1)
     assert model.languages == ["latin", "slavic"]
     ends_in_slavic = (908, f"{prose(1, 2000)} {prose(1, 9000, CYRILLIC).upper()}")

@@ -21,7 +21,8 @@ def test_each_item_goes_where_the_sum_of_squares_is_least():
     packer, fills, draw = SumOfSquaresPacker(20), Counter(), random.Random(1)
     for length in draw.choices(range(1, 21), k=400):
         options = [None, *(sequence for sequence, fill in fills.items() if fill + length <= 20)]
-        least, minus_fullest = min((sum_of_squares((fills + Counter({o: length})).values()), -fills[o]) for o in options)
+        outcomes = ((sum_of_squares((fills + Counter({o: length})).values()), -fills[o]) for o in options)
+        least, minus_fullest = min(outcomes)
         sequence, offset, taken = packer.place(length)
         assert (offset, taken) == (fills[sequence], length) == (-minus_fullest, length)
         fills[sequence] += length
@@ -30,7 +31,8 @@ def test_each_item_goes_where_the_sum_of_squares_is_least():
 
 
 def test_every_token_of_odd_documents_lies_in_one_place(spark, vocabulary, true_ids):
-    pieces = pack_documents(documents(spark, ODD_DOCUMENTS + ARTICLES, clashing=True), vocabulary, capacity=128).collect()
+    docs = documents(spark, ODD_DOCUMENTS + ARTICLES, clashing=True)
+    pieces = pack_documents(docs, vocabulary, capacity=128).collect()
     expected = {doc_id: [*true_ids(text), 0] for doc_id, text, *_ in ODD_DOCUMENTS + ARTICLES}
     covered, fills = {doc_id: np.zeros(len(ids), int) for doc_id, ids in expected.items()}, Counter()
     for piece in sorted(pieces, key=lambda piece: piece.offset):

@@ -45,7 +45,8 @@ def test_the_order_is_random_repeatable_and_made_in_one_exchange(spark, capsys):
     assert_exact_shards(sharded, 3)
     order = np.array([row[2] for row in rows_of(sharded, "shard", "slot", "doc_id")])
     assert sorted(order) == list(range(6001))
-    assert abs(np.corrcoef(order, np.arange(6001))[0, 1]) < 0.05 and abs(np.corrcoef(order[1:], order[:-1])[0, 1]) < 0.05
+    assert abs(np.corrcoef(order, np.arange(6001))[0, 1]) < 0.05
+    assert abs(np.corrcoef(order[1:], order[:-1])[0, 1]) < 0.05
     assert rows_of(sharded) == rows_of(shuffle_into_shards(rows, 3)) != rows_of(shuffle_into_shards(rows, 3, seed=1))
 
 

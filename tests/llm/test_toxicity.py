@@ -39,7 +39,7 @@ def test_odd_documents_are_clean_and_the_end_of_a_long_text_counts(spark, model)
 
 
 def test_the_prior_corrects_for_toxic_text_among_the_unlabelled():
-    """The cue marks all toxic texts. Only a tenth of them is confirmed, so taking the rest for clean would reject it."""
+    """The cue marks all toxic texts. Only a tenth is confirmed, so taking the rest for clean would reject it."""
     is_toxic, examples = np.arange(1020) < 20, np.arange(220)
     weight, bias = minimize_risk(examples, examples * 0, is_toxic, ~is_toxic, 1, 0.2, TrainingOptions())
     assert bias < 0 < weight + bias
