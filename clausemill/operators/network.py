@@ -9,7 +9,7 @@ from clausemill.functions import identifiers as ids
 from clausemill.functions.keywords import has_term
 from clausemill.functions.text import words
 from clausemill.operators import graph
-from clausemill.operators.relational import lookup
+from clausemill.operators.relational import broadcast_if_small, lookup
 from clausemill.operators.sentences import explode_words, word_at
 from clausemill.operators.submissions import filers
 from clausemill.rules import DEFAULT_RULES, Rules
@@ -56,7 +56,7 @@ def _find_names(sentences: DataFrame, names: DataFrame, longest: int) -> DataFra
     starts = explode_words(sentences, with_digits=True).select(
         *carried, "word", word_at(1).alias("next_word"), F.slice("words", F.col("i") + 1, longest).alias("ahead")
     )
-    candidates = lookup(starts, openings, ["word", "next_word"], "inner").selectExpr(
+    candidates = lookup(starts, broadcast_if_small(openings), ["word", "next_word"], "inner").selectExpr(
         *carried, "explode(transform(lengths, n -> slice(ahead, 1, n))) AS name"
     )
     return lookup(candidates, names, "name", "left_semi")
