@@ -91,7 +91,11 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
         f"page_id {rows.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars bigint, "
         "n_template_blocks bigint, n_marked_blocks bigint"
     )
-    return parsed_pages.groupBy("host", "slice").applyInArrow(lambda group: _strip_template(rules, group), schema)
+    # The slices of a host go to consecutive tasks, where a hash would put several into one.
+    n_tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash("host") + F.col("slice"), n_tasks).cast("int")
+    dealt = parsed_pages.withColumn("task", task).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "host", "slice").applyInArrow(lambda group: _strip_template(rules, group), schema)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
