@@ -67,7 +67,7 @@ def test_repeats_count_only_within_a_host(spark):
     hosts = ["//a.example", "http://user@A.example?x", "http://b.example", None, "no host"]
     texts = dict(texts_of(spark, [(n, url, unmarked_page(0, [prose(n, 30)])) for n, url in enumerate(hosts)]))
     assert [texts[n] == prose(n, 30) for n in range(5)] == [True, True, False, False, False]
-    assert texts[2] == f"{prose(2, 30)}\n\nTell a friend"
+    assert texts[2] == f"{prose(2, 30)}\n\nTell a friend\n\n{prose('footer', 20)} page 0"
 
 
 def test_inside_a_marked_article_only_the_template_goes(spark):
