@@ -6,11 +6,22 @@ import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 FURNITURE, UNMARKED, ARTICLE = range(3)
 
+# A comment, a tag with its closing slash, name and attributes, or a declaration. Each may be cut off by the end of
+# the page, so none is searched for twice. The standard library's parser raises or stalls on some malformed pages.
+_MARKUP = re.compile(
+    r"(?s)<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"""|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
+    r"|<[!?/][^>]*+>?"
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"(?i)</{tag}[\s/>]|\Z") for tag in ("script", "style", "textarea", "title")}
+_HUGE_NUMBER = re.compile(r"&#([0-9]{20,})")
+
 # Kinds of HTML elements.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _BLOCK_TAGS = _FURNITURE_TAGS | frozenset(
@@ -63,9 +74,7 @@ class Block(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """The blocks in page order."""
     page = _Page()
-    page.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    page.close()
-    page.end_block()
+    page.read(html.removeprefix("\N{BYTE ORDER MARK}"))
     _assign_roles(page.elements)
     found, before = [], page.elements[0]
     for text, element, is_link in page.blocks:
@@ -89,52 +98,67 @@ class _Element:
     role: int = UNMARKED
 
 
-class _Page(HTMLParser):
+class _Page:
     """Collects the block elements and the text of each block, closing elements that the page leaves open."""
 
     def __init__(self):
-        super().__init__()
         self.elements, self.blocks = [_Element("")], []
         self._open = [("", self.elements[0], False)]
         self._open_tags = Counter()
         self._texts, self._linked, self._after_break = [], 0, False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        # Python refuses to read a number of thousands of digits, and nine are already beyond all characters.
+        html = _HUGE_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:9]}", html)
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            position, tag = markup.end(), (markup[2] or "").lower()
+            if tag and not markup[1]:
+                self._start(tag, markup[3])
+            if markup[1] or (tag and markup[3].endswith("/")):
+                self._end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+        self._add_text(html[position:])
+        self._end_block()
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS or (tag == "br" and self._after_break):
-            self.end_block()
+            self._end_block()
         if tag == "br":
             self._texts.append(" ")
             self._after_break = True
         while tag in _BLOCK_TAGS and self._open[-1][1].tag in ("p", *_CLOSES.get(tag, ())):
-            self.handle_endtag(self._open[-1][1].tag)
+            self._end(self._open[-1][1].tag)
         if tag in _VOID_TAGS:
             return
         _, element, is_hidden = self._open[-1]
-        values = {name: value or "" for name, value in attrs}
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         if tag in _BLOCK_TAGS:
             self.elements.append(element := _open_element(tag, values, element))
         hides = tag in _UNSEEN_TAGS or "hidden" in values or "style" in values and _HIDING_STYLE.search(values["style"])
         self._open.append((tag, element, is_hidden or bool(hides)))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
         closed = None
         while closed != tag and self._open_tags[tag]:
             closed = self._open[-1][0]
             if closed in _BLOCK_TAGS:
-                self.end_block()
+                self._end_block()
             self._open.pop()
             self._open_tags[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
-            self._texts.append(data)
-            self._linked += len(data.strip()) if self._open_tags["a"] else 0
-            self._after_break &= data.isspace()
+    def _add_text(self, text: str) -> None:
+        if text and not self._open[-1][2]:
+            self._texts.append(text := unescape(text))
+            self._linked += len(text.strip()) if self._open_tags["a"] else 0
+            self._after_break &= text.isspace()
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
             element = self._open[-1][1]
             element.size += len(text)

@@ -91,13 +91,21 @@ def test_inside_a_marked_article_only_the_template_goes(spark):
         ('<div class="tag-social">a<h2 id="menu">M', ["a", "M"]),
         ("<table><tr><td>a<td>b<tr><td><i>c</table></div></i>d < e", ["a", "b", "c", "d < e"]),
         ("<div><span>" * 20_000 + "deep" + "</b>" * 20_000, ["deep"]),
+        ("""<P TITLE="a > b" CLASS='x'>a<![x b]><?c?><!--><svg/>d<DIV Class=ad>e</div><p""", ["ad"]),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_what_the_markup_of_a_single_page_leaves(page, expected):
     assert [block.text for block in page_blocks(page) if block.role != FURNITURE] == expected
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<!--", "<![", "</", "<p a='", '<p a="x', "<script>"])
+def test_a_page_full_of_unclosed_markup_neither_fails_nor_stalls(unclosed):
+    # Deliberately corrupted markup, made up for the test.
+    assert [block.text for block in page_blocks("text" + unclosed * 200_001)] == ["text"]
+
+
 def test_odd_pages(spark):
     url = "http://a.example/"
     pages = [(1, None, None), (2, url, ""), (3, url, "<p> </p>"), (None, url, "x"), (4, url, LONG_TEXT)]
