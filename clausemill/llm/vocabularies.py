@@ -1,4 +1,4 @@
-"""Reading the vocabulary files of public tokenizers, from any file system that Spark reads."""
+"""Reading the vocabulary files of public tokenizers, from this machine or any file system that Spark reads."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import base64
 import json
 import os
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -33,13 +34,13 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 def read_pieces(spark: SparkSession, path: str) -> list[bytes]:
     """The pieces of a rank file, which has one piece in base64 and its rank on each line."""
-    lines = SparkPath(spark, path).read_text().splitlines()
+    lines = _read_text(spark, path).splitlines()
     return [piece for line in lines if (piece := base64.b64decode(line.partition(" ")[0]))]
 
 
 def read_bpe(spark: SparkSession, path: str) -> BpeVocabulary:
     """A byte-level BPE tokenizer in the JSON format of the tokenizers library. Other kinds are refused."""
-    tokenizer = json.loads(SparkPath(spark, path).read_text())
+    tokenizer = json.loads(_read_text(spark, path))
     model, added, splitter = tokenizer["model"], tokenizer["added_tokens"], tokenizer["pre_tokenizer"] or {}
     variations = [
         tokenizer["normalizer"],
@@ -61,3 +62,8 @@ def read_bpe(spark: SparkSession, path: str) -> BpeVocabulary:
         [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
         tuple(token["id"] for token in added),
     )
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    """A local file comes first, since Spark would look for a bare path in the cluster's default file system."""
+    return Path(path).read_text("utf-8") if os.path.isfile(path) else SparkPath(spark, path).read_text()
