@@ -2,7 +2,8 @@
 
 The pages of a host are laid end to end as one stream of words and block marks. Sorting the suffixes of the stream
 brings equal runs together, which shows on how many distinct pages each run occurs. Blocks that such runs cover are
-the template and are removed; the unique runs between them are the text.
+the template and are removed; the unique runs between them are the text. A host that is too large for one suffix
+array is cut into slices, and Spark counts the pages of each whole block across all of them.
 
 Repetition cannot reveal furniture that differs from page to page, such as reader comments, nor anything on a host
 with a single page. So blocks that the markup itself names as furniture are removed as well, and where it names no
@@ -12,6 +13,7 @@ article, the text is the unique run around the title.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clausemill.llm.buffers import as_lists, offsets_of, owners, sum_items
+from clausemill.llm.buffers import as_lists, objects, offsets_of, owners, sum_items
 from clausemill.llm.columns import computed, whole_text, with_fields
 from clausemill.llm.page_blocks import ARTICLE, FURNITURE, UNMARKED, Block, page_blocks
 from clausemill.llm.words import SpacedWords
@@ -33,6 +35,8 @@ _BLOCK_COLUMNS = (
     "text array<string>, role array<tinyint>, slot array<bigint>, depth array<int>, shared_depth array<int>, "
     "rank array<tinyint>, content bigint"
 )
+# A block key that all pages are given, so that its count is the number of the host's distinct pages.
+_EVERY_PAGE = -1
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,9 @@ class TemplateRules:
     Inside an element that is marked as the article, the repeats must also be on at least `article_pages` pages.
 
     A larger host is dealt by hash into slices of about `slice_pages` pages and `slice_bytes` of HTML at most. Each
-    slice has its own suffix array and is a fair sample of the host, so it shows the same template.
+    slice has its own suffix array. Whole blocks are counted over the entire host, so a rare advert is found even if
+    no slice has it twice. Runs that are only a part of their blocks, the shares of slots and the place of the main
+    run are measured per slice, which is a fair sample of the host as long as it has some dozens of pages.
     """
 
     run_tokens: int = 8
@@ -68,7 +74,8 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
 
     Null HTML gives an empty text. Pages with the same content count as one page, so copies and repeated rows all
     keep their text, and so does an article that is mostly repeated. A page whose URL has no host is judged by its
-    markup alone. Other columns are not passed on. Pages are parsed where they are read; only their text is shuffled.
+    markup alone. Other columns are not passed on. Pages are parsed where they are read, those of a sliced host
+    twice; only their text and hashes of their blocks are shuffled.
     """
     url, html = F.col("url").cast("string"), whole_text("html")
     host = F.regexp_extract(F.lower(url), _HOST, 1)
@@ -77,16 +84,9 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     large_hosts = rows.groupBy("host").agg(F.ceil(load).alias("n_slices")).where("n_slices > 1")
     sized = lookup(rows, broadcast_if_small(materialize(large_hosts, "large-hosts")), "host")
     sliced = sized.withColumn("slice", F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_slices", F.lit(1))))
-
-    def parse(htmls: pa.Array) -> list[list]:
-        parsed = [page_blocks(page) for page in htmls.to_pylist()]
-        if not rules.trusts_markup:
-            parsed = [[block._replace(role=UNMARKED) for block in page] for page in parsed]
-        contents = ("\n".join(block.text for block in page if block.role != FURNITURE).encode() for page in parsed)
-        columns = zip(*(zip(*page, strict=True) if page else [()] * len(Block._fields) for page in parsed), strict=True)
-        return [*columns, [xxhash.xxh3_64_intdigest(content) >> 1 for content in contents]]
-
-    parsed_pages = with_fields(sliced, computed(parse, _BLOCK_COLUMNS, F.col("html"))).drop("html", "n_slices")
+    parsed = with_fields(sliced, computed(partial(_parse, rules), _BLOCK_COLUMNS, F.col("html")))
+    repeats = _host_repeats(sliced.where("n_slices > 1 AND host != ''"), rules)
+    slices = parsed.drop("html", "n_slices").unionByName(repeats, allowMissingColumns=True)
     schema = (
         f"page_id {rows.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars bigint, "
         "n_template_blocks bigint, n_marked_blocks bigint"
@@ -94,7 +94,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     # The slices of a host go to consecutive tasks, where a hash would put several into one.
     n_tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     task = F.pmod(F.hash("host") + F.col("slice"), n_tasks).cast("int")
-    dealt = parsed_pages.withColumn("task", task).repartitionById(n_tasks, "task")
+    dealt = slices.withColumn("task", task).repartitionById(n_tasks, "task")
     return dealt.groupBy("task", "host", "slice").applyInArrow(lambda group: _strip_template(rules, group), schema)
 
 
@@ -127,14 +127,61 @@ def pages_with_run(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.nda
     return counts
 
 
+def _read_pages(rules: TemplateRules, htmls: pa.Array) -> tuple[list[list[Block]], list[int]]:
+    """The blocks of each page, and a hash of its content, which is the same for copies."""
+    parsed = [page_blocks(page) for page in objects(htmls)]
+    if not rules.trusts_markup:
+        parsed = [[block._replace(role=UNMARKED) for block in page] for page in parsed]
+    contents = ("\n".join(block.text for block in page if block.role != FURNITURE) for page in parsed)
+    return parsed, [_key(content) for content in contents]
+
+
+def _parse(rules: TemplateRules, htmls: pa.Array) -> list:
+    parsed, contents = _read_pages(rules, htmls)
+    columns = zip(*(zip(*page, strict=True) if page else [()] * len(Block._fields) for page in parsed), strict=True)
+    return [*columns, contents]
+
+
+def _key(text: str, slot: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), slot) >> 1
+
+
+def _host_repeats(pages: DataFrame, rules: TemplateRules) -> DataFrame:
+    """A row per host and slice with its `repeats`: the keys of its blocks that recur on the host, and `n_pages`."""
+
+    def list_keys(htmls: pa.Array) -> list:
+        parsed, contents = _read_pages(rules, htmls)
+        keys = ({_key(block.text, block.slot) for block in page if block.role != FURNITURE} for page in parsed)
+        return [[[_EVERY_PAGE, *page] for page in keys], contents]
+
+    keyed = with_fields(pages, computed(list_keys, "keys array<bigint>, content bigint", F.col("html")))
+    keyed = materialize(keyed.select("host", "slice", "content", "keys"), "block-keys")
+    uses = keyed.select("host", "slice", "content", F.explode("keys").alias("key"))
+    counts = uses.groupBy("host", "key").agg(F.count_distinct("content").alias("n_pages")).where("n_pages > 1")
+    counts = broadcast_if_small(materialize(counts, "repeated-blocks"))
+    found = lookup(uses.drop("content"), counts, ["host", "key"], "inner")
+    return found.groupBy("host", "slice").agg(F.collect_set(F.struct("key", "n_pages")).alias("repeats"))
+
+
+def _pages_on_host(repeats: pa.StructArray, texts: pa.Array, slots: pa.Array) -> tuple[np.ndarray, int]:
+    """How many distinct pages of a sliced host have each repeated block, and how many it has; otherwise zeros."""
+    if not len(repeats):
+        return np.zeros(len(texts), np.int64), 0
+    keys = pa.array([*map(_key, objects(texts), objects(slots)), _EVERY_PAGE])
+    counts = repeats.field("n_pages").take(pc.index_in(keys, repeats.field("key"))).fill_null(0).to_numpy()
+    return counts[:-1], counts[-1]
+
+
 def _strip_template(rules: TemplateRules, group: pa.Table) -> pa.Table:
-    group = group.sort_by("content")
+    repeats = group["repeats"].combine_chunks().flatten()
+    group = group.filter(group["repeats"].is_null()).sort_by("content")
     texts, slots, roles = (group[name].combine_chunks().flatten() for name in ("text", "slot", "role"))
     offsets, roles = offsets_of(pc.list_value_length(group["text"]).to_numpy()), roles.to_numpy()
     contents = np.unique(group["content"], return_inverse=True)[1]
     is_template = np.zeros(len(texts), bool)
-    if group["host"][0].as_py() and contents[-1] > 0:
-        is_template = _find_template(rules, SpacedWords.of(texts), slots.to_numpy(), roles, offsets, contents)
+    if group["host"][0].as_py() and len(texts) and (contents[-1] > 0 or len(repeats)):
+        on_host = _pages_on_host(repeats, texts, slots)
+        is_template = _find_template(rules, SpacedWords.of(texts), slots.to_numpy(), roles, offsets, contents, *on_host)
 
     stays = ~is_template & (roles != FURNITURE)
     stays &= ~_find_outliers(group, stays & (roles == UNMARKED), offsets)
@@ -182,6 +229,8 @@ def _find_template(
     roles: np.ndarray,
     page_offsets: np.ndarray,
     contents: np.ndarray,
+    host_pages: np.ndarray,
+    n_host_pages: int,
 ) -> np.ndarray:
     """Whether each block is part of the template. `contents` numbers the distinct pages in rising order."""
     sizes, pages, n_pages = np.diff(words.offsets), owners(page_offsets), contents[-1] + 1
@@ -194,16 +243,19 @@ def _find_template(
     def is_mostly(chosen: np.ndarray, among: np.ndarray) -> np.ndarray:
         return (2 * sum_items(sizes * (chosen & among), page_offsets) > sum_items(sizes * among, page_offsets))[pages]
 
-    is_repeated, is_everywhere = is_covered(2), is_covered(max(2, rules.page_share * n_pages))
+    is_repeated, is_frequent = (is_covered(n) | (host_pages >= n) for n in (2, rules.article_pages))
+    is_everywhere = is_covered(max(2, rules.page_share * n_pages))
+    is_everywhere |= host_pages >= max(2, rules.page_share * n_host_pages)
     slot_pages = np.bincount(np.unique(slots * n_pages + contents[pages]) // n_pages)
-    is_template_slot = np.bincount(slots, sizes * is_repeated) >= rules.slot_share * np.bincount(slots, sizes)
+    once = sizes * (np.diff(contents, prepend=-1) > 0)[pages]
+    is_template_slot = np.bincount(slots, once * is_repeated) >= rules.slot_share * np.bincount(slots, once).clip(min=1)
     is_rotating = is_repeated & (is_template_slot & (slot_pages >= rules.slot_page_share * n_pages))[slots]
     is_template = is_everywhere | is_rotating
 
     # An article that would mostly go is a republished one.
-    is_template &= (roles != ARTICLE) | is_covered(rules.article_pages) & ~is_mostly(is_template, roles == ARTICLE)
+    is_template &= (roles != ARTICLE) | is_frequent & ~is_mostly(is_template, roles == ARTICLE)
     keeps_text = sum_items(~is_template & (roles != FURNITURE), page_offsets) > 0
-    return is_template & (keeps_text[pages] | (roles == FURNITURE) | is_everywhere & (n_pages > 2))
+    return is_template & (keeps_text[pages] | (roles == FURNITURE) | is_everywhere & (max(n_pages, n_host_pages) > 2))
 
 
 def _spread_of_words(

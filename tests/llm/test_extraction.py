@@ -48,6 +48,22 @@ def test_repeats_alone_reveal_the_template_but_spare_quotes_and_copies(spark, sl
     assert texts_of(spark, pages, slice_pages=slice_pages) == list(enumerate(map("\n\n".join, articles)))
 
 
+@pytest.mark.parametrize("slice_pages", [1000, 20, 1])
+def test_blocks_that_repeat_only_across_slices_are_found_at_every_slice_size(spark, slice_pages):
+    """Each advert is on two pages of the first host. The second host shows each once, so there they are text."""
+    adverts = [prose(f"advert {n}", 30) for n in range(60)]
+
+    def page(n):
+        return f'<div class="zz">{adverts[n % 60]}</div><div><p>{prose(n, 10)}<p>Tell a friend</div>'
+
+    pages = [(n, "http://a.example", page(n)) for n in range(120)]
+    copies = [(n, "http://a.example", page(0)) for n in range(120, 180)]
+    others = [(n, "http://b.example", page(n)) for n in range(180, 220)]
+    expected = [prose(n, 10) for n in range(120)] + [prose(0, 10)] * 60
+    expected += [f"{adverts[n % 60]}\n\n{prose(n, 10)}" for n in range(180, 220)]
+    assert texts_of(spark, pages + copies + others, slice_pages=slice_pages) == list(enumerate(expected))
+
+
 @pytest.mark.parametrize(("heading", "last_url"), [("h1", None), ("h3", "http://a.example")])
 def test_unmarked_teasers_and_comments_lie_outside_the_main_run(spark, heading, last_url):
     def page(n, title, first, item, last):
