@@ -1,5 +1,6 @@
 """A small archive whose results are worked out by hand, so that they rest on no SQL. All of it is made up."""
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -223,3 +224,26 @@ def test_a_noise_job_lists_short_and_long_matches(results, name):
     short, long = NOISE[name]
     assert len(short) < 50 <= len(long)
     assert rows_of(results[name].result(), "sentence") == sorted([(short,), (long,)])
+
+
+def test_the_review_sample_takes_the_lowest_hashes_of_each_stratum(spark, tables):
+    dated = [(firm, sentence) for firm in "12" for sentence in (CHAIN, VENDOR, CLIENT)]
+    files = [loan(firm, F04, TXT, CHAIN, VENDOR, CLIENT) for firm in "12"]
+    files += [attachment(firm, F05, TXT, f"A loan without a date. {CHAIN}") for firm in "13"]
+    first, second, *_ = sorted(dated, key=lambda row: hashlib.md5("|".join(row).encode()).hexdigest())
+    sample = JOBS["qc_review_sample"](spark, tables(attachments=files), size=2)
+    expected = [("dated", 1, *first), ("dated", 2, *second), ("undated", 1, "3", CHAIN)]
+    assert rows_of(sample, "stratum", "sample_no", "firm_id", "sentence") == expected
+
+
+def test_undated_loans_are_grouped_by_the_words_before_their_first_date(spark, tables):
+    files = [
+        attachment(1, F04, TXT, f"This loan was signed on May 1, 2004 and ends June 1, 2005. {CHAIN} {VENDOR}"),
+        attachment(1, F05, TXT, f"That LOAN WAS SIGNED ON June 1, 2005. {CHAIN} {CHAIN}"),
+        attachment(2, F04, TXT, "A loan, closed this day: July 1, 2007."),
+        attachment(3, F04, TXT, f"A loan that names no day. {CHAIN}"),
+        attachment(4, F04, TXT, "This letter was signed on May 1, 2004."),
+        loan(5, F04, TXT, "It was signed on May 1, 2004.", CHAIN),
+    ]
+    expected = [("closed this day", 1, 1, 0), ("was signed on", 2, 1, 3)]
+    assert rows_of(JOBS["qc_date_anchors"](spark, tables(attachments=files))) == expected
