@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clausemill.functions import keywords
+from clausemill.functions.expressions import bind
 from clausemill.functions.identifiers import filing_period
 from clausemill.functions.splitting import Splitter
 from clausemill.functions.text import letters_and_digits
@@ -124,6 +125,30 @@ def splitter_recall(documents: DataFrame, true_sentences: DataFrame, splitters:
     return filled.withColumn("recall", F.try_divide("n_found", F.lit(n_true)))
 
 
+def boundary_accuracy(marked: DataFrame, splitters: Mapping[str, Splitter]) -> DataFrame:
+    """Per splitter: how its sentence ends agree with the marks in distinct rows of (text_id, text, sentence_ends).
+
+    A mark counts the code points before it. Ends agree if no letter or digit lies between them, so a mark may stand
+    on either side of a period or a gap. Marks at or beyond the two ends of a text, and unmarked texts, do not count.
+    """
+    cuts = [_marked_sentences(), *(split(F.col("text")) for split in splitters.values())]
+    versions = marked.dropna(subset="sentence_ends").select("text_id", F.posexplode(F.array(*cuts)).alias("by", "cut"))
+    sentences = versions.select("text_id", "by", F.posexplode("cut").alias("i", "sentence"))
+    sizes = sentences.select("text_id", "by", "i", F.length(letters_and_digits("sentence")).alias("size"))
+    version = Window.partitionBy("text_id", "by")
+    ends = sizes.withColumns({"place": F.sum("size").over(version.orderBy("i")), "last": F.sum("size").over(version)})
+    places = ends.where("place > 0 AND place < last").groupBy("text_id", "place").agg(F.collect_set("by").alias("by"))
+    verdicts = {name: F.array_contains("by", number) for number, name in enumerate(splitters, 1)}
+    return accuracy(places.withColumn("label", F.array_contains("by", 0)), verdicts).selectExpr(
+        "rule_name AS splitter",
+        "true_pos AS n_right_ends",
+        "false_pos AS n_false_ends",
+        "false_neg AS n_missed_ends",
+        "precision AS end_precision",
+        "recall AS end_recall",
+    )
+
+
 def rule_verdicts(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """Whether `sentence` is accepted by the 'basic' rule, by the 'keywords' alone and by the 'full' rules."""
     return {
@@ -153,6 +178,18 @@ def accuracy(labelled: DataFrame, verdicts: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def _marked_sentences() -> Column:
+    def cut(ends: Column) -> Column:
+        def sentence(end: Column, number: Column) -> Column:
+            start = F.coalesce(F.get(ends, number - 1), F.lit(0))
+            return F.substring("text", start + 1, end - start)
+
+        return F.transform(ends, sentence)
+
+    marks = F.filter("sentence_ends", lambda mark: mark > 0)
+    return bind(F.sort_array(F.array_union(marks, F.array(F.length("text")))), cut)
+
+
 def _with_terms(records: DataFrame, rules: Rules) -> DataFrame:
     return records.withColumns(
         {

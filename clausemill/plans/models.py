@@ -111,14 +111,18 @@ def split_sentences_learned(
 
 
 def splitter_accuracy(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Compares the fixed, literal and learned splitters by how many hand-copied sentences each cuts out exactly.
+    """Compares the fixed, literal and learned splitters with sentences that were copied or marked by hand.
 
-    Every later rule depends on the boundaries, so this is the evidence for choosing `Rules.splitter`.
+    `recall` is the share of the copied sentences that a splitter cuts out of the archive exactly. `end_precision` and
+    `end_recall` measure its ends in the marked texts, from which nothing is learned. Every later rule depends on the
+    boundaries, so this is the evidence for choosing `Rules.splitter`.
     """
     files = read_corpus(spark, data_dir)
-    texts = learn_boundaries(loan_exhibits(files, rules)).split(with_text(exhibits(files), rules).select("text"))
-    copied = read_table(spark, data_dir, "sentence_reviews")
-    return tuning.splitter_recall(texts, copied, {**SPLITTERS, "learned": _as_split})
+    model, splitters = learn_boundaries(loan_exhibits(files, rules)), {**SPLITTERS, "learned": _as_split}
+    texts = model.split(with_text(exhibits(files), rules).select("text"))
+    marked = model.split(read_table(spark, data_dir, "marked_texts").dropDuplicates(["text_id"]))
+    recall = tuning.splitter_recall(texts, read_table(spark, data_dir, "sentence_reviews"), splitters)
+    return recall.join(tuning.boundary_accuracy(marked, splitters), "splitter")
 
 
 def sentence_topics(

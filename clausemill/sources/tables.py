@@ -34,6 +34,7 @@ SCHEMAS = {
         "reviewed_at timestamp"
     ),
     "keyword_terms": "rule_set string, category string, term string",
+    "marked_texts": "text_id bigint, text string, sentence_ends array<int>",
 }
 
 _SPARK_OUTPUT_NAME = re.compile(r"\.?(?:part-|_SUCCESS|_temporary|_committed|_started|spark-staging)|\w+=")

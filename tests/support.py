@@ -32,6 +32,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
+    "array<int>": pa.list_(pa.int32()),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
