@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clausemill.llm.columns import free_name, with_fields
-from clausemill.sources.tables import write_table
+from clausemill.sources.filesystem import SparkPath
 from clausemill.sources.workspace import materialize
 
 
@@ -59,8 +59,15 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, key: str
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Writes sharded rows to a folder per shard, in which the files by name hold the slots in order."""
-    return write_table(sharded.sortWithinPartitions("shard", "slot"), path, ["shard"])
+    """Writes sharded rows to a folder per shard, in which the files by name hold the slots in order.
+
+    A folder that holds anything is refused and left as it is, as a training run may be reading it.
+    """
+    spark = sharded.sparkSession
+    if SparkPath(spark, path).names():
+        raise FileExistsError(f"{path} is not empty")
+    sharded.sortWithinPartitions("shard", "slot").write.parquet(path, "append", ["shard"])
+    return spark.read.schema(sharded.schema).parquet(path)
 
 
 def matrix_row(sources: np.ndarray, targets: np.ndarray, source: int, seed: int) -> np.ndarray:

@@ -70,6 +70,14 @@ def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(50))
 
 
+def test_written_shards_keep_odd_columns_and_are_never_replaced(spark, tmp_path):
+    sharded = shuffle_into_shards(documents(spark, [(1, "a"), (2, None)], clashing=True), 2)
+    written = write_shards(sharded, str(tmp_path / "shards"))
+    with pytest.raises(FileExistsError):
+        write_shards(sharded, str(tmp_path / "shards"))
+    assert rows_of(written, "doc_id", "text", "a.b") == [(1, "a", "mine"), (2, None, "mine")]
+
+
 def test_the_job_reports_what_arrived(spark, sample_dir):
     result = jobs.shuffled_shards(spark, sample_dir).toArrow()
     assert_exact_shards(result, 8)
