@@ -130,6 +130,7 @@ def boundary_accuracy(marked: DataFrame, splitters: Mapping[str, Splitter]) -> D
 
     A mark counts the code points before it. Ends agree if no letter or digit lies between them, so a mark may stand
     on either side of a period or a gap. Marks at or beyond the two ends of a text, and unmarked texts, do not count.
+    Without any end the precision is 0, and without any mark the recall is.
     """
     cuts = [_marked_sentences(), *(split(F.col("text")) for split in splitters.values())]
     versions = marked.dropna(subset="sentence_ends").select("text_id", F.posexplode(F.array(*cuts)).alias("by", "cut"))
@@ -144,8 +145,8 @@ def boundary_accuracy(marked: DataFrame, splitters: Mapping[str, Splitter]) -> D
         "true_pos AS n_right_ends",
         "false_pos AS n_false_ends",
         "false_neg AS n_missed_ends",
-        "precision AS end_precision",
-        "recall AS end_recall",
+        "coalesce(precision, 0) AS end_precision",
+        "coalesce(recall, 0) AS end_recall",
     )
 
 
