@@ -4,12 +4,13 @@
 2. Nodes that share a signature form a bucket. Each node leaves the most crowded buckets that it can spare, which
    are those that boilerplate makes. All nodes rank buckets alike, so any two similar ones still meet.
 3. Each node is compared with the most typical node that it meets. This joins a group of near copies, however
-   large, with one comparison per member.
+   large, with one comparison per member. A group that was misled by a neighbouring one tries again on its own.
 4. Nodes that meet but are still apart are compared as well, so no link that matters is missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -28,6 +29,8 @@ from clausemill.sources.workspace import materialize, materialize_measuring
 
 _HOT_IN_BATCH = 8
 _SLICE_NODES = 256
+_CROWD_NODES = 16
+_MIN_PROGRESS = 0.1
 
 Batches = Iterator[pa.RecordBatch]
 Verifier = Callable[[DataFrame], DataFrame]
@@ -62,7 +65,7 @@ def similarity_components(
     candidates = rows.join(broadcast_if_small(buckets.select("id").distinct()), "id", "left_semi")
     texts = materialize(candidates.select("id", "text").distinct(), "candidates")
     verify = partial(_verified, texts, shingle_words, percent)
-    components = _join_the_rest(buckets, _join_leaders(buckets, percent, verify), percent, verify)
+    components = _join_the_rest(buckets, _join_groups(buckets, percent, verify), percent, verify)
 
     lowest = components.groupBy("component").agg(F.min("id").alias("lowest"))
     labels = lookup(nodes, lookup(components, lowest, "component"), "id")
@@ -135,6 +138,21 @@ def _needed_buckets(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     return needed.select("bucket", "id", "size", "parity", typical.alias("typical"))
 
 
+def _join_groups(buckets: DataFrame, percent: int, verify: Verifier) -> DataFrame:
+    """Joins nodes to leaders, and again wherever a crowd of them is left alone, for as long as such crowds shrink.
+
+    Otherwise a group that nearly links to the leader of a larger one would have to be compared pair by pair.
+    """
+    components, n_before = _join_leaders(buckets, percent, verify), math.inf
+    while True:
+        alone = buckets.join(components, "id", "left_anti")
+        crowded = alone.groupBy("bucket").count().where(F.col("count") > _CROWD_NODES)
+        buckets, n_left = materialize_measuring(lookup(alone, crowded, "bucket", "left_semi"), F.count("*"), "alone")
+        if not 0 < n_left < (1 - _MIN_PROGRESS) * n_before:
+            return components
+        components, n_before = components.unionByName(_join_leaders(buckets, percent, verify)), n_left
+
+
 def _join_leaders(buckets: DataFrame, percent: int, verify: Verifier) -> DataFrame:
     """The `component` of each node that links to the most typical promising leader of its buckets, or is one."""
     members = buckets.select("bucket", F.struct("typical", "id", "size", "parity").alias("a"))
