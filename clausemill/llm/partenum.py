@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clausemill.llm.buffers import offsets_of, owners, scramble, sum_items
+from clausemill.llm.buffers import objects, offsets_of, owners, pack, scramble, sum_items
 from clausemill.llm.words import SpacedWords
 
 PARITY_WORDS = 16
@@ -62,6 +62,25 @@ class ShingleSets:
         flips = np.bincount(cells, minlength=len(self.sizes) * n_bits)
         return np.packbits(flips.astype(np.uint8) & 1).view(np.int64).reshape(-1, PARITY_WORDS)
 
+    def wide_parities(self) -> pa.Array:
+        """Like `parities`, as binaries of two to four bits per shingle, so that they tell long texts apart too."""
+        n_bytes = 1 << np.ceil(np.log2(np.maximum(self.sizes / 4, 8))).astype(np.int64)
+        bounds, rows = offsets_of(n_bytes), owners(self.offsets)
+        cells = 8 * bounds[rows] + self.hashes.view(np.int64) % (8 * n_bytes[rows])
+        return pack(np.packbits(np.bincount(cells, minlength=8 * bounds[-1]).astype(np.uint8) & 1), bounds)
+
+
+def fewest_differences(ones: pa.Array, others: pa.Array) -> np.ndarray:
+    """For pairs of wide parities, in how many shingles their sets differ at least.
+
+    Widths are powers of two, so the wider of a pair can be folded onto the narrower.
+    """
+    counts = np.empty(len(ones), np.int64)
+    for row, (a, b) in enumerate(zip(objects(ones), objects(others), strict=True)):
+        layers = np.frombuffer(a + b, np.uint64).reshape(-1, min(len(a), len(b)) // 8)
+        counts[row] = np.bitwise_count(np.bitwise_xor.reduce(layers)).sum()
+    return counts
+
 
 class PartEnum:
     """The signature scheme for a Jaccard similarity of at least `percent`.

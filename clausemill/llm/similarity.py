@@ -5,7 +5,8 @@
    are those that boilerplate makes. All nodes rank buckets alike, so any two similar ones still meet.
 3. Each node is compared with the most typical node that it meets. This joins a group of near copies, however
    large, with one comparison per member. A group that was misled by a neighbouring one tries again on its own.
-4. Nodes that meet but are still apart are compared as well, so no link that matters is missed.
+4. Nodes that meet but are still apart are compared as well, so no link that matters is missed. Parities of a few
+   bits per shingle rule out nearly all of these pairs before their texts are moved.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clausemill.llm.buffers import as_lists, blocks
 from clausemill.llm.columns import computed, whole_text, with_fields
-from clausemill.llm.partenum import PARITY_WORDS, PartEnum, ShingleSets
+from clausemill.llm.partenum import PARITY_WORDS, PartEnum, ShingleSets, fewest_differences
 from clausemill.operators.graph import connected_components, tree_roots
 from clausemill.operators.relational import broadcast_if_small, first_per_key, lookup
 from clausemill.sources.workspace import materialize, materialize_measuring
@@ -64,8 +65,8 @@ def similarity_components(
 
     candidates = rows.join(broadcast_if_small(buckets.select("id").distinct()), "id", "left_semi")
     texts = materialize(candidates.select("id", "text").distinct(), "candidates")
-    verify = partial(_verified, texts, shingle_words, percent)
-    components = _join_the_rest(buckets, _join_groups(buckets, percent, verify), percent, verify)
+    groups = _join_groups(buckets, percent, partial(_verified, texts, shingle_words, percent))
+    components = _join_the_rest(buckets, groups, percent, partial(_sifted_and_verified, texts, shingle_words, percent))
 
     lowest = components.groupBy("component").agg(F.min("id").alias("lowest"))
     labels = lookup(nodes, lookup(components, lowest, "component"), "id")
@@ -183,7 +184,12 @@ def _join_the_rest(buckets: DataFrame, components: DataFrame, percent: int, veri
     members = unsettled.selectExpr("bucket", "pmod(xxhash64(node.id), n_slices) AS slice", "node AS b")
     are_apart = F.expr("b.component = main OR a.component < b.component")
     pairs = outsiders.join(members, ["bucket", "slice"]).where(are_apart & _may_link(percent))
-    pairs = pairs.selectExpr("a.id AS a", "b.id AS b", "a.component AS from", "b.component AS to").distinct()
+    pairs = pairs.selectExpr(
+        "least(a.id, b.id) AS a",
+        "greatest(a.id, b.id) AS b",
+        "least(a.component, b.component) AS from",
+        "greatest(a.component, b.component) AS to",
+    ).distinct()
     links = verify(pairs).select(F.col("from").alias("a"), F.col("to").alias("b"))
     merged = connected_components(links).selectExpr("node AS component", "lowest")
     named = components.unionByName(merged.selectExpr("explode(array(component, lowest)) AS id", "lowest AS component"))
@@ -193,7 +199,29 @@ def _join_the_rest(buckets: DataFrame, components: DataFrame, percent: int, veri
 def _may_link(percent: int) -> Column:
     """Whether the sizes and parities of the nodes `a` and `b` leave room for a link."""
     flipped = " + ".join(f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(PARITY_WORDS))
-    return F.expr(f"greatest(abs(a.size - b.size), {flipped}) * {100 + percent} <= (a.size + b.size) * {100 - percent}")
+    return _is_tolerable(f"greatest(abs(a.size - b.size), {flipped})", "a.size + b.size", percent)
+
+
+def _is_tolerable(differences: str, both_sizes: str, percent: int) -> Column:
+    return F.expr(f"{differences} * {100 + percent} <= ({both_sizes}) * {100 - percent}")
+
+
+def _sifted_and_verified(texts: DataFrame, width: int, percent: int, pairs: DataFrame) -> DataFrame:
+    """Like `_verified`, for many pairs per text of which few link. Wide parities rule out the others first."""
+
+    def sketch(block: pa.Array) -> list:
+        sets = ShingleSets.of(block, width)
+        return [sets.sizes, sets.wide_parities()]
+
+    pairs = materialize(pairs, "pairs")
+    ends = broadcast_if_small(pairs.selectExpr("explode(array(a, b)) AS id").distinct())
+    texts = texts.join(ends, "id", "left_semi")
+    sketches = texts.select("id", computed(sketch, "size bigint, parity binary", F.col("text")).alias("sketch"))
+    both = _with_both_ends(pairs, materialize(sketches, "sketches"), "sketch")
+    parities = F.col("a_sketch.parity"), F.col("b_sketch.parity")
+    bounded = with_fields(both, computed(lambda a, b: [fewest_differences(a, b)], "differences bigint", *parities))
+    likely = bounded.where(_is_tolerable("differences", "a_sketch.size + b_sketch.size", percent))
+    return _verified(texts, width, percent, likely.select(*pairs.columns))
 
 
 def _verified(texts: DataFrame, width: int, percent: int, pairs: DataFrame) -> DataFrame:
@@ -204,8 +232,12 @@ def _verified(texts: DataFrame, width: int, percent: int, pairs: DataFrame) -> D
         overlaps = a.overlaps(b)
         return [100 * overlaps >= percent * np.maximum(a.sizes + b.sizes - overlaps, 1)]
 
-    both = pairs
-    for end in ("b", "a"):
-        both = lookup(both, texts.selectExpr(f"id AS {end}", f"text AS {end}_text"), end, "inner")
+    both = _with_both_ends(pairs, texts, "text")
     judged = with_fields(both, computed(are_linked, "is_link boolean", F.col("a_text"), F.col("b_text")))
     return judged.where("is_link").select(*pairs.columns)
+
+
+def _with_both_ends(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    for end in ("b", "a"):
+        pairs = lookup(pairs, nodes.selectExpr(f"id AS {end}", f"{column} AS {end}_{column}"), end, "inner")
+    return pairs

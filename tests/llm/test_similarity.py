@@ -6,9 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from clausemill.llm import similarity
 from clausemill.llm.buffers import offsets_of
-from clausemill.llm.partenum import PartEnum, ShingleSets
+from clausemill.llm.partenum import PartEnum, ShingleSets, fewest_differences
 from clausemill.llm.similarity import drop_near_duplicates, similarity_components
+from clausemill.sources.workspace import materialize
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, assert_other_columns_survive, documents, prose
 from tests.support import rows_of
 
@@ -68,6 +70,16 @@ def test_sets_at_the_threshold_share_more_signatures_than_they_can_spare(scheme)
             assert np.bitwise_count(np.bitwise_xor(*sets.parities()).view(np.uint64)).sum() <= n_different
 
 
+@pytest.mark.parametrize("overlap", [0, 1, 30, 500, 4000, 4096, 60_000])
+def test_wide_parities_show_most_differences_and_never_more(overlap):
+    n_different = overlap // 6
+    hashes = np.random.default_rng(1).integers(1 << 64, size=overlap + n_different, dtype=np.uint64)
+    pair = hashes[:overlap], hashes
+    parities = ShingleSets(np.concatenate(pair), offsets_of(list(map(len, pair)))).wide_parities()
+    one_way, other_way = fewest_differences(parities, parities[::-1])
+    assert 0.8 * n_different - 2 <= one_way == other_way <= n_different
+
+
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80)])
 def test_components_equal_brute_force(spark, width, percent):
     rows = [*families(), *ODD_DOCUMENTS, (-7, LONG_TEXT[5000:]), (1, ""), (2, "É b"), (3, "é b")]
@@ -76,6 +88,23 @@ def test_components_equal_brute_force(spark, width, percent):
     assert rows_of(similarity_components(documents(spark, rows, clashing=True), width, percent)) == expected
 
 
+def test_two_groups_of_long_texts_that_nearly_link_take_few_comparisons(spark, monkeypatch):
+    draw, shared = random.Random(1), prose("shared", 3580)
+    rows = list(enumerate(edited(f"{shared} {prose(group, 420)}", 6, draw) for group in "ab" for _ in range(30)))
+    verified, n_compared = similarity._verified, []
+
+    def count_and_verify(texts, width, percent, pairs):
+        pairs = materialize(pairs)
+        n_compared.append(pairs.count())
+        return verified(texts, width, percent, pairs)
+
+    monkeypatch.setattr(similarity, "_verified", count_and_verify)
+    result = rows_of(similarity_components(documents(spark, rows), 4, 85))
+    assert result == components_by_brute_force(rows, 4, 85)
+    assert {row[2] for row in result} == {0, 30}
+    assert sum(n_compared) < 2 * len(rows)
+
+
 def test_the_threshold_itself_links_and_one_row_of_each_group_stays(spark):
     words = [f"w{n}" for n in range(24)]
     at_threshold = [(2, " ".join(words)), (1, " ".join(words[:20]))]
