@@ -106,7 +106,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._live_commits())
+        return bool(self._live_commits(last=1))
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those of some buckets. Later commits do not affect the returned DataFrame."""
@@ -120,11 +120,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Makes the rows the whole content of the table."""
-        self._commit(rows.select(*self._columns), "snapshot", label, self._live_commits())
+        self._commit(rows.select(*self._columns), "snapshot", label, self._live_commits(last=1))
 
     def apply(self, changes: DataFrame, label: str = "") -> None:
         """Merges the rows into the table. No rows, or the label of the last commit again, commit nothing."""
-        commits = self._live_commits()
+        commits = self._live_commits(last=self._compact_after or 1)
         if label and commits and commits[-1].label == label:
             return
         flags = [DELETED] if DELETED in changes.columns else []
@@ -139,7 +139,7 @@ class StoredTable:
 
     def last_label(self) -> str:
         """The label of the last commit; '' if it has none or there is no commit."""
-        commits = self._live_commits()
+        commits = self._live_commits(last=1)
         return commits[-1].label if commits else ""
 
     def unused_folders(self) -> list[str]:
@@ -148,15 +148,18 @@ class StoredTable:
         stored = SparkPath(self._spark, f"{self._path}/data").names()
         return [f"{self._path}/data/{name}" for name in stored if name not in live]
 
-    def _live_commits(self) -> list[_Commit]:
-        """The last snapshot and the changes since, oldest first. Older folders of markers are not listed."""
+    def _live_commits(self, last: int | None = None) -> list[_Commit]:
+        """The last snapshot and the changes since, or the `last` so many of them, oldest first.
+
+        Older folders of markers are not listed, so writing to a table that is never compacted does not slow down.
+        """
         commits = []
         for name in reversed(SparkPath(self._spark, f"{self._path}/commits").names("{[0-9],from_}*")):
             is_folder = name.startswith("from_")
             markers = SparkPath(self._spark, f"{self._path}/commits/{name}").names("[0-9]*") if is_folder else [name]
             for marker in reversed(markers):
                 commits.append(_Commit(*marker.split("-", 3)))
-                if commits[-1].kind == "snapshot":
+                if commits[-1].kind == "snapshot" or len(commits) == last:
                     return commits[::-1]
         return commits[::-1]
 

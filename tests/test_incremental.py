@@ -8,6 +8,7 @@ from clausemill.incremental.dataset import StoredDataset
 from clausemill.incremental.names import StoredNames
 from clausemill.plans import firms, maintenance
 from clausemill.sources import stored_table
+from clausemill.sources.filesystem import SparkPath
 from clausemill.sources.stored_table import StoredTable, keep_latest, keep_latest_in_place
 from clausemill.sources.tables import constant_table, read_table
 from tests.support import SOURCES, SqlResults, assert_same_table, crash_at_commit, rows_of, stored_rows
@@ -40,6 +41,23 @@ def test_an_empty_change_is_not_committed(spark, tmp_path):
     assert rows_of(table.read()) == [(1, "a")]
 
 
+def test_appending_lists_only_the_latest_markers_of_a_table_that_is_never_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "_MARKERS_PER_FOLDER", 2)
+    table = StoredTable(spark, str(tmp_path), "id int, value string", compact_after=None)
+    for number in range(5):
+        table.apply(changes(spark, (number, "a", None)), label=str(number))
+    names, listed = SparkPath.names, []
+
+    def note_and_list(folder, *pattern):
+        listed.append(folder.uri().rstrip("/").rpartition("/")[2])
+        return names(folder, *pattern)
+
+    monkeypatch.setattr(SparkPath, "names", note_and_list)
+    table.apply(changes(spark, (5, "a", None)), label="5")
+    assert listed == ["commits", "from_0000000004"]
+    assert rows_of(table.read(), "id") == [(number,) for number in range(6)]
+
+
 def test_a_stop_before_the_commit_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id int, value string")
     table.apply(changes(spark, (1, "a", None)), label="1")
