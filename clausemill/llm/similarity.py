@@ -77,15 +77,21 @@ def similarity_components(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Keeps of each component the row with the lowest ID, once. Rows without an ID or without words all stay."""
+    """Keeps of each component one row: that with the lowest ID and, if several have it, the text that sorts first.
+
+    Rows without an ID all stay, and a text without words is a component of its own.
+    """
     components = similarity_components(docs, shingle_words, percent, doc_id, text)
     fates = components.groupBy("doc_id").agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("n"))
     affected, n_repeated = materialize_measuring(fates.where("NOT stays OR n > 1"), F.count_if("stays"), "duplicates")
     kept = docs.join(broadcast_if_small(affected.select(F.col("doc_id").alias(doc_id))), doc_id, "left_anti")
     if n_repeated:
         repeated = docs.join(affected.where("stays").select(F.col("doc_id").alias(doc_id)), doc_id, "left_semi")
-        kept = kept.unionByName(repeated.dropDuplicates([doc_id]))
-    return kept.to(docs.schema)
+        order = F.struct(F.col(text).isNull(), F.col(text), F.xxhash64(F.to_json(F.struct("*"))))
+        keyed = repeated.select(F.col(doc_id).alias("id"), order.alias("order"), F.struct("*").alias("row"))
+        kept = kept.unionByName(keyed.groupBy("id").agg(F.min_by("row", "order").alias("row")).select("row.*"))
+    # Joining moved the ID to the front; this restores the order of the columns.
+    return docs.limit(0).unionByName(kept)
 
 
 def _profile(scheme: PartEnum, width: int, texts: pa.Array) -> list:

@@ -116,5 +116,11 @@ def test_the_threshold_itself_links_and_one_row_of_each_group_stays(spark):
     assert_other_columns_survive(result)
 
 
+def test_of_rows_with_one_id_the_text_that_sorts_first_stays(spark):
+    docs = documents(spark, [(1, None), (1, "second"), (1, "first"), (2, "one"), (2, "two"), (3, None), (3, None)])
+    kept = drop_near_duplicates(docs.selectExpr("*", "map('a', 1) AS tags"))
+    assert rows_of(kept, "doc_id", "text") == [(1, "first"), (2, "one"), (3, None)]
+
+
 def test_no_documents_give_no_components(spark):
     assert similarity_components(documents(spark, [])).collect() == []
