@@ -5,7 +5,7 @@ prior and the confirmed examples give. A flexible model can drive that estimate
 held at zero (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 
 Features are the presence of words and of their five-character parts. Spark counts them over the sample and picks
-the cues, those most typical of the confirmed examples. Cues can only raise a score, so that a few insults are
+the cues, all those typical of the confirmed examples. Cues can only raise a score, so that a few insults are
 found in a text of any length.
 """
 
@@ -35,7 +35,7 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    """The bounds of the training sample and of the model, and the settings of the descent.
+    """The bounds of the training sample, the tests that make a feature a cue, and the settings of the descent.
 
     The texts that have a cue must be toxic at an estimated rate of `min_precision`, with a log-likelihood ratio of
     `min_evidence` against chance. `penalty` is the cost of a unit of weight, in misjudged confirmed examples. Each
@@ -44,7 +44,6 @@ class TrainingOptions:
 
     max_toxic: int = 10_000
     max_unlabelled: int = 30_000
-    max_cues: int = 2048
     min_evidence: float = 4
     min_precision: float = 0.5
     penalty: float = 0.08
@@ -160,14 +159,14 @@ def _draw_sample(rows: DataFrame, confirmed: DataFrame, options: TrainingOptions
 def _choose_cues(
     sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, options: TrainingOptions
 ) -> np.ndarray:
-    """The features whose count among the confirmed texts is least explained by their rate in all texts."""
+    """Every feature whose count among the confirmed texts is not explained by its rate in all texts."""
     partial_counts = sample.mapInArrow(partial(_count_features, Pretokenizer()), "cue bigint, toxic int, other int")
     counts = partial_counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     found, expected = F.col("toxic"), (F.col("other") + 1) * n_toxic / (n_unlabelled + 1)
     typical = counts.where((found > expected) & (prior * found >= options.min_precision * expected))
     evidence = found * F.log(found / expected) - found + expected
-    best = typical.where(evidence >= options.min_evidence).orderBy(evidence.desc(), "cue").limit(options.max_cues)
-    return np.sort(best.select("cue").toArrow()["cue"].to_numpy())
+    cues = typical.where(evidence >= options.min_evidence)
+    return np.sort(cues.select("cue").toArrow()["cue"].to_numpy())
 
 
 def _count_features(pretokenizer: Pretokenizer, batches: Batches) -> Batches:

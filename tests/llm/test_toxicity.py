@@ -38,6 +38,15 @@ def test_odd_documents_are_clean_and_the_end_of_a_long_text_counts(spark, model)
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark):
+    long_text = prose("rant", 1500, [first + vowel for first in "bcfghjwxyz" for vowel in "aeiou"])
+    near_copies = [(n, f"{long_text} {prose(n, 3)}") for n in range(1000, 1150)]
+    confirmed = constant_table(spark, [(n,) for n in [*range(0, 800, 24), *range(1000, 1150, 3)]], "doc_id bigint")
+    docs = documents(spark, CORPUS + near_copies)
+    predictions = rows_of(score_toxicity(docs, train_toxicity_model(docs, confirmed, 250 / 950)), "doc_id", "predicted")
+    assert predictions == [(n, int(n % 8 == 0 or n >= 1000)) for n, _ in CORPUS + near_copies]
+
+
 def test_the_prior_corrects_for_toxic_text_among_the_unlabelled():
     """The cue marks all toxic texts. Only a tenth is confirmed, so taking the rest for clean would reject it."""
     is_toxic, examples = np.arange(1020) < 20, np.arange(220)
