@@ -1,7 +1,7 @@
 """Quality rules: per-document measures, and the removal of lines that many documents of one host share.
 
-Lines are normalized and hashed, Spark counts the distinct documents of each host that have each line, and a
-second pass over the texts removes the lines above the limits and rejects the documents that this depletes.
+Lines are normalized and hashed, Spark counts the distinct documents of each host that have each line, near copies
+once, and a last pass over the texts removes the lines above the limits and rejects the documents that this depletes.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from clausemill.llm.buffers import as_lists, objects, offsets_of, owners, scramble, sum_items
 from clausemill.llm.columns import computed, free_name, whole_text, with_fields, with_match
+from clausemill.llm.similarity import similarity_components
 from clausemill.llm.words import SpacedWords
-from clausemill.operators.relational import lookup
+from clausemill.operators.relational import broadcast_if_small, lookup
 from clausemill.sources.workspace import materialize, materialize_measuring
 
 _SYMBOLS = b"#*$%&|<>"
@@ -36,17 +37,19 @@ _COLUMNS = (
 class QualityRules:
     """The limits of `check_quality`.
 
-    A line is removed from a host's documents if more than `line_documents` of them have it, and these are also
-    more than `line_share` of all its documents. The share keeps a large host's much-quoted articles from passing
-    for its template; at 0 only the count decides.
+    A line is removed from a host's documents if more than `line_documents` of them have it, whatever the size of
+    the host. Near copies, linked by sharing `copy_percent` of their runs of `copy_words` words, count as one
+    document. A `line_share` above 0 also spares the lines that at most that share of the host's documents have.
     """
 
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
     line_documents: int = 10
-    line_share: float = 0.001
+    line_share: float = 0
     min_remaining_percent: int = 25
+    copy_words: int = 5
+    copy_percent: int = 80
 
 
 def check_quality(
@@ -65,16 +68,19 @@ def check_quality(
     `min_remaining_percent` of the code points remain.
 
     Lines are compared without regard to case, the values of digits, and ASCII punctuation and white space; lines
-    of nothing else always stay. Documents with the same set of lines count once, so copies and repeated rows never
+    of nothing else always stay. Documents with the same set of lines count once, and so do near copies, so neither
     make their own lines frequent. A null text is empty and fails, and all null hosts are one host.
 
-    Only hashes of lines are shuffled. Up to `max_shipped_lines` frequent ones, of 8 bytes each, travel with the
-    tasks; if there are more, they are joined to the documents, with the same result.
+    Lines are shuffled as hashes, and only the documents with a line above the limits are searched for near copies.
+    Up to `max_shipped_lines` frequent lines, of 8 bytes each, travel with the tasks; if there are more, they are
+    joined to the documents, with the same result.
     """
     inputs = whole_text(text), F.xxhash64(F.col(host).cast("string"))
-    line_sets = docs.select(inputs[1].alias("host"), _line_set(*inputs).alias("lines")).distinct()
-    line_sets = materialize(line_sets, "line-sets")
-    frequent, n_frequent = materialize_measuring(_frequent_lines(line_sets, rules), F.count("*"), "frequent-lines")
+    text_id = F.conv(F.md5(inputs[0]).substr(1, 15), 16, 10).cast("bigint").alias("doc_id")
+    line_sets = docs.select(text_id, inputs[1].alias("host"), _line_set(*inputs).alias("lines"))
+    line_sets = materialize(line_sets.groupBy("host", "lines").agg(F.min("doc_id").alias("doc_id")), "line-sets")
+    frequent = _frequent_lines(line_sets, docs.select(text_id, inputs[0].alias("text")), rules)
+    frequent, n_frequent = materialize_measuring(frequent, F.count("*"), "frequent-lines")
     if n_frequent <= max_shipped_lines:
         judge = partial(_judge, rules, np.sort(frequent.toArrow()["line"].to_numpy()))
         return with_fields(docs, computed(judge, _COLUMNS, *inputs))
@@ -89,11 +95,22 @@ def check_quality(
     return with_fields(marked, computed(judge_own, _COLUMNS, *inputs, F.col(name))).drop(name)
 
 
-def _frequent_lines(line_sets: DataFrame, rules: QualityRules) -> DataFrame:
-    hosts = line_sets.groupBy("host").agg(F.count("*").alias("n_documents"))
-    counts = line_sets.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
-    repeated = lookup(counts.where(F.col("count") > rules.line_documents), hosts, "host")
-    return repeated.where(F.col("count") > rules.line_share * F.col("n_documents")).select("line")
+def _frequent_lines(line_sets: DataFrame, texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Counts each line's documents and then, where that is above the limits, their groups of near copies."""
+    limit = F.greatest(F.lit(rules.line_documents), rules.line_share * F.count("*")).alias("limit")
+    uses = line_sets.select("host", "doc_id", F.explode("lines").alias("line"))
+    counts = uses.groupBy("host", "line").count().where(F.col("count") > rules.line_documents)
+    common = lookup(counts, line_sets.groupBy("host").agg(limit), "host").where(F.col("count") > F.col("limit"))
+    common, n_common = materialize_measuring(common.select("line", "limit"), F.count("*"), "common-lines")
+    if not n_common:
+        return common.select("line")
+
+    uses = materialize(lookup(uses.drop("host"), broadcast_if_small(common), "line", "inner"), "common-line-uses")
+    holders = lookup(texts, broadcast_if_small(uses.select("doc_id").distinct()), "doc_id", "left_semi")
+    groups = similarity_components(materialize(holders, "common-line-texts"), rules.copy_words, rules.copy_percent)
+    grouped = lookup(uses, groups.select("doc_id", "component_id").distinct(), "doc_id")
+    counts = grouped.groupBy("line", "limit").agg(F.count_distinct("component_id").alias("count"))
+    return counts.where(F.col("count") > F.col("limit")).select("line")
 
 
 def _line_set(text: Column, host: Column) -> Column:

@@ -1,4 +1,4 @@
-WITH texts AS (
+WITH RECURSIVE texts AS (
     SELECT doc_id, source, coalesce(text, '') AS text FROM documents
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i
@@ -19,11 +19,33 @@ WITH texts AS (
            nullif(regexp_replace(regexp_replace(lower(line), '[[:punct:] \t-\r]', '', 'g'), '\d', '0', 'g'), '') AS form
     FROM (SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line FROM texts)
 ), line_sets AS (
-    SELECT DISTINCT source, list_sort(list_distinct(list(form))) AS forms FROM lines GROUP BY doc_id, source
+    SELECT source, forms, min(md5(text)) AS text_id
+    FROM (SELECT doc_id, list_sort(list_distinct(list(form))) AS forms FROM lines GROUP BY doc_id)
+    JOIN texts USING (doc_id) GROUP BY source, forms
+), common_uses AS MATERIALIZED (
+    SELECT * FROM (SELECT source, text_id, unnest(forms) AS form FROM line_sets)
+    QUALIFY count(*) OVER (PARTITION BY source, form) > 10
+), holders AS (
+    SELECT DISTINCT md5(text) AS text_id, regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^ \t-\r]+') AS words
+    FROM texts WHERE md5(text) IN (SELECT text_id FROM common_uses)
+), shingles AS (
+    SELECT DISTINCT text_id,
+           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(2, len(words) - 3))]) AS shingle
+    FROM holders
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY text_id) AS size FROM shingles
+), links AS MATERIALIZED (
+    SELECT a.text_id AS a, b.text_id AS b
+    FROM sized AS a JOIN sized AS b USING (shingle)
+    GROUP BY a.text_id, b.text_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT text_id, text_id AS other FROM holders
+    UNION SELECT text_id, b FROM reached JOIN links ON other = a
 ), frequent AS (
     SELECT source, form
-    FROM (SELECT source, unnest(forms) AS form, count(*) OVER (PARTITION BY source) AS n_documents FROM line_sets)
-    GROUP BY source, form, n_documents HAVING count(*) > 10 AND count(*) > 0.001 * n_documents
+    FROM common_uses JOIN (SELECT text_id, min(other) AS near_copies FROM reached GROUP BY text_id) USING (text_id)
+    GROUP BY source, form HAVING count(DISTINCT near_copies) > 10
 ), line_counts AS (
     SELECT doc_id, count(frequent.form) AS n_removed_lines,
            count(line) FILTER (regexp_matches(line, '[^ \t-\r]'))

@@ -46,5 +46,22 @@ def test_lines_above_a_hosts_limits_go_and_depleted_documents_are_rejected(spark
     assert_other_columns_survive(result, *MEASURES, "kept", "n_removed_lines", "clean_text")
 
 
+def test_a_large_host_loses_the_same_lines_as_a_small_one(spark):
+    passage = prose("passage", 80)
+    quoting = [(n, f"{prose(n, 18)}\n{passage}", None, "small" if n < 11 else "large") for n in range(22)]
+    others = spark.range(100, 12_100).selectExpr("id", "translate(id, '0123456789', 'abcdefghij')", "null", "'large'")
+    checked = check_quality(documents(spark, quoting).union(others)).where("doc_id < 100")
+    assert rows_of(checked, "doc_id", "clean_text", "kept") == [(n, prose(n, 18), False) for n in range(22)]
+
+
+def test_near_copies_count_once_and_lose_only_the_lines_that_others_share(spark):
+    def edition(n):
+        return "\n".join(prose(line, 40) + f" {prose(-n, 2)}" * (line == n % 5) for line in range(5))
+
+    texts = [edition(n) if n < 30 else prose(n, 40) for n in range(40)]
+    docs = documents(spark, [(n, f"{text}\n{NOTICE.format(2000)}") for n, text in enumerate(texts)])
+    assert rows_of(check_quality(docs).where("kept"), "doc_id", "clean_text") == list(enumerate(texts))
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert check_quality(documents(spark, [])).collect() == []
