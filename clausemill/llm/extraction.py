@@ -3,7 +3,7 @@
 The pages of a host are laid end to end as one stream of words and block marks. Sorting the suffixes of the stream
 brings equal runs together, which shows on how many distinct pages each run occurs. Blocks that such runs cover are
 the template and are removed; the unique runs between them are the text. A host that is too large for one suffix
-array is cut into slices, and Spark counts the pages of each whole block across all of them.
+array is cut into slices, and Spark adds up the pages of each run, by its hash, across all of them.
 
 Repetition cannot reveal furniture that differs from page to page, such as reader comments, nor anything on a host
 with a single page. So blocks that the markup itself names as furniture are removed as well, and where it names no
@@ -20,10 +20,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clausemill.llm.buffers import as_lists, objects, offsets_of, owners, sum_items
+from clausemill.llm.buffers import as_lists, objects, offsets_of, owners, pack, scramble, sum_items, unpack
 from clausemill.llm.columns import computed, whole_text, with_fields
 from clausemill.llm.page_blocks import ARTICLE, FURNITURE, UNMARKED, Block, page_blocks
 from clausemill.llm.words import SpacedWords
@@ -35,8 +35,16 @@ _BLOCK_COLUMNS = (
     "text array<string>, role array<tinyint>, slot array<bigint>, depth array<int>, shared_depth array<int>, "
     "rank array<tinyint>, content bigint"
 )
-# A block key that all pages are given, so that its count is the number of the host's distinct pages.
-_EVERY_PAGE = -1
+# Per block: its size, and whether it is covered by runs on two pages, on `article_pages` and on `page_share` of all.
+_MEASURES = (
+    "n_words array<int>, n_bytes array<int>, is_repeated array<boolean>, is_frequent array<boolean>, "
+    "is_everywhere array<boolean>"
+)
+_RUN_LISTS = "host string, bucket bigint, slice bigint, runs binary, copied binary, counts binary"
+_VERDICTS = "is_template array<boolean>, unique_bytes array<int>"
+_RESULT = "text string, n_chars bigint, n_template_blocks bigint, n_marked_blocks bigint"
+# The hashes and counts of runs take about four times the room of their text.
+_BUCKETS_PER_SLICE_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -49,10 +57,8 @@ class TemplateRules:
     rotating adverts, and `slot_page_share` of the pages have that slot. So a passage that a few articles quote stays.
     Inside an element that is marked as the article, the repeats must also be on at least `article_pages` pages.
 
-    A larger host is dealt by hash into slices of about `slice_pages` pages and `slice_bytes` of HTML at most. Each
-    slice has its own suffix array. Whole blocks are counted over the entire host, so a rare advert is found even if
-    no slice has it twice. Runs that are only a part of their blocks, the shares of slots and the place of the main
-    run are measured per slice, which is a fair sample of the host as long as it has some dozens of pages.
+    A larger host is dealt by hash into slices of about `slice_pages` pages and `slice_bytes` of HTML at most. They
+    are only units of work: all counts and shares are those of the whole host, so the result does not depend on them.
     """
 
     run_tokens: int = 8
@@ -74,28 +80,32 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
 
     Null HTML gives an empty text. Pages with the same content count as one page, so copies and repeated rows all
     keep their text, and so does an article that is mostly repeated. A page whose URL has no host is judged by its
-    markup alone. Other columns are not passed on. Pages are parsed where they are read, those of a sliced host
-    twice; only their text and hashes of their blocks are shuffled.
+    markup alone. Other columns are not passed on. Pages are parsed once, where they are read; only their text and,
+    for a sliced host, 64-bit hashes of their runs are shuffled.
     """
     url, html = F.col("url").cast("string"), whole_text("html")
     host = F.regexp_extract(F.lower(url), _HOST, 1)
     rows = pages.select("page_id", url.alias("url"), html.alias("html"), F.coalesce(host, F.lit("")).alias("host"))
-    load = F.greatest(F.count("*") / rules.slice_pages, F.sum(F.octet_length("html")) / rules.slice_bytes)
-    large_hosts = rows.groupBy("host").agg(F.ceil(load).alias("n_slices")).where("n_slices > 1")
-    sized = lookup(rows, broadcast_if_small(materialize(large_hosts, "large-hosts")), "host")
-    sliced = sized.withColumn("slice", F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_slices", F.lit(1))))
-    parsed = with_fields(sliced, computed(partial(_parse, rules), _BLOCK_COLUMNS, F.col("html")))
-    repeats = _host_repeats(sliced.where("n_slices > 1 AND host != ''"), rules)
-    slices = parsed.drop("html", "n_slices").unionByName(repeats, allowMissingColumns=True)
-    schema = (
-        f"page_id {rows.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars bigint, "
-        "n_template_blocks bigint, n_marked_blocks bigint"
-    )
-    # The slices of a host go to consecutive tasks, where a hash would put several into one.
-    n_tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task = F.pmod(F.hash("host") + F.col("slice"), n_tasks).cast("int")
-    dealt = slices.withColumn("task", task).repartitionById(n_tasks, "task")
-    return dealt.groupBy("task", "host", "slice").applyInArrow(lambda group: _strip_template(rules, group), schema)
+    parsed = with_fields(rows, computed(partial(_parse, rules), _BLOCK_COLUMNS, F.col("html")))
+    order = F.struct(F.xxhash64(*Block._fields).alias("blocks"), F.monotonically_increasing_id().alias("row"))
+    parsed = parsed.withColumns({"html_bytes": F.octet_length("html"), "order": order}).drop("html")
+    measured = materialize(_measure(_deal(materialize(parsed, "page-blocks"), rules), rules), "measured-blocks")
+
+    slotted = _with_totals(measured, _template_slots(measured, rules), "host")
+    in_template_slot = F.transform("slot", lambda slot: F.array_contains("template_slots", slot).eqNullSafe(True))
+    facts = "n_pages", "n_words", "n_bytes", "is_repeated", "is_frequent", "is_everywhere"
+    page = F.struct(*facts, in_template_slot.alias("in_template_slot"))
+    judged = with_fields(slotted, computed(_find_template, _VERDICTS, F.col("role"), page))
+    outlines = _place_blocks(judged)
+
+    placed = _with_totals(outlines, _main_run_depths(outlines), "host", "layout")
+    is_near = F.transform("closeness", lambda closeness: closeness >= F.col("main_depth"))
+    outlying = placed.select("row", is_near.alias("is_near")).where(F.array_contains("is_near", False))
+    placed = _with_totals(judged, outlying, "row")
+    is_near = F.coalesce("is_near", F.array_repeat(F.lit(True), F.size("role")))
+    page = F.struct("text", "slot", "is_template", is_near.alias("is_near"))
+    stripped = placed.select("page_id", "url", computed(_strip, _RESULT, F.col("role"), page).alias("result"))
+    return stripped.select("page_id", "url", "result.*")
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,155 +137,244 @@ def pages_with_run(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.nda
     return counts
 
 
-def _read_pages(rules: TemplateRules, htmls: pa.Array) -> tuple[list[list[Block]], list[int]]:
+def _parse(rules: TemplateRules, htmls: pa.Array) -> list:
     """The blocks of each page, and a hash of its content, which is the same for copies."""
     parsed = [page_blocks(page) for page in objects(htmls)]
     if not rules.trusts_markup:
         parsed = [[block._replace(role=UNMARKED) for block in page] for page in parsed]
     contents = ("\n".join(block.text for block in page if block.role != FURNITURE) for page in parsed)
-    return parsed, [_key(content) for content in contents]
+    columns = zip(*(zip(*page, strict=True) if page else [()] * len(Block._fields) for page in parsed), strict=True)
+    return [*columns, [xxhash.xxh3_64_intdigest(content.encode()) >> 1 for content in contents]]
 
 
-def _parse(rules: TemplateRules, htmls: pa.Array) -> list:
-    parsed, contents = _read_pages(rules, htmls)
-    columns = zip(*(zip(*page, strict=True) if page else [()] * len(Block._fields) for page in parsed), strict=True)
-    return [*columns, contents]
-
-
-def _key(text: str, slot: int = 0) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode(), slot) >> 1
-
-
-def _host_repeats(pages: DataFrame, rules: TemplateRules) -> DataFrame:
-    """A row per host and slice with its `repeats`: the keys of its blocks that recur on the host, and `n_pages`."""
-
-    def list_keys(htmls: pa.Array) -> list:
-        parsed, contents = _read_pages(rules, htmls)
-        keys = ({_key(block.text, block.slot) for block in page if block.role != FURNITURE} for page in parsed)
-        return [[[_EVERY_PAGE, *page] for page in keys], contents]
-
-    keyed = with_fields(pages, computed(list_keys, "keys array<bigint>, content bigint", F.col("html")))
-    keyed = materialize(keyed.select("host", "slice", "content", "keys"), "block-keys")
-    uses = keyed.select("host", "slice", "content", F.explode("keys").alias("key"))
-    counts = uses.groupBy("host", "key").agg(F.count_distinct("content").alias("n_pages")).where("n_pages > 1")
-    counts = broadcast_if_small(materialize(counts, "repeated-blocks"))
-    found = lookup(uses.drop("content"), counts, ["host", "key"], "inner")
-    return found.groupBy("host", "slice").agg(F.collect_set(F.struct("key", "n_pages")).alias("repeats"))
-
-
-def _pages_on_host(repeats: pa.StructArray, texts: pa.Array, slots: pa.Array) -> tuple[np.ndarray, int]:
-    """How many distinct pages of a sliced host have each repeated block, and how many it has; otherwise zeros."""
-    if not len(repeats):
-        return np.zeros(len(texts), np.int64), 0
-    keys = pa.array([*map(_key, objects(texts), objects(slots)), _EVERY_PAGE])
-    counts = repeats.field("n_pages").take(pc.index_in(keys, repeats.field("key"))).fill_null(0).to_numpy()
-    return counts[:-1], counts[-1]
-
-
-def _strip_template(rules: TemplateRules, group: pa.Table) -> pa.Table:
-    repeats = group["repeats"].combine_chunks().flatten()
-    group = group.filter(group["repeats"].is_null()).sort_by("content")
-    texts, slots, roles = (group[name].combine_chunks().flatten() for name in ("text", "slot", "role"))
-    offsets, roles = offsets_of(pc.list_value_length(group["text"]).to_numpy()), roles.to_numpy()
-    contents = np.unique(group["content"], return_inverse=True)[1]
-    is_template = np.zeros(len(texts), bool)
-    if group["host"][0].as_py() and len(texts) and (contents[-1] > 0 or len(repeats)):
-        on_host = _pages_on_host(repeats, texts, slots)
-        is_template = _find_template(rules, SpacedWords.of(texts), slots.to_numpy(), roles, offsets, contents, *on_host)
-
-    stays = ~is_template & (roles != FURNITURE)
-    stays &= ~_find_outliers(group, stays & (roles == UNMARKED), offsets)
-    text = pc.binary_join(as_lists(texts.filter(pa.array(stays)), offsets_of(stays)[offsets]), "\n\n")
-    columns = {
-        "text": text,
-        "n_chars": pc.utf8_length(text).cast(pa.int64()),
-        "n_template_blocks": sum_items(is_template, offsets),
-        "n_marked_blocks": sum_items(~stays & ~is_template, offsets),
-    }
-    return pa.table({"page_id": group["page_id"], "url": group["url"], **columns})
-
-
-def _find_outliers(group: pa.Table, is_unique: np.ndarray, page_offsets: np.ndarray) -> np.ndarray:
-    """Which of the unique blocks lie outside their page's main run, as comments and teasers do.
-
-    The run is the innermost container around the title, or else around a typical paragraph, that holds most unique
-    text of the pages that are built alike. Blocks elsewhere in the same slots belong to it too.
+def _with_totals(pages: DataFrame, totals: DataFrame, *key: str) -> DataFrame:
+    return lookup(pages, broadcast_if_small(materialize(totals, "host-totals")), key)
+
+
+def _deal(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Adds each page's `slice`, whether it `has_copies` and `is_counted` for them, and its host's `n_pages`."""
+    copies = parsed.groupBy("host", "content").agg(F.min("order").alias("first"), F.count("*").alias("n_rows"))
+    bulk = F.sum("html_bytes") / rules.slice_bytes
+    hosts = parsed.groupBy("host").agg(
+        F.count_distinct("content").alias("n_pages"),
+        F.ceil(F.greatest(F.count("*") / rules.slice_pages, bulk)).alias("n_slices"),
+        (F.floor(bulk * _BUCKETS_PER_SLICE_BYTES) + 1).alias("n_buckets"),
+    )
+    return _with_totals(_with_totals(parsed, copies.where("n_rows > 1"), "host", "content"), hosts, "host").select(
+        F.xxhash64("host", F.pmod(F.xxhash64("order"), F.col("n_slices"))).alias("slice"),
+        *("page_id", "url", "host", "content", "n_pages", "n_slices", "n_buckets", *Block._fields),
+        F.col("order.row").alias("row"),
+        F.col("first").isNotNull().alias("has_copies"),
+        (F.coalesce("first", "order") == F.col("order")).alias("is_counted"),
+    )
+
+
+def _measure(dealt: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Adds the measures of each block. The slices of a large host first exchange the counts of their runs."""
+    lists = dealt.groupBy("slice").applyInArrow(lambda pages: _list_runs(rules, pages), _RUN_LISTS)
+    repeats = lists.groupBy("host", "bucket").applyInArrow(_add_up_runs, "slice bigint, runs binary, counts binary")
+    fields = ", ".join(f"{name} {kind}" for name, kind in dealt.dtypes)
+    paired = dealt.groupBy("slice").cogroup(repeats.groupBy("slice"))
+    return paired.applyInArrow(lambda pages, found: _measure_slice(rules, pages, found), f"{fields}, {_MEASURES}")
+
+
+def _list_runs(rules: TemplateRules, pages: pa.Table) -> pa.Table:
+    """A slice's runs and their page counts, in a row per bucket of hashes; nothing if the slice is a whole host.
+
+    Copies of a page may lie in other slices too. So its runs are listed apart, under its content in `copied`.
     """
-    columns = {name: group[name].combine_chunks().flatten() for name in Block._fields}
-    slots, depths, shared, ranks = (columns[name].to_numpy() for name in ("slot", "depth", "shared_depth", "rank"))
-    slots, sizes = np.unique(slots, return_inverse=True)[1], pc.binary_length(columns["text"]).to_numpy() * is_unique
-    fitness = (ranks * sizes.sum() + np.bincount(slots, sizes)[slots]) * (is_unique & (ranks > 0))
-    layouts, closeness = np.full(len(slots), -1), np.zeros(len(slots), np.int64)
-    for start, end in pairwise(page_offsets.tolist()):
-        if fitness[start:end].any():
-            anchor = start + fitness[start:end].argmax()
-            before = np.minimum.accumulate(np.r_[depths[anchor] - 1, shared[anchor:start:-1]])
-            after = np.minimum.accumulate(np.r_[depths[anchor] - 1, shared[anchor + 1 : end]])
-            layouts[start:end], closeness[start:end] = slots[anchor], np.r_[before[:0:-1], after]
-
-    is_near = np.ones(len(slots), bool)
-    for layout in np.unique(layouts[layouts >= 0]):
-        alike = layouts == layout
-        held_outside = np.cumsum(np.bincount(closeness[alike], sizes[alike]))
-        is_near[alike] = closeness[alike] >= np.searchsorted(held_outside, held_outside[-1] / 2)
-    places = owners(page_offsets) * len(slots) + slots
-    return is_unique & ~np.isin(places, places[is_near])
-
-
-def _find_template(
-    rules: TemplateRules,
-    words: SpacedWords,
-    slots: np.ndarray,
-    roles: np.ndarray,
-    page_offsets: np.ndarray,
-    contents: np.ndarray,
-    host_pages: np.ndarray,
-    n_host_pages: int,
-) -> np.ndarray:
-    """Whether each block is part of the template. `contents` numbers the distinct pages in rising order."""
-    sizes, pages, n_pages = np.diff(words.offsets), owners(page_offsets), contents[-1] + 1
-    slots = np.unique(slots, return_inverse=True)[1]
-    spread = _spread_of_words(words, slots, pages, contents, rules.run_tokens)
-
-    def is_covered(by_pages: float) -> np.ndarray:
-        return sum_items(spread >= by_pages, words.offsets) >= rules.block_share * sizes
-
-    def is_mostly(chosen: np.ndarray, among: np.ndarray) -> np.ndarray:
-        return (2 * sum_items(sizes * (chosen & among), page_offsets) > sum_items(sizes * among, page_offsets))[pages]
-
-    is_repeated, is_frequent = (is_covered(n) | (host_pages >= n) for n in (2, rules.article_pages))
-    is_everywhere = is_covered(max(2, rules.page_share * n_pages))
-    is_everywhere |= host_pages >= max(2, rules.page_share * n_host_pages)
-    slot_pages = np.bincount(np.unique(slots * n_pages + contents[pages]) // n_pages)
-    once = sizes * (np.diff(contents, prepend=-1) > 0)[pages]
-    is_template_slot = np.bincount(slots, once * is_repeated) >= rules.slot_share * np.bincount(slots, once).clip(min=1)
-    is_rotating = is_repeated & (is_template_slot & (slot_pages >= rules.slot_page_share * n_pages))[slots]
-    is_template = is_everywhere | is_rotating
+    host, n_slices, n_buckets = (pages[name][0].as_py() for name in ("host", "n_slices", "n_buckets"))
+    runs, copied, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+    if host and n_slices > 1:
+        pages = pages.sort_by([("has_copies", "ascending"), ("content", "ascending")])
+        stream = _Stream(pages, rules.run_tokens)
+        starts, runs = stream.hashed_runs()
+        order = np.argsort(runs, stable=True)
+        runs, holders = runs[order], stream.pages[starts[order]]
+        is_new = _changes(runs, holders)
+        runs, copied = runs[is_new], np.where(pages["has_copies"], pages["content"], -1)[holders[is_new]]
+        firsts = np.flatnonzero(_changes(runs, copied))
+        runs, copied, counts = runs[firsts], copied[firsts], np.diff(firsts, append=len(runs)).astype(np.int32)
+    buckets, firsts = np.unique((runs >> 32) * n_buckets >> 32, return_index=True)
+    offsets = np.append(firsts, len(runs))
+    keys = pa.repeat(pages["host"][0], len(buckets)), buckets.view(np.int64), pa.repeat(pages["slice"][0], len(buckets))
+    lists = (pack(values, offsets).cast(pa.binary()) for values in (runs, copied, counts))
+    return pa.table([*keys, *lists], ["host", "bucket", "slice", "runs", "copied", "counts"])
+
+
+def _add_up_runs(lists: pa.Table) -> pa.Table:
+    """For each slice, those of its runs in one bucket that several distinct pages of the host have, and how many."""
+    runs, offsets = unpack(lists["runs"].combine_chunks(), np.uint64)
+    copied = unpack(lists["copied"].combine_chunks(), np.int64)[0]
+    counts = unpack(lists["counts"].combine_chunks(), np.int32)[0] * (copied < 0)
+    of_copies = np.flatnonzero(copied >= 0)
+    of_copies = of_copies[np.lexsort((copied[of_copies], runs[of_copies]))]
+    counts[of_copies] = _changes(runs[of_copies], copied[of_copies])
+    numbers = np.unique(runs, return_inverse=True)[1]
+    totals = np.bincount(numbers, counts).astype(np.int64)[numbers]
+    found = (pack(values[totals > 1], offsets_of(totals > 1)[offsets]).cast(pa.binary()) for values in (runs, totals))
+    return pa.table([lists["slice"], *found], ["slice", "runs", "counts"])
+
+
+def _changes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Whether each pair of values differs from the pair before it."""
+    is_new = np.ones(len(first), bool)
+    is_new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+    return is_new
+
+
+def _measure_slice(rules: TemplateRules, pages: pa.Table, repeats: pa.Table) -> pa.Table:
+    pages = pages.sort_by("content")
+    host, n_slices, n_pages = (pages[name][0].as_py() for name in ("host", "n_slices", "n_pages"))
+    stream = _Stream(pages, rules.run_tokens)
+    starting = np.zeros(len(stream.tokens), np.int64)
+    if len(repeats):
+        starts, runs = stream.hashed_runs()
+        found = pc.index_in(runs, pa.array(unpack(repeats["runs"].combine_chunks(), np.uint64)[0]))
+        counts = pa.array(unpack(repeats["counts"].combine_chunks(), np.int64)[0])
+        starting[starts] = counts.take(found).fill_null(0).to_numpy()
+    elif host and n_slices == 1 and n_pages > 1:
+        starting = pages_with_run(stream.tokens, pages["content"].to_numpy()[stream.pages], rules.run_tokens)
+
+    spread, offsets = stream.spread_of_words(starting), stream.words.offsets
+    sizes = np.diff(offsets).astype(np.int32)
+    limits = {"is_repeated": 2, "is_frequent": rules.article_pages, "is_everywhere": max(2, rules.page_share * n_pages)}
+    measures = {"n_words": sizes, "n_bytes": pc.binary_length(stream.texts).cast(pa.int32())}
+    measures |= {name: sum_items(spread >= n, offsets) >= rules.block_share * sizes for name, n in limits.items()}
+    for name, values in measures.items():
+        pages = pages.append_column(name, as_lists(values, stream.page_offsets))
+    return pages
+
+
+class _Stream:
+    """Pages laid end to end as `tokens`, with the number of each token's page in `pages`.
+
+    A block is its slot, its words, and as many end marks as make it a whole run. Each page ends in a token of its own.
+    """
+
+    def __init__(self, pages: pa.Table, run_tokens: int):
+        self.texts = pages["text"].combine_chunks().flatten()
+        self.page_offsets = offsets_of(pc.list_value_length(pages["text"]).to_numpy())
+        self.words = words = SpacedWords.of(self.texts)
+        self._run_tokens = run_tokens
+        self._slots, slots = np.unique(pages["slot"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+        sizes, holders = np.diff(words.offsets), owners(self.page_offsets)
+        ends_page = np.diff(holders, append=-1) != 0
+        bounds = offsets_of(np.maximum(sizes + 2, run_tokens) + ends_page)
+        self._places = np.arange(len(words.codes)) + np.repeat(bounds[:-1] + 1 - words.offsets[:-1], sizes)
+        end_mark = len(words.distinct)
+        self.tokens = np.full(bounds[-1], end_mark)
+        self.tokens[self._places] = words.codes
+        self.tokens[bounds[:-1]] = end_mark + 1 + slots
+        self.tokens[bounds[1:][ends_page] - 1] = end_mark + 1 + len(self._slots) + holders[ends_page]
+        self.pages = np.repeat(holders, np.diff(bounds))
+
+    def hashed_runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The starts of the runs that stop short of their page's last token, and hashes that all slices agree on."""
+        spellings = objects(self.words.distinct.cast(pa.large_binary()))
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        values = np.concatenate([words, np.ones(1, np.uint64), scramble(self._slots.view(np.uint64))])
+        values, length = values.take(self.tokens, mode="clip"), self._run_tokens
+        starts = np.flatnonzero(self.pages[:-length] == self.pages[length:])
+        hashes = np.zeros(max(len(values) - length, 0), np.uint64)
+        for shift in range(length):
+            hashes *= 0x9E3779B97F4A7C15
+            hashes += values[shift : shift + len(hashes)]
+        return starts, scramble(hashes[starts])
+
+    def spread_of_words(self, starting: np.ndarray) -> np.ndarray:
+        """For each word, the most pages that share a run through it, given those of the run at each position."""
+        covering = starting.copy()
+        for shift in range(1, self._run_tokens):
+            np.maximum(covering[shift:], starting[:-shift], out=covering[shift:])
+        return covering[self._places]
+
+
+def _template_slots(measured: DataFrame, rules: TemplateRules) -> DataFrame:
+    """For each host, the `template_slots`: those that many of its pages have, and that hold mostly repeated text."""
+    block = F.inline(F.arrays_zip("slot", "n_words", "is_repeated"))
+    blocks = measured.where("host != '' AND n_pages > 1").select("host", "n_pages", "content", "is_counted", block)
+    once = F.col("n_words") * F.col("is_counted").cast("int")
+    slots = blocks.groupBy("host", "n_pages", "slot").agg(
+        F.count_distinct("content").alias("slot_pages"),
+        F.sum(once * F.col("is_repeated").cast("int")).alias("repeated"),
+        F.greatest(F.sum(once), F.lit(1)).alias("total"),
+    )
+    common = slots.where(F.col("slot_pages") >= rules.slot_page_share * F.col("n_pages"))
+    chosen = common.where(F.col("repeated") >= rules.slot_share * F.col("total"))
+    return chosen.groupBy("host").agg(F.collect_list("slot").alias("template_slots"))
+
+
+def _flat(pages: pa.StructArray, *names: str) -> list[np.ndarray]:
+    return [pages.field(name).flatten().to_numpy(zero_copy_only=False) for name in names]
+
+
+def _find_template(roles: pa.Array, pages: pa.StructArray) -> list:
+    """Whether each block is part of the template, and its size if it is neither that nor marked."""
+    offsets, roles = offsets_of(pc.list_value_length(roles).to_numpy()), roles.flatten().to_numpy()
+    n_words, n_bytes, in_template_slot = _flat(pages, "n_words", "n_bytes", "in_template_slot")
+    is_repeated, is_frequent, is_everywhere = _flat(pages, "is_repeated", "is_frequent", "is_everywhere")
+    is_template, holders = is_everywhere | is_repeated & in_template_slot, owners(offsets)
 
     # An article that would mostly go is a republished one.
-    is_template &= (roles != ARTICLE) | is_frequent & ~is_mostly(is_template, roles == ARTICLE)
-    keeps_text = sum_items(~is_template & (roles != FURNITURE), page_offsets) > 0
-    return is_template & (keeps_text[pages] | (roles == FURNITURE) | is_everywhere & (max(n_pages, n_host_pages) > 2))
+    in_article = n_words * (roles == ARTICLE)
+    is_republished = 2 * sum_items(in_article * is_template, offsets) > sum_items(in_article, offsets)
+    is_template &= (roles != ARTICLE) | is_frequent & ~is_republished[holders]
+    keeps_text = sum_items(~is_template & (roles != FURNITURE), offsets) > 0
+    has_many = pages.field("n_pages").to_numpy() > 2
+    is_template &= keeps_text[holders] | (roles == FURNITURE) | is_everywhere & has_many[holders]
+    return [as_lists(is_template, offsets), as_lists(n_bytes * (~is_template & (roles == UNMARKED)), offsets)]
 
 
-def _spread_of_words(
-    words: SpacedWords, slots: np.ndarray, pages: np.ndarray, contents: np.ndarray, run_tokens: int
-) -> np.ndarray:
-    """For each word, the most distinct pages that share a run through it.
+def _place_blocks(judged: DataFrame) -> DataFrame:
+    """The pages that have an anchor: a unique title, or else paragraph, in the slot with most unique text on the host.
 
-    A block is its slot, its words, and as many end marks as make it a whole run. Each page ends in a token of its own.
+    The `layout` is the slot of the anchor, and a block's `closeness` the depth of the container that has both.
+    """
+    outlines = judged.select("row", "host", "is_counted", "slot", "depth", "shared_depth", "rank", "unique_bytes")
+    outlines = materialize(outlines.where(F.array_max("unique_bytes") > 0), "page-outlines")
+    block = F.posexplode(F.arrays_zip("slot", "rank", "unique_bytes")).alias("place", "block")
+    blocks = outlines.select("row", "host", "is_counted", block).select("*", "block.*").where("unique_bytes > 0")
+    slots = blocks.where("is_counted").groupBy("host", "slot").agg(F.sum("unique_bytes").alias("slot_bytes"))
+    anchor = F.max_by("place", F.struct("rank", "slot_bytes", -F.col("place"))).alias("anchor")
+    anchors = lookup(blocks.where("rank > 0"), slots, ["host", "slot"]).groupBy("row").agg(anchor)
+    closeness = computed(_closeness, "closeness array<int>", F.col("depth"), F.col("shared_depth"), F.col("anchor"))
+    placed = with_fields(outlines.join(anchors, "row"), closeness).withColumn("layout", F.get("slot", "anchor"))
+    return materialize(placed.select("row", "host", "is_counted", "layout", "closeness", "unique_bytes"), "layouts")
+
+
+def _closeness(depths: pa.Array, shared: pa.Array, anchors: pa.Array) -> list:
+    offsets = offsets_of(pc.list_value_length(depths).to_numpy())
+    depths, shared = depths.flatten().to_numpy(), shared.flatten().to_numpy()
+    closeness = np.zeros(len(depths), np.int32)
+    for (start, end), anchor in zip(pairwise(offsets.tolist()), offsets[:-1] + anchors.to_numpy(), strict=True):
+        before = np.minimum.accumulate(np.r_[depths[anchor] - 1, shared[anchor:start:-1]])
+        after = np.minimum.accumulate(np.r_[depths[anchor] - 1, shared[anchor + 1 : end]])
+        closeness[start:end] = np.r_[before[:0:-1], after]
+    return [as_lists(closeness, offsets)]
+
+
+def _main_run_depths(outlines: DataFrame) -> DataFrame:
+    """For each host and layout, the `main_depth` of the innermost container that holds most of its unique text."""
+    block = F.inline(F.arrays_zip("closeness", "unique_bytes"))
+    blocks = outlines.where("is_counted").select("host", "layout", block)
+    rings = blocks.groupBy("host", "layout", "closeness").agg(F.sum("unique_bytes").alias("size"))
+    alike = Window.partitionBy("host", "layout")
+    is_half = 2 * F.sum("size").over(alike.orderBy("closeness")) >= F.sum("size").over(alike)
+    inner = rings.withColumn("is_half", is_half).where("is_half")
+    return inner.groupBy("host", "layout").agg(F.min("closeness").alias("main_depth"))
+
+
+def _strip(roles: pa.Array, pages: pa.StructArray) -> list:
+    """Drops the template, the furniture, and unique blocks outside the main run, such as comments and teasers.
+
+    Blocks elsewhere in the slots of the run belong to it too.
     """
-    sizes, ends_page = np.diff(words.offsets), np.diff(pages, append=-1) != 0
-    bounds = offsets_of(np.maximum(sizes + 2, run_tokens) + ends_page)
-    places = np.arange(len(words.codes)) + np.repeat(bounds[:-1] + 1 - words.offsets[:-1], sizes)
-    end_mark = len(words.distinct)
-    tokens = np.full(bounds[-1], end_mark)
-    tokens[places] = words.codes
-    tokens[bounds[:-1]] = end_mark + 1 + slots
-    tokens[bounds[1:][ends_page] - 1] = end_mark + 1 + len(slots) + pages[ends_page]
-
-    starting = pages_with_run(tokens, np.repeat(contents[pages], np.diff(bounds)), run_tokens)
-    covering = starting.copy()
-    for shift in range(1, run_tokens):
-        np.maximum(covering[shift:], starting[:-shift], out=covering[shift:])
-    return covering[places]
+    offsets, roles = offsets_of(pc.list_value_length(roles).to_numpy()), roles.flatten().to_numpy()
+    slots, is_template, is_near = _flat(pages, "slot", "is_template", "is_near")
+    places = owners(offsets) * len(slots) + np.unique(slots, return_inverse=True)[1]
+    stays = ~is_template & ((roles == ARTICLE) | (roles == UNMARKED) & np.isin(places, places[is_near]))
+    kept = pages.field("text").flatten().filter(pa.array(stays))
+    text = pc.binary_join(as_lists(kept, offsets_of(stays)[offsets]), "\n\n")
+    n_chars = pc.utf8_length(text).cast(pa.int64())
+    return [text, n_chars, sum_items(is_template, offsets), sum_items(~stays & ~is_template, offsets)]

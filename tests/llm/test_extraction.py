@@ -64,6 +64,26 @@ def test_blocks_that_repeat_only_across_slices_are_found_at_every_slice_size(spa
     assert texts_of(spark, pages + copies + others, slice_pages=slice_pages) == list(enumerate(expected))
 
 
+@pytest.mark.parametrize("slices", [{}, {"slice_pages": 4, "slice_bytes": 20_000}])
+def test_repeats_in_parts_of_blocks_are_counted_over_the_whole_host(spark, slices):
+    def page(n):
+        return f'<div><p>{prose(n, 40)}</p><div class="zz">{prose(f"advert {n % 40}", 30)} {n}</div></div>'
+
+    pages = [(n, "http://a.example", page(n)) for n in range(120)]
+    assert texts_of(spark, pages, **slices) == [(n, prose(n, 40)) for n in range(120)]
+
+
+def test_the_main_run_is_chosen_over_the_whole_host(spark):
+    """On its own, the first page would be taken for its long comment."""
+
+    def page(n):
+        comment = prose(f"comment {n}", 5 if n else 100)
+        return f'<div class="c"><p>{prose(n, 40)}</div><div class="k"><p>{comment}</div>' if n < 12 else None
+
+    pages = [(n, "http://a.example", page(n)) for n in range(20)]
+    assert texts_of(spark, pages, slice_pages=1) == [(n, prose(n, 40) if n < 12 else "") for n in range(20)]
+
+
 @pytest.mark.parametrize(("heading", "last_url"), [("h1", None), ("h3", "http://a.example")])
 def test_unmarked_teasers_and_comments_lie_outside_the_main_run(spark, heading, last_url):
     def page(n, title, first, item, last):
