@@ -84,6 +84,12 @@ def test_the_main_run_is_chosen_over_the_whole_host(spark):
     assert texts_of(spark, pages, slice_pages=1) == [(n, prose(n, 40) if n < 12 else "") for n in range(20)]
 
 
+def test_copies_of_one_page_do_not_turn_a_quote_into_template(spark):
+    articles = [[prose(n, 60), *[prose("quoted", 20)] * (n < 40)] for n in range(80)] + [[prose("copied", 60)]] * 800
+    pages = [(n, "http://a.example", f"<article><p>{'<p>'.join(texts)}</article>") for n, texts in enumerate(articles)]
+    assert texts_of(spark, pages, slice_pages=16) == list(enumerate(map("\n\n".join, articles)))
+
+
 @pytest.mark.parametrize(("heading", "last_url"), [("h1", None), ("h3", "http://a.example")])
 def test_unmarked_teasers_and_comments_lie_outside_the_main_run(spark, heading, last_url):
     def page(n, title, first, item, last):
