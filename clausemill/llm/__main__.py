@@ -15,8 +15,11 @@ from clausemill.sources.tables import check_apart, table_path, write_table
 JOBS = {
     job.__name__: job
     for job in (
+        jobs.conversation_trie,
         jobs.document_languages,
+        jobs.document_manifest,
         jobs.document_quality,
+        jobs.nearest_vectors,
         jobs.packed_sequences,
         jobs.page_texts,
         jobs.shuffled_shards,
@@ -36,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="job")
-    parser.add_argument("data_dir", help="folder of the tables documents, labels and pages")
+    parser.add_argument("data_dir", help="folder of the input tables, such as documents.parquet")
     parser.add_argument("--save", help="table to write the job's result to, instead of showing its first rows")
     args = parser.parse_args(argv)
     spark = get_session()

@@ -1,4 +1,4 @@
-"""The operators as jobs on the tables `documents`, `labels` and `pages` in a folder."""
+"""The operators as jobs on a folder's tables `documents`, `labels`, `pages`, `embeddings` and `conversations`."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from clausemill.llm.bpe import decode, encode
 from clausemill.llm.extraction import extract_main_text
 from clausemill.llm.language import identify_languages, train_language_model
+from clausemill.llm.manifest import build_manifest
 from clausemill.llm.packing import pack_documents
+from clausemill.llm.prefix_trie import build_prefix_trie
 from clausemill.llm.quality import check_quality
+from clausemill.llm.search import build_index, quantized
 from clausemill.llm.sharding import shuffle_into_shards
 from clausemill.llm.similarity import similarity_components
 from clausemill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
@@ -107,5 +110,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(spread(read_input(spark, data_dir, "pages")))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """The highest inner products of every 50th embedding with all others, exact at a resolution of 1/256."""
+    vectors = read_input(spark, data_dir, "embeddings").select("vec_id", quantized("embedding").alias("embedding"))
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's digest, with the proof that it belongs to the Merkle tree of the whole table."""
+    return build_manifest(read_input(spark, data_dir, "documents")).proofs()
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with what storing the shared turns once would save."""
+    return build_prefix_trie(read_input(spark, data_dir, "conversations")).with_end_digests()
+
+
 def _is_in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

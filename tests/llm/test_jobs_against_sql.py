@@ -15,7 +15,7 @@ STATEMENTS = sorted(Path(jobs.__file__).with_name("sql").glob("*.sql"))
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda file: file.stem)
 def test_job_gives_the_stated_result(spark, sample_dir, statement):
     database = duckdb.connect()
-    for name in ("documents", "pages"):
+    for name in ("documents", "embeddings", "pages"):
         database.read_parquet(table_path(sample_dir, name)).create_view(name)
     expected = database.sql(statement.read_text()).to_arrow_table()
     assert_same_table(getattr(jobs, statement.stem)(spark, sample_dir).toArrow(), expected)
