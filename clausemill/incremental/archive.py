@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from clausemill.functions.identifiers import FILE_KEY
 from clausemill.operators.downloads import newer_versions
-from clausemill.sources.stored_table import StoredTable, keep_latest, keep_latest_in_place
+from clausemill.sources.stored_table import StoredTable
 from clausemill.sources.tables import SCHEMAS
 
 
 class StoredArchive:
     """The attachments, each with the `fetch_id` that supplied it (null for the original) and its `content_md5`.
 
-    Merging reads only those small columns of the archive and writes only the files that win. Reading the content
-    never shuffles it, so the archive is not rewritten unless `table.compact()` is called to win back space.
+    Merging settles from those small columns which fetches win, and rewrites only the buckets of their filings. The
+    more `n_buckets` an archive is loaded with, the less a small feed rewrites. Reading is a plain scan.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None):
         schema = f"{SCHEMAS['attachments']}, fetch_id bigint, content_md5 string"
-        self.table = StoredTable(spark, path, schema, keep_latest_in_place(*FILE_KEY), compact_after=None)
-        self._versions = StoredTable(spark, path, schema.replace(" content binary,", ""), keep_latest(*FILE_KEY))
+        filing = F.xxhash64("folder_cik", "filing_id")
+        self.table = StoredTable(spark, path, schema, FILE_KEY, filing, n_buckets, large_rows=True)
 
     def read(self) -> DataFrame:
         """The current version of every file."""
@@ -37,13 +37,13 @@ class StoredArchive:
         Returns one row per file of the merged archive, saying whether it was 'inserted', 'updated' or is
         'unchanged'.
         """
-        before = self._versions.read()
+        before = self.read()
         self.table.apply(_with_digest(newer_versions(redownloads, before)))
         old = before.select(*FILE_KEY, F.struct("content_md5").alias("old"))
         action = """CASE WHEN old IS NULL THEN 'inserted'
                          WHEN old.content_md5 <=> content_md5 THEN 'unchanged'
                          ELSE 'updated' END AS action"""
-        compared = self._versions.read().join(old, list(FILE_KEY), "left")
+        compared = self.read().join(old, list(FILE_KEY), "left")
         return compared.selectExpr(*FILE_KEY, "fetched_at", "content_md5", action)
 
 

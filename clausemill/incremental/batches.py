@@ -49,7 +49,7 @@ class BatchedRun:
         self._output = output
         self._rules = rules
         self._n_batches = n_batches
-        self.finished = StoredTable(files.sparkSession, f"{output}/finished", "folder_cik string")
+        self.finished = StoredTable(files.sparkSession, f"{output}/finished", "folder_cik string", n_buckets=1)
 
     def run(self) -> DataFrame:
         """Works off all unfinished firms and returns the dataset."""

@@ -13,7 +13,7 @@ from clausemill.operators.firms import attach_names
 from clausemill.operators.relational import lookup
 from clausemill.operators.sentences import explode_findings, with_findings
 from clausemill.rules import DEFAULT_RULES, Rules
-from clausemill.sources.stored_table import DELETED, StoredTable, keep_latest
+from clausemill.sources.stored_table import DELETED, StoredTable
 from clausemill.sources.workspace import materialize
 
 _FINDINGS = {
@@ -36,8 +36,8 @@ class StoredDataset:
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
         schema = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
-        self.rows = StoredTable(spark, f"{path}/dataset", DATASET_SCHEMA, keep_latest(*DATASET_KEY))
-        self.findings = StoredTable(spark, f"{path}/findings", schema, keep_latest(*FILE_KEY))
+        self.rows = StoredTable(spark, f"{path}/dataset", DATASET_SCHEMA, DATASET_KEY, F.xxhash64("firm_id"))
+        self.findings = StoredTable(spark, f"{path}/findings", schema, FILE_KEY, F.xxhash64("folder_cik"))
         self._rules = rules
 
     def read(self) -> DataFrame:

@@ -15,7 +15,7 @@ class StoredNames:
     """One name per unpadded company key, with its `name_source`: 'map' or 'header'."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, "cik string, company_name string, name_source string")
+        self.table = StoredTable(spark, path, "cik string, company_name string, name_source string", ["cik"])
 
     def read(self) -> DataFrame:
         """The current lookup."""

@@ -5,6 +5,9 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# These publish a file only once it is complete, and cannot rename in one step.
+_OBJECT_STORES = ("gs", "s3", "s3a")
+
 
 class SparkPath:
     """A path that is resolved with the session's Hadoop configuration."""
@@ -56,6 +59,21 @@ class SparkPath:
         finally:
             stream.close()
 
+    def replace_text(self, text: str) -> None:
+        """Like `write_text`, but readers, and a run after a stop, find either all of the old text or all of the new."""
+        scheme, draft = self.uri().partition(":")[0], SparkPath(self._spark, f"{self.uri()}.draft")
+        if scheme in _OBJECT_STORES:
+            self.write_text(text)
+            return
+        draft.write_text(text)
+        if scheme != "file":
+            options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(draft._path, self._path, options)
+        elif not self._writing_files().rename(draft._path, self._path):
+            raise OSError(f"{self.uri()} could not be replaced")
+
     def copy_to(self, target: SparkPath) -> None:
         """Copies this file to the target, creating its folder."""
         settings = self._spark._jsc.hadoopConfiguration()

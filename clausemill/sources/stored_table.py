@@ -1,90 +1,69 @@
-"""A Parquet table that takes atomic appends, upserts and deletes without being rewritten.
+"""Partitioned Parquet tables that are kept current, and that a stop never leaves half changed.
 
-Each change is written to a folder of its own and counts from the moment an empty marker file names it.
-A run that stops before the marker leaves the table as it was, and a reader keeps the state it started
-with. A change costs only its own size: reading merges the last snapshot with the changes since, and after
-`compact_after` changes, unless that is None, they are folded into a new snapshot.
-
-There must be one writer at a time. Nothing is ever deleted; `unused_folders` tells what may be.
+New rows are written to a partition of their own, and count from the moment that the table's one marker file names
+it. So a reader keeps the state that it started with. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clausemill.operators.relational import broadcast_if_small, first_per_key
 from clausemill.sources.filesystem import SparkPath
-from clausemill.sources.tables import constant_table
+from clausemill.sources.tables import constant_table, write_table
 from clausemill.sources.workspace import materialize_measuring
 
 DELETED = "is_deleted"
-_COMMIT_NO = "commit_no"
-_MARKERS_PER_FOLDER = 256
-
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def keep_all(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """The merge rule of a table that is only appended to."""
-    return snapshot.unionByName(changes.select(*snapshot.columns))
-
-
-def keep_latest(*key: str) -> Merge:
-    """The merge rule of a keyed table: the last commit wins, and a row with `is_deleted` removes its key."""
 
-    def merge(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        # A key has at most one row per commit, so these windows are no larger than `compact_after`.
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_COMMIT_NO)))
-        latest = changes.withColumn("age", age).where(f"age = 1 AND {DELETED} IS NOT TRUE")
-        return keep_all(snapshot.join(changes, list(key), "left_anti"), latest)
-
-    return merge
 
+class _MarkedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._path, self._schema = spark, path, schema
+        self._columns = StructType.fromDDL(schema).names
+        self._marker = SparkPath(spark, f"{path}/_current")
+        if SparkPath(spark, f"{path}/commits").exists():
+            raise FileExistsError(f"{path} has the layout of an earlier release; build the table again in a new folder")
 
-def keep_latest_in_place(*key: str, slice_rows: int = 1_000_000) -> Merge:
-    """Like `keep_latest`, for rows so large that they must never be shuffled.
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self._marker.exists()
 
-    The keys alone tell at which places in which files the superseded rows lie. The files are then read in slices,
-    each once, with so many slices that each has about `slice_rows` places, of 16 bytes, to broadcast and leave out.
-    """
+    def _state(self) -> dict[str, Any]:
+        return json.loads(self._marker.read_text()) if self.exists() else {}
 
-    def merge(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        place = {"file": F.xxhash64("_metadata.file_name"), "row": F.col("_metadata.row_index")}
-        rows = changes.withColumns(place)
-        if not snapshot.isLocal():
-            rows = rows.unionByName(snapshot.withColumns({**place, _COMMIT_NO: F.lit(0), DELETED: F.lit(False)}))
-        compared = rows.join(changes.groupBy(*key).agg(F.max(_COMMIT_NO).alias("last_commit")), list(key))
-        superseded = compared.where(f"{_COMMIT_NO} < last_commit OR {DELETED}").select(*place)
-        superseded, n_superseded = materialize_measuring(superseded, F.count("*"), "superseded")
-        n_slices = n_superseded // slice_rows + 1
-        slices = (F.pmod("file", n_slices) == number for number in range(n_slices))
-        kept = (rows.where(part).join(F.broadcast(superseded.where(part)), [*place], "left_anti") for part in slices)
-        return reduce(DataFrame.union, kept)
 
-    return merge
+class BatchTable(_MarkedTable):
+    """A table that only grows, by numbered batches in `<path>/batch=<n>`. Nothing is ever rewritten."""
 
+    def read(self) -> DataFrame:
+        """The rows of all committed batches."""
+        if not (state := self._state()):
+            return constant_table(self._spark, [], self._schema)
+        batches = self._spark.read.schema(f"{self._schema}, batch bigint").parquet(self._path)
+        return batches.where(F.col("batch") <= state["batch"]).drop("batch")
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    attempt: str
-    label: str
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Commits the rows under a rising number. A number that was committed before adds nothing."""
+        if batch > self._state().get("batch", -1):
+            write_table(rows.select(*self._columns), f"{self._path}/batch={batch}")
+            self._marker.replace_text(json.dumps({"batch": batch}))
 
-    @property
-    def name(self) -> str:
-        return "-".join(self)
 
+class StoredTable(_MarkedTable):
+    """A table with a row per `key`, in `<path>/version=<v>/bucket=<b>`. A change rewrites the buckets that it touches.
 
-class StoredTable:
-    """A table under `path` with a declared schema and a rule for merging changes into it.
+    A row's `bucket` is a whole number that follows from its key, by default a hash of all of it, modulo `n_buckets`.
+    That is fixed when the table is first written or replaced, by default at one per core. Without a key, changes only
+    add rows. With `large_rows`, a change of few keys copies the rows that stay without shuffling them.
 
-    With a `bucket`, a whole number that is never null, each commit has a folder per bucket, to be read separately.
+    Superseded buckets are never deleted; `unused_folders` tells which may be.
     """
 
     def __init__(
@@ -92,96 +71,81 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Merge = keep_all,
-        compact_after: int | None = 32,
+        key: Sequence[str] = (),
         bucket: Column | None = None,
+        n_buckets: int | None = None,
+        large_rows: bool = False,
     ):
-        self._spark = spark
-        self._path = path
-        self._schema = schema
-        self._columns = StructType.fromDDL(schema).names
-        self._merge = merge
-        self._compact_after = compact_after
-        self._bucket = bucket
-
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._live_commits(last=1))
+        super().__init__(spark, path, schema)
+        self._key = list(key)
+        self._bucket = F.xxhash64(*(key or self._columns)) if bucket is None else bucket
+        self._n_buckets = n_buckets or spark.sparkContext.defaultParallelism
+        self._large_rows = large_rows
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those of some buckets. Later commits do not affect the returned DataFrame."""
-        commits = self._live_commits()
-        snapshot = self._scan([commit for commit in commits if commit.kind == "snapshot"], self._schema, buckets)
-        changes = [commit for commit in commits if commit.kind == "change"]
-        if not changes:
-            return snapshot
-        change_schema = f"{self._schema}, {_COMMIT_NO} bigint, {DELETED} boolean"
-        return self._merge(snapshot, self._scan(changes, change_schema, buckets)).select(*self._columns)
+        if not (versions := self._state().get("versions")):
+            return constant_table(self._spark, [], self._schema)
+        reader = self._spark.read.schema(f"{self._schema}, version string, bucket int").option("basePath", self._path)
+        rows = reader.parquet(*(f"{self._path}/version={version}" for version in set(versions)))
+        rows = rows.where(F.col("version") == F.get(F.split(F.lit(",".join(versions)), ","), "bucket"))
+        return (rows if buckets is None else rows.where(F.col("bucket").isin(*buckets))).select(*self._columns)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Makes the rows the whole content of the table."""
-        self._commit(rows.select(*self._columns), "snapshot", label, self._live_commits(last=1))
+        self._commit(self._dealt(rows, self._n_buckets), [None] * self._n_buckets, label)
 
-    def apply(self, changes: DataFrame, label: str = "") -> None:
-        """Merges the rows into the table. No rows, or the label of the last commit again, commit nothing."""
-        commits = self._live_commits(last=self._compact_after or 1)
-        if label and commits and commits[-1].label == label:
-            return
-        flags = [DELETED] if DELETED in changes.columns else []
-        if not self._commit(changes.select(*self._columns, *flags), "change", label, commits):
-            return
-        if self._compact_after and sum(commit.kind == "change" for commit in commits) + 1 >= self._compact_after:
-            self.compact()
+    def apply(self, changes: DataFrame, label: str = "", lowest: Column | None = None) -> None:
+        """Upserts changes with distinct keys; one with `is_deleted` removes its key.
 
-    def compact(self) -> None:
-        """Folds all changes into a new snapshot, so that reading no longer has to merge them."""
-        self.replace(self.read(), self.last_label())
+        Given `lowest`, the row with the lower value of it wins, and otherwise the new one. No rows, or the label of
+        the last commit again, commit nothing.
+        """
+        if label and label == self.last_label():
+            return
+        versions = self._state().get("versions") or [None] * self._n_buckets
+        is_deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        changes = changes.select(*self._columns, is_deleted.alias(DELETED))
+        changes, touched = materialize_measuring(changes, F.collect_set(self._bucket_of(len(versions))), "changes")
+        if touched:
+            merged = self._merged(self.read(touched), changes, lowest, len(versions))
+            for bucket in touched:
+                versions[bucket] = None
+            self._commit(merged, versions, label)
 
     def last_label(self) -> str:
         """The label of the last commit; '' if it has none or there is no commit."""
-        commits = self._live_commits(last=1)
-        return commits[-1].label if commits else ""
+        return self._state().get("label", "")
 
     def unused_folders(self) -> list[str]:
-        """The folders of superseded snapshots and unfinished commits, for a retention job to remove."""
-        live = {commit.name for commit in self._live_commits()}
-        stored = SparkPath(self._spark, f"{self._path}/data").names()
-        return [f"{self._path}/data/{name}" for name in stored if name not in live]
-
-    def _live_commits(self, last: int | None = None) -> list[_Commit]:
-        """The last snapshot and the changes since, or the `last` so many of them, oldest first.
-
-        Older folders of markers are not listed, so writing to a table that is never compacted does not slow down.
-        """
-        commits = []
-        for name in reversed(SparkPath(self._spark, f"{self._path}/commits").names("{[0-9],from_}*")):
-            is_folder = name.startswith("from_")
-            markers = SparkPath(self._spark, f"{self._path}/commits/{name}").names("[0-9]*") if is_folder else [name]
-            for marker in reversed(markers):
-                commits.append(_Commit(*marker.split("-", 3)))
-                if commits[-1].kind == "snapshot" or len(commits) == last:
-                    return commits[::-1]
-        return commits[::-1]
-
-    def _commit(self, rows: DataFrame, kind: str, label: str, earlier: Sequence[_Commit]) -> bool:
-        """Writes the rows and, unless they are an empty change, their marker. Returns whether it did."""
-        number = int(earlier[-1].number) + 1 if earlier else 1
-        commit, totals = _Commit(f"{number:010d}", kind, uuid.uuid4().hex[:12], label), Observation()
-        rows, folders = rows.withColumn(_COMMIT_NO, F.lit(number).cast("bigint")), None
-        if self._bucket is not None:
-            rows, folders = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket"), "bucket"
-        rows.observe(totals, F.count("*").alias("n")).write.parquet(f"{self._path}/data/{commit.name}", None, folders)
-        if kind == "change" and totals.get["n"] == 0:
-            return False
-        first = number - number % _MARKERS_PER_FOLDER
-        SparkPath(self._spark, f"{self._path}/commits/from_{first:010d}/{commit.name}").write_text("")
-        return True
-
-    def _scan(self, commits: Sequence[_Commit], schema: str, buckets: Collection[int] | None) -> DataFrame:
-        folders = [f"{self._path}/data/{commit.name}" for commit in commits]
-        if buckets is not None:
-            pattern = f"bucket={{{','.join(map(str, buckets))}}}"
-            folders = [f"{path}/{name}" for path in folders for name in SparkPath(self._spark, path).names(pattern)]
-        if not folders:
-            return constant_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        """The folders of superseded buckets and unfinished commits, for a retention job to remove."""
+        live = {f"version={version}/bucket={n}" for n, version in enumerate(self._state().get("versions", ()))}
+        versions = SparkPath(self._spark, self._path).names("version=*")
+        stored = (f"{v}/{name}" for v in versions for name in SparkPath(self._spark, f"{self._path}/{v}").names("b*"))
+        return [f"{self._path}/{folder}" for folder in stored if folder not in live]
+
+    def _merged(self, old: DataFrame, changes: DataFrame, lowest: Column | None, n_buckets: int) -> DataFrame:
+        new = changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+        if not self._key:
+            return self._dealt(old.union(new), n_buckets)
+        keys = changes.select(*self._key)
+        measured = broadcast_if_small(keys)
+        if lowest is not None:
+            new = first_per_key(new.unionByName(old.join(measured, self._key, "left_semi")), self._key, lowest)
+        staying = old.join(measured, self._key, "left_anti")
+        if self._large_rows and measured is not keys:
+            return self._dealt(new, n_buckets).unionByName(staying.select("*", self._bucket_of(n_buckets)))
+        return self._dealt(staying.unionByName(new), n_buckets)
+
+    def _bucket_of(self, n_buckets: int) -> Column:
+        return F.pmod(self._bucket, n_buckets).alias("bucket")
+
+    def _dealt(self, rows: DataFrame, n_buckets: int) -> DataFrame:
+        """Gathers each bucket into few files. Spark splits a large one among several tasks."""
+        return rows.select(*self._columns, self._bucket_of(n_buckets)).hint("rebalance", "bucket")
+
+    def _commit(self, rows: DataFrame, versions: Sequence[str | None], label: str) -> None:
+        """Writes the rows as the new version of each bucket that has none."""
+        new = uuid.uuid4().hex[:12]
+        rows.write.partitionBy("bucket").parquet(f"{self._path}/version={new}")
+        self._marker.replace_text(json.dumps({"label": label, "versions": [version or new for version in versions]}))

@@ -16,7 +16,7 @@ from clausemill.operators.sentences import with_findings
 from clausemill.operators.submissions import with_header
 from clausemill.operators.timeline import count_nearby
 from clausemill.rules import DEFAULT_RULES, Rules
-from clausemill.sources.stored_table import StoredTable, keep_latest
+from clausemill.sources.stored_table import StoredTable
 from clausemill.streaming.base import StreamJob
 
 
@@ -33,7 +33,8 @@ class DownloadProgress(StreamJob):
             f"{output}/hours",
             "hour_start timestamp, n_files bigint, n_bytes bigint, n_failed bigint, n_loan_exhibits bigint, "
             "n_sentences bigint",
-            keep_latest("hour_start"),
+            ["hour_start"],
+            n_buckets=1,
         )
         self._rules = rules
 
@@ -73,7 +74,7 @@ class RefetchedFiles(StreamJob):
             f"{output}/versions",
             "folder_cik string, filing_id string, file_name string, n_fetches bigint, n_failed bigint, "
             "fetch_id bigint, fetched_at timestamp, content_md5 string",
-            keep_latest(*FILE_KEY),
+            FILE_KEY,
         )
 
     def read(self) -> DataFrame:
@@ -96,7 +97,7 @@ class FilingCompleteness(StreamJob):
     A file counts if it was fetched within `tolerance` of its envelope. Either may arrive first and any time
     later, so instead of a stream-stream join, whose state could never be dropped, each batch logs its
     arrivals and recounts just the filings that they touch. The log is divided by the year in the accession
-    number, as downloads are, so a batch reads only the years of its own filings.
+    number, as downloads are, so a batch reads and rewrites only the years of its own filings.
     """
 
     inputs = ("envelopes", "attachments")
@@ -104,18 +105,19 @@ class FilingCompleteness(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, tolerance: timedelta = timedelta(hours=24)):
         super().__init__(spark, output)
-        self._year = F.coalesce(F.substring("accession", 12, 2).try_cast("int"), F.lit(0))
+        self._year = F.coalesce(F.abs(F.substring("accession", 12, 2).try_cast("int")), F.lit(0))
         self.arrivals = StoredTable(
             spark,
             f"{output}/arrivals",
             "folder_cik string, accession string, fetched_at timestamp, path string, n_declared int, batch_id bigint",
             bucket=self._year,
+            n_buckets=100,
         )
         self.table = StoredTable(
             spark,
             f"{output}/status",
             "path string, accession string, n_declared int, n_arrived bigint, is_complete boolean",
-            keep_latest("path"),
+            ["path"],
         )
         self._tolerance = tolerance
 

@@ -10,10 +10,9 @@ from clausemill.functions.identifiers import archive_order
 from clausemill.operators import submissions
 from clausemill.operators.dataset import DATASET_COLUMNS, DATASET_KEY, DATASET_SCHEMA, first_copies
 from clausemill.operators.firms import attach_names
-from clausemill.operators.relational import first_per_key
 from clausemill.operators.sentences import extract_records
 from clausemill.rules import DEFAULT_RULES, Rules
-from clausemill.sources.stored_table import StoredTable, keep_all
+from clausemill.sources.stored_table import BatchTable, StoredTable
 from clausemill.streaming.base import StreamJob
 
 
@@ -38,7 +37,7 @@ class DatasetStream(StreamJob):
     """Keeps the dataset current, with repeats removed across all earlier batches.
 
     Each batch upserts its own first copies, and of two copies the table keeps the one that comes first in
-    archive order. A batch therefore costs only its own size, and the job holds no state besides the table.
+    archive order. A batch rewrites only the buckets of its own firms, and the job holds no other state.
     """
 
     inputs = ("attachments",)
@@ -46,7 +45,7 @@ class DatasetStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str, name_lines: DataFrame, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, output)
         schema = f"{DATASET_SCHEMA}, filing_id string, file_name string"
-        self.table = StoredTable(spark, f"{output}/dataset", schema, self._keep_first_copies)
+        self.table = StoredTable(spark, f"{output}/dataset", schema, DATASET_KEY, F.xxhash64("firm_id"))
         self._name_lines = name_lines
         self._rules = rules
 
@@ -58,13 +57,7 @@ class DatasetStream(StreamJob):
 
     def _upsert(self, records: DataFrame, batch_id: int) -> None:
         copies = first_copies(records).withColumnRenamed("folder_cik", "firm_id")
-        self.table.apply(attach_names(copies, self._name_lines), label=str(batch_id))
-
-    @staticmethod
-    def _keep_first_copies(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """Regroups only the keys that the changes touch; the rest of the snapshot passes as it is."""
-        touched, untouched = (snapshot.join(changes, list(DATASET_KEY), how) for how in ("left_semi", "left_anti"))
-        return keep_all(untouched, first_per_key(keep_all(touched, changes), DATASET_KEY, archive_order()))
+        self.table.apply(attach_names(copies, self._name_lines), label=str(batch_id), lowest=archive_order())
 
 
 class SubmissionStream(StreamJob):
@@ -77,14 +70,13 @@ class SubmissionStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, form_types: tuple[str, ...] = ("8-K",)):
         super().__init__(spark, output)
-        self.documents = StoredTable(
+        self.documents = BatchTable(
             spark,
             f"{output}/documents",
             "path string, position int, folder_cik string, accession string, filed_date date, doc_type string, "
             "sequence int, original_name string, description string, body string, n_chars int",
-            compact_after=None,
         )
-        self.quarantine = StoredTable(
+        self.quarantine = BatchTable(
             spark, f"{output}/quarantine", "path string, folder_cik string, raw string, reason string"
         )
         self._form_types = form_types
@@ -99,5 +91,5 @@ class SubmissionStream(StreamJob):
     def _unpack(self, envelopes: DataFrame, batch_id: int) -> None:
         wanted = envelopes.where(F.isnull("reason") & F.col("form_type").isin(*self._form_types))
         documents = submissions.explode_documents(wanted).withColumn("n_chars", F.length("body"))
-        self.documents.apply(documents, label=str(batch_id))
-        self.quarantine.apply(envelopes.where("reason IS NOT NULL"), label=str(batch_id))
+        self.documents.append(documents, batch_id)
+        self.quarantine.append(envelopes.where("reason IS NOT NULL"), batch_id)

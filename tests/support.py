@@ -62,11 +62,12 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def crash_at_commit(table: str) -> Iterator[None]:
-    """Makes the enclosed code fail after it has written rows to a stored table, but before it commits them."""
+    """Makes the enclosed code fail after it has written rows to a stored table, half way through the marker."""
     write_text = SparkPath.write_text
 
     def write_unless_commit(path: SparkPath, text: str) -> None:
-        if f"{table}/commits/" in path.uri():
+        if f"{table}/_current" in path.uri():
+            write_text(path, text[:5])
             raise OSError("simulated crash")
         write_text(path, text)
 
@@ -74,6 +75,19 @@ def crash_at_commit(table: str) -> Iterator[None]:
         yield
 
 
+def lay_out(root: Path, attachments, envelopes=()) -> str:
+    files = {"/".join(row[:3]): row[3] for row in attachments if row[3] is not None}
+    files |= {path: raw.encode() for path, _, raw, _ in envelopes if raw is not None}
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
+def files_under(root: Path) -> dict[str, bytes]:
+    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
@@ -84,6 +98,10 @@ def shuffled_columns(plan: str) -> set[str]:
     return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan))))
 
 
+def scanned_columns(plan: str) -> set[str]:
+    return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
+
+
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(", ")))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)

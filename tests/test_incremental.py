@@ -1,65 +1,98 @@
 """Stored tables, upserts and restarts."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import functions as F
 
 from clausemill.incremental.archive import StoredArchive
 from clausemill.incremental.batches import BatchedRun
 from clausemill.incremental.dataset import StoredDataset
 from clausemill.incremental.names import StoredNames
 from clausemill.plans import firms, maintenance
-from clausemill.sources import stored_table
 from clausemill.sources.filesystem import SparkPath
-from clausemill.sources.stored_table import StoredTable, keep_latest, keep_latest_in_place
+from clausemill.sources.stored_table import BatchTable, StoredTable
 from clausemill.sources.tables import constant_table, read_table
-from tests.support import SOURCES, SqlResults, assert_same_table, crash_at_commit, rows_of, stored_rows
+from tests.support import (
+    SOURCES,
+    SqlResults,
+    assert_same_table,
+    crash_at_commit,
+    plan_of,
+    rows_of,
+    stored_rows,
+)
+
+SCHEMA = "id int, value string"
 
 
 def changes(spark, *rows):
     return constant_table(spark, rows, "id int, value string, is_deleted boolean")
 
 
-@pytest.mark.parametrize("merge", [keep_latest("id"), keep_latest_in_place("id", slice_rows=2)])
-@pytest.mark.parametrize("compact_after", [2, 32])
-def test_a_keyed_table_takes_upserts_and_deletes(spark, tmp_path, monkeypatch, compact_after, merge):
-    monkeypatch.setattr(stored_table, "_MARKERS_PER_FOLDER", 2)
-    table = StoredTable(spark, str(tmp_path), "id int, value string", merge, compact_after)
+@pytest.mark.parametrize("large_rows", [False, True])
+@pytest.mark.parametrize("n_buckets", [1, 5])
+def test_a_keyed_table_takes_upserts_and_deletes(spark, tmp_path, n_buckets, large_rows):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["id"], n_buckets=n_buckets, large_rows=large_rows)
     assert not table.exists() and rows_of(table.read()) == []
     table.replace(changes(spark, (1, "a", None), (2, "b", None), (3, "c", None)))
     before = table.read()
     table.apply(changes(spark, (1, "A", False), (2, None, True), (4, "d", False)), label="first")
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["id"], n_buckets=3, large_rows=large_rows)
     table.apply(changes(spark, (4, None, True), (2, "back", False)), label="batch-2")
     table.apply(changes(spark, (9, "replayed", False)), label="batch-2")
     assert rows_of(table.read()) == [(1, "A"), (2, "back"), (3, "c")]
     assert rows_of(before) == [(1, "a"), (2, "b"), (3, "c")]
+    table.apply(changes(spark, *((n, None, True) for n in range(9))))
+    assert table.exists() and rows_of(table.read()) == []
 
 
 def test_an_empty_change_is_not_committed(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "id int, value string", keep_latest_in_place("id"))
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.apply(changes(spark))
     assert not table.exists()
     table.apply(changes(spark, (1, "a", None)))
     assert rows_of(table.read()) == [(1, "a")]
 
 
-def test_appending_lists_only_the_latest_markers_of_a_table_that_is_never_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "_MARKERS_PER_FOLDER", 2)
-    table = StoredTable(spark, str(tmp_path), "id int, value string", compact_after=None)
-    for number in range(5):
-        table.apply(changes(spark, (number, "a", None)), label=str(number))
-    names, listed = SparkPath.names, []
-
-    def note_and_list(folder, *pattern):
-        listed.append(folder.uri().rstrip("/").rpartition("/")[2])
-        return names(folder, *pattern)
-
-    monkeypatch.setattr(SparkPath, "names", note_and_list)
-    table.apply(changes(spark, (5, "a", None)), label="5")
-    assert listed == ["commits", "from_0000000004"]
-    assert rows_of(table.read(), "id") == [(number,) for number in range(6)]
+def test_untouched_buckets_are_neither_read_nor_rewritten(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["id"], F.col("id"), n_buckets=2)
+    table.replace(changes(spark, (1, "a", None), (2, "b", None), (4, "d", None)))
+    [even], [odd] = tmp_path.glob("*/bucket=0"), tmp_path.glob("*/bucket=1/part-*")
+    sound = odd.read_bytes()
+    # A deliberately corrupted file, made up for the test.
+    odd.write_bytes(bytes(len(sound)))
+    table.apply(changes(spark, (2, "B", None)))
+    odd.write_bytes(sound)
+    assert rows_of(table.read()) == [(1, "a"), (2, "B"), (4, "d")]
+    assert list(tmp_path.glob("*/bucket=1/part-*")) == [odd] and table.unused_folders() == [str(even)]
+
+
+def test_large_rows_that_stay_are_copied_without_a_shuffle(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["id"], large_rows=True)
+    table.replace(changes(spark, (1, "a", None)))
+    with patch.object(table, "_commit") as commit:
+        table.apply(changes(spark, (1, "A", None)))
+    _, union, _, *branches = plan_of(commit.call_args.args[0]).split("\n\n")[0].splitlines()[1:]
+    assert "Union" in union and not any("- Exchange" in line for line in branches)
+
+
+def test_appending_a_batch_lists_no_earlier_one_and_a_stopped_one_does_not_count(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), SCHEMA)
+    assert rows_of(table.read()) == []
+    for number in (0, 1, 1):
+        table.append(changes(spark, (number, "a", None)), number)
+    with crash_at_commit(str(tmp_path)):
+        table.append(changes(spark, (7, "lost", None)), 2)
+    assert rows_of(table.read(), "id") == [(0,), (1,)]
+    with patch.object(SparkPath, "names", autospec=True, side_effect=SparkPath.names) as names:
+        table.append(changes(spark, (2, "a", None)), 2)
+    assert [call.args[0].uri() for call in names.call_args_list] == [f"file:{tmp_path}/batch=2"]
+    assert rows_of(table.read(), "id") == [(0,), (1,), (2,)]
 
 
 def test_a_stop_before_the_commit_leaves_the_table_as_it_was(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "id int, value string")
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
     table.apply(changes(spark, (1, "a", None)), label="1")
     with crash_at_commit(str(tmp_path)):
         table.apply(changes(spark, (2, "b", None)), label="2")
@@ -69,6 +102,20 @@ def test_a_stop_before_the_commit_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
 
 
+def test_a_marker_is_replaced_on_a_file_system_that_only_spark_reaches(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.markers.link./data", f"file://{tmp_path}")
+    marker = SparkPath(spark, "viewfs://markers/data/_current")
+    for text in ("first", "second"):
+        marker.replace_text(text)
+        assert marker.read_text() == text
+
+
+def test_a_table_in_the_earlier_layout_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "commits").mkdir()
+    with pytest.raises(FileExistsError, match="earlier release"):
+        StoredTable(spark, str(tmp_path), SCHEMA)
+
+
 def test_merging_does_not_depend_on_order_or_repetition(spark, awkward_dir, tmp_path):
     archive = StoredArchive(spark, str(tmp_path))
     archive.load(read_table(spark, awkward_dir, "attachments"))

@@ -83,10 +83,10 @@ def test_a_late_first_copy_replaces_the_stored_one(spark, feed, output, awkward_
     assert_same_table(dataset.toArrow(), SqlResults(awkward_dir)["firm_contract_sentences"])
 
 
-def test_changes_are_merged_into_a_compacted_dataset(spark, feed, output, awkward_dir):
+def test_changes_are_merged_into_a_rewritten_dataset(spark, feed, output, awkward_dir):
     job = streaming.DatasetStream(spark, output, read_table(spark, awkward_dir, "firm_map"))
     feed(job, attachments=ATTACHMENTS[1::2])
-    job.table.compact()
+    job.table.replace(job.table.read(), job.table.last_label())
     dataset = feed(job, attachments=ATTACHMENTS[0::2])
     assert_same_table(dataset.toArrow(), SqlResults(awkward_dir)["firm_contract_sentences"])
 
