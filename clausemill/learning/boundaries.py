@@ -56,8 +56,12 @@ class BoundaryModel:
         return cls(*(words.where(F.col("kind") == field.name).drop("kind") for field in fields(cls)))
 
     def save(self, path: str) -> None:
-        """Writes all of the model as the table `words`, and as the rules file `splitter.toml` that any job takes."""
-        words = write_table(self._words(), f"{path}/words")
+        """Writes all of the model, in parallel, as the table `words`."""
+        write_table(self._words(), f"{path}/words")
+
+    def save_rules(self, file: str) -> None:
+        """Writes all of the model as a rules file that any job takes. Being one file, it is written by one task."""
+        words = self._words()
         spark = words.sparkSession
         brackets = [(kind, place, line) for kind in vars(self) for place, line in ((0, f"{kind} = ["), (2, "]"))]
         frame = constant_table(spark, [("", 0, "[splitter]"), *brackets], "kind string, place int, line string")
@@ -65,7 +69,7 @@ class BoundaryModel:
         draft = scratch_path(spark, "splitter")
         lines.repartition(1).sortWithinPartitions(*lines.columns).select("line").write.text(draft, "none")
         only_part = SparkPath(spark, f"{draft}/{SparkPath(spark, draft).names('part-*')[0]}")
-        only_part.copy_to(SparkPath(spark, f"{path}/splitter.toml"))
+        only_part.copy_to(SparkPath(spark, file))
 
     def splitter(self, max_words: int = INLINE_WORDS) -> PunctuationSplitter | None:
         """The whole model as one expression; None if it has over `max_words` words, which only `split` can apply."""

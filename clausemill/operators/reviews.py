@@ -15,21 +15,24 @@ from clausemill.operators.dataset import DATASET_COLUMNS, first_copies
 from clausemill.operators.documents import loan_exhibits
 from clausemill.operators.firms import attach_names
 from clausemill.operators.labels import checked_dates, contract_labels, sentence_labels
-from clausemill.operators.relational import broadcast_if_small, lookup
+from clausemill.operators.relational import lookup
 from clausemill.operators.sentences import explode_findings
 from clausemill.rules import DEFAULT_RULES, Rules
 from clausemill.sources.tables import constant_table
 from clausemill.vocabulary import UNKNOWN
 
 _WHOLE_TEXT = 2**31 - 1
+_FILTER_SLOTS = 1 << 21
 
 
 def date_rule_scores(files: DataFrame, date_reviews: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How often each date rule, searching the header or the whole text, agrees with the checked dates.
 
-    Only the reviewed files are decoded.
+    The scan is thinned out by a hash filter of the reviewed files, whose size is bounded however many there are. The
+    rules then answer where each file is read, so only their answers meet the reviews.
     """
-    reviewed = files.join(broadcast_if_small(checked_dates(date_reviews)), list(FILE_KEY))
+    checked, slot = checked_dates(date_reviews), F.pmod(F.hash(*FILE_KEY), _FILTER_SLOTS).alias("slot")
+    likely_reviewed = files.select("*", slot).join(F.broadcast(checked.select(slot).distinct()), "slot", "left_semi")
     scopes = {"header": rules, "whole_text": replace(rules, date_window=_WHOLE_TEXT)}
     trials = {
         (name, scope): answer(scoped)
@@ -37,7 +40,8 @@ def date_rule_scores(files: DataFrame, date_reviews: DataFrame, rules: Rules = D
         for scope, scoped in scopes.items()
     }
     tried = F.array(*(F.struct(*map(F.lit, key), answer.alias("answer")) for key, answer in trials.items()))
-    answers = loan_exhibits(reviewed, rules).select("checked_on", F.inline(tried).alias("rule_name", "scope", "answer"))
+    reviewed = loan_exhibits(likely_reviewed, rules).select(*FILE_KEY, tried.alias("tried")).join(checked, [*FILE_KEY])
+    answers = reviewed.select("checked_on", F.inline("tried").alias("rule_name", "scope", "answer"))
     every_trial = constant_table(files.sparkSession, trials, "rule_name string, scope string")
     outcomes = {
         "n_right": "answer.day = checked_on",

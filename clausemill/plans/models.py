@@ -85,14 +85,22 @@ def loan_contract_classifier(
 
 
 def learn_abbreviations(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    rules_file: str | None = None,
 ) -> DataFrame:
     """The words that this corpus abbreviates, found from how their periods behave; a higher `score` is surer.
 
-    Saves them, with the rest of the boundary model, under `output`: as a table and as the rules file `splitter.toml`.
+    Saves them, with the rest of the boundary model, as a table under `output`, which `split_sentences_learned` takes.
+    On request they are also written as a `rules_file` for any other job.
     """
     model = learn_boundaries(loan_exhibits(read_corpus(spark, data_dir), rules))
     model.save(output or scratch_path(spark, "boundaries"))
+    if rules_file:
+        model.save_rules(rules_file)
     return model.abbreviations
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clausemill import build_dataset, extract_records
 from clausemill.incremental.archive import StoredArchive
 from clausemill.incremental.batches import BatchedRun
-from clausemill.operators import firms, quality, research, screening, tuning
+from clausemill.operators import firms, quality, relational, research, reviews, screening, tuning
 from clausemill.operators.relational import lookup, top_per_group
 from clausemill.operators.sentences import loan_sentences, with_neighbours
 from clausemill.plans import archive, stages, submissions
@@ -70,6 +70,13 @@ def test_a_merged_archive_is_read_without_shuffling_its_content(spark, awkward_d
         assert not shuffled_columns(plan_of(stored.read()))
 
 
+def test_reviewed_files_are_never_shuffled_however_many_reviews_there_are(spark, sample_dir):
+    files, checks = read_table(spark, sample_dir, "attachments"), read_table(spark, sample_dir, "date_reviews")
+    with configured(spark, NO_BROADCASTS), patch.object(relational, "_BROADCAST_BYTES", 0):
+        shuffled = shuffled_columns(plan_of(reviews.date_rule_scores(files, checks)))
+    assert "tried" in shuffled and shuffled.isdisjoint({"content", "text"})
+
+
 def test_documents_are_unpacked_without_shuffling_their_bodies(spark, awkward_dir, tmp_path):
     with configured(spark, NO_BROADCASTS), patch.object(tree, "write_tree") as write_tree:
         unpack(read_table(spark, awkward_dir, "envelopes"), str(tmp_path / "tree"), str(tmp_path / "rejects"))
