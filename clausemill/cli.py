@@ -25,7 +25,7 @@ from clausemill.runner import OUTPUT_FORMATS, BuildConfig, build, read_envelopes
 from clausemill.session import get_session
 from clausemill.sources.filesystem import SparkPath
 from clausemill.sources.name_file import NAME_COLUMN, read_name_file
-from clausemill.sources.tables import check_apart, write_table
+from clausemill.sources.tables import check_apart, check_replaceable, write_table
 from clausemill.unpack import unpack
 
 STREAMS = {
@@ -59,16 +59,18 @@ def _parser() -> argparse.ArgumentParser:
     names = argparse.ArgumentParser(add_help=False)
     names.add_argument("--names", help="CSV or Parquet file with the column CIK and a column of company names")
     names.add_argument("--name-column", default=NAME_COLUMN, help="the column of names (default: %(default)s)")
+    losses = argparse.ArgumentParser(add_help=False)
+    losses.add_argument("--require-names", action="store_true", help="stop if the name file is missing or unusable")
+    losses.add_argument("--unreadable", help="table to write with every file that could not be read, and the cause")
     filings = argparse.ArgumentParser(add_help=False)
     filings.add_argument("--quarter", type=_quarter, help="only the filings of one quarter, such as 2004Q1")
     filings.add_argument("--forms", nargs="+", help="form types to take in place of 8-K")
 
-    command = commands.add_parser("build", parents=[rules, names], help="build the dataset from an archive")
+    command = commands.add_parser("build", parents=[rules, names, losses], help="build the dataset from an archive")
     command.add_argument("archive", help="root of the folder tree, or an attachments table ending in .parquet")
     command.add_argument("output", help="folder to write; with --format single-csv, the file")
     command.add_argument("--format", choices=OUTPUT_FORMATS, default="csv")
     command.add_argument("--envelopes", help="tree or table of submissions whose headers identify the firms")
-    command.add_argument("--unreadable", help="table to write with every exhibit that could not be read")
     command.set_defaults(command=_build)
 
     command = commands.add_parser("unpack", parents=[filings], help="unpack full submissions into a folder tree")
@@ -77,9 +79,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("rejects", help="table to write with what could not be unpacked")
     command.set_defaults(command=_unpack)
 
-    command = commands.add_parser("ingest", parents=[names], help="land a folder tree as input tables for the jobs")
+    command = commands.add_parser("ingest", parents=[names, losses], help="land a folder tree as input tables")
     command.add_argument("root", help="root of the folder tree")
     command.add_argument("data_dir", help="folder to write the tables to")
+    command.add_argument("--listed-only", action="store_true", help="leave out images and all else that is not mined")
     command.set_defaults(command=_ingest)
 
     command = commands.add_parser("jobs", help="list the jobs that `run` knows")
@@ -90,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("data_dir", help="folder of the input tables")
     command.add_argument("--output", help="where a job that stores tables or models puts them")
     command.add_argument("--save", help="table to write the job's result to, instead of showing its first rows")
+    command.add_argument("--save-rules", help="rules file to write with what learn_abbreviations has learned")
     command.set_defaults(command=_run)
 
     command = commands.add_parser("stream", parents=[rules, names], help="process input tables as they arrive")
@@ -108,7 +112,8 @@ def _build(args: argparse.Namespace) -> None:
     locations = (args.archive, args.output, args.names, args.envelopes)
     if args.unreadable:
         check_apart(spark, args.unreadable, *locations)
-    result = build(spark, BuildConfig(*locations, output_format=args.format, name_column=args.name_column, **options))
+    options |= {"output_format": args.format, "name_column": args.name_column, "requires_names": args.require_names}
+    result = build(spark, BuildConfig(*locations, **options))
     if args.unreadable:
         write_table(result.failure_report(), args.unreadable)
 
@@ -118,7 +123,13 @@ def _unpack(args: argparse.Namespace) -> None:
 
 
 def _ingest(args: argparse.Namespace) -> None:
-    ingest(get_session(), args.root, args.data_dir, args.names, args.name_column)
+    spark, options = get_session(), {"listed_only": args.listed_only, "requires_names": args.require_names}
+    if args.unreadable:
+        check_apart(spark, args.unreadable, args.root, args.names)
+        check_replaceable(spark, args.unreadable)
+    result = ingest(spark, args.root, args.data_dir, args.names, args.name_column, **options)
+    if args.unreadable:
+        write_table(result.unreadable, args.unreadable)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -132,6 +143,8 @@ def _run(args: argparse.Namespace) -> None:
     options = _rule_options(spark, args)
     if args.output:
         options["output"] = args.output
+    if args.save_rules:
+        options["rules_file"] = args.save_rules
     if args.quarter or args.forms:
         options["selection"] = _selection(args, getattr(parameters.get("selection"), "default", ALL_8K_FILINGS))
     _check_options(args.job, options, parameters)

@@ -85,6 +85,11 @@ def file_format(file_name: Column | str = "file_name") -> Column:
     return F.when(F.contains(file_name, F.lit(".")), F.lower(F.substring_index(file_name, ".", -1)))
 
 
+def file_path() -> Column:
+    """The `path` of a file below the root of the archive."""
+    return F.concat_ws("/", *FILE_KEY).alias("path")
+
+
 def contract_id(filing_id: Column | str = "filing_id", file_name: Column | str = "file_name") -> Column:
     """The filing and the file name joined by an underscore."""
     return F.concat_ws("_", filing_id, file_name)

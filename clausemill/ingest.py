@@ -1,35 +1,96 @@
-"""Landing a folder tree and its name file as input tables, so that its many small files are opened only once."""
+"""Landing a folder tree and its name file as input tables, so that later jobs need not open its many small files."""
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clausemill.sources import tree
-from clausemill.sources.name_file import NAME_COLUMN, read_name_file
-from clausemill.sources.tables import check_apart, table_path, write_table
+from clausemill.functions.identifiers import is_firm_folder
+from clausemill.operators.archive import listed_files
+from clausemill.operators.failures import FAILURE_SCHEMA, log_failures, unreadable_files
+from clausemill.sources import ingested, tree
+from clausemill.sources.name_file import NAME_COLUMN, load_name_file
+from clausemill.sources.tables import check_apart, check_replaceable, constant_table, table_path, write_table
+from clausemill.sources.workspace import materialize, materialize_measuring
 
 logger = logging.getLogger(__name__)
 
+_FILE_SCHEMA = "path string, folder_cik string, role string, content binary, header string, error string"
+
+
+@dataclass(frozen=True)
+class IngestResult:
+    """The stored `files` as they are read back, and the `unreadable` among them, each with its `error`.
+
+    `name_file_error` says why the name file was not used, and is None if it was or if none was given.
+    """
+
+    files: DataFrame
+    unreadable: DataFrame
+    n_firms: int = 0
+    n_unreadable: int = 0
+    name_file_error: str | None = None
+
+    def inventory(self) -> DataFrame:
+        """The files with the size and checksum of their stored content in its place, to compare with the tree."""
+        described = tree.with_checksums(self.files)
+        return described.select("path", "folder_cik", "role", "n_bytes", "content_md5", "header", "error")
+
 
 def ingest(
-    spark: SparkSession, root: str, data_dir: str, name_file: str | None = None, name_column: str = NAME_COLUMN
-) -> None:
+    spark: SparkSession,
+    root: str,
+    data_dir: str,
+    name_file: str | None = None,
+    name_column: str = NAME_COLUMN,
+    *,
+    listed_only: bool = False,
+    requires_names: bool = False,
+) -> IngestResult:
     """Writes the tables `attachments`, `envelopes` and `firm_map` into `data_dir`, in place of earlier ones.
 
-    The first two lie in order of firm, so that a filter on firms skips the rest. Unreadable files get null content.
+    The first two lie in order of firm, so that a filter on firms skips the rest. Each file is stored with its role,
+    and each submission's header in a column of its own. A file that cannot be read never stops the run: it is stored
+    with null content and the cause. `listed_only` leaves unopened all that no job mines, such as images, deeper files
+    and folders that are no firms.
+
+    A missing root raises, and so does an unusable name file if the caller `requires_names`. A root without a firm
+    folder gives an empty result. In these cases earlier tables are left untouched.
     """
-    check_apart(spark, table_path(data_dir, "firm_map"), name_file)
-    totals = Observation()
-    files = tree.read_tree(spark, root).observe(totals, F.count_if(F.isnull("content")).alias("n_unreadable"))
-    write_table(files, table_path(data_dir, "attachments"), is_input=True)
-    if n_unreadable := totals.get["n_unreadable"]:
-        logger.warning("%d files could not be read, and are stored with null content", n_unreadable)
-    envelopes = tree.read_envelopes(tree.list_envelopes(tree.list_folders(spark, root), root), root)
-    write_table(envelopes, table_path(data_dir, "envelopes"), is_input=True)
-    lines = read_name_file(spark, name_file, name_column).orderBy("line_no")
-    numbered = lines.selectExpr("monotonically_increasing_id() line_no", "cik", "company_name", "string(NULL) ticker")
-    write_table(numbered, table_path(data_dir, "firm_map"), is_input=True)
-    logger.info("Wrote the tables attachments, envelopes and firm_map to %s", data_dir)
+    paths = {name: table_path(data_dir, name) for name in ("attachments", "envelopes", "firm_map")}
+    for path in paths.values():
+        check_apart(spark, path, root, name_file)
+        check_replaceable(spark, path, is_input=True)
+    folders = tree.list_folders(spark, root)
+    firms = folders.where(is_firm_folder())
+    if not (n_firms := firms.count()):
+        logger.warning("%s holds no firm folder, so nothing was written", root)
+        return IngestResult(constant_table(spark, [], _FILE_SCHEMA), constant_table(spark, [], FAILURE_SCHEMA))
+    names = load_name_file(spark, name_file, name_column, requires_names)
+
+    files, envelopes = _read_tree(firms if listed_only else folders, root, listed_only)
+    files = write_table(ingested.attachment_rows(files), paths["attachments"], is_input=True)
+    envelopes = write_table(ingested.envelope_rows(envelopes), paths["envelopes"], is_input=True)
+    write_table(_numbered(names.lines), paths["firm_map"], is_input=True)
+    logger.info("Wrote the tables attachments, envelopes and firm_map of %d firms to %s", n_firms, data_dir)
+
+    failures = unreadable_files(ingested.read_file_states(spark, paths["attachments"]), envelopes)
+    failures, n_unreadable = materialize_measuring(failures, F.count("*"), "unreadable")
+    log_failures(failures, n_unreadable, "files")
+    return IngestResult(ingested.stored_files(files, envelopes), failures, n_firms, n_unreadable, names.error)
+
+
+def _read_tree(folders: DataFrame, root: str, listed_only: bool) -> tuple[DataFrame, DataFrame]:
+    """The files in the filings, and the submission files, from one listing of the filings."""
+    listing = tree.list_files(folders, root)
+    listing = materialize(listed_files(listing) if listed_only else listing, "listing")
+    envelopes = tree.list_loose_envelopes(folders, root).union(tree.envelope_copies(listing))
+    return tree.read_files(listing, root), tree.read_paths(envelopes, root)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    ordered = lines.orderBy("line_no")
+    return ordered.selectExpr("monotonically_increasing_id() line_no", "cik", "company_name", "string(NULL) ticker")

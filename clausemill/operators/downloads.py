@@ -10,7 +10,7 @@ from clausemill.functions.envelopes import document_blocks
 from clausemill.functions.expressions import first_true
 from clausemill.functions.identifiers import FILE_KEY
 from clausemill.operators.relational import lookup
-from clausemill.operators.submissions import FilingSelection, with_header
+from clausemill.operators.submissions import FilingSelection, error_of, with_header
 
 
 def download_list(index: DataFrame, selection: FilingSelection) -> DataFrame:
@@ -30,7 +30,7 @@ def missing_filings(index: DataFrame, files: DataFrame, envelopes: DataFrame, se
     wanted = selected.groupBy("cik", _filing_in("file_path")).agg(F.min("date_filed").alias("date_filed"))
     key, cik = ["cik", "filing_id"], F.col("folder_cik").alias("cik")
     unpacked = files.select(cik, ids.without_hyphens("filing_id").alias("filing_id")).distinct()
-    fetched = envelopes.where("raw IS NOT NULL").select(cik, _filing_in("path")).distinct()
+    fetched = envelopes.where(error_of(envelopes).isNull()).select(cik, _filing_in("path")).distinct()
     return (
         wanted.join(unpacked, key, "left_anti")
         .join(fetched.withColumn("status", F.lit("not_unpacked")), key, "left")

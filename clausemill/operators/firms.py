@@ -8,12 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clausemill.functions.envelopes import header_text
 from clausemill.functions.expressions import first_true, null_if_empty
 from clausemill.functions.identifiers import company_key, unpadded
 from clausemill.functions.text import strip
 from clausemill.operators.relational import broadcast_if_small, first_per_key, lookup
-from clausemill.operators.submissions import filers, parse_header
+from clausemill.operators.submissions import error_of, filers, header_of, parse_header
 from clausemill.vocabulary import UNKNOWN
 
 
@@ -87,21 +86,31 @@ def folder_filers(envelopes: DataFrame) -> DataFrame:
     """Each folder's picked envelope, as `envelope_path`, with its filer's header_cik and header_name.
 
     Only the picked headers are parsed, and no documents are shuffled. Of joint filers, the one whose key is the
-    folder's is taken, else the first.
+    folder's is taken, else the first. `error`, `has_header` and `n_filers` tell why there may be no filer.
     """
-    headers = envelopes.select("folder_cik", "path", header_text("raw").alias("header"))
+    headers = envelopes.select("folder_cik", "path", header_of(envelopes), error_of(envelopes))
     picked = parse_header(headers.join(broadcast_if_small(pick_envelopes(envelopes)), ["folder_cik", "path"]))
     own = F.filter("filers", lambda filer: filer["cik"] == unpadded())
     return picked.withColumn("filer", F.coalesce(F.get(own, 0), F.get("filers", 0))).selectExpr(
-        "folder_cik", "path AS envelope_path", "filer.cik AS header_cik", "filer.company_name AS header_name"
+        "folder_cik",
+        "path AS envelope_path",
+        "filer.cik AS header_cik",
+        "filer.company_name AS header_name",
+        "error",
+        "has_header",
+        "n_filers",
     )
 
 
 def identify(folders: DataFrame, envelopes: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each folder's firm_id and firm_name: from its envelope, then from the name file, else 'unknown'."""
+    """Each folder's firm_id and firm_name: from its envelope, then from the name file, else 'unknown'.
+
+    `error` says why the envelope could not be read, if that was the case.
+    """
     from_header = folders.join(folder_filers(envelopes), "folder_cik", "left")
     keyed = from_header.withColumn("firm_id", F.coalesce("header_cik", unpadded()))
     named = lookup(keyed, clean_names(lines).selectExpr("cik AS firm_id", "company_name"), "firm_id")
     source = first_true({"header": F.isnotnull("header_name"), "map": F.isnotnull("company_name")}, otherwise="none")
     name = F.coalesce("header_name", "company_name", F.lit(UNKNOWN))
-    return named.select("folder_cik", "envelope_path", "firm_id", name.alias("firm_name"), source.alias("name_source"))
+    identities = named.withColumns({"firm_name": name, "name_source": source})
+    return identities.select("folder_cik", "envelope_path", "firm_id", "firm_name", "name_source", "error")

@@ -1,4 +1,7 @@
-"""Full submission files, given as envelopes of (path, folder_cik, raw): headers, filers and documents."""
+"""Full submission files, given as envelopes of (path, folder_cik, raw): headers, filers and documents.
+
+What needs only the header also takes envelopes that have the columns `header` and `error` in place of `raw`.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,7 @@ from clausemill.functions import envelopes as parse
 from clausemill.functions.expressions import first_true
 from clausemill.functions.identifiers import FILE_KEY, without_hyphens
 from clausemill.operators.relational import compute_once, first_per_key
+from clausemill.sources.ingested import NO_CONTENT
 
 
 @dataclass(frozen=True)
@@ -46,9 +50,20 @@ class FilingSelection:
 ALL_8K_FILINGS = FilingSelection()
 
 
+def header_of(envelopes: DataFrame) -> Column:
+    """The text of the `header`, from that column if the envelopes have it."""
+    return F.col("header") if "header" in envelopes.columns else parse.header_text("raw").alias("header")
+
+
+def error_of(envelopes: DataFrame) -> Column:
+    """The `error` for which an envelope could not be read; null if it could."""
+    return F.col("error") if "error" in envelopes.columns else F.when(F.isnull("raw"), NO_CONTENT).alias("error")
+
+
 def with_header(envelopes: DataFrame) -> DataFrame:
     """Adds has_header, accession, form_type, document_count, filed_date, n_filers and the array `filers`."""
-    return parse_header(compute_once(envelopes, header=parse.header_text("raw")))
+    cut = compute_once(envelopes, cut_header=header_of(envelopes))
+    return parse_header(cut.drop("header").withColumnRenamed("cut_header", "header"))
 
 
 def parse_header(headers: DataFrame) -> DataFrame:

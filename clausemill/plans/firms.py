@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clausemill.incremental.names import StoredNames
 from clausemill.operators import firms
 from clausemill.operators.archive import firm_folders
+from clausemill.plans.inputs import read_headers
 from clausemill.sources.name_file import NAME_COLUMN, read_name_file
 from clausemill.sources.tables import read_table, table_path, write_table
 from clausemill.sources.workspace import scratch_path
@@ -19,6 +20,7 @@ def load_firm_map(
 
     Keys compare as exact text, and a blank first name stays null. `name_file` may name a CSV or Parquet file to
     read in place of the table, with the names in `name_column`; if it is missing or unreadable, there are no rows.
+    A failure that is not the file's fault, such as a cancelled job, is raised.
     """
     return firms.first_names(read_name_file(spark, name_file or table_path(data_dir, "firm_map"), name_column))
 
@@ -42,7 +44,7 @@ def backfill_firm_map(spark: SparkSession, data_dir: str, *, output: str | None
     Each added firm gets the name of its latest submission, and `name_source` tells the two kinds apart.
     """
     stored = StoredNames(spark, output or scratch_path(spark, "names"))
-    stored.update(read_table(spark, data_dir, "firm_map"), read_table(spark, data_dir, "envelopes"))
+    stored.update(read_table(spark, data_dir, "firm_map"), read_headers(spark, data_dir))
     return stored.read()
 
 
@@ -52,5 +54,5 @@ def firm_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     One submission per folder is consulted, shown as `envelope_path`. If it states no key, the folder's own name
     is used without leading zeros.
     """
-    files, envelopes, lines = (read_table(spark, data_dir, name) for name in ("attachments", "envelopes", "firm_map"))
-    return firms.identify(firm_folders(files), envelopes, lines)
+    files, lines = read_table(spark, data_dir, "attachments"), read_table(spark, data_dir, "firm_map")
+    return firms.identify(firm_folders(files), read_headers(spark, data_dir), lines).drop("error")

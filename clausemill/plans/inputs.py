@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from clausemill.operators.documents import dated_contracts
 from clausemill.operators.sentences import extract_records, loan_sentences
 from clausemill.rules import Rules
-from clausemill.sources.tables import read_corpus
+from clausemill.sources import ingested
+from clausemill.sources.tables import read_corpus, table_path
+
+
+def read_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The envelopes without their documents, which an ingested table does not even read."""
+    return ingested.read_headers(spark, table_path(data_dir, "envelopes"))
 
 
 def read_sentences(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clausemill.operators import network
 from clausemill.operators.firms import clean_names
-from clausemill.plans.inputs import read_records
+from clausemill.plans.inputs import read_headers, read_records
 from clausemill.rules import DEFAULT_RULES, Rules
 from clausemill.sources.tables import read_table
 
@@ -44,4 +44,4 @@ def cofiler_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Links come from shared filing folders and from the filers in submission headers. `group_id` is the family's
     lowest key, compared as text.
     """
-    return network.filing_families(read_table(spark, data_dir, "attachments"), read_table(spark, data_dir, "envelopes"))
+    return network.filing_families(read_table(spark, data_dir, "attachments"), read_headers(spark, data_dir))

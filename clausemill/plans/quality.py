@@ -7,10 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clausemill.operators import quality, reviews
-from clausemill.plans.inputs import read_records
+from clausemill.operators import failures, quality, reviews
+from clausemill.operators.archive import firm_folders
+from clausemill.plans.inputs import read_headers, read_records
 from clausemill.rules import DEFAULT_RULES, Rules
-from clausemill.sources.tables import read_corpus, read_table, write_table
+from clausemill.sources.ingested import read_file_states
+from clausemill.sources.tables import read_corpus, read_table, table_path, write_table
 from clausemill.sources.workspace import materialize_measuring, scratch_path
 
 logger = logging.getLogger(__name__)
@@ -32,6 +34,26 @@ def run_totals(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RUL
     return quality.stage_totals(read_corpus(spark, data_dir), rules)
 
 
+def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to fetch again: every file and submission that is stored without content, with its `role`.
+
+    `error` is the cause that `ingest` recorded, if it made the tables. `identifies_firm` marks the submission that
+    would have given its folder a key and a name.
+    """
+    files = read_file_states(spark, table_path(data_dir, "attachments"))
+    return failures.unreadable_files(files, read_headers(spark, data_dir))
+
+
+def qc_header_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows for each firm folder whether its submission header identifies it, and if not, what is in the way.
+
+    `status` is the first that applies of 'no_envelope', 'unreadable' (with the `error`), 'no_header', 'no_filer',
+    'no_key', 'no_name' and 'other_firm', which means that no filer has the folder's key; else it is 'ok'.
+    """
+    folders = firm_folders(read_table(spark, data_dir, "attachments"))
+    return failures.header_coverage(folders, read_headers(spark, data_dir))
+
+
 def qc_date_coverage(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Tells whether `Rules.date_window` is wide enough, per filing year and for 'all'.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clausemill.operators import amendments, research
 from clausemill.operators.firms import industries
-from clausemill.plans.inputs import read_dated_contracts, read_records
+from clausemill.plans.inputs import read_dated_contracts, read_headers, read_records
 from clausemill.rules import DEFAULT_RULES, Rules
 from clausemill.sources.tables import read_corpus, read_table
 
@@ -26,7 +26,7 @@ def industry_trends(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAUL
     Rows are per industry and year, with subtotals under 'all'. A firm's industry is the code that its submissions
     state most often.
     """
-    codes = industries(read_table(spark, data_dir, "envelopes"))
+    codes = industries(read_headers(spark, data_dir))
     return research.trends_by_industry(read_corpus(spark, data_dir), codes, rules)
 
 

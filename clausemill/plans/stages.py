@@ -22,7 +22,7 @@ from clausemill.operators.dataset import first_copies
 from clausemill.operators.documents import loan_exhibits, with_text
 from clausemill.operators.relational import lookup
 from clausemill.operators.sentences import find_sentences
-from clausemill.plans.inputs import read_records, read_sentences
+from clausemill.plans.inputs import read_headers, read_records, read_sentences
 from clausemill.rules import DEFAULT_RULES, Rules
 from clausemill.sources.tables import read_corpus, read_table
 
@@ -132,13 +132,13 @@ def pick_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_cik(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows the company key that each folder's submission header states, and whether it differs from the folder."""
-    filers = firms.folder_filers(read_table(spark, data_dir, "envelopes")).where("header_cik IS NOT NULL")
+    filers = firms.folder_filers(read_headers(spark, data_dir)).where("header_cik IS NOT NULL")
     return filers.select("folder_cik", "header_cik", (F.col("header_cik") != ids.unpadded()).alias("differs"))
 
 
 def header_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows the company name that each folder's submission header states."""
-    filers = firms.folder_filers(read_table(spark, data_dir, "envelopes"))
+    filers = firms.folder_filers(read_headers(spark, data_dir))
     return filers.where("header_name IS NOT NULL").select("folder_cik", "header_name")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clausemill.functions.identifiers import FILE_KEY
 from clausemill.operators import downloads, submissions
 from clausemill.operators.submissions import ALL_8K_FILINGS, FilingSelection
+from clausemill.plans.inputs import read_headers
 from clausemill.sources.tables import read_corpus, read_table
 from clausemill.sources.workspace import scratch_path
 from clausemill.unpack import unpack
@@ -20,7 +21,7 @@ def envelope_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every file gives a row. Fields that are missing or malformed are null.
     """
-    return submissions.with_header(read_table(spark, data_dir, "envelopes")).select(
+    return submissions.with_header(read_headers(spark, data_dir)).select(
         "path", "folder_cik", "has_header", "accession", "form_type", "document_count", "filed_date", "n_filers"
     )
 
@@ -30,7 +31,7 @@ def envelope_filers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `cik` has no leading zeros, and `sic_code` is the four-digit industry code.
     """
-    filers = submissions.filers(read_table(spark, data_dir, "envelopes"))
+    filers = submissions.filers(read_headers(spark, data_dir))
     return filers.select("path", "filer_no", "cik", "company_name", "sic_code")
 
 
@@ -72,7 +73,7 @@ def download_gaps(spark: SparkSession, data_dir: str, *, selection: FilingSelect
     `status` is 'not_unpacked' if the submission file is already there, and else 'not_downloaded'.
     """
     index = read_table(spark, data_dir, "filing_index")
-    files, envelopes = read_table(spark, data_dir, "attachments"), read_table(spark, data_dir, "envelopes")
+    files, envelopes = read_table(spark, data_dir, "attachments"), read_headers(spark, data_dir)
     return downloads.missing_filings(index, files, envelopes, selection)
 
 

@@ -10,32 +10,31 @@ from typing import Literal
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clausemill.functions.identifiers import FILE_KEY, is_firm_folder
+from clausemill.functions.identifiers import FILE_KEY, file_path, is_firm_folder
 from clausemill.operators.archive import exhibits, firm_folders
 from clausemill.operators.dataset import build_dataset, build_dataset_with_identities
+from clausemill.operators.failures import log_failures
 from clausemill.operators.firms import identify, pick_envelopes
 from clausemill.operators.sentences import explode_findings, extract_records, with_findings
 from clausemill.rules import DEFAULT_RULES, Rules
-from clausemill.sources import tree
+from clausemill.sources import ingested, tree
 from clausemill.sources.delivery import read_csv, write_csv
-from clausemill.sources.name_file import NAME_COLUMN, read_name_file
-from clausemill.sources.tables import SCHEMAS, check_apart, spread, table_path, write_table
+from clausemill.sources.name_file import NAME_COLUMN, load_name_file
+from clausemill.sources.tables import SCHEMAS, check_apart, constant_table, spread, table_path, write_table
 from clausemill.sources.workspace import materialize, materialize_measuring
 
 logger = logging.getLogger(__name__)
 
 OUTPUT_FORMATS = ("parquet", "csv", "single-csv")
 
-_LOGGED_FAILURES = 20
-
 
 @dataclass(frozen=True)
 class BuildConfig:
     """What to read, how to mine it and where to write.
 
     `archive` is the root of a folder tree or, if it ends in '.parquet', an attachments table. `name_file`
-    is optional. With `envelopes`, likewise a tree or a table, firms are identified by their submission
-    headers first. `output` becomes a folder, or for 'single-csv' one file.
+    is optional unless the run `requires_names`. With `envelopes`, likewise a tree or a table, firms are identified by
+    their submission headers first. `output` becomes a folder, or for 'single-csv' one file.
     """
 
     archive: str
@@ -45,6 +44,7 @@ class BuildConfig:
     rules: Rules = DEFAULT_RULES
     output_format: Literal["parquet", "csv", "single-csv"] = "parquet"
     name_column: str = NAME_COLUMN
+    requires_names: bool = False
 
     def __post_init__(self) -> None:
         if self.output_format not in OUTPUT_FORMATS:
@@ -59,12 +59,18 @@ class BuildConfig:
 
 @dataclass(frozen=True)
 class BuildResult:
-    """The dataset as read back from the output, the run's totals, and each `unreadable` exhibit with its `error`."""
+    """The dataset as read back from the output, the run's totals, and all that the run had to do without.
+
+    `unreadable` lists the lost exhibits, and `unreadable_envelopes` the lost submissions that would have identified a
+    firm, each with its `error`. `name_file_error` says why a given name file was not used.
+    """
 
     dataset: DataFrame
     n_firms: int
     n_rows: int
     unreadable: DataFrame
+    unreadable_envelopes: DataFrame
+    name_file_error: str | None
 
     @cached_property
     def n_unreadable(self) -> int:
@@ -72,58 +78,80 @@ class BuildResult:
         return self.unreadable.count()
 
     def failure_report(self) -> DataFrame:
-        """The unreadable exhibits, each beside the run's `n_unreadable` and `n_rows_written`."""
-        totals = {"n_unreadable": self.n_unreadable, "n_rows_written": self.n_rows}
-        return self.unreadable.withColumns({name: F.lit(total).cast("bigint") for name, total in totals.items()})
+        """The unreadable exhibits and envelopes, each beside their number `n_unreadable` and `n_rows_written`.
+
+        An envelope that lies beside the filings has no `filing_id`.
+        """
+        filing = F.when(F.col("path").like("%/%/%"), F.split("path", "/")[1])
+        envelopes = self.unreadable_envelopes.select("folder_cik", filing, F.substring_index("path", "/", -1), "error")
+        totals = {"n_unreadable": self.n_unreadable + envelopes.count(), "n_rows_written": self.n_rows}
+        lost = self.unreadable.union(envelopes)
+        return lost.withColumns({name: F.lit(total).cast("bigint") for name, total in totals.items()})
 
 
 def build(spark: SparkSession, config: BuildConfig) -> BuildResult:
     """Mines the archive and writes the dataset in place of any earlier output.
 
     Empty, unreadable and malformed files give no rows and never stop the run; the result lists the unreadable
-    ones. A missing archive raises, as does an output that overlaps an input, and an archive without any firm folder
-    gives an empty result; in these cases earlier output is left untouched.
+    ones. A missing archive raises, as do an output that overlaps an input and a failure of the job that reads the
+    names. An archive without any firm folder gives an empty result. In these cases earlier output is left untouched.
     """
     check_apart(spark, config.output, config.archive, config.name_file, config.envelopes)
+    names = load_name_file(spark, config.name_file, config.name_column, config.requires_names)
     mine = _mine_table if _is_table(config.archive) else _mine_tree
     firms, records, unreadable = mine(spark, config.archive, config.rules)
-    name_lines = read_name_file(spark, config.name_file, config.name_column)
     if config.envelopes is None:
-        dataset = build_dataset(records, name_lines)
+        dataset = build_dataset(records, names.lines)
+        lost_envelopes = constant_table(spark, [], "path string, folder_cik string, error string")
     else:
-        identities = identify(firms, read_envelopes(spark, config.envelopes, one_per_folder=True), name_lines)
+        identities, lost_envelopes = _identify_firms(firms, config.envelopes, names.lines)
         dataset = build_dataset_with_identities(records, identities)
 
     n_firms = firms.count()
     if n_firms == 0:
         logger.warning("%s holds no firm folder, so nothing was written", config.archive)
-        return BuildResult(dataset.limit(0), 0, 0, unreadable)
+        return BuildResult(dataset.limit(0), 0, 0, unreadable, lost_envelopes, names.error)
 
     totals = Observation()
     written = _write(dataset.observe(totals, F.count("*").alias("n_rows")), config)
     logger.info("Wrote %d rows from %d firm folders to %s", totals.get["n_rows"], n_firms, config.output)
-    return BuildResult(written, n_firms, totals.get["n_rows"], unreadable)
-
+    return BuildResult(written, n_firms, totals.get["n_rows"], unreadable, lost_envelopes, names.error)
 
-def read_envelopes(spark: SparkSession, location: str, one_per_folder: bool = False) -> DataFrame:
-    """The full submission files of a folder tree or, if the location ends in '.parquet', of a table.
 
-    With `one_per_folder`, only the file that speaks for each folder of a tree is opened.
-    """
+def read_envelopes(spark: SparkSession, location: str) -> DataFrame:
+    """The full submission files of a folder tree or, if the location ends in '.parquet', of a table."""
     if _is_table(location):
         return spark.read.schema(SCHEMAS["envelopes"]).parquet(location)
-    listed = tree.list_envelopes(tree.list_folders(spark, location), location)
-    if one_per_folder:
-        listed = materialize(listed, "envelopes")
-        listed = listed.join(pick_envelopes(listed), "path", "left_semi")
-    return tree.read_envelopes(listed, location)
+    return tree.read_envelopes(tree.list_envelopes(tree.list_folders(spark, location), location), location)
+
+
+def read_picked_headers(spark: SparkSession, root: str) -> DataFrame:
+    """The header of the one submission that speaks for each folder of a tree. No other file is opened.
+
+    Filings are searched only in the folders that have no submission beside them.
+    """
+    folders = tree.list_folders(spark, root)
+    loose = materialize(tree.list_loose_envelopes(folders, root), "envelopes")
+    without = folders.join(pick_envelopes(loose), "folder_cik", "left_anti")
+    listed = loose.union(materialize(tree.envelope_copies(tree.list_files(without, root)), "envelopes"))
+    return tree.read_headers(listed.join(pick_envelopes(listed), "path", "left_semi"), root)
+
+
+def _identify_firms(firms: DataFrame, location: str, name_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each firm folder's identity, and the envelopes that were consulted for one but could not be read."""
+    read_headers = ingested.read_headers if _is_table(location) else read_picked_headers
+    identities = identify(firms, read_headers(firms.sparkSession, location), name_lines)
+    identities, n_unreadable = materialize_measuring(identities, F.count("error"), "identities")
+    unreadable = identities.where("error IS NOT NULL").selectExpr("envelope_path AS path", "folder_cik", "error")
+    log_failures(unreadable, n_unreadable, "submissions that would identify a firm")
+    return identities, unreadable
 
 
 def _mine_table(spark: SparkSession, path: str, rules: Rules) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The firm folders, the records, and the exhibits that could not be read when the table was made."""
-    files = spark.read.schema(SCHEMAS["attachments"]).parquet(path)
-    unreadable = exhibits(files).where("content IS NULL").selectExpr(*FILE_KEY, "'No content was stored' AS error")
-    return firm_folders(files), extract_records(spread(files), rules), unreadable
+    files = ingested.read_stored(spark, path, "attachments")
+    lost = exhibits(files).where("content IS NULL").select(*FILE_KEY, ingested.read_error("content").alias("error"))
+    return firm_folders(files), extract_records(spread(files), rules), lost
 
 
 def _mine_tree(spark: SparkSession, root: str, rules: Rules) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -133,9 +161,7 @@ def _mine_tree(spark: SparkSession, root: str, rules: Rules) -> tuple[DataFrame,
     findings = with_findings(files, rules).select(*FILE_KEY, "effective_date", "kept", "error")
     findings, n_unreadable = materialize_measuring(findings, F.count("error"), "findings")
     unreadable = findings.select(*FILE_KEY, "error").dropna(subset="error")
-    logger.log(logging.WARNING if n_unreadable else logging.INFO, "%d exhibits could not be read", n_unreadable)
-    for *key, error in unreadable.take(min(n_unreadable, _LOGGED_FAILURES)):
-        logger.warning("Among them is %s: %s", "/".join(key), error)
+    log_failures(unreadable.select(file_path(), "error"), n_unreadable, "exhibits")
     return firms, explode_findings(findings), unreadable
 
 

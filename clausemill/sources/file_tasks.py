@@ -11,7 +11,7 @@ import posixpath
 import sys
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice
 from urllib.parse import quote
 
@@ -25,6 +25,7 @@ ENTRY_SCHEMA = "path string, is_folder boolean, size bigint, fetched_at timestam
 
 _BATCH_ENTRIES = 10_000
 _BATCH_BYTES = 32 << 20
+_FIRST_READ_BYTES = 16 << 10
 _RETRY_PAUSES = (0.2, 1, 4)
 
 Batches = Iterator[pa.RecordBatch]
@@ -46,13 +47,16 @@ def list_folders(root_uri: str, recursive: bool, folders: Batches) -> Batches:
         )
 
 
-def read_files(root_uri: str, files: Batches) -> Batches:
-    """Adds the `content` at each `path`, or else the `error` that reading gave, in batches of bounded size."""
+def read_files(root_uri: str, files: Batches, until: Sequence[bytes] = ()) -> Batches:
+    """Adds the `content` at each `path`, or else the `error` that reading gave, in batches of bounded size.
+
+    Given `until`, reading a file stops soon after those markers have all been seen, in their order.
+    """
     store, root = open_folder(root_uri)
     for batch in files:
         results, size = [], 0
         for row, path in enumerate(batch["path"].to_pylist(), start=1):
-            results.append(_read_file(store, root + path))
+            results.append(_read_file(store, root + path, until))
             size += len(results[-1][0] or b"")
             if size >= _BATCH_BYTES or row == batch.num_rows:
                 contents, errors = zip(*results, strict=True)
@@ -99,19 +103,31 @@ def _broken_links(store: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
         return [fs.FileInfo(path, fs.FileType.File, mtime_ns=os.lstat(path).st_mtime_ns, size=0) for path in broken]
 
 
-def _read_file(store: fs.FileSystem, path: str) -> tuple[bytes | None, str | None]:
+def _read_file(store: fs.FileSystem, path: str, until: Sequence[bytes]) -> tuple[bytes | None, str | None]:
     """Waits ever longer between attempts, as a store that throttles needs, unless trying again cannot help."""
     pauses = list(_RETRY_PAUSES)
     while True:
         try:
             with store.open_input_file(path) as file:
-                return file.read(), None
+                return _read_past(file, until) if until else file.read(), None
         except OSError as error:
             if not pauses or isinstance(error, FileNotFoundError | PermissionError):
-                return None, f"{type(error).__name__}: {error}"
+                return None, f"{type(error).__name__}: {os.strerror(error.errno) if error.errno else error}"
             time.sleep(pauses.pop(0))
 
 
+def _read_past(file: pa.NativeFile, markers: Sequence[bytes]) -> bytes:
+    """Doubles what it has read until that holds the markers, so a file without them costs at most two searches."""
+    content, position = b"", 0
+    for marker in markers:
+        while (found := content.find(marker, position)) < 0:
+            if not (more := file.read(max(len(content), _FIRST_READ_BYTES))):
+                return content
+            content += more
+        position = found + len(marker)
+    return content
+
+
 def _write_file(store: fs.FileSystem, root: str, path: str, content: pa.Buffer) -> None:
     # Object stores publish a file only once it is complete. Elsewhere it is written outside all firm
     # folders and then renamed, so that a stopped task leaves nothing behind in a filing.

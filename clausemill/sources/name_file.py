@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -11,32 +15,94 @@ from pyspark.sql import functions as F
 
 from clausemill.sources.filesystem import SparkPath
 from clausemill.sources.tables import constant_table
+from clausemill.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 KEY_COLUMN = "CIK"
 NAME_COLUMN = "COMPANY_NAME"
 
-
-def read_name_file(spark: SparkSession, path: str | None, name_column: str = NAME_COLUMN) -> DataFrame:
-    """The lines of a CSV or '.parquet' name file as (line_no, cik, company_name), with the key as text.
-
-    `line_no` orders the lines: it is the file's own column of that name if there is one, else the file and
-    the position in it. Names are optional to a run, so a missing or unreadable file gives no lines. That
-    goes for a partly unreadable one too, in which a later line could otherwise pass for a key's first.
+# Spark's error conditions that put the blame on a file or on its columns.
+_BAD_FILE = re.compile(
+    r"\[(?:AMBIGUOUS_REFERENCE|CANNOT_READ_FILE_FOOTER|COLUMN_ALREADY_EXISTS|DATATYPE_MISMATCH|FAILED_READ_FILE"
+    r"|MALFORMED_|PARQUET_TYPE_|PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|UNRESOLVED_COLUMN)"
+)
+# The causes for which a read fails although the file may be sound.
+_OUTAGES = (
+    "java.io.InterruptedIOException",
+    "java.lang.InterruptedException",
+    "java.lang.VirtualMachineError",
+    "java.net.SocketException",
+    "java.net.UnknownHostException",
+    "java.nio.channels.ClosedChannelException",
+    "java.util.concurrent.TimeoutException",
+)
+
+
+@dataclass(frozen=True)
+class NameFile:
+    """The `lines` of a name file as (line_no, cik, company_name), or no lines and the `error` that is the reason."""
+
+    lines: DataFrame
+    error: str | None = None
+
+
+def load_name_file(
+    spark: SparkSession, path: str | None, name_column: str = NAME_COLUMN, is_required: bool = False
+) -> NameFile:
+    """Reads a CSV or '.parquet' name file once and whole, with the key as text.
+
+    `line_no` orders the lines: it is the file's own column of that name if there is one, else the file and the
+    position in it. Names are optional to a run, so a file that is missing, is corrupt or lacks a column gives no
+    lines, unless it `is_required`. That goes for a partly corrupt one too, in which a later line could otherwise pass
+    for a key's first.
+
+    Any other failure, such as a cancelled job, lost executors or a network outage, says nothing about the file and is
+    raised, so that good output is not replaced by rows without names.
     """
+    error = None
     if path is not None and not SparkPath(spark, path).exists():
-        logger.warning("Going on without names, as %s does not exist", path)
+        error = f"{path} does not exist"
     elif path is not None:
         try:
-            lines = _read_parquet(spark, path) if path.rstrip("/").endswith(".parquet") else _read_csv(spark, path)
-            key, name = F.col(KEY_COLUMN).cast("string"), F.col(name_column).cast("string")
-            lines = lines.select("line_no", key.alias("cik"), name.alias("company_name"))
-            lines.write.format("noop").mode("overwrite").save()
-            return lines
-        except (PySparkException, Py4JJavaError) as error:
-            logger.warning("Going on without names, as %s cannot be read: %s", path, str(error).partition("\n")[0])
-    return constant_table(spark, [], "line_no bigint, cik string, company_name string")
+            return NameFile(materialize(_read_lines(spark, path, name_column), "name-lines"))
+        except (PySparkException, Py4JJavaError) as failure:
+            if not (defect := _file_defect(spark, failure)):
+                raise
+            error = f"{path} cannot be read: {defect}"
+    if is_required:
+        raise ValueError(f"Names are required, but {error or 'no name file is given'}")
+    if error:
+        logger.warning("Going on without names, as %s", error)
+    return NameFile(constant_table(spark, [], "line_no bigint, cik string, company_name string"), error)
+
+
+def read_name_file(spark: SparkSession, path: str | None, name_column: str = NAME_COLUMN) -> DataFrame:
+    """The lines that `load_name_file` gives."""
+    return load_name_file(spark, path, name_column).lines
+
+
+def _file_defect(spark: SparkSession, failure: PySparkException | Py4JJavaError) -> str | None:
+    """What the failure says is wrong with the file; None if it may have any other reason."""
+    if isinstance(failure, PySparkException):
+        return str(failure).splitlines()[0] if _BAD_FILE.match(str(failure)) else None
+    causes = list(_causes(failure.java_exception))
+    if any(is_instance_of(spark.sparkContext._gateway, cause, kind) for cause in causes for kind in _OUTAGES):
+        return None
+    blames_file = any(_BAD_FILE.match(cause.getMessage() or "") for cause in causes)
+    return causes[-1].toString().splitlines()[0] if blames_file else None
+
+
+def _causes(error: JavaObject | None) -> Iterator[JavaObject]:
+    while error is not None:
+        yield error
+        error = error.getCause()
+
+
+def _read_lines(spark: SparkSession, path: str, name_column: str) -> DataFrame:
+    lines = _read_parquet(spark, path) if path.rstrip("/").endswith(".parquet") else _read_csv(spark, path)
+    key, name = F.col(KEY_COLUMN).cast("string"), F.col(name_column).cast("string")
+    return lines.select("line_no", key.alias("cik"), name.alias("company_name"))
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -52,7 +118,7 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _strict_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("ignoreCorruptFiles", False)
+    return spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
 
 
 def _numbered(lines: DataFrame, position: Column) -> DataFrame:

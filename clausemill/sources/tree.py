@@ -8,18 +8,20 @@ with a shuffle of the bare paths in between so that a very large filer is spread
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clausemill.functions.identifiers import FILE_KEY, is_envelope_copy, is_plain_text
-from clausemill.functions.text import decode_utf8
+from clausemill.functions.identifiers import FILE_KEY, file_path, is_envelope_copy, is_plain_text
 from clausemill.sources import file_tasks
 from clausemill.sources.filesystem import SparkPath
+from clausemill.sources.ingested import envelope_rows
 from clausemill.sources.tables import constant_table
 from clausemill.sources.workspace import materialize, materialize_measuring
 
+_HEADER_TAGS = (b"<SEC-HEADER>", b"</SEC-HEADER>")
 _MAX_NAME_BYTES = 255
 _TASK_BYTES = 128 << 20
 # Opening a file takes about as long as reading and mining this many bytes.
@@ -47,7 +49,20 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
 
     Filter the listing first: files that it leaves out are never opened.
     """
-    return _read(files.withColumn("path", _path()), root).drop("path")
+    return read_paths(files.select("*", file_path()), root).drop("path")
+
+
+def read_paths(listed: DataFrame, root: str, until: Sequence[bytes] = ()) -> DataFrame:
+    """Like `read_files`, for rows with a `path` and a `size`. Given `until`, reading stops soon after those markers.
+
+    The listing is fixed, so that retried tasks see the same files, and is read in tasks of a set size. These take
+    ranges of paths, so a table that is written from them lies in order of firm.
+    """
+    listing, work = materialize_measuring(listed, F.sum(F.col("size") + _OPENING_BYTES), "listing")
+    task = partial(file_tasks.read_files, SparkPath(listed.sparkSession, root).uri(), until=until)
+    n_tasks = max((work or 0) // _TASK_BYTES, listed.sparkSession.sparkContext.defaultParallelism)
+    ordered = listing.repartitionByRange(n_tasks, "path").sortWithinPartitions("path")
+    return ordered.mapInArrow(task, f"{listing.schema.toDDL()}, content binary, error string")
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -57,16 +72,30 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def list_envelopes(folders: DataFrame, root: str) -> DataFrame:
     """The `path`, `folder_cik`, size and time of the '.txt' files beside the folders' filings or named after one."""
-    beside = _list(_scatter(folders.selectExpr("folder_cik AS path")), root).where("NOT is_folder").drop("is_folder")
-    inside = list_files(folders, root).where(is_envelope_copy()).select(_path(), "size", "fetched_at")
-    listed = beside.union(inside).where(is_plain_text("path"))
-    return listed.withColumn("folder_cik", F.substring_index("path", "/", 1))
+    return list_loose_envelopes(folders, root).union(envelope_copies(list_files(folders, root)))
+
+
+def list_loose_envelopes(folders: DataFrame, root: str) -> DataFrame:
+    """Those of `list_envelopes` that lie beside the filings, which are not opened for it."""
+    entries = _list(_scatter(folders.selectExpr("folder_cik AS path")), root)
+    loose = entries.where(~F.col("is_folder") & is_plain_text("path"))
+    return loose.select("path", F.substring_index("path", "/", 1).alias("folder_cik"), "size", "fetched_at")
+
+
+def envelope_copies(files: DataFrame) -> DataFrame:
+    """Those of `list_envelopes` that are among the rows of `list_files`."""
+    return files.where(is_envelope_copy() & is_plain_text()).select(file_path(), "folder_cik", "size", "fetched_at")
 
 
 def read_envelopes(listed: DataFrame, root: str) -> DataFrame:
-    """The listed envelopes as rows of the envelopes table."""
-    raw = F.when(F.isnotnull("content"), decode_utf8(F.col("content")))
-    return _read(listed, root).select("path", "folder_cik", raw.alias("raw"), "fetched_at")
+    """The listed envelopes as rows of the envelopes table, with each one's `header` and any read `error`."""
+    return envelope_rows(read_paths(listed, root)).drop("role", "original")
+
+
+def read_headers(listed: DataFrame, root: str) -> DataFrame:
+    """The listed envelopes as (path, folder_cik, role, header, error). Each file is read only as far as its header."""
+    openings = read_paths(listed.withColumn("size", F.least("size", F.lit(_OPENING_BYTES))), root, _HEADER_TAGS)
+    return envelope_rows(openings).select("path", "folder_cik", "role", "header", "error")
 
 
 def is_storable() -> Column:
@@ -81,7 +110,8 @@ def write_tree(files: DataFrame, root: str) -> DataFrame:
     Returns the rows with `n_bytes` and `content_md5` in place of the content. A file appears whole or not
     at all, so retried tasks and repeated runs end with the same tree. All rows must be `is_storable`.
     """
-    checked = F.when(is_storable(), _path()).otherwise(F.raise_error(F.concat(F.lit("Not a storable path: "), _path())))
+    refusal = F.raise_error(F.concat(F.lit("Not a storable path: "), file_path()))
+    checked = F.when(is_storable(), file_path()).otherwise(refusal)
     described = with_checksums(files).withColumn("target", checked)
     SparkPath(files.sparkSession, root).make_folder()
     task = partial(file_tasks.write_files, SparkPath(files.sparkSession, root).uri())
@@ -93,27 +123,11 @@ def with_checksums(files: DataFrame) -> DataFrame:
     return files.withColumns({"n_bytes": F.octet_length("content").cast("bigint"), "content_md5": F.md5("content")})
 
 
-def _path() -> Column:
-    return F.concat_ws("/", *FILE_KEY)
-
-
 def _list(folders: DataFrame, root: str, recursive: bool = False) -> DataFrame:
     task = partial(file_tasks.list_folders, SparkPath(folders.sparkSession, root).uri(), recursive)
     return folders.select("path").mapInArrow(task, file_tasks.ENTRY_SCHEMA)
 
 
-def _read(files: DataFrame, root: str) -> DataFrame:
-    """Fixes the listing, so that retried tasks see the same files, and reads it in tasks of a set size.
-
-    The tasks take ranges of paths, so a table that is written from them lies in order of firm.
-    """
-    listing, work = materialize_measuring(files, F.sum(F.col("size") + _OPENING_BYTES), "listing")
-    task = partial(file_tasks.read_files, SparkPath(files.sparkSession, root).uri())
-    n_tasks = max((work or 0) // _TASK_BYTES, files.sparkSession.sparkContext.defaultParallelism)
-    ordered = listing.repartitionByRange(n_tasks, "path").sortWithinPartitions("path")
-    return ordered.mapInArrow(task, f"{listing.schema.toDDL()}, content binary, error string")
-
-
 def _scatter(paths: DataFrame) -> DataFrame:
     """Spreads paths over all cores; left to Spark, such small rows would be packed into few tasks."""
     return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")

@@ -2,7 +2,6 @@
 
 import csv
 import io
-from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pyarrow as pa
@@ -16,7 +15,7 @@ from clausemill.ingest import ingest
 from clausemill.operators.dataset import DATASET_SCHEMA
 from clausemill.operators.firms import pick_envelopes
 from clausemill.plans import JOBS, datasets, documents, firms, submissions
-from clausemill.runner import read_envelopes
+from clausemill.runner import read_envelopes, read_picked_headers
 from clausemill.sources import file_tasks, tree
 from clausemill.sources.delivery import HEADINGS, read_csv, write_csv
 from clausemill.sources.tables import SCHEMAS, constant_table, read_table, write_table
@@ -30,8 +29,10 @@ from tests.support import (
     configured,
     document,
     envelope,
+    files_under,
     filing,
     hyphenated,
+    lay_out,
     loan,
     rows_of,
     stored_rows,
@@ -42,19 +43,6 @@ F04 = filing(2004)
 HEADER = (",".join(HEADINGS.values()) + "\r\n").encode("utf-8-sig")
 
 
-def lay_out(root: Path, attachments, envelopes=()) -> str:
-    files = {"/".join(row[:3]): row[3] for row in attachments if row[3] is not None}
-    files |= {path: raw.encode() for path, _, raw, _ in envelopes if raw is not None}
-    for path, content in files.items():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(content)
-    return str(root)
-
-
-def files_under(root: Path) -> dict[str, bytes]:
-    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
-
-
 @pytest.fixture(scope="module")
 def awkward_files(tmp_path_factory):
     folder = tmp_path_factory.mktemp("files")
@@ -123,7 +111,7 @@ def test_a_task_that_does_not_see_the_folder_fails(tmp_path):
 
 
 def test_only_one_envelope_of_each_firm_is_opened(spark, awkward_files):
-    opened = read_envelopes(spark, awkward_files[0], one_per_folder=True)
+    opened = read_picked_headers(spark, awkward_files[0])
     everything = read_envelopes(spark, awkward_files[0])
     assert rows_of(opened, "folder_cik", "path") == rows_of(pick_envelopes(everything))
     assert spark.read.parquet(*opened.inputFiles()).count() == opened.count() < everything.count()
