@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clausemill.llm.buffers import blocks, owners, pack, sum_items, unpack
+from clausemill.llm.buffers import blocks, offsets_of, owners, pack, sum_items, unpack
 from clausemill.llm.columns import computed, whole_text, with_fields
 from clausemill.llm.words import Pretokenizer, WordMemo
 from clausemill.sources.tables import constant_table
@@ -27,12 +27,12 @@ from clausemill.sources.workspace import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
-# Longer runs of letters count as several words. With each byte scaled as below, a word's sum then fits a double.
-_WORD_BYTES = 64
-_BYTE_SCALE = 1e4
+# The least likely path over this many bytes still fits a double with room to spare.
+_RESCALED_BYTES = 16
 _UNIFORM_SHARE = 1e-3
 
 Batches = Iterator[pa.RecordBatch]
+Weights = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,8 @@ class LanguageModel:
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """For each word and language, the log of the total probability of all segmentations of the word."""
         lattice = _Lattice(self.pieces, words)
-        sums = lattice.forward(lambda arcs: self.probabilities[lattice.pieces[arcs]], len(self.languages))
-        return np.log(sums[lattice.ends]) - np.log(_BYTE_SCALE) * (lattice.ends - lattice.beginnings)[:, None]
+        sums, scales = lattice.forward(lambda arcs: self.probabilities[lattice.pieces[arcs]], len(self.languages))
+        return np.log(sums[lattice.ends]) + scales[lattice.ends]
 
 
 def train_language_model(
@@ -63,7 +63,7 @@ def train_language_model(
 
     A language with more than `texts_per_language` distinct texts is sampled by hash at the rate that gives so many.
     Whole texts are read and copies count once, also in the priors, which cover all texts. Only the model, a number
-    per piece and language, is collected.
+    per piece and language, is collected. To keep that bounded, more than `MAX_LANGUAGES` raise a ValueError.
     """
     spark = docs.sparkSession
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
@@ -101,8 +101,8 @@ def identify_languages(
 
     Case, digits and punctuation are ignored. Any word may be foreign with the probability `foreign_share`, so a
     name or a key cannot outweigh the prose around it. Ties go to the language that sorts first. A text that is
-    null or has no letter, and any text if the model knows no language, is `und` with the score 0. There is no
-    shuffle.
+    null or has no letter, and any text if the model knows no language, is `und` with the score 0. Repeated rows get
+    the same answer, and an empty table gives no rows. There is no shuffle.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -117,7 +117,7 @@ def identify_languages(
     evidence_of = WordMemo(weigh)
 
     def predict(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, offsets = pretokenizer.letter_words(texts, _WORD_BYTES)
+        words, offsets = pretokenizer.letter_words(texts)
         evidence = unpack(evidence_of(words), np.float32)[0].reshape(-1, width)
         odds = _relative(sum_items(evidence, offsets, np.float64) + np.log(model.priors))
         has_letter = np.diff(offsets) > 0
@@ -161,46 +161,53 @@ class PieceIndex:
 class _Lattice:
     """The segmentations of some words as a graph: a node between any two bytes, and an arc for each piece.
 
-    Arcs with the same place in their word and the same length form a step, and touch no node twice.
+    A sweep gives for each node a sum over paths as two numbers: a value, and the log of the scale to multiply it by.
+    Long words are rescaled on the way, so they may have any length.
     """
 
     def __init__(self, index: PieceIndex, words: pa.Array):
         data, offsets = unpack(words)
         word_at = owners(offsets)
         starts, pieces = zip(*index.matches(data, offsets[1:][word_at] - np.arange(len(data))), strict=True)
-        lengths = np.repeat(np.arange(1, len(starts) + 1, dtype=np.uint16), [len(found) for found in starts])
-        starts, pieces = np.concatenate(starts), np.concatenate(pieces)
-        steps = (np.arange(len(data)) - offsets[word_at]).astype(np.uint16)[starts] << 8 | lengths
-        order = np.argsort(steps, kind="stable")
-        self.pieces, self.lengths, self.words = pieces[order], lengths[order], word_at[starts[order]]
-        self.tails = starts[order] + self.words
-        self.heads = self.tails + self.lengths
+        lengths = np.repeat(np.arange(1, len(starts) + 1), [len(found) for found in starts])
+        self._sizes, self._reach = np.diff(offsets), np.arange(max(len(starts), _RESCALED_BYTES) + 1)
+        starts, self.pieces = np.concatenate(starts), np.concatenate(pieces)
+        self.words = word_at[starts]
+        self.tails = starts + self.words
+        self.heads = self.tails + lengths
         self.beginnings, self.ends = offsets[:-1] + np.arange(len(words)), offsets[1:] + np.arange(len(words))
-        firsts = np.flatnonzero(np.diff(steps[order], prepend=0))
-        self._steps = [slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(order)])]
 
-    def forward(self, weights_of: Callable[[slice], np.ndarray], width: int) -> np.ndarray:
-        """For each node, the scaled sum over all paths that lead to it from the beginning of its word."""
-        return self._sweep(self._steps, self.beginnings, self.tails, self.heads, weights_of, width)
+    def forward(self, weights_of: Weights, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, the sum over all paths that lead to it from the beginning of its word."""
+        return self._sweep(self.beginnings, 1, self.tails, self.heads, weights_of, width)
 
-    def backward(self, weights_of: Callable[[slice], np.ndarray], width: int) -> np.ndarray:
-        """For each node, the scaled sum over all paths that lead from it to the end of its word."""
-        return self._sweep(self._steps[::-1], self.ends, self.heads, self.tails, weights_of, width)
+    def backward(self, weights_of: Weights, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, the sum over all paths that lead from it to the end of its word."""
+        return self._sweep(self.ends, -1, self.heads, self.tails, weights_of, width)
 
     def _sweep(
         self,
-        steps: list[slice],
         origins: np.ndarray,
+        direction: int,
         sources: np.ndarray,
         targets: np.ndarray,
-        weights_of: Callable[[slice], np.ndarray],
+        weights_of: Weights,
         width: int,
-    ) -> np.ndarray:
-        sums = np.zeros((self.ends[-1] + 1, width))
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Takes all arcs that leave the same place in their words at once; no two of them reach the same node."""
+        places = direction * (sources - origins[self.words])
+        order = np.argsort(places.astype(np.min_scalar_type(places.max())), stable=True)
+        sums, scales = np.zeros((2, self.ends[-1] + 1, width))
         sums[origins] = 1
-        for arcs in steps:
-            sums[targets[arcs]] += sums[sources[arcs]] * weights_of(arcs) * _BYTE_SCALE ** int(self.lengths[arcs.start])
-        return sums
+        for place, (first, end) in enumerate(pairwise(offsets_of(np.bincount(places)).tolist())):
+            arcs = order[first:end]
+            if place and place % _RESCALED_BYTES == 0:
+                words = np.unique(self.words[arcs])[:, None]
+                ahead = origins[words] + direction * np.minimum(place + self._reach, self._sizes[words])
+                factors = sums[ahead].max(axis=1, keepdims=True)
+                sums[ahead], scales[ahead] = sums[ahead] / factors, scales[ahead[:, :1]] + np.log(factors)
+            sums[targets[arcs]] += sums[sources[arcs]] * weights_of(arcs)
+        return sums, scales
 
 
 def _by_length(prefix: bytes) -> tuple[int, bytes]:
@@ -213,7 +220,7 @@ def _relative(logs: np.ndarray) -> np.ndarray:
 
 def _count_words(pretokenizer: Pretokenizer, batches: Batches) -> Batches:
     for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
-        words, offsets = pretokenizer.letter_words(rows["text"], _WORD_BYTES)
+        words, offsets = pretokenizer.letter_words(rows["text"])
         table = pa.table({"language": rows["language"].take(owners(offsets)), "word": words.cast(pa.binary())})
         counts = table.group_by(["language", "word"], use_threads=False).aggregate([([], "count_all")])
         yield from counts.rename_columns(["language", "word", "n"]).to_batches()
@@ -226,7 +233,10 @@ def _expected_uses(model: LanguageModel, batches: Batches) -> Batches:
         lattice = _Lattice(model.pieces, rows["word"])
         cells = lattice.pieces * len(model.languages) + rows["language"].to_numpy()[lattice.words]
         weights = model.probabilities.reshape(-1, 1)[cells]
-        before, after = lattice.forward(weights.__getitem__, 1)[:, 0], lattice.backward(weights.__getitem__, 1)[:, 0]
-        through = before[lattice.tails] * weights[:, 0] * _BYTE_SCALE**lattice.lengths * after[lattice.heads]
-        uses += np.bincount(cells, through * (rows["n"].to_numpy() / before[lattice.ends])[lattice.words], len(uses))
+        before, before_scales = lattice.forward(weights.__getitem__, 1)
+        after, after_scales = lattice.backward(weights.__getitem__, 1)
+        tails, heads, ends = lattice.tails, lattice.heads, lattice.ends[lattice.words]
+        scales = np.exp(before_scales[tails] + after_scales[heads] - before_scales[ends])
+        shares = (before[tails] / before[ends] * weights * after[heads] * scales)[:, 0]
+        uses += np.bincount(cells, shares * rows["n"].to_numpy()[lattice.words], len(uses))
     yield pa.record_batch({"cell": np.flatnonzero(uses), "uses": uses[uses > 0]})

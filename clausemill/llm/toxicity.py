@@ -27,7 +27,6 @@ from clausemill.llm.words import Pretokenizer, WordMemo
 from clausemill.operators.relational import lookup
 from clausemill.sources.workspace import materialize, materialize_measuring
 
-_WORD_BYTES = 64
 _PART_BYTES = 5
 
 Batches = Iterator[pa.RecordBatch]
@@ -100,7 +99,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Adds the `score` of each whole text, from 0 to 1, and `predicted`: 1 from a score of 0.5 on, else 0.
 
-    Null and empty texts have the score of a text without cues. There is no shuffle.
+    A run of letters is read whole, however long. Null and empty texts have the score of a text without cues, repeated
+    rows get the same score, and an empty table gives no rows. There is no shuffle.
     """
     finder = _CueFinder(model.cues)
 
@@ -171,7 +171,7 @@ def _choose_cues(
 
 def _count_features(pretokenizer: Pretokenizer, batches: Batches) -> Batches:
     for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
-        words, offsets = pretokenizer.letter_words(rows["text"], _WORD_BYTES)
+        words, offsets = pretokenizer.letter_words(rows["text"])
         words = words.dictionary_encode()
         hashes, bounds = _features(words.dictionary)
         features = pa.array(hashes).dictionary_encode()
@@ -214,7 +214,7 @@ class _CueFinder:
         self._cues_of_words = WordMemo(self._look_up)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, offsets = self._pretokenizer.letter_words(texts, _WORD_BYTES)
+        words, offsets = self._pretokenizer.letter_words(texts)
         return _once_per_text(self._cues_of_words(words), offsets)
 
     def _look_up(self, words: pa.Array) -> pa.Array:

@@ -15,7 +15,6 @@ _MEMBER_START = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _FEED_BYTES = 16 << 10
 _READ_BYTES = 1 << 20
-_MAX_HEADER_BYTES = 1 << 20
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
 
@@ -87,12 +86,11 @@ class _Member(io.RawIOBase):
 def _parse(offset: int, member: BinaryIO) -> Record:
     if not member.readline(16).startswith(b"WARC/"):
         raise ValueError("the member is no WARC record")
-    lines, room = [], _MAX_HEADER_BYTES
-    while (line := member.readline(room)) not in (b"\r\n", b"\n"):
+    lines = []
+    while (line := member.readline()) not in (b"\r\n", b"\n"):
         if not line.endswith(b"\n"):
             raise ValueError("the header does not end")
         lines.append(line)
-        room -= len(line)
     headers = _fields(lines)
     if not headers.get("content-length", "").isdecimal():
         raise ValueError("the header has no Content-Length")

@@ -38,17 +38,20 @@ class SpacedWords:
         is_word = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[codes]
         return cls(encoded.dictionary, codes[is_word], offsets_of(is_word)[parts.offsets.to_numpy()])
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        spellings = objects(self.distinct.cast(pa.large_binary()))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """For each word: a 64-bit hash of the `width` words from there on, and whether its text has that many.
 
         A window is cut short at the end of its text.
         """
-        spellings = objects(self.distinct.cast(pa.large_binary()))
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         texts = owners(self.offsets)
         places = np.arange(len(texts)) + texts * (width - 1)
         padded = np.zeros(len(texts) + len(self.offsets) * (width - 1), np.uint64)
-        padded[places] = hashes[self.codes]
+        padded[places] = self.hashes()
         combined = np.zeros(len(padded) - width + 1, np.uint64)
         for shift in range(width):
             combined *= 0x9E3779B97F4A7C15
@@ -73,15 +76,11 @@ class Pretokenizer:
         """Whether a word starts at each position from 0 to the length. Texts end and begin at the `cuts`."""
         return self._starts(data, self._classify(data), cuts)
 
-    def letter_words(self, texts: pa.Array, longest: int) -> tuple[pa.Array, np.ndarray]:
-        """The words with a letter, in lower case and in parts of at most `longest` bytes, and each text's offset."""
+    def letter_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words with a letter, whole and in lower case, and each text's offset among them."""
         data, cuts = unpack(pc.utf8_lower(texts))
         classes = self._classify(data)
-        starts = self._starts(data, classes, cuts)
-        bounds = np.flatnonzero(starts)
-        for word in np.flatnonzero(np.diff(bounds) > longest):
-            starts[bounds[word] : bounds[word + 1] : longest] = True
-        bounds = np.flatnonzero(starts)
+        bounds = np.flatnonzero(self._starts(data, classes, cuts))
         has_letter = classes[bounds[1:] - 1] == LETTER
         return pack(data, bounds).filter(pa.array(has_letter)), np.searchsorted(bounds[:-1][has_letter], cuts)
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from clausemill.llm import jobs
-from clausemill.llm.language import LanguageModel, PieceIndex, identify_languages, train_language_model
+from clausemill.llm.language import MAX_LANGUAGES, LanguageModel, PieceIndex, identify_languages, train_language_model
 from tests.llm.support import ODD_DOCUMENTS, assert_other_columns_survive, documents, prose
 from tests.support import rows_of
 
@@ -46,6 +46,40 @@ def test_training_counts_pieces_in_proportion_to_their_segmentations(spark):
     assert model.probabilities[:, 0] == pytest.approx([uses[piece] / uses.total() for piece in spellings], 2e-3, 1e-5)
 
 
+def log_sums(word, log_of_piece):
+    """For each prefix of the word, the log of the sum over its segmentations."""
+    sums = [0.0]
+    for end in range(1, len(word) + 1):
+        starts = (start for start in range(max(0, end - 4), end) if word[start:end] in log_of_piece)
+        sums.append(np.logaddexp.reduce([sums[start] + log_of_piece[word[start:end]] for start in starts]))
+    return sums
+
+
+def test_words_of_any_length_are_summed_whole():
+    index = PieceIndex(PIECES)
+    probabilities = np.random.default_rng(1).dirichlet(np.ones(len(index)), 2).T
+    logs = dict(zip(index.spellings.to_pylist(), np.log(probabilities), strict=True))
+    words = [b"ab" * 250, b"z" * 3000, b"a", "жaba".encode() * 100, *(b"abab" * 4 + b"a" * n for n in (0, 1, 16))]
+    model = LanguageModel(index, ["x", "y"], np.array([0.5, 0.5]), probabilities)
+    expected = np.array([log_sums(word, logs)[-1] for word in words])
+    assert model.log_likelihoods(pa.array(words)) == pytest.approx(expected, rel=1e-9)
+
+
+def test_training_counts_the_pieces_all_along_a_long_word(spark):
+    word = b"ab" * 150 + b"ka" * 100
+    model = train_language_model(documents(spark, [(1, word.decode(), "x")]), PIECES, iterations=1)
+    logs = dict.fromkeys(model.pieces.spellings.to_pylist(), -math.log(len(model.pieces)))
+    before, after = log_sums(word, logs), log_sums(word[::-1], {piece[::-1]: log for piece, log in logs.items()})[::-1]
+    places = [[n for n in range(len(word)) if word.startswith(piece, n)] for piece in logs]
+    uses = [sum(math.exp(before[n] + after[n + len(p)] - before[-1]) for n in ns) for p, ns in zip(logs, places)]
+    assert model.probabilities[:, 0] == pytest.approx(np.array(uses) / sum(uses), 2e-3, 1e-5)
+
+
+def test_too_many_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="languages"):
+        train_language_model(documents(spark, [(n, "a", str(n)) for n in range(MAX_LANGUAGES + 1)]), PIECES)
+
+
 def test_odd_documents_get_a_language_or_none(spark):
     labelled = [(n, prose(n, 40), "latin") for n in range(9)]
     labelled += [(n, prose(n, 40, CYRILLIC), "slavic") for n in range(9)]

@@ -1,13 +1,15 @@
 """Positive-unlabelled learning. The insults are nonsense words, made up for the tests."""
 
 import random
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from clausemill.llm import jobs
-from clausemill.llm.toxicity import TrainingOptions, minimize_risk, score_toxicity, train_toxicity_model
+from clausemill.llm import jobs, toxicity
+from clausemill.llm.toxicity import ToxicityModel, TrainingOptions, minimize_risk, score_toxicity, train_toxicity_model
 from clausemill.sources.tables import constant_table, table_path
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, assert_other_columns_survive, documents, prose
 from tests.support import rows_of
@@ -38,6 +40,46 @@ def test_odd_documents_are_clean_and_the_end_of_a_long_text_counts(spark, model)
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def features_of(text):
+    """Each whole word between spaces, and every five bytes of that."""
+    words = [f" {word} ".encode() for word in re.findall(r"[^\W\d_]+", text.lower())]
+    return [feature for word in words for feature in [(word,), *(word[n : n + 5] for n in range(len(word) - 4))]]
+
+
+def test_scores_equal_brute_force_and_a_cue_counts_at_every_offset_of_an_unspaced_text(spark):
+    words = ["blorfy", "kalo", "乌龟蛋"]
+    hashes, _ = toxicity._features(pa.array(words))
+    weights = np.random.default_rng(0).random(len(hashes))
+    model = ToxicityModel(-2, np.sort(hashes), weights[np.argsort(hashes)])
+    weight_of = dict(zip(features_of(" ".join(words)), weights, strict=True))
+    texts = [text for _, text in CORPUS[:50]] + ["天" * offset + "乌龟蛋" + "地" * 50 for offset in range(1, 200)]
+    expected = [1 / (1 + np.exp(2 - sum(weight_of.get(f, 0) for f in set(features_of(text))))) for text in texts]
+    scores = rows_of(score_toxicity(documents(spark, list(enumerate(texts))), model), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx(expected) and min(expected[50:]) > 0.5
+
+
+def test_the_descent_follows_the_numerical_gradient_of_the_non_negative_risk():
+    is_toxic, prior, options = np.arange(60) < 10, 0.4, TrainingOptions(dropout=0, steps=60)
+    has_cue = np.random.default_rng(0).random((60, 5)) < np.where(is_toxic, 0.7, 0.05)[:, None]
+
+    def risks(parameters):
+        scores = 1 / (1 + np.exp(-has_cue.astype(float) @ parameters[:-1] - parameters[-1]))
+        on_toxic = prior * (1 - scores[is_toxic]).mean()
+        return np.array([on_toxic, scores[~is_toxic].mean() - prior * scores[is_toxic].mean()])
+
+    parameters, momentum, energy, n_corrections = np.append(np.zeros(5), np.log(prior / (1 - prior))), 0, 0, 0
+    for step in range(1, options.steps + 1):
+        slopes = np.array([risks(parameters + nudge) - risks(parameters - nudge) for nudge in 1e-5 * np.eye(6)]) / 2e-5
+        n_corrections += (is_negative := risks(parameters)[1] < 0)
+        gradient = -slopes[:, 1] if is_negative else slopes.sum(axis=1)
+        gradient[:-1] += options.penalty * prior / 10
+        momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
+        parameters -= options.learning_rate * momentum / (1 - 0.9**step) / np.sqrt(energy / (1 - 0.99**step))
+        parameters[:-1] = parameters[:-1].clip(min=0)
+    fitted = minimize_risk(*np.nonzero(has_cue), is_toxic, ~is_toxic, 5, prior, options)
+    assert fitted == pytest.approx(parameters, abs=1e-5) and 0 < n_corrections < options.steps
+
+
 def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark):
     long_text = prose("rant", 1500, [first + vowel for first in "bcfghjwxyz" for vowel in "aeiou"])
     near_copies = [(n, f"{long_text} {prose(n, 3)}") for n in range(1000, 1150)]

@@ -54,6 +54,12 @@ def test_pages_come_back_with_revisits_for_repeated_payloads(spark, tmp_path):
     assert gzip.decompress(stored[by_page[2].offset :]).startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
 
 
+def test_a_header_of_megabytes_comes_back(spark, tmp_path):
+    url = "http://a.example/" + "x" * 2_000_000
+    files = write_warc(constant_table(spark, [(1, url, "page"), (2, url, "page")], PAGE_SCHEMA), str(tmp_path))
+    assert rows_of(read_warc(files, str(tmp_path)), "page_id", "url", "error") == [(1, url, None), (2, url, None)]
+
+
 def test_small_payloads_can_be_stored_again(spark, tmp_path):
     files = write_warc(constant_table(spark, PAGES[:5], PAGE_SCHEMA), str(tmp_path), min_revisit_bytes=4)
     assert rows_of(read_warc(files, str(tmp_path)).where("record_type = 'revisit'"), "page_id") == [(None,), (5,)]
