@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from clausemill.llm.buffers import as_lists, objects, offsets_of, owners, scramble, sum_items
 from clausemill.llm.columns import computed, free_name, whole_text, with_fields, with_match
-from clausemill.llm.similarity import similarity_components
 from clausemill.llm.words import SpacedWords
 from clausemill.operators.relational import broadcast_if_small, lookup
 from clausemill.sources.workspace import materialize, materialize_measuring
@@ -27,6 +26,8 @@ from clausemill.sources.workspace import materialize, materialize_measuring
 _SYMBOLS = b"#*$%&|<>"
 _DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
 _IGNORED_IN_LINES = (string.punctuation + string.whitespace).encode()
+_LINE_END_BYTES = 32
+_LINE_FIELDS = ("size", "line", "opening", "ending")
 _COLUMNS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, n_removed_lines bigint, clean_text string"
@@ -38,8 +39,12 @@ class QualityRules:
     """The limits of `check_quality`.
 
     A line is removed from a host's documents if more than `line_documents` of them have it, whatever the size of
-    the host. Near copies, linked by sharing `copy_percent` of their runs of `copy_words` words, count as one
-    document. A `line_share` above 0 also spares the lines that at most that share of the host's documents have.
+    the host. A `line_share` above 0 also spares the lines that at most that share of the host's documents have.
+
+    Near copies are told from the lines too. A line is borrowed if it starts or ends as a line of more than
+    `line_documents` documents does, which an edit seldom changes. A document is a near copy if it has so little of its
+    own that it is `copy_percent` alike with another of its kind. Near copies with the same longest common line count
+    as one document. Where they are most of the documents with that longest line, so do the others that borrow half.
     """
 
     min_words: int = 10
@@ -48,7 +53,6 @@ class QualityRules:
     line_documents: int = 10
     line_share: float = 0
     min_remaining_percent: int = 25
-    copy_words: int = 5
     copy_percent: int = 80
 
 
@@ -68,19 +72,18 @@ def check_quality(
     `min_remaining_percent` of the code points remain.
 
     Lines are compared without regard to case, the values of digits, and ASCII punctuation and white space; lines
-    of nothing else always stay. Documents with the same set of lines count once, and so do near copies, so neither
-    make their own lines frequent. A null text is empty and fails, and all null hosts are one host.
+    of nothing else always stay. A line without letters, or mostly of digits, is a row of figures and keeps its values.
+    Documents with the same set of lines count once, and so do near copies, so neither make their own lines frequent.
+    Repeated rows get the same verdict, a null text is empty and fails, all null hosts are one host, and an empty table
+    gives no rows.
 
-    Lines are shuffled as hashes, and only the documents with a line above the limits are searched for near copies.
-    Up to `max_shipped_lines` frequent lines, of 8 bytes each, travel with the tasks; if there are more, they are
-    joined to the documents, with the same result.
+    Only hashes of lines are shuffled. Up to `max_shipped_lines` frequent lines, of 8 bytes each, travel with the
+    tasks; if there are more, they are joined to the documents, with the same result.
     """
     inputs = whole_text(text), F.xxhash64(F.col(host).cast("string"))
-    text_id = F.conv(F.md5(inputs[0]).substr(1, 15), 16, 10).cast("bigint").alias("doc_id")
-    line_sets = docs.select(text_id, inputs[1].alias("host"), _line_set(*inputs).alias("lines"))
-    line_sets = materialize(line_sets.groupBy("host", "lines").agg(F.min("doc_id").alias("doc_id")), "line-sets")
-    frequent = _frequent_lines(line_sets, docs.select(text_id, inputs[0].alias("text")), rules)
-    frequent, n_frequent = materialize_measuring(frequent, F.count("*"), "frequent-lines")
+    line_sets = docs.select(inputs[1].alias("host"), _line_set(*inputs).alias("lines")).distinct()
+    line_sets = materialize(line_sets.withColumn("key", F.xxhash64("lines")), "line-sets")
+    frequent, n_frequent = materialize_measuring(_frequent_lines(line_sets, rules), F.count("*"), "frequent-lines")
     if n_frequent <= max_shipped_lines:
         judge = partial(_judge, rules, np.sort(frequent.toArrow()["line"].to_numpy()))
         return with_fields(docs, computed(judge, _COLUMNS, *inputs))
@@ -88,47 +91,81 @@ def check_quality(
     def judge_own(texts: pa.Array, hosts: pa.Array, removals: pa.Array) -> list:
         return _judge(rules, np.unique(removals.flatten().to_numpy()), texts, hosts)
 
-    uses = line_sets.withColumn("key", F.xxhash64("lines")).select("key", F.explode("lines").alias("line"))
+    uses = line_sets.select("key", F.explode("lines.line").alias("line"))
     removals = lookup(uses, frequent, "line", "left_semi").groupBy("key").agg(F.collect_set("line").alias("value"))
     name = free_name(docs, "removals")
     marked = with_match(docs, F.xxhash64(_line_set(*inputs)), removals, name)
     return with_fields(marked, computed(judge_own, _COLUMNS, *inputs, F.col(name))).drop(name)
 
 
-def _frequent_lines(line_sets: DataFrame, texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """Counts each line's documents and then, where that is above the limits, their groups of near copies."""
+def _frequent_lines(line_sets: DataFrame, rules: QualityRules) -> DataFrame:
+    """Counts the documents of each line and of each line's ends, and then those of common lines, near copies once."""
+    hashes = line_sets.selectExpr("explode(array_distinct(lines.line || lines.opening || lines.ending)) AS hash")
+    common = hashes.groupBy("hash").count().where(F.col("count") > rules.line_documents).select("hash")
+    common = broadcast_if_small(materialize(common, "common-lines"))
+
+    total = F.expr("aggregate(lines.size, 0L, (sum, size) -> sum + size)")
+    lines = line_sets.withColumn("total", total).select("host", "key", "total", F.inline("lines"))
+    uses = lookup(lines.selectExpr("*", "explode(array(line, opening, ending)) AS hash"), common, "hash", "left_semi")
+    borrowed = uses.groupBy("host", "key", "total", "line", "size").agg(F.expr("bool_or(hash = line) AS is_common"))
+    documents = borrowed.groupBy("host", "key", "total").agg(
+        F.sum("size").alias("borrowed"),
+        F.expr("max(struct(size, line)) FILTER (WHERE is_common)")["line"].alias("family"),
+        F.expr("collect_list(line) FILTER (WHERE is_common) AS lines"),
+    )
+    votes = _with_origins(documents.dropna(), rules).select("host", "origin", F.explode("lines").alias("line"))
+    counts = votes.groupBy("host", "line").agg(F.count_distinct("origin").alias("count"))
     limit = F.greatest(F.lit(rules.line_documents), rules.line_share * F.count("*")).alias("limit")
-    uses = line_sets.select("host", "doc_id", F.explode("lines").alias("line"))
-    counts = uses.groupBy("host", "line").count().where(F.col("count") > rules.line_documents)
-    common = lookup(counts, line_sets.groupBy("host").agg(limit), "host").where(F.col("count") > F.col("limit"))
-    common, n_common = materialize_measuring(common.select("line", "limit"), F.count("*"), "common-lines")
-    if not n_common:
-        return common.select("line")
+    limited = lookup(counts, line_sets.groupBy("host").agg(limit), "host")
+    return limited.where(F.col("count") > F.col("limit")).select("line")
+
 
-    uses = materialize(lookup(uses.drop("host"), broadcast_if_small(common), "line", "inner"), "common-line-uses")
-    holders = lookup(texts, broadcast_if_small(uses.select("doc_id").distinct()), "doc_id", "left_semi")
-    groups = similarity_components(materialize(holders, "common-line-texts"), rules.copy_words, rules.copy_percent)
-    grouped = lookup(uses, groups.select("doc_id", "component_id").distinct(), "doc_id")
-    counts = grouped.groupBy("line", "limit").agg(F.count_distinct("component_id").alias("count"))
-    return counts.where(F.col("count") > F.col("limit")).select("line")
+def _with_origins(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    """Adds the `origin` that each document counts as: its `family` if it is a near copy, and else itself."""
+    is_copy = 100 * F.col("borrowed") >= rules.copy_percent * (2 * F.col("total") - F.col("borrowed"))
+    documents = materialize(documents.withColumn("is_copy", is_copy), "borrowers")
+    copied = documents.groupBy("family").agg(F.expr("2 * count_if(is_copy) > count(*) AS is_copied")).where("is_copied")
+    origin = F.expr("if(is_copy OR is_copied AND 2 * borrowed >= total, family, key)")
+    return lookup(documents, copied, "family").withColumn("origin", origin)
 
 
 def _line_set(text: Column, host: Column) -> Column:
-    def hash_lines(texts: pa.Array, hosts: pa.Array) -> list[pa.Array]:
-        keys, offsets = _line_keys(texts, hosts)
-        return [as_lists(keys[keys != 0], offsets_of(keys != 0)[offsets])]
+    """A text's distinct normalized lines, as their `size` and hashes of the `line`, its `opening` and its `ending`."""
+
+    def describe(texts: pa.Array, hosts: pa.Array) -> list[pa.Array]:
+        forms, salts, offsets = _normalized_lines(texts, hosts)
+        sizes, keys = np.fromiter(map(len, forms), np.int64), _keys(forms, salts)
+        cuts = slice(_LINE_END_BYTES), slice(-_LINE_END_BYTES, None)
+        ends = (_keys([form[cut] for form in forms], salts + side) for side, cut in enumerate(cuts, start=1))
+        fields = sizes, keys, *(np.where(sizes > _LINE_END_BYTES, end, keys) for end in ends)
+        order = np.lexsort((keys, owners(offsets)))
+        is_listed = keys[order] != np.roll(keys[order], 1)
+        is_listed[offsets[:-1]] = True
+        is_listed &= sizes[order] > 0
+        lines = pa.StructArray.from_arrays([field[order[is_listed]] for field in fields], _LINE_FIELDS)
+        return [as_lists(lines, offsets_of(is_listed)[offsets])]
+
+    schema = f"lines array<struct<{', '.join(f'{name} bigint' for name in _LINE_FIELDS)}>>"
+    return computed(describe, schema, text, host)["lines"]
+
+
+def _normalized_lines(texts: pa.Array, hosts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Each line in the form that is compared, the hash of its host, and the offset of each text among the lines."""
+
+    def normalized(line: bytes, has_letter: bool) -> bytes:
+        form = line.translate(_DIGITS_AS_ZERO, _IGNORED_IN_LINES)
+        n_digits = form.count(b"0")
+        return b" ".join(line.split()) if n_digits and (not has_letter or 2 * n_digits > len(form)) else form
 
-    return F.sort_array(F.array_distinct(computed(hash_lines, "lines array<bigint>", text, host)["lines"]))
+    split = pc.split_pattern(pc.utf8_lower(texts), "\n")
+    lines, offsets = split.flatten(), split.offsets.to_numpy()
+    has_letter = objects(pc.match_substring_regex(lines, r"\pL"))
+    forms = list(map(normalized, objects(lines.cast(pa.large_binary())), has_letter))
+    return forms, hosts.to_numpy().view(np.uint64)[owners(offsets)], offsets
 
 
-def _line_keys(texts: pa.Array, hosts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each normalized line together with its host, or 0 if nothing is left of it, and the texts' offsets."""
-    lines = pc.split_pattern(pc.utf8_lower(texts).cast(pa.large_binary()), b"\n")
-    offsets = lines.offsets.to_numpy()
-    normalized = (line.translate(_DIGITS_AS_ZERO, _IGNORED_IN_LINES) for line in objects(lines.flatten()))
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(line) if line else 0 for line in normalized), np.uint64)
-    keys = scramble(hashes ^ hosts.to_numpy().view(np.uint64)[owners(offsets)]).view(np.int64)
-    return np.where(hashes == 0, 0, keys), offsets
+def _keys(forms: list[bytes], salts: np.ndarray) -> np.ndarray:
+    return scramble(np.fromiter(map(xxhash.xxh3_64_intdigest, forms), np.uint64) ^ salts).view(np.int64)
 
 
 def _judge(rules: QualityRules, frequent: np.ndarray, texts: pa.Array, hosts: pa.Array) -> list:
@@ -142,7 +179,8 @@ def _judge(rules: QualityRules, frequent: np.ndarray, texts: pa.Array, hosts: pa
     worded = ([line for line in text.split(b"\n") if line and not line.isspace()] for text in encoded)
     n_dup_lines = [len(lines) - len(set(lines)) for lines in worded]
 
-    keys, offsets = _line_keys(texts, hosts)
+    forms, salts, offsets = _normalized_lines(texts, hosts)
+    keys = _keys(forms, salts)
     is_removed = np.searchsorted(frequent, keys, "right") > np.searchsorted(frequent, keys)
     remaining = pc.split_pattern(texts, "\n").flatten().filter(pa.array(~is_removed))
     clean = pc.binary_join(as_lists(remaining, offsets_of(~is_removed)[offsets]), pa.scalar("\n", texts.type))

@@ -1,4 +1,4 @@
-WITH RECURSIVE texts AS (
+WITH texts AS (
     SELECT doc_id, source, coalesce(text, '') AS text FROM documents
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i
@@ -15,37 +15,32 @@ WITH RECURSIVE texts AS (
     )
     GROUP BY doc_id
 ), lines AS (
-    SELECT *,
-           nullif(regexp_replace(regexp_replace(lower(line), '[[:punct:] \t-\r]', '', 'g'), '\d', '0', 'g'), '') AS form
+    SELECT *, regexp_replace(regexp_replace(lower(line), '[[:punct:] \t-\r]', '', 'g'), '\d', '0', 'g') AS bare,
+           strlen(bare) - strlen(replace(bare, '0', '')) AS n_digits,
+           if(n_digits > 0 AND (NOT regexp_matches(line, '\pL') OR 2 * n_digits > strlen(bare)),
+              trim(regexp_replace(lower(line), '[ \t-\r]+', ' ', 'g'), ' '), nullif(bare, '')) AS form
     FROM (SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line FROM texts)
 ), line_sets AS (
-    SELECT source, forms, min(md5(text)) AS text_id
-    FROM (SELECT doc_id, list_sort(list_distinct(list(form))) AS forms FROM lines GROUP BY doc_id)
-    JOIN texts USING (doc_id) GROUP BY source, forms
-), common_uses AS MATERIALIZED (
-    SELECT * FROM (SELECT source, text_id, unnest(forms) AS form FROM line_sets)
-    QUALIFY count(*) OVER (PARTITION BY source, form) > 10
-), holders AS (
-    SELECT DISTINCT md5(text) AS text_id, regexp_extract_all(
-               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^ \t-\r]+') AS words
-    FROM texts WHERE md5(text) IN (SELECT text_id FROM common_uses)
-), shingles AS (
-    SELECT DISTINCT text_id,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(2, len(words) - 3))]) AS shingle
-    FROM holders
-), sized AS (
-    SELECT *, count(*) OVER (PARTITION BY text_id) AS size FROM shingles
-), links AS MATERIALIZED (
-    SELECT a.text_id AS a, b.text_id AS b
-    FROM sized AS a JOIN sized AS b USING (shingle)
-    GROUP BY a.text_id, b.text_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
-), reached AS (
-    SELECT text_id, text_id AS other FROM holders
-    UNION SELECT text_id, b FROM reached JOIN links ON other = a
+    SELECT min(doc_id) AS doc_id, source, forms
+    FROM (SELECT doc_id, source, list_sort(list_distinct(list(form))) AS forms FROM lines GROUP BY doc_id, source)
+    GROUP BY source, forms
+), uses AS (
+    SELECT *, count(*) OVER (PARTITION BY source, form) > 10 AS is_common,
+           count(DISTINCT doc_id) OVER (PARTITION BY source, strlen(form) > 32, left(hex(form), 64)) > 10
+           OR count(DISTINCT doc_id) OVER (PARTITION BY source, strlen(form) > 32, right(hex(form), 64)) > 10
+               AS is_borrowed
+    FROM (SELECT doc_id, source, unnest(forms) AS form FROM line_sets)
+), borrowers AS (
+    SELECT doc_id, source, sum(strlen(form)) FILTER (is_borrowed) AS borrowed, sum(strlen(form)) AS total,
+           100 * borrowed >= 80 * (2 * total - borrowed) AS is_copy,
+           last(form ORDER BY strlen(form), form) FILTER (is_common) AS family
+    FROM uses GROUP BY doc_id, source
+), origins AS (
+    SELECT doc_id, if(is_copy OR 2 * borrowed >= total AND avg(is_copy::INT) OVER (PARTITION BY source, family) > 0.5,
+                      'copy of ' || family, doc_id::TEXT) AS origin
+    FROM borrowers
 ), frequent AS (
-    SELECT source, form
-    FROM common_uses JOIN (SELECT text_id, min(other) AS near_copies FROM reached GROUP BY text_id) USING (text_id)
-    GROUP BY source, form HAVING count(DISTINCT near_copies) > 10
+    SELECT source, form FROM uses JOIN origins USING (doc_id) GROUP BY source, form HAVING count(DISTINCT origin) > 10
 ), line_counts AS (
     SELECT doc_id, count(frequent.form) AS n_removed_lines,
            count(line) FILTER (regexp_matches(line, '[^ \t-\r]'))

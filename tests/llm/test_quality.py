@@ -1,5 +1,10 @@
 """Quality measures and the removal of frequent lines."""
 
+import random
+import re
+import string
+from collections import Counter, defaultdict
+
 import pytest
 
 from clausemill.llm.quality import QualityRules, check_quality
@@ -63,5 +68,69 @@ def test_near_copies_count_once_and_lose_only_the_lines_that_others_share(spark)
     assert rows_of(check_quality(docs).where("kept"), "doc_id", "clean_text") == list(enumerate(texts))
 
 
+def test_many_near_copies_with_edits_in_most_lines_lose_nothing(spark):
+    def edition(n):
+        draw, lines = random.Random(n), [prose(line, 60).split() for line in range(8)]
+        return "\n".join(" ".join("edited" if draw.random() < 0.012 else word for word in line) for line in lines)
+
+    docs = documents(spark, [(n, edition(n)) for n in range(300)])
+    assert set(rows_of(check_quality(docs), "n_removed_lines", "kept")) == {(0, True)}
+
+
+def test_tables_with_different_figures_stay_and_a_repeated_row_goes(spark):
+    def table(n):
+        draw = random.Random(n)
+        rows = (" | ".join(str(draw.randrange(1000, 9999)) for _ in range(4)) for _ in range(20))
+        return "\n".join(f"{'Sales ' * (number % 2)}{row} €" for number, row in enumerate(rows))
+
+    docs = documents(spark, [(n, f"2019 | 2020 | 2021 | 2022\n{table(n)}") for n in range(12)])
+    assert rows_of(check_quality(docs), "doc_id", "clean_text", "kept") == [(n, table(n), True) for n in range(12)]
+
+
+def cleaned_by_brute_force(texts, rules):
+    """The texts of one host without its frequent lines."""
+
+    def form(line):
+        bare = re.sub("[0-9]", "0", re.sub(f"[{re.escape(string.punctuation)} ]", "", line.lower()))
+        return " ".join(line.lower().split()) if 2 * bare.count("0") > len(bare) else bare
+
+    def ends(line):
+        return {("start", line[:32]), ("end", line[-32:])} if len(line) > 32 else {line}
+
+    line_sets = {frozenset(filter(None, map(form, text.split("\n")))) for text in texts}
+    counts = Counter(key for lines in line_sets for key in lines.union(*map(ends, lines)))
+    families, origins = defaultdict(list), defaultdict(set)
+    for lines in line_sets:
+        common = [line for line in lines if counts[line] > rules.line_documents]
+        borrowed = sum(len(line) for line in lines if max(map(counts.get, ends(line))) > rules.line_documents)
+        total = sum(map(len, lines))
+        is_copy = 100 * borrowed >= rules.copy_percent * (2 * total - borrowed)
+        families[max(common, key=len, default=None)].append((is_copy, 2 * borrowed >= total, lines))
+    for family, members in families.items():
+        is_copied = 2 * sum(is_copy for is_copy, *_ in members) > len(members)
+        for is_copy, borrows_half, lines in members:
+            for line in lines:
+                origins[line].add(family if is_copy or (is_copied and borrows_half) else lines)
+    split = (text.split("\n") for text in texts)
+    return ["\n".join(line for line in lines if len(origins[form(line)]) <= rules.line_documents) for lines in split]
+
+
+def test_random_documents_equal_brute_force(spark):
+    draw, rules = random.Random(0), QualityRules(line_documents=4)
+    stock = [prose(f"stock {n}", 99).replace(" ", "")[: 5 + 3 * n] for n in range(40)] + ["", "* * *", "12 34", "123 4"]
+
+    def line():
+        taken = draw.choice(stock)
+        return draw.choice([taken, f" {taken.upper()}!", f"{taken} {prose(draw.random(), 5)}", prose(draw.random(), 9)])
+
+    hosts = {host: ["\n".join(line() for _ in range(draw.randint(1, 6))) for _ in range(120)] for host in "ab"}
+    expected = [clean for texts in hosts.values() for clean in cleaned_by_brute_force(texts, rules)]
+    rows = [(text, None, host) for host, texts in hosts.items() for text in texts]
+    checked = check_quality(documents(spark, [(n, *row) for n, row in enumerate(rows)]), rules)
+    result = rows_of(checked, "doc_id", "text", "clean_text", "base_failed", "kept")
+    assert [row[2] for row in result] == expected and 20 < sum(text != clean for _, text, clean, *_ in result) < 200
+    assert all(kept == (not failed and 4 * len(clean) >= len(text)) for _, text, clean, failed, kept in result)
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert check_quality(documents(spark, [])).collect() == []
