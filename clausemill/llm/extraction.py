@@ -2,8 +2,7 @@
 
 The pages of a host are laid end to end as one stream of words and block marks. Sorting the suffixes of the stream
 brings equal runs together, which shows on how many distinct pages each run occurs. Blocks that such runs cover are
-the template and are removed; the unique runs between them are the text. A host that is too large for one suffix
-array is cut into slices, and Spark adds up the pages of each run, by its hash, across all of them.
+the template and are removed; the unique runs between them are the text.
 
 Repetition cannot reveal furniture that differs from page to page, such as reader comments, nor anything on a host
 with a single page. So blocks that the markup itself names as furniture are removed as well, and where it names no
@@ -12,9 +11,10 @@ article, the text is the unique run around the title.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,29 +22,43 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from clausemill.llm.buffers import as_lists, objects, offsets_of, owners, pack, scramble, sum_items, unpack
+from clausemill.llm.buffers import as_lists, blocks, objects, offsets_of, owners, sum_items
 from clausemill.llm.columns import computed, whole_text, with_fields
-from clausemill.llm.page_blocks import ARTICLE, FURNITURE, UNMARKED, Block, page_blocks
-from clausemill.llm.words import SpacedWords
+from clausemill.llm.page_blocks import Block, block_texts, page_blocks
+from clausemill.llm.page_roles import ARTICLE, FURNITURE, UNMARKED
+from clausemill.llm.suffixes import (
+    Ranges,
+    TokenStream,
+    across_ranges,
+    block_bounds,
+    covered_words,
+    repeats_within_ranges,
+)
 from clausemill.operators.relational import broadcast_if_small, lookup
 from clausemill.sources.workspace import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-_BLOCK_COLUMNS = (
-    "text array<string>, role array<tinyint>, slot array<bigint>, depth array<int>, shared_depth array<int>, "
-    "rank array<tinyint>, content bigint"
+_NO_HOST = 0
+_SAMPLED_PAGES_PER_RANGE = 16
+
+# All that is kept of a page's blocks while its host is judged.
+_OUTLINE = (
+    "role array<tinyint>, slot array<bigint>, depth array<int>, shared_depth array<int>, rank array<tinyint>, "
+    "n_words array<int>, n_bytes array<int>"
 )
-# Per block: its size, and whether it is covered by runs on two pages, on `article_pages` and on `page_share` of all.
-_MEASURES = (
-    "n_words array<int>, n_bytes array<int>, is_repeated array<boolean>, is_frequent array<boolean>, "
-    "is_everywhere array<boolean>"
+# A page gives a row for each of its sampled suffixes, and one row, without a position, for its outline.
+_PARSED = (
+    f"range int, is_cut boolean, host bigint, content bigint, page bigint, outline struct<{_OUTLINE}>, "
+    "suffix bigint, position int"
 )
-_RUN_LISTS = "host string, bucket bigint, slice bigint, runs binary, copied binary, counts binary"
+# Whether each block is covered by runs that are on two pages, on `article_pages` and on `page_share` of all.
+_COVERAGE = "is_repeated array<boolean>, is_frequent array<boolean>, is_everywhere array<boolean>"
 _VERDICTS = "is_template array<boolean>, unique_bytes array<int>"
-_RESULT = "text string, n_chars bigint, n_template_blocks bigint, n_marked_blocks bigint"
-# The hashes and counts of runs take about four times the room of their text.
-_BUCKETS_PER_SLICE_BYTES = 4
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -56,9 +70,6 @@ class TemplateRules:
     is also template if they are on just two pages, but `slot_share` of all text in its slot is repeated, as with
     rotating adverts, and `slot_page_share` of the pages have that slot. So a passage that a few articles quote stays.
     Inside an element that is marked as the article, the repeats must also be on at least `article_pages` pages.
-
-    A larger host is dealt by hash into slices of about `slice_pages` pages and `slice_bytes` of HTML at most. They
-    are only units of work: all counts and shares are those of the whole host, so the result does not depend on them.
     """
 
     run_tokens: int = 8
@@ -67,235 +78,152 @@ class TemplateRules:
     slot_share: float = 0.8
     slot_page_share: float = 0.1
     article_pages: int = 4
-    slice_pages: int = 256
-    slice_bytes: int = 16 << 20
     trusts_markup: bool = True
 
+    def __post_init__(self) -> None:
+        if not 2 <= self.run_tokens <= 29:
+            raise ValueError("A run must have 2 to 29 tokens")
+
 
-def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, rules: TemplateRules = TemplateRules(), n_ranges: int | None = None
+) -> DataFrame:
     """For each row of (page_id, url, html): `page_id`, `url`, the main `text`, and its code points `n_chars`.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by blank lines.
     `n_template_blocks` were removed as repeats, and `n_marked_blocks` more because of their markup or place.
 
-    Null HTML gives an empty text. Pages with the same content count as one page, so copies and repeated rows all
-    keep their text, and so does an article that is mostly repeated. A page whose URL has no host is judged by its
-    markup alone. Other columns are not passed on. Pages are parsed once, where they are read; only their text and,
-    for a sliced host, 64-bit hashes of their runs are shuffled.
+    Null HTML gives an empty text, and an empty table no rows. Pages with the same content count as one page, so
+    copies and repeated rows all keep their text, and so does an article that is mostly repeated. A page whose URL has
+    no host is judged by its markup alone. Other columns are not passed on.
+
+    Pages are parsed twice so that their text is never stored. The suffixes are sorted in `n_ranges` tasks, by default
+    one per shuffle partition, which does not affect the result. The text is shuffled only if the lists of the blocks
+    to keep are too large to broadcast.
     """
     url, html = F.col("url").cast("string"), whole_text("html")
-    host = F.regexp_extract(F.lower(url), _HOST, 1)
-    rows = pages.select("page_id", url.alias("url"), html.alias("html"), F.coalesce(host, F.lit("")).alias("host"))
-    parsed = with_fields(rows, computed(partial(_parse, rules), _BLOCK_COLUMNS, F.col("html")))
-    order = F.struct(F.xxhash64(*Block._fields).alias("blocks"), F.monotonically_increasing_id().alias("row"))
-    parsed = parsed.withColumns({"html_bytes": F.octet_length("html"), "order": order}).drop("html")
-    measured = materialize(_measure(_deal(materialize(parsed, "page-blocks"), rules), rules), "measured-blocks")
+    name = F.regexp_extract(F.lower(url), _HOST, 1)
+    host = F.when(name != "", F.shiftrightunsigned(F.xxhash64(name), 1)).otherwise(_NO_HOST)
+    rows = pages.select("page_id", url.alias("url"), html.alias("html"), host.alias("host"))
+    rows = rows.withColumn("page", F.xxhash64("host", "html"))
+    n_ranges = n_ranges or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    verdicts = _judge(materialize(_measure(_find_repeats(rows, rules, n_ranges), rules), "outlines"), rules)
+
+    texts = computed(lambda htmls: [list(map(block_texts, objects(htmls)))], "texts array<string>", F.col("html"))
+    judged = _with_totals(rows.select("page_id", "url", "page", texts["texts"].alias("texts")), verdicts, "page")
+    text = F.array_join(F.transform("kept", lambda block: F.get("texts", block)), "\n\n")
+    return judged.withColumn("text", text).selectExpr(
+        *("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template AS n_template_blocks"),
+        "size(texts) - size(kept) - n_template AS n_marked_blocks",
+    )
 
-    slotted = _with_totals(measured, _template_slots(measured, rules), "host")
-    in_template_slot = F.transform("slot", lambda slot: F.array_contains("template_slots", slot).eqNullSafe(True))
-    facts = "n_pages", "n_words", "n_bytes", "is_repeated", "is_frequent", "is_everywhere"
-    page = F.struct(*facts, in_template_slot.alias("in_template_slot"))
-    judged = with_fields(slotted, computed(_find_template, _VERDICTS, F.col("role"), page))
-    outlines = _place_blocks(judged)
 
-    placed = _with_totals(outlines, _main_run_depths(outlines), "host", "layout")
-    is_near = F.transform("closeness", lambda closeness: closeness >= F.col("main_depth"))
-    outlying = placed.select("row", is_near.alias("is_near")).where(F.array_contains("is_near", False))
-    placed = _with_totals(judged, outlying, "row")
-    is_near = F.coalesce("is_near", F.array_repeat(F.lit(True), F.size("role")))
-    page = F.struct("text", "slot", "is_template", is_near.alias("is_near"))
-    stripped = placed.select("page_id", "url", computed(_strip, _RESULT, F.col("role"), page).alias("result"))
-    return stripped.select("page_id", "url", "result.*")
+def _find_repeats(rows: DataFrame, rules: TemplateRules, n_ranges: int) -> DataFrame:
+    """The outline of each page, and the suffixes whose runs are repeated, as one stored table."""
+    schema = StructType.fromDDL(_PARSED)
 
+    def parsed(pages: DataFrame, ranges: Ranges) -> DataFrame:
+        return pages.select("html", "host", "page").mapInArrow(
+            partial(_parse, rules, ranges, to_arrow_schema(schema)), schema
+        )
 
-def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in order of their first `depth` tokens and then of position, by prefix doubling.
+    share = _SAMPLED_PAGES_PER_RANGE * n_ranges / max(rows.count(), 1)
+    sample = parsed(rows.sample(min(share, 1.0), seed=0), Ranges.whole()).where("position IS NOT NULL")
+    ranges = Ranges.even_on(sample, n_ranges)
+    return materialize(repeats_within_ranges(ranges.suffix_arrays(parsed(rows, ranges))), "repeats")
 
-    The second array tells where in that order a new prefix of `depth` tokens starts. Sorting any deeper would not
-    change which tokens lie in repeats of that length or more.
-    """
-    keys, sorted_depth = tokens.astype(np.int64), 1
-    ranks = keys + 1
-    while True:
-        if step := min(sorted_depth, depth - sorted_depth):
-            keys = ranks << 32
-            keys[:-step] |= ranks[step:]
-            sorted_depth += step
-        order = np.argsort(keys, stable=sorted_depth == depth)
-        is_new = np.diff(keys[order], prepend=-1) > 0
-        if sorted_depth == depth:
-            return order, is_new
-        ranks[order] = np.cumsum(is_new)
-
-
-def pages_with_run(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each position, how many of the pages, numbered in rising order, have the run that starts there."""
-    order, is_new = suffix_array(tokens, length)
-    runs = np.cumsum(is_new) - 1
-    counts = np.empty(len(tokens), np.int64)
-    counts[order] = np.bincount(runs[is_new | (np.diff(pages[order], prepend=-1) != 0)])[runs]
-    return counts
-
-
-def _parse(rules: TemplateRules, htmls: pa.Array) -> list:
-    """The blocks of each page, and a hash of its content, which is the same for copies."""
-    parsed = [page_blocks(page) for page in objects(htmls)]
+
+def _parse(rules: TemplateRules, ranges: Ranges, schema: pa.Schema, batches: Batches) -> Batches:
+    for batch in batches:
+        distinct = batch.take(np.sort(np.unique(batch["page"], return_index=True)[1]))
+        for block in blocks(distinct["html"]):
+            for columns in _outlines_and_suffixes(rules, ranges, distinct[block]):
+                missing = {field.name: pa.nulls(len(columns["page"]), field.type) for field in schema}
+                yield pa.record_batch(missing | columns, schema=schema)
+
+
+def _outlines_and_suffixes(rules: TemplateRules, ranges: Ranges, pages: pa.RecordBatch) -> Iterator[dict]:
+    parsed = [page_blocks(html) for html in objects(pages["html"])]
     if not rules.trusts_markup:
         parsed = [[block._replace(role=UNMARKED) for block in page] for page in parsed]
-    contents = ("\n".join(block.text for block in page if block.role != FURNITURE) for page in parsed)
-    columns = zip(*(zip(*page, strict=True) if page else [()] * len(Block._fields) for page in parsed), strict=True)
-    return [*columns, [xxhash.xxh3_64_intdigest(content.encode()) >> 1 for content in contents]]
+    own_texts = ("\n".join(block.text for block in page if block.role != FURNITURE) for page in parsed)
+    contents = np.array([xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text in own_texts])
+    hosts, keys, offsets = pages["host"].to_numpy(), pages["page"].to_numpy(), offsets_of(list(map(len, parsed)))
+
+    texts, *fields = zip(*chain(*parsed), strict=True) if offsets[-1] else [()] * len(Block._fields)
+    texts = pa.array(texts, pa.large_string())
+    outline = dict(zip(Block._fields[1:], np.array(fields, np.int64), strict=True))
+    stream = TokenStream(texts, outline["slot"], rules.run_tokens)
+    outline |= {"n_words": stream.n_words, "n_bytes": pc.binary_length(texts)}
+    outlines = pa.StructArray.from_arrays([as_lists(values, offsets) for values in outline.values()], list(outline))
+    spread = {"range": keys % (len(ranges.cuts) + 1), "suffix": ~np.abs(keys >> 1)}
+    yield {"host": hosts, "content": contents, "page": keys, "outline": outlines, **spread}
+
+    starts, page_starts = stream.sampled_starts(), stream.bounds[offsets]
+    rows = np.searchsorted(page_starts, starts, "right") - 1
+    starts, rows = starts[hosts[rows] != _NO_HOST], rows[hosts[rows] != _NO_HOST]
+    order = {"host": hosts[rows], "suffix": stream.keys(starts), "content": contents[rows]}
+    yield {**order, "page": keys[rows], "position": starts - page_starts[rows], **ranges.place(*order.values())}
 
 
 def _with_totals(pages: DataFrame, totals: DataFrame, *key: str) -> DataFrame:
     return lookup(pages, broadcast_if_small(materialize(totals, "host-totals")), key)
 
 
-def _deal(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Adds each page's `slice`, whether it `has_copies` and `is_counted` for them, and its host's `n_pages`."""
-    copies = parsed.groupBy("host", "content").agg(F.min("order").alias("first"), F.count("*").alias("n_rows"))
-    bulk = F.sum("html_bytes") / rules.slice_bytes
-    hosts = parsed.groupBy("host").agg(
-        F.count_distinct("content").alias("n_pages"),
-        F.ceil(F.greatest(F.count("*") / rules.slice_pages, bulk)).alias("n_slices"),
-        (F.floor(bulk * _BUCKETS_PER_SLICE_BYTES) + 1).alias("n_buckets"),
-    )
-    return _with_totals(_with_totals(parsed, copies.where("n_rows > 1"), "host", "content"), hosts, "host").select(
-        F.xxhash64("host", F.pmod(F.xxhash64("order"), F.col("n_slices"))).alias("slice"),
-        *("page_id", "url", "host", "content", "n_pages", "n_slices", "n_buckets", *Block._fields),
-        F.col("order.row").alias("row"),
-        F.col("first").isNotNull().alias("has_copies"),
-        (F.coalesce("first", "order") == F.col("order")).alias("is_counted"),
-    )
-
-
-def _measure(dealt: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Adds the measures of each block. The slices of a large host first exchange the counts of their runs."""
-    lists = dealt.groupBy("slice").applyInArrow(lambda pages: _list_runs(rules, pages), _RUN_LISTS)
-    repeats = lists.groupBy("host", "bucket").applyInArrow(_add_up_runs, "slice bigint, runs binary, counts binary")
-    fields = ", ".join(f"{name} {kind}" for name, kind in dealt.dtypes)
-    paired = dealt.groupBy("slice").cogroup(repeats.groupBy("slice"))
-    return paired.applyInArrow(lambda pages, found: _measure_slice(rules, pages, found), f"{fields}, {_MEASURES}")
+def _measure(found: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each page's outline with the coverage of its blocks, its host's `n_pages`, and whether it `is_counted`.
 
-
-def _list_runs(rules: TemplateRules, pages: pa.Table) -> pa.Table:
-    """A slice's runs and their page counts, in a row per bucket of hashes; nothing if the slice is a whole host.
-
-    Copies of a page may lie in other slices too. So its runs are listed apart, under its content in `copied`.
-    """
-    host, n_slices, n_buckets = (pages[name][0].as_py() for name in ("host", "n_slices", "n_buckets"))
-    runs, copied, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-    if host and n_slices > 1:
-        pages = pages.sort_by([("has_copies", "ascending"), ("content", "ascending")])
-        stream = _Stream(pages, rules.run_tokens)
-        starts, runs = stream.hashed_runs()
-        order = np.argsort(runs, stable=True)
-        runs, holders = runs[order], stream.pages[starts[order]]
-        is_new = _changes(runs, holders)
-        runs, copied = runs[is_new], np.where(pages["has_copies"], pages["content"], -1)[holders[is_new]]
-        firsts = np.flatnonzero(_changes(runs, copied))
-        runs, copied, counts = runs[firsts], copied[firsts], np.diff(firsts, append=len(runs)).astype(np.int32)
-    buckets, firsts = np.unique((runs >> 32) * n_buckets >> 32, return_index=True)
-    offsets = np.append(firsts, len(runs))
-    keys = pa.repeat(pages["host"][0], len(buckets)), buckets.view(np.int64), pa.repeat(pages["slice"][0], len(buckets))
-    lists = (pack(values, offsets).cast(pa.binary()) for values in (runs, copied, counts))
-    return pa.table([*keys, *lists], ["host", "bucket", "slice", "runs", "copied", "counts"])
-
-
-def _add_up_runs(lists: pa.Table) -> pa.Table:
-    """For each slice, those of its runs in one bucket that several distinct pages of the host have, and how many."""
-    runs, offsets = unpack(lists["runs"].combine_chunks(), np.uint64)
-    copied = unpack(lists["copied"].combine_chunks(), np.int64)[0]
-    counts = unpack(lists["counts"].combine_chunks(), np.int32)[0] * (copied < 0)
-    of_copies = np.flatnonzero(copied >= 0)
-    of_copies = of_copies[np.lexsort((copied[of_copies], runs[of_copies]))]
-    counts[of_copies] = _changes(runs[of_copies], copied[of_copies])
-    numbers = np.unique(runs, return_inverse=True)[1]
-    totals = np.bincount(numbers, counts).astype(np.int64)[numbers]
-    found = (pack(values[totals > 1], offsets_of(totals > 1)[offsets]).cast(pa.binary()) for values in (runs, totals))
-    return pa.table([lists["slice"], *found], ["slice", "runs", "counts"])
-
-
-def _changes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Whether each pair of values differs from the pair before it."""
-    is_new = np.ones(len(first), bool)
-    is_new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
-    return is_new
-
-
-def _measure_slice(rules: TemplateRules, pages: pa.Table, repeats: pa.Table) -> pa.Table:
-    pages = pages.sort_by("content")
-    host, n_slices, n_pages = (pages[name][0].as_py() for name in ("host", "n_slices", "n_pages"))
-    stream = _Stream(pages, rules.run_tokens)
-    starting = np.zeros(len(stream.tokens), np.int64)
-    if len(repeats):
-        starts, runs = stream.hashed_runs()
-        found = pc.index_in(runs, pa.array(unpack(repeats["runs"].combine_chunks(), np.uint64)[0]))
-        counts = pa.array(unpack(repeats["counts"].combine_chunks(), np.int64)[0])
-        starting[starts] = counts.take(found).fill_null(0).to_numpy()
-    elif host and n_slices == 1 and n_pages > 1:
-        starting = pages_with_run(stream.tokens, pages["content"].to_numpy()[stream.pages], rules.run_tokens)
-
-    spread, offsets = stream.spread_of_words(starting), stream.words.offsets
-    sizes = np.diff(offsets).astype(np.int32)
-    limits = {"is_repeated": 2, "is_frequent": rules.article_pages, "is_everywhere": max(2, rules.page_share * n_pages)}
-    measures = {"n_words": sizes, "n_bytes": pc.binary_length(stream.texts).cast(pa.int32())}
-    measures |= {name: sum_items(spread >= n, offsets) >= rules.block_share * sizes for name, n in limits.items()}
-    for name, values in measures.items():
-        pages = pages.append_column(name, as_lists(values, stream.page_offsets))
-    return pages
-
-
-class _Stream:
-    """Pages laid end to end as `tokens`, with the number of each token's page in `pages`.
-
-    A block is its slot, its words, and as many end marks as make it a whole run. Each page ends in a token of its own.
+    Of the pages of a host that have the same content, one is counted.
     """
+    repeat = F.when(F.isnotnull("position"), F.struct("position", "n_pages"))
+    pages = across_ranges(found).groupBy("page", "host", "content").agg(
+        F.first("outline", ignorenulls=True).alias("outline"), F.collect_set(repeat).alias("repeats")
+    )
+    alike = found.where("position IS NULL").groupBy("host", "content")
+    contents = materialize(alike.agg(F.min("page").alias("first"), F.max("page").alias("last")), "contents")
+    pages = lookup(pages, broadcast_if_small(contents.where("first != last").drop("last")), ["host", "content"])
+    pages = _with_totals(pages, contents.groupBy("host").agg(F.count("*").alias("n_pages")), "host")
+    inputs = F.col("repeats"), F.col("outline.n_words"), F.col("n_pages")
+    covered = pages.withColumn("coverage", computed(partial(_cover, rules), _COVERAGE, *inputs))
+    is_counted = "coalesce(first, page) = page AS is_counted"
+    return covered.selectExpr("page", "host", "content", "n_pages", is_counted, "outline.*", "coverage.*")
+
+
+def _cover(rules: TemplateRules, repeats: pa.Array, n_words: pa.Array, host_pages: pa.Array) -> list[pa.Array]:
+    offsets, n_words = offsets_of(pc.list_value_length(n_words).to_numpy()), n_words.flatten().to_numpy()
+    rows = owners(offsets_of(pc.list_value_length(repeats).to_numpy()))
+    positions, n_pages = (field.to_numpy() for field in repeats.flatten().flatten())
+    starts = block_bounds(n_words, rules.run_tokens)[offsets][rows] + positions
+    limits = 2, max(2, rules.article_pages), np.maximum(2, rules.page_share * host_pages.to_numpy()[rows])
+    covered = (covered_words(n_words, starts[n_pages >= limit], rules.run_tokens) for limit in limits)
+    return [as_lists(words >= rules.block_share * n_words, offsets) for words in covered]
+
+
+def _judge(measured: DataFrame, rules: TemplateRules) -> DataFrame:
+    """For each `page`, the numbers of the blocks that are `kept`, and how many are template: `n_template`."""
+    slotted = _with_totals(measured, _template_slots(measured, rules), "host")
+    in_template_slot = F.transform("slot", lambda slot: F.array_contains("template_slots", slot).eqNullSafe(True))
+    facts = "n_pages", "n_words", "n_bytes", "is_repeated", "is_frequent", "is_everywhere"
+    page = F.struct(*facts, in_template_slot.alias("in_template_slot"))
+    judged = with_fields(slotted, computed(_find_template, _VERDICTS, F.col("role"), page))
+    outlines = _place_blocks(judged)
 
-    def __init__(self, pages: pa.Table, run_tokens: int):
-        self.texts = pages["text"].combine_chunks().flatten()
-        self.page_offsets = offsets_of(pc.list_value_length(pages["text"]).to_numpy())
-        self.words = words = SpacedWords.of(self.texts)
-        self._run_tokens = run_tokens
-        self._slots, slots = np.unique(pages["slot"].combine_chunks().flatten().to_numpy(), return_inverse=True)
-        sizes, holders = np.diff(words.offsets), owners(self.page_offsets)
-        ends_page = np.diff(holders, append=-1) != 0
-        bounds = offsets_of(np.maximum(sizes + 2, run_tokens) + ends_page)
-        self._places = np.arange(len(words.codes)) + np.repeat(bounds[:-1] + 1 - words.offsets[:-1], sizes)
-        end_mark = len(words.distinct)
-        self.tokens = np.full(bounds[-1], end_mark)
-        self.tokens[self._places] = words.codes
-        self.tokens[bounds[:-1]] = end_mark + 1 + slots
-        self.tokens[bounds[1:][ends_page] - 1] = end_mark + 1 + len(self._slots) + holders[ends_page]
-        self.pages = np.repeat(holders, np.diff(bounds))
-
-    def hashed_runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The starts of the runs that stop short of their page's last token, and hashes that all slices agree on."""
-        spellings = objects(self.words.distinct.cast(pa.large_binary()))
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        values = np.concatenate([words, np.ones(1, np.uint64), scramble(self._slots.view(np.uint64))])
-        values, length = values.take(self.tokens, mode="clip"), self._run_tokens
-        starts = np.flatnonzero(self.pages[:-length] == self.pages[length:])
-        hashes = np.zeros(max(len(values) - length, 0), np.uint64)
-        for shift in range(length):
-            hashes *= 0x9E3779B97F4A7C15
-            hashes += values[shift : shift + len(hashes)]
-        return starts, scramble(hashes[starts])
-
-    def spread_of_words(self, starting: np.ndarray) -> np.ndarray:
-        """For each word, the most pages that share a run through it, given those of the run at each position."""
-        covering = starting.copy()
-        for shift in range(1, self._run_tokens):
-            np.maximum(covering[shift:], starting[:-shift], out=covering[shift:])
-        return covering[self._places]
+    placed = _with_totals(outlines, _main_run_depths(outlines), "host", "layout")
+    is_near = F.transform("closeness", lambda closeness: closeness >= F.col("main_depth"))
+    outlying = placed.select("page", is_near.alias("is_near")).where(F.array_contains("is_near", False))
+    placed = _with_totals(judged, outlying, "page")
+    is_near = F.coalesce("is_near", F.array_repeat(F.lit(True), F.size("role")))
+    page = F.struct("slot", "is_template", is_near.alias("is_near"))
+    verdict = computed(_choose_blocks, "kept array<int>, n_template bigint", F.col("role"), page)
+    return placed.select("page", verdict.alias("verdict")).select("page", "verdict.*")
 
 
 def _template_slots(measured: DataFrame, rules: TemplateRules) -> DataFrame:
     """For each host, the `template_slots`: those that many of its pages have, and that hold mostly repeated text."""
     block = F.inline(F.arrays_zip("slot", "n_words", "is_repeated"))
-    blocks = measured.where("host != '' AND n_pages > 1").select("host", "n_pages", "content", "is_counted", block)
+    uses = measured.where("n_pages > 1").select("host", "n_pages", "content", "is_counted", block)
     once = F.col("n_words") * F.col("is_counted").cast("int")
-    slots = blocks.groupBy("host", "n_pages", "slot").agg(
+    slots = uses.groupBy("host", "n_pages", "slot").agg(
         F.count_distinct("content").alias("slot_pages"),
         F.sum(once * F.col("is_repeated").cast("int")).alias("repeated"),
         F.greatest(F.sum(once), F.lit(1)).alias("total"),
@@ -331,16 +259,16 @@ def _place_blocks(judged: DataFrame) -> DataFrame:
 
     The `layout` is the slot of the anchor, and a block's `closeness` the depth of the container that has both.
     """
-    outlines = judged.select("row", "host", "is_counted", "slot", "depth", "shared_depth", "rank", "unique_bytes")
+    outlines = judged.select("page", "host", "is_counted", "slot", "depth", "shared_depth", "rank", "unique_bytes")
     outlines = materialize(outlines.where(F.array_max("unique_bytes") > 0), "page-outlines")
     block = F.posexplode(F.arrays_zip("slot", "rank", "unique_bytes")).alias("place", "block")
-    blocks = outlines.select("row", "host", "is_counted", block).select("*", "block.*").where("unique_bytes > 0")
-    slots = blocks.where("is_counted").groupBy("host", "slot").agg(F.sum("unique_bytes").alias("slot_bytes"))
+    unique = outlines.select("page", "host", "is_counted", block).select("*", "block.*").where("unique_bytes > 0")
+    slots = unique.where("is_counted").groupBy("host", "slot").agg(F.sum("unique_bytes").alias("slot_bytes"))
     anchor = F.max_by("place", F.struct("rank", "slot_bytes", -F.col("place"))).alias("anchor")
-    anchors = lookup(blocks.where("rank > 0"), slots, ["host", "slot"]).groupBy("row").agg(anchor)
+    anchors = lookup(unique.where("rank > 0"), slots, ["host", "slot"]).groupBy("page").agg(anchor)
     closeness = computed(_closeness, "closeness array<int>", F.col("depth"), F.col("shared_depth"), F.col("anchor"))
-    placed = with_fields(outlines.join(anchors, "row"), closeness).withColumn("layout", F.get("slot", "anchor"))
-    return materialize(placed.select("row", "host", "is_counted", "layout", "closeness", "unique_bytes"), "layouts")
+    placed = with_fields(outlines.join(anchors, "page"), closeness).withColumn("layout", F.get("slot", "anchor"))
+    return materialize(placed.select("page", "host", "is_counted", "layout", "closeness", "unique_bytes"), "layouts")
 
 
 def _closeness(depths: pa.Array, shared: pa.Array, anchors: pa.Array) -> list:
@@ -357,15 +285,15 @@ def _closeness(depths: pa.Array, shared: pa.Array, anchors: pa.Array) -> list:
 def _main_run_depths(outlines: DataFrame) -> DataFrame:
     """For each host and layout, the `main_depth` of the innermost container that holds most of its unique text."""
     block = F.inline(F.arrays_zip("closeness", "unique_bytes"))
-    blocks = outlines.where("is_counted").select("host", "layout", block)
-    rings = blocks.groupBy("host", "layout", "closeness").agg(F.sum("unique_bytes").alias("size"))
+    placed = outlines.where("is_counted").select("host", "layout", block)
+    rings = placed.groupBy("host", "layout", "closeness").agg(F.sum("unique_bytes").alias("size"))
     alike = Window.partitionBy("host", "layout")
     is_half = 2 * F.sum("size").over(alike.orderBy("closeness")) >= F.sum("size").over(alike)
     inner = rings.withColumn("is_half", is_half).where("is_half")
     return inner.groupBy("host", "layout").agg(F.min("closeness").alias("main_depth"))
 
 
-def _strip(roles: pa.Array, pages: pa.StructArray) -> list:
+def _choose_blocks(roles: pa.Array, pages: pa.StructArray) -> list:
     """Drops the template, the furniture, and unique blocks outside the main run, such as comments and teasers.
 
     Blocks elsewhere in the slots of the run belong to it too.
@@ -374,7 +302,5 @@ def _strip(roles: pa.Array, pages: pa.StructArray) -> list:
     slots, is_template, is_near = _flat(pages, "slot", "is_template", "is_near")
     places = owners(offsets) * len(slots) + np.unique(slots, return_inverse=True)[1]
     stays = ~is_template & ((roles == ARTICLE) | (roles == UNMARKED) & np.isin(places, places[is_near]))
-    kept = pages.field("text").flatten().filter(pa.array(stays))
-    text = pc.binary_join(as_lists(kept, offsets_of(stays)[offsets]), "\n\n")
-    n_chars = pc.utf8_length(text).cast(pa.int64())
-    return [text, n_chars, sum_items(is_template, offsets), sum_items(~stays & ~is_template, offsets)]
+    numbers = np.arange(len(roles)) - offsets[owners(offsets)]
+    return [as_lists(numbers[stays], offsets_of(stays)[offsets]), sum_items(is_template, offsets)]

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
-from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-FURNITURE, UNMARKED, ARTICLE = range(3)
+from clausemill.llm.page_roles import (
+    FURNITURE,
+    FURNITURE_TAGS,
+    HEADINGS,
+    NAMED,
+    Element,
+    assign_roles,
+    is_inline_furniture,
+)
 
 # A comment, a tag with its closing slash, name and attributes, or a declaration. Each may be cut off by the end of
 # the page, so none is searched for twice. The standard library's parser raises or stalls on some malformed pages.
@@ -23,10 +29,9 @@ _RAW_TEXT_ENDS = {tag: re.compile(rf"(?i)</{tag}[\s/>]|\Z") for tag in ("script"
 _HUGE_NUMBER = re.compile(r"&#([0-9]{20,})")
 
 # Kinds of HTML elements.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_BLOCK_TAGS = _FURNITURE_TAGS | frozenset(
-    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 "
-    "h6 header hgroup hr legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+_BLOCK_TAGS = FURNITURE_TAGS | HEADINGS | frozenset(
+    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure form header hgroup "
+    "hr legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset(
@@ -42,19 +47,13 @@ _CLOSES = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words in class names, IDs and roles by which authors mark what is not the article.
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
-)
-# Class names that describe an element's topic or surroundings, such as `tag-social` and `has-sidebar`.
-_DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with)-\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LINK_SHARE = 0.8
 _RANKS = {"h1": 2, "p": 1}
 
+# Whether the text at some point of a page is read: inline furniture hides only the text of its own block.
+_SHOWN, _IN_INLINE_FURNITURE, _HIDDEN = range(3)
+
 
 class Block(NamedTuple):
     """A block's `text`, its `role`, and its `slot`: a hash of the tags and classes from the root down to it.
@@ -73,9 +72,8 @@ class Block(NamedTuple):
 
 def page_blocks(html: str) -> list[Block]:
     """The blocks in page order."""
-    page = _Page()
-    page.read(html.removeprefix("\N{BYTE ORDER MARK}"))
-    _assign_roles(page.elements)
+    page = _Page(html)
+    assign_roles(page.elements)
     found, before = [], page.elements[0]
     for text, element, is_link in page.blocks:
         role, rank = FURNITURE if is_link else element.role, _RANKS.get(element.tag, 0)
@@ -84,30 +82,22 @@ def page_blocks(html: str) -> list[Block]:
     return found
 
 
-@dataclass(eq=False)
-class _Element:
-    tag: str
-    parent: _Element | None = None
-    slot: int = 0
-    depth: int = 0
-    names: frozenset[str] = frozenset()
-    size: int = 0
-    holds_title: bool = False
-    holds_main: bool = False
-    is_in_header: bool = False
-    role: int = UNMARKED
+def block_texts(html: str) -> list[str]:
+    """The texts of `page_blocks`, without the work of judging them."""
+    return [text for text, _, _ in _Page(html).blocks]
 
 
 class _Page:
     """Collects the block elements and the text of each block, closing elements that the page leaves open."""
 
-    def __init__(self):
-        self.elements, self.blocks = [_Element("")], []
-        self._open = [("", self.elements[0], False)]
+    def __init__(self, html: str):
+        self.elements, self.blocks = [Element("")], []
+        self._open = [("", self.elements[0], _SHOWN)]
         self._open_tags = Counter()
         self._texts, self._linked, self._after_break = [], 0, False
+        self._read(html.removeprefix("\N{BYTE ORDER MARK}"))
 
-    def read(self, html: str) -> None:
+    def _read(self, html: str) -> None:
         # Python refuses to read a number of thousands of digits, and nine are already beyond all characters.
         html = _HUGE_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:9]}", html)
         position = 0
@@ -133,12 +123,17 @@ class _Page:
             self._end(self._open[-1][1].tag)
         if tag in _VOID_TAGS:
             return
-        _, element, is_hidden = self._open[-1]
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        _, element, hiding = self._open[-1]
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
         if tag in _BLOCK_TAGS:
-            self.elements.append(element := _open_element(tag, values, element))
-        hides = tag in _UNSEEN_TAGS or "hidden" in values or "style" in values and _HIDING_STYLE.search(values["style"])
-        self._open.append((tag, element, is_hidden or bool(hides)))
+            self.elements.append(element := element.open_child(tag, values))
+            if hiding == _IN_INLINE_FURNITURE:
+                element.mark, hiding = max(element.mark, NAMED), _SHOWN
+        elif "class" in values and not (self._open_tags["pre"] or self._open_tags["code"]):
+            hiding = hiding or _IN_INLINE_FURNITURE * is_inline_furniture(values["class"])
+        if tag in _UNSEEN_TAGS or "hidden" in values or "style" in values and _HIDING_STYLE.search(values["style"]):
+            hiding = _HIDDEN
+        self._open.append((tag, element, hiding))
         self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -161,53 +156,13 @@ class _Page:
     def _end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
             element = self._open[-1][1]
-            element.size += len(text)
-            is_link = self._linked >= _LINK_SHARE * len(text) and element.tag not in ("h1", "p")
+            is_link = self._linked >= _LINK_SHARE * len(text) and element.tag != "p" and element.tag not in HEADINGS
+            element.add_block(text, is_link)
             self.blocks.append((text, element, is_link))
         self._texts, self._linked, self._after_break = [], 0, False
 
 
-def _open_element(tag: str, values: dict[str, str], parent: _Element) -> _Element:
-    classes, names = "", frozenset()
-    if values and tag != "body":
-        classes = _DESCRIPTIVE_NAME.sub("", values.get("class", ""))
-        anchor = "" if tag[1:].isdigit() else values.get("id", "")
-        names = frozenset(map(str.lower, _NAME_WORD.findall(f"{classes} {anchor} {values.get('role', '')}")))
-        tag = values["role"] if values.get("role") in ("article", "main") else tag
-    slot = zlib.crc32(" ".join([tag, *_NAME_WORD.findall(classes)]).encode(), parent.slot)
-    return _Element(tag, parent, slot, parent.depth + 1, names, holds_title=tag == "h1", holds_main=tag == "main")
-
-
-def _shared_depth(one: _Element, other: _Element) -> int:
+def _shared_depth(one: Element, other: Element) -> int:
     while one.slot != other.slot:
         one, other = (one.parent, other) if one.depth > other.depth else (one, other.parent)
     return one.depth
-
-
-def _assign_roles(elements: list[_Element]) -> None:
-    """Marks furniture and, if the page names one, the article, outside of which all else is furniture too."""
-    root, *inner = elements
-    for element in reversed(inner):
-        element.parent.size += element.size
-        element.parent.holds_title |= element.holds_title
-        element.parent.holds_main |= element.holds_main or (element.tag == "article" and element.holds_title)
-    for element in inner:
-        is_wrapper = element.holds_main or (element.holds_title and 2 * element.size > root.size)
-        is_marked = element.tag in _FURNITURE_TAGS or not element.names.isdisjoint(_FURNITURE_NAMES)
-        element.role = FURNITURE if is_marked and not is_wrapper else element.parent.role
-
-    named = [element for element in inner if element.tag in ("article", "main") and element.role != FURNITURE]
-    regions = set(
-        [element for element in named if element.tag == "article" and element.holds_title]
-        or [element for element in named if element.tag == "main" and element.size]
-        or [element for element in named if 3 * element.size > root.size]
-    )
-    root.role = FURNITURE if regions else UNMARKED
-    for element in inner:
-        if element.role != FURNITURE:
-            element.role = ARTICLE if element in regions else element.parent.role
-    for element in inner:
-        is_header = element.tag == "header" or ("header" in element.names and not element.holds_main)
-        element.is_in_header = is_header or element.parent.is_in_header
-        if element.is_in_header and not (element.role == ARTICLE and element.tag[1:].isdigit()):
-            element.role = FURNITURE

@@ -1,17 +1,23 @@
 """Main-text extraction: the suffix array by brute force, templates without telling markup, and markup alone."""
 
 import html
+import random
 import re
+from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from clausemill.llm import jobs
-from clausemill.llm.extraction import TemplateRules, extract_main_text, pages_with_run, suffix_array
+from clausemill.llm import extraction, jobs, suffixes
+from clausemill.llm.extraction import TemplateRules, extract_main_text
 from clausemill.llm.page_blocks import FURNITURE, page_blocks
+from clausemill.llm.suffixes import TokenStream
+from clausemill.operators import relational
 from clausemill.sources.tables import constant_table
 from tests.llm.support import LONG_TEXT, PAGE_SCHEMA, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import configured, rows_of
 
 
 def unmarked_page(n, paragraphs):
@@ -23,33 +29,119 @@ def unmarked_page(n, paragraphs):
     )
 
 
-def texts_of(spark, pages, **rules):
+def texts_of(spark, pages, n_ranges=None, **rules):
     table = with_clashing_columns(constant_table(spark, pages, PAGE_SCHEMA))
-    return rows_of(extract_main_text(table, TemplateRules(**rules)), "page_id", "text")
-
-
-@pytest.mark.parametrize("depth", [1, 2, 3, 5, 8])
-def test_the_suffix_array_and_its_page_counts_equal_brute_force(depth):
-    tokens, pages = np.random.default_rng(depth).integers(2, size=300), np.arange(300) // 40
-    runs = [tokens[start : start + depth].tolist() for start in range(300)]
-    assert suffix_array(tokens, depth)[0].tolist() == sorted(range(300), key=runs.__getitem__)
-    expected = [len({page for page, other in zip(pages, runs, strict=True) if other == run}) for run in runs]
-    assert pages_with_run(tokens, pages, depth).tolist() == expected
-
-
-@pytest.mark.parametrize("slice_pages", [256, 80])
-def test_repeats_alone_reveal_the_template_but_spare_quotes_and_copies(spark, slice_pages):
+    return rows_of(extract_main_text(table, TemplateRules(**rules), n_ranges), "page_id", "text")
+
+
+@pytest.mark.parametrize("depth", [2, 3, 5, 8])
+def test_suffixes_have_equal_keys_just_where_their_runs_are_equal_and_sort_by_their_first_token(depth):
+    stream = TokenStream(pa.array([prose(depth, 2000, ("a",))]), np.zeros(1), depth)
+    starts = np.arange(len(stream.tokens) - depth + 1)
+    runs, keys = [tuple(stream.tokens[start : start + depth]) for start in starts], stream.keys(starts).tolist()
+    assert len(set(runs)) == len(set(keys)) == len(set(zip(runs, keys, strict=True)))
+    assert len({(run[0], key >> 59) for run, key in zip(runs, keys, strict=True)}) == len({run[0] for run in runs})
+
+
+@pytest.mark.parametrize("length", [14, 15, 40])
+def test_the_sample_covers_a_repeat_wherever_it_lies_but_for_its_very_ends(length):
+    for seed in range(200):
+        passage = prose(seed, length)
+        texts = [f"{prose(side, 1 + seed % 9, side)} {passage} {prose(side, 1 + seed % 7, side)}" for side in "xy"]
+        stream = TokenStream(pa.array(texts), np.zeros(2), 8)
+        starts = stream.sampled_starts()
+        keys, is_first = stream.keys(starts), starts < stream.bounds[1]
+        shared = starts[np.isin(keys, np.intersect1d(keys[is_first], keys[~is_first]))]
+        assert all(max(8, length - 12) <= n <= length for n in suffixes.covered_words(stream.n_words, shared, 8))
+        assert suffixes.covered_words(stream.n_words, starts, 8).tolist() == stream.n_words.tolist()
+
+
+def test_a_host_is_one_sorted_array_in_even_ranges_although_one_run_fills_several(spark):
+    pages = [(n, "http://a.example", f"<p>{prose(n, 5)}" + "<li>Home" * 3) for n in range(400)]
+    with patch.object(extraction, "repeats_within_ranges", wraps=suffixes.repeats_within_ranges) as count_pages:
+        assert texts_of(spark, pages, n_ranges=8) == [(n, prose(n, 5)) for n in range(400)]
+    array = count_pages.call_args.args[0].where("position IS NOT NULL").select("range", *suffixes.ORDER).collect()
+    assert [row[1:] for row in array] == sorted(row[1:] for row in array)
+    assert len(array) == 1600 and max(Counter(row[0] for row in array).values()) < 400
+
+
+def without_template(pages, rules=TemplateRules()):
+    """The texts of one host's pages, given as (slot, text) blocks, from the pages of every single run."""
+
+    def runs_of(slot, text):
+        tokens = [(slot,), *text.split(), *[None] * max(1, rules.run_tokens - 1 - len(text.split()))]
+        return [tuple(tokens[n : n + rules.run_tokens]) for n in range(len(tokens) - rules.run_tokens + 1)]
+
+    def is_covered(block, n_pages):
+        found = [start for start, run in enumerate(runs_of(*block)) if holders[run] >= n_pages]
+        words = set(range(1, len(block[1].split()) + 1))
+        return len(words & {n + k for n in found for k in range(rules.run_tokens)}) >= rules.block_share * len(words)
+
+    def is_template(block):
+        slot = block[0]
+        is_common = len(slot_pages[slot]) >= rules.slot_page_share * len(distinct)
+        rotates = is_common and repeated[slot] >= rules.slot_share * total[slot] and is_covered(block, 2)
+        return rotates or is_covered(block, rules.page_share * len(distinct))
+
+    distinct, slot_pages, repeated, total = set(pages), defaultdict(set), Counter(), Counter()
+    holders = Counter(run for page in distinct for run in {run for block in page for run in runs_of(*block)})
+    for page in distinct:
+        for slot, text in page:
+            slot_pages[slot].add(page)
+            total[slot] += len(text.split())
+            repeated[slot] += len(text.split()) * is_covered((slot, text), 2)
+    return ["\n\n".join(block[1] for block in page if not is_template(block)) for page in pages]
+
+
+def test_a_large_host_equals_brute_force_also_if_nothing_is_broadcast(spark):
+    def page(n):
+        draw = random.Random(n)
+        blocks = [("top", "Home and away"), ("side", f"{n} {prose(draw.randrange(70), 40)} {prose(-n, 2)}")]
+        blocks += [("text", prose(f"{n} {k}", draw.randint(1, 60))) for k in range(draw.randint(1, 4))]
+        blocks += [("text", prose("quoted", 25))] * (n % 4 == 0) + [("text", f"{prose('plea', 30)} {n}")] * (n % 4 > 0)
+        return (*blocks, *[("rare", "Seldom seen")] * (n % 20 == 0))
+
+    pages = [page(n) for n in range(1, 401)] + [page(4)] * 300
+    markup = ("".join(f'<div class="{slot}">{text}</div>' for slot, text in blocks) for blocks in pages)
+    expected = without_template(pages)
+    assert prose("quoted", 25) in expected[3] and "Seldom seen" in expected[19] and prose("plea", 9) not in expected[0]
+    no_broadcasts = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, patch.object(relational, "_BROADCAST_BYTES", -1):
+        assert texts_of(spark, [(n, "//a.example", page) for n, page in enumerate(markup)]) == list(enumerate(expected))
+
+
+def test_ordinary_markup_costs_no_text_and_hides_no_furniture(spark):
+    layouts = [
+        '<div class="content-sidebar-wrap"><article><h2>{0}</h2><p>{1}<p>{2}</article><div class="sidebar">{3}</div>',
+        "<form><div><h2>{0}</h2><p>{1}<p>{2}</div><footer>{3}</footer></form>",
+        '<div class="ad-free fixed-header"><h2>{0}</h2><p>{1}<p>{2}<div class="ad"><p>{3}</div></div>',
+        '<article><h1>{0}</h1><p>{1}<section id="market-share"><p>{2}</section></article>',
+        '<div><h1>{0}</h1><p>{1}<table class="market-share"><tr><td>{2}</table></div>',
+        '<article><h1>{0}</h1><h2><a href="#more">{1}</a></h2><p>{2}</article>',
+        "<article><header><h1>{0}</h1><p>{1}</header><p>{2}</article>",
+        '<article><h1>{0}</h1><p>{1} <span class="ad">{3}</span><p>{2}</article>',
+        "<article><h1>{0}</h1><p>{1}<p>{2}<section><article><p>{3}</article></section></article>",
+        '<div><h2>{0}</h2><p>{1}<p>{2}<div class="comments"><h3>Replies</h3>' + "<p>{3}" * 40,
+    ]
+    parts = [[prose(f"{n} {size}", size) for size in (5, 30, 40, 15)] for n in range(12 * len(layouts))]
+    menu = "<nav><a>Home</a></nav><div>The daily paper</div>"
+    pages = [(n, f"//{n // 12}.example", menu + layouts[n // 12].format(*own)) for n, own in enumerate(parts)]
+    assert texts_of(spark, pages) == [(n, "\n\n".join(own[:3])) for n, own in enumerate(parts)]
+
+
+@pytest.mark.parametrize("n_ranges", [1, 3])
+def test_repeats_alone_reveal_the_template_but_spare_quotes_and_copies(spark, n_ranges):
     articles = [[prose(n, 30), "Yes." if n < 9 else prose(n + 0.5, 4)] for n in range(200)]
     for n in range(20):
         articles[n].append(prose("quoted", 60))
         articles[20 + n] = [prose("copied", 50)]
         articles[40 + n] = [prose("republished", 50), f"Edition {n}"]
     pages = [(n, f"https://News.example:{n % 2}/{n}", unmarked_page(n, article)) for n, article in enumerate(articles)]
-    assert texts_of(spark, pages, slice_pages=slice_pages) == list(enumerate(map("\n\n".join, articles)))
+    assert texts_of(spark, pages, n_ranges) == list(enumerate(map("\n\n".join, articles)))
 
 
-@pytest.mark.parametrize("slice_pages", [1000, 20, 1])
-def test_blocks_that_repeat_only_across_slices_are_found_at_every_slice_size(spark, slice_pages):
+@pytest.mark.parametrize("n_ranges", [1, 9, 60])
+def test_blocks_on_just_two_pages_are_found_with_any_number_of_ranges(spark, n_ranges):
     """Each advert is on two pages of the first host. The second host shows each once, so there they are text."""
     adverts = [prose(f"advert {n}", 30) for n in range(60)]
 
@@ -61,16 +153,16 @@ def test_blocks_that_repeat_only_across_slices_are_found_at_every_slice_size(spa
     others = [(n, "http://b.example", page(n)) for n in range(180, 220)]
     expected = [prose(n, 10) for n in range(120)] + [prose(0, 10)] * 60
     expected += [f"{adverts[n % 60]}\n\n{prose(n, 10)}" for n in range(180, 220)]
-    assert texts_of(spark, pages + copies + others, slice_pages=slice_pages) == list(enumerate(expected))
+    assert texts_of(spark, pages + copies + others, n_ranges) == list(enumerate(expected))
 
 
-@pytest.mark.parametrize("slices", [{}, {"slice_pages": 4, "slice_bytes": 20_000}])
-def test_repeats_in_parts_of_blocks_are_counted_over_the_whole_host(spark, slices):
+@pytest.mark.parametrize("n_ranges", [1, 30])
+def test_repeats_in_parts_of_blocks_are_counted_over_the_whole_host(spark, n_ranges):
     def page(n):
         return f'<div><p>{prose(n, 40)}</p><div class="zz">{prose(f"advert {n % 40}", 30)} {n}</div></div>'
 
     pages = [(n, "http://a.example", page(n)) for n in range(120)]
-    assert texts_of(spark, pages, **slices) == [(n, prose(n, 40)) for n in range(120)]
+    assert texts_of(spark, pages, n_ranges) == [(n, prose(n, 40)) for n in range(120)]
 
 
 def test_the_main_run_is_chosen_over_the_whole_host(spark):
@@ -81,13 +173,13 @@ def test_the_main_run_is_chosen_over_the_whole_host(spark):
         return f'<div class="c"><p>{prose(n, 40)}</div><div class="k"><p>{comment}</div>' if n < 12 else None
 
     pages = [(n, "http://a.example", page(n)) for n in range(20)]
-    assert texts_of(spark, pages, slice_pages=1) == [(n, prose(n, 40) if n < 12 else "") for n in range(20)]
+    assert texts_of(spark, pages, n_ranges=20) == [(n, prose(n, 40) if n < 12 else "") for n in range(20)]
 
 
 def test_copies_of_one_page_do_not_turn_a_quote_into_template(spark):
     articles = [[prose(n, 60), *[prose("quoted", 20)] * (n < 40)] for n in range(80)] + [[prose("copied", 60)]] * 800
     pages = [(n, "http://a.example", f"<article><p>{'<p>'.join(texts)}</article>") for n, texts in enumerate(articles)]
-    assert texts_of(spark, pages, slice_pages=16) == list(enumerate(map("\n\n".join, articles)))
+    assert texts_of(spark, pages, n_ranges=16) == list(enumerate(map("\n\n".join, articles)))
 
 
 @pytest.mark.parametrize(("heading", "last_url"), [("h1", None), ("h3", "http://a.example")])
@@ -135,8 +227,11 @@ def test_inside_a_marked_article_only_the_template_goes(spark):
         ("<div><span>" * 20_000 + "deep" + "</b>" * 20_000, ["deep"]),
         ("""<P TITLE="a > b" CLASS='x'>a<![x b]><?c?><!--><svg/>d<DIV Class=ad>e</div><p""", ["ad"]),
         (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \N{REPLACEMENT CHARACTER}"]),
+        ('<p>a<section id="related-work"><h2>Related work</h2></section><div id="replies">c', ["a", "Related work"]),
+        ('<pre>a <span class="comment"># b</span></pre><i class="ad">c<p>d</p></i>', ["a # b"]),
+        ('<article><h1></h1></article><div class="ad"><p>Buy now', []),
     ],
-    ids=range(13),
+    ids=range(16),
 )
 def test_what_the_markup_of_a_single_page_leaves(page, expected):
     assert [block.text for block in page_blocks(page) if block.role != FURNITURE] == expected
