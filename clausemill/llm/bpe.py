@@ -28,6 +28,7 @@ def encode(docs: DataFrame, vocabulary: BpeVocabulary, text: str = "text") -> Da
     """Adds the token `ids` of each whole text, exactly as the tokenizers library gives them, without a shuffle.
 
     Null and empty texts have no IDs. A special token that is spelled out in a text gets its ID; none is added.
+    Repeated rows get the same result, and an empty table gives no rows.
     """
     encoder = StreamEncoder(vocabulary)
     ids = computed(lambda texts: [as_lists(*encoder.encode(texts))], "ids array<int>", whole_text(text))
@@ -38,6 +39,7 @@ def decode(docs: DataFrame, vocabulary: BpeVocabulary, ids: str = "ids") -> Data
     """Adds the text `decoded` from each array of IDs, special tokens included, without a shuffle.
 
     A null array gives the empty text, null and unknown IDs are skipped, and broken characters become U+FFFD.
+    Repeated rows get the same result, and an empty table gives no rows.
     """
     decoder = StreamDecoder(vocabulary)
 

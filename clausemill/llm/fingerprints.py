@@ -32,8 +32,9 @@ def with_fingerprints(docs: DataFrame, text: str = "text", compared_with: Sequen
     """Adds the `fingerprint` of each whole text, as 2,048 bytes, without a shuffle.
 
     A paragraph is a line that is not empty, byte for byte, and counts as often as it occurs. Null and empty texts
-    have the fingerprint of all zeros. For each further text column in `compared_with`, the same pass adds its
-    `<column>_fingerprint` and the `likeness` of the two as `near_<column>`.
+    have the fingerprint of all zeros, repeated rows get the same one, and an empty table gives no rows. For each
+    further text column in `compared_with`, the same pass adds its `<column>_fingerprint` and the `likeness` of the two
+    as `near_<column>`.
     """
 
     def sum_up(texts: pa.Array, *others: pa.Array) -> list:

@@ -42,7 +42,7 @@ def pack_documents(
     A document is its token IDs and then `end_id`; a null or empty text is that ID alone. The columns are `doc_id`,
     the piece's `start` and `length` among the `doc_tokens`, its `ids` as little-endian 32-bit numbers, and its
     `sequence_id` and `offset`. Repeated rows and rows without an ID are packed like any other, and other columns
-    are not passed on.
+    are not passed on. An empty table gives no pieces.
 
     Each partition is one stream, which is tokenized once and packed where it is read, without a shuffle. It is
     taken in order of ID, so that a retried task fills the same sequences. A document is placed whole, or as full

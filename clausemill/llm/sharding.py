@@ -25,8 +25,9 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, key: str
     """Adds each row's `shard`, from 0, and its `slot` there, gapless from 0. Shards differ by at most one row.
 
     No value of a row steers it, so nulls, repeated rows and hot sources are spread like all others; with fewer
-    rows than shards, some shards are empty. A shard is made of as many blocks as keep the tasks at the size of the
-    input partitions. Only a count per partition is collected, and each task works out its own row of the matrix.
+    rows than shards, some shards are empty, and an empty table gives no rows. A shard is made of as many blocks as keep
+    the tasks at the size of the input partitions. Only a count per partition is collected, and each task works out its
+    own row of the matrix.
 
     The same seed and the same partitions give the same result. Partitions are first put in order of `key`, so that
     a retried task deals the same rows to the same blocks.

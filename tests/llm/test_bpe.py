@@ -1,11 +1,13 @@
 """The streaming encoder and decoder, against the tokenizers library and against plain merging."""
 
 import random
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from clausemill.llm import jobs
 from clausemill.llm.bpe import StreamDecoder, StreamEncoder, decode, encode, sufficient_lookahead
 from clausemill.llm.vocabularies import BpeVocabulary, read_bpe, vocabulary_path
 from clausemill.sources.tables import constant_table
@@ -112,3 +114,12 @@ def test_invalid_bytes_are_read_as_replacement_characters(spark, vocabulary):
     # Deliberately corrupted text, made up for the test.
     broken = spark.sql("SELECT string(unhex('61FF62')) AS text")
     assert rows_of(decode(encode(broken, vocabulary), vocabulary).select("decoded")) == [("a�b",)]
+
+
+def test_the_job_digests_the_ids_and_the_text_that_they_decode_to(spark, sample_dir, tokenizer, true_ids):
+    def digests(ids):
+        texts = ",".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
+        return len(ids), *(sha256(text.encode()).hexdigest() for text in texts)
+
+    texts = rows_of(jobs.read_input(spark, sample_dir, "documents"), "doc_id", "text")
+    assert rows_of(jobs.token_round_trip(spark, sample_dir)) == [(n, *digests(true_ids(text))) for n, text in texts]

@@ -1,5 +1,8 @@
 """Homomorphic multiset fingerprints."""
 
+import hashlib
+import struct
+
 import numpy as np
 import pytest
 
@@ -22,6 +25,18 @@ def test_fingerprints_are_equal_exactly_for_equal_multisets_and_add_up(spark):
     assert with_fingerprints(documents(spark, [])).collect() == []
 
 
+def test_every_lane_is_the_plain_sum_over_the_paragraphs(spark):
+    def lanes(paragraph):
+        digest = hashlib.shake_128(paragraph.encode()).digest(1088)
+        signs = [1 if bit == "1" else -1 for byte in digest[1024:] for bit in f"{byte:08b}"]
+        return [*struct.unpack("<512H", digest[:1024]), *signs]
+
+    texts = ["é", "a\nb\n\na", LONG_TEXT]
+    for doc_id, found in rows_of(with_fingerprints(documents(spark, list(enumerate(texts)))), "doc_id", "fingerprint"):
+        vectors = map(lanes, filter(None, texts[doc_id].split("\n")))
+        assert struct.unpack("<1024H", found) == tuple(sum(lane) % 2**16 for lane in zip(*vectors, strict=True))
+
+
 def test_an_update_equals_a_new_fingerprint(spark):
     edits = [("a\nb\nb", "b", "c\nd", "d\na\nb\nc"), (None, None, "a", "a"), ("a", "a", None, ""), ("a", "x", "x", "a")]
     table = constant_table(spark, edits, "text string, deleted string, inserted string, after string")

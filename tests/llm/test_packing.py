@@ -2,11 +2,13 @@
 
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from clausemill.llm import jobs
 from clausemill.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents
 from tests.llm.support import ODD_DOCUMENTS, documents, prose
 from tests.support import rows_of
@@ -71,3 +73,13 @@ def test_sequences_are_assembled_with_padding(spark, vocabulary):
 
 def test_no_documents_give_no_pieces(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary).collect() == []
+
+
+def test_the_job_checksums_pieces_that_make_up_every_document(spark, sample_dir, true_ids):
+    texts = rows_of(jobs.read_input(spark, sample_dir, "documents"), "doc_id", "text")
+    ids, covered = {doc_id: np.array([*true_ids(text), 0], "<u4") for doc_id, text in texts}, Counter()
+    pieces = rows_of(jobs.packed_sequences(spark, sample_dir), "doc_id", "start", "length", "doc_tokens", "ids_crc32")
+    for n, start, length, doc_tokens, checksum in pieces:
+        assert (start, doc_tokens, checksum) == (covered[n], len(ids[n]), zlib.crc32(ids[n][start : start + length]))
+        covered[n] += length
+    assert covered == {doc_id: len(own) for doc_id, own in ids.items()}

@@ -5,10 +5,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from clausemill.llm import jobs
+from clausemill.llm import jobs, sharding
 from clausemill.llm.sharding import draw_hypergeometric, matrix_row, shuffle_into_shards, write_shards
 from tests.llm.support import ODD_DOCUMENTS, assert_other_columns_survive, documents
 from tests.support import rows_of
@@ -37,6 +38,18 @@ def test_rows_drawn_apart_form_one_matrix_even_of_trillions():
     assert len(set(matrix[0])) == 4
 
 
+def test_every_whole_permutation_is_equally_likely():
+    sources, targets = np.array([1, 3]), np.array([2, 2])
+
+    def order(seed):
+        hands = (sharding._deal(sources, targets, seed, [pa.array([n] * size)]) for n, size in enumerate(sources))
+        tickets = [tuple(ticket.values()) for hand in hands for batch in hand for ticket in batch.to_pylist()]
+        return tuple(sorted(range(4), key=tickets.__getitem__))
+
+    seen = Counter(map(order, range(4800)))
+    assert len(seen) == math.factorial(4) and all(abs(times - 200) < 4 * math.sqrt(200) for times in seen.values())
+
+
 def test_the_order_is_random_repeatable_and_made_in_one_exchange(spark, capsys):
     rows = spark.range(6001, numPartitions=7).toDF("doc_id")
     sharded = shuffle_into_shards(rows, 3)
