@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -13,8 +13,10 @@ from clausemill.llm.page_roles import (
     HEADINGS,
     NAMED,
     Element,
+    Label,
     assign_roles,
     is_inline_furniture,
+    label_of,
 )
 
 # A comment, a tag with its closing slash, name and attributes, or a declaration. Each may be cut off by the end of
@@ -25,6 +27,7 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*+>?"
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TELLING_ATTRIBUTE = re.compile(r"(?i)class|hidden|style")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"(?i)</{tag}[\s/>]|\Z") for tag in ("script", "style", "textarea", "title")}
 _HUGE_NUMBER = re.compile(r"&#([0-9]{20,})")
 
@@ -37,14 +40,14 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _UNSEEN_TAGS = frozenset(
     "audio button iframe noscript object script select style svg template textarea title video".split()
 )
-# The open elements that the start of another one closes.
-_CLOSES = {
-    "dd": ("dd", "dt"),
-    "dt": ("dd", "dt"),
-    "li": ("li",),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
+# The open elements that the start of a block element closes.
+_CLOSES = dict.fromkeys(_BLOCK_TAGS, ("p",)) | {
+    "dd": ("p", "dd", "dt"),
+    "dt": ("p", "dd", "dt"),
+    "li": ("p", "li"),
+    "td": ("p", "td", "th"),
+    "th": ("p", "td", "th"),
+    "tr": ("p", "td", "th", "tr"),
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -54,6 +57,10 @@ _RANKS = {"h1": 2, "p": 1}
 # Whether the text at some point of a page is read: inline furniture hides only the text of its own block.
 _SHOWN, _IN_INLINE_FURNITURE, _HIDDEN = range(3)
 
+# The pages of a host repeat their start tags, so what each says is remembered, within these limits.
+_KNOWN_TAGS, _KNOWN_TAG_LENGTH = 20_000, 400
+_known_tags: dict[tuple[str, str], tuple[Label | None, int]] = {}
+
 
 class Block(NamedTuple):
     """A block's `text`, its `role`, and its `slot`: a hash of the tags and classes from the root down to it.
@@ -91,9 +98,9 @@ class _Page:
     """Collects the block elements and the text of each block, closing elements that the page leaves open."""
 
     def __init__(self, html: str):
-        self.elements, self.blocks = [Element("")], []
+        self.elements, self.blocks = [Element(Label(""))], []
         self._open = [("", self.elements[0], _SHOWN)]
-        self._open_tags = Counter()
+        self._open_tags = defaultdict(int)
         self._texts, self._linked, self._after_break = [], 0, False
         self._read(html.removeprefix("\N{BYTE ORDER MARK}"))
 
@@ -102,11 +109,15 @@ class _Page:
         html = _HUGE_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:9]}", html)
         position = 0
         while markup := _MARKUP.search(html, position):
-            self._add_text(html[position : markup.start()])
-            position, tag = markup.end(), (markup[2] or "").lower()
-            if tag and not markup[1]:
-                self._start(tag, markup[3])
-            if markup[1] or (tag and markup[3].endswith("/")):
+            if position < markup.start():
+                self._add_text(html[position : markup.start()])
+            position, (is_end, name, attributes) = markup.end(), markup.groups()
+            if not name:
+                continue
+            tag = name.lower()
+            if not is_end:
+                self._start(tag, attributes)
+            if is_end or attributes.endswith("/"):
                 self._end(tag)
             elif tag in _RAW_TEXT_ENDS:
                 position = _RAW_TEXT_ENDS[tag].search(html, position).start()
@@ -114,25 +125,25 @@ class _Page:
         self._end_block()
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCK_TAGS or (tag == "br" and self._after_break):
+        if is_block := tag in _BLOCK_TAGS:
             self._end_block()
-        if tag == "br":
+            while (open_tag := self._open[-1][1].tag) in _CLOSES[tag]:
+                self._end(open_tag)
+        elif tag == "br":
+            if self._after_break:
+                self._end_block()
             self._texts.append(" ")
             self._after_break = True
-        while tag in _BLOCK_TAGS and self._open[-1][1].tag in ("p", *_CLOSES.get(tag, ())):
-            self._end(self._open[-1][1].tag)
         if tag in _VOID_TAGS:
             return
         _, element, hiding = self._open[-1]
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
-        if tag in _BLOCK_TAGS:
-            self.elements.append(element := element.open_child(tag, values))
+        label, own_hiding = _read_tag(tag, attributes if is_block or _TELLING_ATTRIBUTE.search(attributes) else "")
+        if label:
+            self.elements.append(element := Element(label, element))
             if hiding == _IN_INLINE_FURNITURE:
                 element.mark, hiding = max(element.mark, NAMED), _SHOWN
-        elif "class" in values and not (self._open_tags["pre"] or self._open_tags["code"]):
-            hiding = hiding or _IN_INLINE_FURNITURE * is_inline_furniture(values["class"])
-        if tag in _UNSEEN_TAGS or "hidden" in values or "style" in values and _HIDING_STYLE.search(values["style"]):
-            hiding = _HIDDEN
+        if own_hiding > hiding and (own_hiding == _HIDDEN or not (self._open_tags["pre"] or self._open_tags["code"])):
+            hiding = own_hiding
         self._open.append((tag, element, hiding))
         self._open_tags[tag] += 1
 
@@ -142,19 +153,22 @@ class _Page:
         closed = None
         while closed != tag and self._open_tags[tag]:
             closed = self._open[-1][0]
-            if closed in _BLOCK_TAGS:
+            if self._texts and closed in _BLOCK_TAGS:
                 self._end_block()
             self._open.pop()
             self._open_tags[closed] -= 1
 
     def _add_text(self, text: str) -> None:
-        if text and not self._open[-1][2]:
+        if self._open[-1][2] == _SHOWN:
             self._texts.append(text := unescape(text))
             self._linked += len(text.strip()) if self._open_tags["a"] else 0
             self._after_break &= text.isspace()
 
     def _end_block(self) -> None:
-        if self._texts and (text := " ".join("".join(self._texts).split())):
+        if not self._texts:
+            return
+        text = "".join(self._texts)
+        if text := text.strip() if text.isprintable() and "  " not in text else " ".join(text.split()):
             element = self._open[-1][1]
             is_link = self._linked >= _LINK_SHARE * len(text) and element.tag != "p" and element.tag not in HEADINGS
             element.add_block(text, is_link)
@@ -162,6 +176,23 @@ class _Page:
         self._texts, self._linked, self._after_break = [], 0, False
 
 
+def _read_tag(tag: str, attributes: str) -> tuple[Label | None, int]:
+    """The label of a start tag if it opens a block element, and how far it hides what it encloses."""
+    if known := _known_tags.get((tag, attributes)):
+        return known
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    label = label_of(tag, values) if tag in _BLOCK_TAGS else None
+    if tag in _UNSEEN_TAGS or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
+        hiding = _HIDDEN
+    else:
+        hiding = _IN_INLINE_FURNITURE if not label and is_inline_furniture(values.get("class", "")) else _SHOWN
+    if len(_known_tags) >= _KNOWN_TAGS:
+        _known_tags.clear()
+    if len(attributes) <= _KNOWN_TAG_LENGTH:
+        _known_tags[tag, attributes] = label, hiding
+    return label, hiding
+
+
 def _shared_depth(one: Element, other: Element) -> int:
     while one.slot != other.slot:
         one, other = (one.parent, other) if one.depth > other.depth else (one, other.parent)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from dataclasses import dataclass, field
+from typing import NamedTuple
 
 FURNITURE, UNMARKED, ARTICLE = range(3)
 
@@ -34,7 +34,28 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLE_TAGS = frozenset(["article", "main"])
 
 
-@dataclass(eq=False)
+class Label(NamedTuple):
+    """What the start tag of a block element says. `slot_name` is its tag and the words of its classes."""
+
+    tag: str
+    slot_name: bytes = b""
+    mark: int = PLAIN
+    anchor: str = ""
+    is_header: bool = False
+
+
+def label_of(tag: str, attributes: dict[str, str]) -> Label:
+    """Reads the start tag of a block element. A role may turn it into an article."""
+    attributes = {} if tag == "body" else attributes
+    classes, role = _DESCRIPTIVE_NAME.sub("", attributes.get("class", "")), attributes.get("role", "")
+    anchor = "" if tag in HEADINGS else attributes.get("id", "")
+    tag = role if role in _ARTICLE_TAGS else tag
+    by_tag = TAGGED if tag in FURNITURE_TAGS else FORM if tag == "form" else PLAIN
+    mark = max(by_tag, *map(_mark_of, [role, *classes.split()]))
+    is_header = tag == "header" or "header" in _words(f"{classes} {anchor}")
+    return Label(tag, " ".join([tag, *_NAME_WORD.findall(classes)]).encode(), mark, anchor, is_header)
+
+
 class Element:
     """A block element. Its `slot` is a hash of the tags and classes from the root down to it.
 
@@ -42,36 +63,16 @@ class Element:
     `free_tags` tell what it holds outside all marked elements.
     """
 
-    tag: str
-    parent: Element | None = None
-    slot: int = 0
-    depth: int = 0
-    mark: int = PLAIN
-    anchor: str = ""
-    is_header: bool = False
-    size: int = 0
-    content: int = 0
-    free_content: int = 0
-    free_tags: set[str] = field(default_factory=set)
+    slot = depth = size = content = free_content = 0
+    has_own_paragraph = holds_paragraph = holds_title = holds_main = False
     article: Element | None = None
-    has_own_paragraph: bool = False
-    holds_paragraph: bool = False
-    holds_title: bool = False
-    holds_main: bool = False
-    role: int = UNMARKED
-
-    def open_child(self, tag: str, attributes: dict[str, str]) -> Element:
-        """A new element inside this one."""
-        slot_name, mark, anchor, is_header = tag, PLAIN, "", tag == "header"
-        if attributes and tag != "body":
-            classes, role = _DESCRIPTIVE_NAME.sub("", attributes.get("class", "")), attributes.get("role", "")
-            anchor = "" if tag in HEADINGS else attributes.get("id", "")
-            mark = max(map(_mark_of, [role, *classes.split()]))
-            is_header |= "header" in _words(f"{classes} {anchor}")
-            tag = role if role in _ARTICLE_TAGS else tag
-            slot_name = " ".join([tag, *_NAME_WORD.findall(classes)])
-        mark = TAGGED if tag in FURNITURE_TAGS else max(mark, FORM) if tag == "form" else mark
-        return Element(tag, self, zlib.crc32(slot_name.encode(), self.slot), self.depth + 1, mark, anchor, is_header)
+    role = UNMARKED
+
+    def __init__(self, label: Label, parent: Element | None = None):
+        self.tag, slot_name, self.mark, self.anchor, self.is_header = label
+        self.parent, self.free_tags = parent, set()
+        if parent:
+            self.slot, self.depth = zlib.crc32(slot_name, parent.slot), parent.depth + 1
 
     def add_block(self, text: str, is_link: bool) -> None:
         """Notes a block of text directly in this element. An ID that spells a heading names a topic, not furniture."""

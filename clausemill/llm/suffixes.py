@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,9 +65,8 @@ class TokenStream:
         n_runs, blocks = self._run_tokens - 1, owners(self.bounds)
         is_sampled = np.zeros(len(self.tokens), bool)
         is_sampled[self.bounds[:-1]] = is_sampled[self.bounds[1:] - self._run_tokens] = True
-        if len(self.tokens) >= (width := 2 * n_runs):
-            windows = np.flatnonzero(blocks[: 1 - width] == blocks[width - 1 :])
-            is_sampled[windows + sliding_window_view(self.tokens, width).argmin(axis=1)[windows] % n_runs] = True
+        windows = np.flatnonzero(blocks[: 1 - 2 * n_runs] == blocks[2 * n_runs - 1 :])
+        is_sampled[windows + (_lowest_places(self.tokens, 2 * n_runs)[windows] - windows) % n_runs] = True
         return np.flatnonzero(is_sampled)
 
     def keys(self, starts: np.ndarray) -> np.ndarray:
@@ -136,6 +134,14 @@ def across_ranges(repeats: DataFrame) -> DataFrame:
     return whole.drop("cut_run", "range", "total")
 
 
+def _lowest_places(tokens: np.ndarray, width: int) -> np.ndarray:
+    """For every `width` tokens in a row, the place of the first that has the lowest upper half."""
+    lowest, covered = tokens >> 32 << 32 | np.arange(len(tokens), dtype=np.uint64), 1
+    while step := min(covered, width - covered):
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    return lowest.astype(np.uint32)
+
+
 def _packed(*columns: np.ndarray) -> np.ndarray:
     """Rows of numbers that are not negative, as strings of bytes that sort as the rows do."""
     return np.column_stack(columns).astype(">i8").view(f"S{8 * len(columns)}").ravel()
