@@ -6,7 +6,8 @@
 3. Each node is compared with the most typical node that it meets. This joins a group of near copies, however
    large, with one comparison per member. A group that was misled by a neighbouring one tries again on its own.
 4. Nodes that meet but are still apart are compared as well, so no link that matters is missed. Parities of a few
-   bits per shingle rule out nearly all of these pairs before their texts are moved.
+   bits per shingle rule out nearly all of these pairs before their texts are moved. In a crowd, such as texts on one
+   template, those with too many shingles of their own to link with each other are not even paired.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clausemill.llm.buffers import as_lists, blocks
+from clausemill.llm.buffers import as_lists, blocks, owners
 from clausemill.llm.columns import computed, whole_text, with_fields
 from clausemill.llm.partenum import PARITY_WORDS, PartEnum, ShingleSets, fewest_differences
 from clausemill.operators.graph import connected_components, tree_roots
@@ -31,6 +32,7 @@ from clausemill.sources.workspace import materialize, materialize_measuring
 _HOT_IN_BATCH = 8
 _SLICE_NODES = 256
 _CROWD_NODES = 16
+_CROWD_COMPONENTS = 64
 _MIN_PROGRESS = 0.1
 
 Batches = Iterator[pa.RecordBatch]
@@ -47,7 +49,8 @@ def similarity_components(
     at least `percent` of their union. Shingles are compared by 64-bit hashes.
 
     A null or wordless text has no shingles and no links. IDs are integers, and rows without one are left out.
-    Repeated rows give repeated results; different texts whose lowest ID is the same count as linked.
+    Repeated rows give repeated results; different texts whose lowest ID is the same count as linked. An empty table
+    gives no rows.
     """
     scheme = PartEnum(percent)
     rows = docs.select(F.col(doc_id).cast("bigint").alias("id"), whole_text(text).alias("text")).dropna(subset="id")
@@ -66,7 +69,7 @@ def similarity_components(
     candidates = rows.join(broadcast_if_small(buckets.select("id").distinct()), "id", "left_semi")
     texts = materialize(candidates.select("id", "text").distinct(), "candidates")
     groups = _join_groups(buckets, percent, partial(_verified, texts, shingle_words, percent))
-    components = _join_the_rest(buckets, groups, percent, partial(_sifted_and_verified, texts, shingle_words, percent))
+    components = _join_the_rest(buckets, groups, texts, shingle_words, percent)
 
     lowest = components.groupBy("component").agg(F.min("id").alias("lowest"))
     labels = lookup(nodes, lookup(components, lowest, "component"), "id")
@@ -172,7 +175,7 @@ def _join_leaders(buckets: DataFrame, percent: int, verify: Verifier) -> DataFra
     return tree_roots(parents).selectExpr("node AS id", "root AS component")
 
 
-def _join_the_rest(buckets: DataFrame, components: DataFrame, percent: int, verify: Verifier) -> DataFrame:
+def _join_the_rest(buckets: DataFrame, components: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Completes the components by comparing, in each bucket, the nodes outside its main component with the others.
 
     A crowded bucket is cut into slices, so that many tasks share its comparisons.
@@ -182,26 +185,57 @@ def _join_the_rest(buckets: DataFrame, components: DataFrame, percent: int, veri
     n_slices = F.ceil(F.sum("count") / _SLICE_NODES).alias("n_slices")
     mixed = makeup.agg(F.expr("max(struct(count, component)).component AS main"), n_slices, F.count("*").alias("n"))
     node = F.struct("component", "id", "size", "parity").alias("node")
-    unsettled = lookup(placed, mixed.where("n > 1"), "bucket", "inner").select("bucket", "main", "n_slices", node)
-    unsettled = materialize(unsettled, "unsettled")
-
-    outsiders = unsettled.where("node.component != main")
-    outsiders = outsiders.selectExpr("bucket", "explode(sequence(0, n_slices - 1)) AS slice", "node AS a", "main")
-    members = unsettled.selectExpr("bucket", "pmod(xxhash64(node.id), n_slices) AS slice", "node AS b")
-    are_apart = F.expr("b.component = main OR a.component < b.component")
-    pairs = outsiders.join(members, ["bucket", "slice"]).where(are_apart & _may_link(percent))
+    in_crowd = ((F.col("n") > _CROWD_COMPONENTS) & (F.col("component") != F.col("main"))).alias("in_crowd")
+    unsettled = lookup(placed, mixed.where("n > 1"), "bucket", "inner")
+    unsettled = unsettled.select("bucket", "main", "n_slices", in_crowd, F.lit(False).alias("is_loner"), node)
+    unsettled, has_crowds = materialize_measuring(unsettled, F.bool_or("in_crowd"), "unsettled")
+    meetings = _meetings(_mark_loners(unsettled, texts, width, percent) if has_crowds else unsettled)
+    pairs = meetings.where(F.expr("b.component = main OR a.component < b.component") & _may_link(percent))
     pairs = pairs.selectExpr(
         "least(a.id, b.id) AS a",
         "greatest(a.id, b.id) AS b",
         "least(a.component, b.component) AS from",
         "greatest(a.component, b.component) AS to",
     ).distinct()
-    links = verify(pairs).select(F.col("from").alias("a"), F.col("to").alias("b"))
+    links = _sifted_and_verified(texts, width, percent, pairs).select(F.col("from").alias("a"), F.col("to").alias("b"))
     merged = connected_components(links).selectExpr("node AS component", "lowest")
     named = components.unionByName(merged.selectExpr("explode(array(component, lowest)) AS id", "lowest AS component"))
     return lookup(named, merged, "component").selectExpr("id", "coalesce(lowest, component) AS component").distinct()
 
 
+def _meetings(unsettled: DataFrame) -> DataFrame:
+    """Each node `a` outside the main component of a bucket, with each node `b` there, unless both are loners."""
+    kinds = "explode(if(in_crowd AND NOT is_loner, array(false, true), array(false))) AS kind"
+    outsiders = unsettled.where("node.component != main").selectExpr("*", kinds)
+    outsiders = outsiders.selectExpr("bucket", "explode(sequence(0, n_slices - 1)) slice", "kind", "node a", "main")
+    members = unsettled.selectExpr("bucket", "pmod(xxhash64(node.id), n_slices) slice", "is_loner kind", "node b")
+    return outsiders.join(members, ["bucket", "slice", "kind"])
+
+
+def _mark_loners(unsettled: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Sets `is_loner` for the nodes in crowds whose own shingles exceed their half of what a link tolerates.
+
+    A shingle is a node's own if no other component in any crowd has it. So two loners that are apart cannot link.
+    """
+
+    def list_shingles(batches: Batches) -> Batches:
+        for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
+            sets = ShingleSets.of(rows["text"], width)
+            yield rows.drop_columns("text").take(owners(sets.offsets)).append_column("shingle", sets.hashes.view("i8"))
+
+    crowds = materialize(unsettled.where("in_crowd").select("node.id", "node.component", "node.size").distinct())
+    crowded = texts.join(broadcast_if_small(crowds), "id")
+    shingles = crowded.mapInArrow(list_shingles, "id bigint, component bigint, size bigint, shingle bigint")
+    shared = shingles.groupBy("shingle").agg(F.expr("min(component) != max(component) AS is_shared")).where("is_shared")
+    own = lookup(shingles, broadcast_if_small(materialize(shared.select("shingle"))), "shingle", "left_anti")
+    loners = own.groupBy("id", "size").agg(F.count("*").alias("n_own")).where(~_is_tolerable("n_own", "size", percent))
+    # The texts of one ID are counted together, which says nothing about each.
+    loners = loners.join(crowded.groupBy("id").count().where("count > 1"), "id", "left_anti")
+    loners = broadcast_if_small(materialize(loners.selectExpr("id", "true AS has_own"), "loners"))
+    marked = lookup(unsettled.withColumn("id", F.col("node.id")), loners, "id")
+    return marked.withColumn("is_loner", F.expr("in_crowd AND has_own IS NOT NULL"))
+
+
 def _may_link(percent: int) -> Column:
     """Whether the sizes and parities of the nodes `a` and `b` leave room for a link."""
     flipped = " + ".join(f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(PARITY_WORDS))

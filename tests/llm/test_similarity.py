@@ -105,6 +105,35 @@ def test_two_groups_of_long_texts_that_nearly_link_take_few_comparisons(spark, m
     assert sum(n_compared) < 2 * len(rows)
 
 
+def on_one_template(n_texts):
+    """Texts that are all about 0.78 alike."""
+    return [f"{prose('template', 530)} {prose(n, 72)}" for n in range(n_texts)]
+
+
+def test_texts_on_one_template_are_not_paired_with_each_other(spark, monkeypatch):
+    meetings, n_met = similarity._meetings, []
+
+    def count_meetings(unsettled):
+        n_met.append(meetings(unsettled).count())
+        return meetings(unsettled)
+
+    monkeypatch.setattr(similarity, "_meetings", count_meetings)
+    for n_texts in (2000, 4000):
+        groups = similarity_components(documents(spark, list(enumerate(on_one_template(n_texts)))), 4, 85)
+        assert rows_of(groups, "doc_id", "component_id") == [(n, n) for n in range(n_texts)]
+    assert n_met[1] < 2.2 * n_met[0]
+
+
+def test_the_links_in_a_crowd_on_one_template_equal_brute_force(spark):
+    draw, texts = random.Random(1), on_one_template(200)
+    texts += [edited(texts[n], n % 16, draw) for n in range(60)]
+    texts += [f"{prose('template', 530)} {prose(n, 15 + n % 20)} {prose(n, 55 - n % 20, 'xy')}" for n in range(60, 120)]
+    rows = list(enumerate(texts))
+    expected = components_by_brute_force(rows, 4, 85)
+    assert 210 < len({row[2] for row in expected}) < 300
+    assert rows_of(similarity_components(documents(spark, rows), 4, 85)) == expected
+
+
 def test_the_threshold_itself_links_and_one_row_of_each_group_stays(spark):
     words = [f"w{n}" for n in range(24)]
     at_threshold = [(2, " ".join(words)), (1, " ".join(words[:20]))]
