@@ -96,7 +96,7 @@ class Ranges:
     @staticmethod
     def even_on(sample: DataFrame, n_ranges: int) -> Ranges:
         """The ranges that hold equal shares of some suffixes. A hundred of those per range are collected."""
-        drawn = sample.select(*ORDER).orderBy(F.xxhash64(*ORDER)).limit(_SUFFIXES_PER_CUT * n_ranges).toArrow()
+        drawn = sample.select(*ORDER).orderBy(F.rand(0)).limit(_SUFFIXES_PER_CUT * n_ranges).toArrow()
         ordered = np.sort(_packed(*(drawn[name].to_numpy() for name in ORDER)))
         return Ranges(np.unique(ordered[np.arange(1, n_ranges) * len(ordered) // n_ranges]) if len(drawn) else ordered)
 

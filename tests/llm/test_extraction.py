@@ -65,6 +65,11 @@ def test_a_host_is_one_sorted_array_in_even_ranges_although_one_run_fills_severa
     assert len(array) == 1600 and max(Counter(row[0] for row in array).values()) < 400
 
 
+def test_a_page_that_repeats_one_run_does_not_crowd_the_others_out_of_the_sample(spark):
+    sample = spark.range(60_000).selectExpr("1L AS host", "id % 60 AS suffix", "2L AS content")
+    assert len(suffixes.Ranges.even_on(sample, 8).cuts) == 7
+
+
 def without_template(pages, rules=TemplateRules()):
     """The texts of one host's pages, given as (slot, text) blocks, from the pages of every single run."""
 
