@@ -206,6 +206,8 @@ def _judge(measured: DataFrame, rules: TemplateRules) -> DataFrame:
     facts = "n_pages", "n_words", "n_bytes", "is_repeated", "is_frequent", "is_everywhere"
     page = F.struct(*facts, in_template_slot.alias("in_template_slot"))
     judged = with_fields(slotted, computed(_find_template, _VERDICTS, F.col("role"), page))
+    # Two Python steps in one stage would double the workers that every executor keeps.
+    judged = materialize(judged.drop(*facts, "template_slots"), "judged-outlines")
     outlines = _place_blocks(judged)
 
     placed = _with_totals(outlines, _main_run_depths(outlines), "host", "layout")
@@ -260,7 +262,7 @@ def _place_blocks(judged: DataFrame) -> DataFrame:
     The `layout` is the slot of the anchor, and a block's `closeness` the depth of the container that has both.
     """
     outlines = judged.select("page", "host", "is_counted", "slot", "depth", "shared_depth", "rank", "unique_bytes")
-    outlines = materialize(outlines.where(F.array_max("unique_bytes") > 0), "page-outlines")
+    outlines = outlines.where(F.array_max("unique_bytes") > 0)
     block = F.posexplode(F.arrays_zip("slot", "rank", "unique_bytes")).alias("place", "block")
     unique = outlines.select("page", "host", "is_counted", block).select("*", "block.*").where("unique_bytes > 0")
     slots = unique.where("is_counted").groupBy("host", "slot").agg(F.sum("unique_bytes").alias("slot_bytes"))

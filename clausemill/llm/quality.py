@@ -115,9 +115,11 @@ def _frequent_lines(line_sets: DataFrame, rules: QualityRules) -> DataFrame:
     )
     votes = _with_origins(documents.dropna(), rules).select("host", "origin", F.explode("lines").alias("line"))
     counts = votes.groupBy("host", "line").agg(F.count_distinct("origin").alias("count"))
-    limit = F.greatest(F.lit(rules.line_documents), rules.line_share * F.count("*")).alias("limit")
-    limited = lookup(counts, line_sets.groupBy("host").agg(limit), "host")
-    return limited.where(F.col("count") > F.col("limit")).select("line")
+    frequent = counts.where(F.col("count") > rules.line_documents)
+    if rules.line_share:
+        limits = line_sets.groupBy("host").agg((rules.line_share * F.count("*")).alias("limit"))
+        frequent = lookup(frequent, limits, "host").where(F.col("count") > F.col("limit"))
+    return frequent.select("line")
 
 
 def _with_origins(documents: DataFrame, rules: QualityRules) -> DataFrame:

@@ -261,7 +261,8 @@ def _sifted_and_verified(texts: DataFrame, width: int, percent: int, pairs: Data
     parities = F.col("a_sketch.parity"), F.col("b_sketch.parity")
     bounded = with_fields(both, computed(lambda a, b: [fewest_differences(a, b)], "differences bigint", *parities))
     likely = bounded.where(_is_tolerable("differences", "a_sketch.size + b_sketch.size", percent))
-    return _verified(texts, width, percent, likely.select(*pairs.columns))
+    # Two Python steps in one stage would double the workers that every executor keeps.
+    return _verified(texts, width, percent, materialize(likely.select(*pairs.columns), "likely-pairs"))
 
 
 def _verified(texts: DataFrame, width: int, percent: int, pairs: DataFrame) -> DataFrame:
