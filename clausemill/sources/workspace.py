@@ -42,6 +42,14 @@ def materialize_measuring(rows: DataFrame, measure: Column, name: str = "step")
     return table, observation.get["value"]
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Gathers rows that are about to be stored into files of a useful size, at the cost of shuffling them.
+
+    This is for the keys that a large step leaves over, of which each of its tasks would otherwise write a tiny file.
+    """
+    return rows.hint("rebalance", rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     if configured := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return configured.rstrip("/")

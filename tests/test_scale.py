@@ -17,7 +17,7 @@ from clausemill.operators.sentences import loan_sentences, with_neighbours
 from clausemill.plans import archive, stages, submissions
 from clausemill.sources import tree
 from clausemill.sources.tables import read_table, spread
-from clausemill.sources.workspace import materialize, scratch_path
+from clausemill.sources.workspace import compacted, materialize, scratch_path
 from clausemill.unpack import unpack
 from tests.support import configured, plan_of, rows_of, shuffled_columns
 
@@ -130,3 +130,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "step")
+
+
+def test_the_few_rows_that_many_tasks_leave_are_stored_in_one_file(spark):
+    stored = materialize(compacted(spark.range(0, 400, numPartitions=40).where("id % 10 = 0")))
+    assert len(stored.inputFiles()) == 1 and sorted(row.id for row in stored.collect()) == list(range(0, 400, 10))
