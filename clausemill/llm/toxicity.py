@@ -6,7 +6,8 @@ held at zero (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk
 
 Features are the presence of words and of their five-character parts. Spark counts them over the sample and picks
 the cues, all those typical of the confirmed examples. Cues can only raise a score, so that a few insults are
-found in a text of any length.
+found in a text of any length. Tasks fit the weights on shards of the sample that are bounded in size, and Spark
+averages them, so only the model reaches the driver.
 """
 
 from __future__ import annotations
@@ -18,16 +19,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clausemill.llm.buffers import as_lists, blocks, offsets_of, owners, pack, scramble, sum_items, unpack
 from clausemill.llm.columns import computed, whole_text, with_fields
 from clausemill.llm.words import Pretokenizer, WordMemo
 from clausemill.operators.relational import lookup
-from clausemill.sources.workspace import materialize, materialize_measuring
+from clausemill.sources.tables import constant_table
+from clausemill.sources.workspace import compacted, materialize, materialize_measuring
 
 _PART_BYTES = 5
+_BIAS = -1
+_EXAMPLE = "shard int, text bigint, toxic double, unlabelled double, cues array<int>"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -38,7 +42,8 @@ class TrainingOptions:
 
     The texts that have a cue must be toxic at an estimated rate of `min_precision`, with a log-likelihood ratio of
     `min_evidence` against chance. `penalty` is the cost of a unit of weight, in misjudged confirmed examples. Each
-    step hides the share `dropout` of all cues, so that a text is recognized by a part of them too.
+    step hides the share `dropout` of all cues, so that a text is recognized by a part of them too. A task fits about
+    `task_pairs` pairs of a text and a cue.
     """
 
     max_toxic: int = 10_000
@@ -49,6 +54,7 @@ class TrainingOptions:
     dropout: float = 0.5
     steps: int = 400
     learning_rate: float = 0.1
+    task_pairs: int = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -87,13 +93,13 @@ def train_toxicity_model(
     cues = _choose_cues(sample, n_toxic, n_unlabelled, prior, options)
     finder = _CueFinder(cues)
     present = computed(lambda texts: [as_lists(*finder(texts))], "cues array<int>", F.col("text"))
-    examples = with_fields(sample, present).withColumn("text", F.xxhash64("text")).toArrow().sort_by("text")
-    lists = examples["cues"].combine_chunks()
-    entries = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    roles = examples["is_toxic"].to_numpy(), examples["is_unlabelled"].to_numpy()
-    *weights, bias = minimize_risk(*entries, *roles, len(cues), prior, options)
-    is_used = np.array(weights) > 0
-    return ToxicityModel(bias, cues[is_used], np.array(weights)[is_used])
+    examples = with_fields(sample, present).withColumn("text", F.xxhash64("text"))
+    shards = _deal_examples(examples, n_toxic, n_unlabelled, options.task_pairs).groupBy("shard")
+    fits = shards.applyInArrow(lambda shard: _fit_shard(shard, prior, options), "cue int, weight double, toxic double")
+    mixed = fits.groupBy("cue").agg(F.expr("sum(weight * toxic) / sum(toxic) AS weight"))
+    used = mixed.where(f"weight > 0 OR cue = {_BIAS}").toArrow().sort_by("cue")
+    numbers, weights = used["cue"].to_numpy(), used["weight"].to_numpy()
+    return ToxicityModel(float(weights[0]), cues[numbers[1:]], weights[1:])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -124,7 +130,8 @@ def minimize_risk(
     """The weight of each cue and then the bias, from the pairs (example, cue) that are present.
 
     This is Adam on the non-negative risk with the sigmoid loss. While the estimate of the risk on clean text is
-    negative, the step raises that estimate instead.
+    negative, the step raises that estimate instead. An example that stands for several texts has their number in
+    `is_toxic` and `is_unlabelled`.
     """
     toxic_share, unlabelled_share = prior * is_toxic / is_toxic.sum(), is_unlabelled / is_unlabelled.sum()
     clean_share = unlabelled_share - toxic_share
@@ -151,7 +158,8 @@ def _draw_sample(rows: DataFrame, confirmed: DataFrame, options: TrainingOptions
 
     ids = rows.select("id").dropna()
     toxic = first(lookup(confirmed.distinct(), ids, "id", "left_semi"), options.max_toxic, True)
-    drawn = materialize(toxic.unionByName(first(ids, options.max_unlabelled, False)).distinct(), "toxicity-ids")
+    drawn = toxic.unionByName(first(ids, options.max_unlabelled, False)).distinct()
+    drawn = materialize(compacted(drawn), "toxicity-ids")
     roles = F.bool_or("is_toxic").alias("is_toxic"), F.bool_or(~F.col("is_toxic")).alias("is_unlabelled")
     return rows.join(F.broadcast(drawn), "id").groupBy("text").agg(*roles)
 
@@ -169,6 +177,37 @@ def _choose_cues(
     return np.sort(cues.select("cue").toArrow()["cue"].to_numpy())
 
 
+def _deal_examples(examples: DataFrame, n_toxic: int, n_unlabelled: int, task_pairs: int) -> DataFrame:
+    """Deals the texts with cues to shards in turn, so that each gets its share of both roles.
+
+    The texts without any cue are all alike, and one row in each shard stands for its share of them.
+    """
+    sizes = F.array(F.sum(F.size("cues")), F.count_if("is_toxic"), F.count_if("is_unlabelled"))
+    cued, (n_pairs, toxic, unlabelled) = materialize_measuring(examples.where("size(cues) > 0"), sizes, "toxicity-cues")
+    n_shards = min((n_pairs or 0) // task_pairs + 1, n_toxic, n_unlabelled)
+    # Texts in both roles come between the others, so that each role has consecutive turns.
+    order = Window.orderBy(F.expr("int(is_unlabelled) - int(is_toxic)"), F.col("n_cues"), "text")
+    keys = cued.select("text", "is_toxic", "is_unlabelled", F.size("cues").alias("n_cues"))
+    turns = keys.select("text", (F.row_number().over(order) % n_shards).alias("shard"))
+    dealt = cued.join(F.broadcast(turns), "text")
+    dealt = dealt.selectExpr("shard", "text", "double(is_toxic)", "double(is_unlabelled)", "cues")
+    blank = 0, (n_toxic - toxic) / n_shards, (n_unlabelled - unlabelled) / n_shards, []
+    return constant_table(examples.sparkSession, [(shard, *blank) for shard in range(n_shards)], _EXAMPLE).union(dealt)
+
+
+def _fit_shard(examples: pa.Table, prior: float, options: TrainingOptions) -> pa.Table:
+    """The bias and the weights of the cues of a shard's confirmed texts, each with the number of those it rests on."""
+    examples = examples.sort_by("text")
+    lists = examples["cues"].combine_chunks()
+    rows = pc.list_parent_indices(lists).to_numpy()
+    cues, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    toxic, unlabelled = examples["toxic"].to_numpy(), examples["unlabelled"].to_numpy()
+    weights = minimize_risk(rows, columns, toxic, unlabelled, len(cues), prior, options)
+    support = np.append(np.bincount(columns, toxic[rows], len(cues)), toxic.sum())
+    fit = pa.table({"cue": np.append(cues, _BIAS).astype(np.int32), "weight": weights, "toxic": support})
+    return fit.filter(support > 0)
+
+
 def _count_features(pretokenizer: Pretokenizer, batches: Batches) -> Batches:
     for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
         words, offsets = pretokenizer.letter_words(rows["text"])

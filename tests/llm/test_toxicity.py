@@ -80,15 +80,43 @@ def test_the_descent_follows_the_numerical_gradient_of_the_non_negative_risk():
     assert fitted == pytest.approx(parameters, abs=1e-5) and 0 < n_corrections < options.steps
 
 
-def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark):
+@pytest.mark.parametrize("task_pairs", [TrainingOptions.task_pairs, 100_000])
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark, task_pairs):
     long_text = prose("rant", 1500, [first + vowel for first in "bcfghjwxyz" for vowel in "aeiou"])
     near_copies = [(n, f"{long_text} {prose(n, 3)}") for n in range(1000, 1150)]
     confirmed = constant_table(spark, [(n,) for n in [*range(0, 800, 24), *range(1000, 1150, 3)]], "doc_id bigint")
     docs = documents(spark, CORPUS + near_copies)
-    predictions = rows_of(score_toxicity(docs, train_toxicity_model(docs, confirmed, 250 / 950)), "doc_id", "predicted")
+    model = train_toxicity_model(docs, confirmed, 250 / 950, TrainingOptions(task_pairs=task_pairs))
+    predictions = rows_of(score_toxicity(docs, model), "doc_id", "predicted")
     assert predictions == [(n, int(n % 8 == 0 or n >= 1000)) for n, _ in CORPUS + near_copies]
 
 
+def test_shards_are_bounded_and_share_out_every_example_of_both_roles(spark):
+    rows = [(n, n < 12, n >= 6, list(range(10 * (n < 40)))) for n in range(100)]
+    examples = constant_table(spark, rows, "text bigint, is_toxic boolean, is_unlabelled boolean, cues array<int>")
+    shards = toxicity._deal_examples(examples, 12, 94, task_pairs=90).toPandas()
+    totals = shards.assign(pairs=shards["cues"].map(len)).groupby("shard")[["toxic", "unlabelled", "pairs"]].sum()
+    assert totals.sum().tolist() == pytest.approx([12, 94, 400])
+    assert len(totals) == 5 and totals["pairs"].max() <= 90 and totals["toxic"].min() == 2
+
+
+def test_one_row_for_all_texts_without_cues_gives_the_same_fit():
+    is_toxic, cues = np.arange(200) < 20, [[3, 7][: n % 3] if n < 50 else [] for n in range(200)]
+    rows = [(n, float(is_toxic[n]), float(not is_toxic[n]), own) for n, own in enumerate(cues)]
+    blank = -1, *np.sum([row[1:3] for row in rows if not row[3]], axis=0), []
+    shard = pa.table(list(zip(blank, *(row for row in rows if row[3]))), ["text", "toxic", "unlabelled", "cues"])
+    pairs = np.array([(n, column) for n, own in enumerate(cues) for column in range(len(own))]).T
+    fit = toxicity._fit_shard(shard, 0.1, TrainingOptions())
+    expected = minimize_risk(*pairs, is_toxic, ~is_toxic, 2, 0.1, TrainingOptions())
+    assert fit["cue"].to_pylist() == [3, 7, -1] and fit["weight"].to_numpy() == pytest.approx(expected)
+
+
+def test_examples_without_any_cue_give_only_a_bias(spark):
+    docs = documents(spark, [(1, "kalo"), (2, None), (3, "mira")])
+    model = train_toxicity_model(docs, docs.where("doc_id = 1"), prior=0.2)
+    assert model.bias < 0 and not len(model.cues)
+
+
 def test_the_prior_corrects_for_toxic_text_among_the_unlabelled():
     """The cue marks all toxic texts. Only a tenth is confirmed, so taking the rest for clean would reject it."""
     is_toxic, examples = np.arange(1020) < 20, np.arange(220)
