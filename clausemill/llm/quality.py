@@ -21,7 +21,7 @@ from clausemill.llm.buffers import as_lists, objects, offsets_of, owners, scramb
 from clausemill.llm.columns import computed, free_name, whole_text, with_fields, with_match
 from clausemill.llm.words import SpacedWords
 from clausemill.operators.relational import broadcast_if_small, lookup
-from clausemill.sources.workspace import materialize, materialize_measuring
+from clausemill.sources.workspace import compacted, materialize, materialize_measuring
 
 _SYMBOLS = b"#*$%&|<>"
 _DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
@@ -83,7 +83,8 @@ def check_quality(
     inputs = whole_text(text), F.xxhash64(F.col(host).cast("string"))
     line_sets = docs.select(inputs[1].alias("host"), _line_set(*inputs).alias("lines")).distinct()
     line_sets = materialize(line_sets.withColumn("key", F.xxhash64("lines")), "line-sets")
-    frequent, n_frequent = materialize_measuring(_frequent_lines(line_sets, rules), F.count("*"), "frequent-lines")
+    frequent = compacted(_frequent_lines(line_sets, rules))
+    frequent, n_frequent = materialize_measuring(frequent, F.count("*"), "frequent-lines")
     if n_frequent <= max_shipped_lines:
         judge = partial(_judge, rules, np.sort(frequent.toArrow()["line"].to_numpy()))
         return with_fields(docs, computed(judge, _COLUMNS, *inputs))
@@ -102,7 +103,7 @@ def _frequent_lines(line_sets: DataFrame, rules: QualityRules) -> DataFrame:
     """Counts the documents of each line and of each line's ends, and then those of common lines, near copies once."""
     hashes = line_sets.selectExpr("explode(array_distinct(lines.line || lines.opening || lines.ending)) AS hash")
     common = hashes.groupBy("hash").count().where(F.col("count") > rules.line_documents).select("hash")
-    common = broadcast_if_small(materialize(common, "common-lines"))
+    common = broadcast_if_small(materialize(compacted(common), "common-lines"))
 
     total = F.expr("aggregate(lines.size, 0L, (sum, size) -> sum + size)")
     lines = line_sets.withColumn("total", total).select("host", "key", "total", F.inline("lines"))
@@ -125,7 +126,7 @@ def _frequent_lines(line_sets: DataFrame, rules: QualityRules) -> DataFrame:
 def _with_origins(documents: DataFrame, rules: QualityRules) -> DataFrame:
     """Adds the `origin` that each document counts as: its `family` if it is a near copy, and else itself."""
     is_copy = 100 * F.col("borrowed") >= rules.copy_percent * (2 * F.col("total") - F.col("borrowed"))
-    documents = materialize(documents.withColumn("is_copy", is_copy), "borrowers")
+    documents = materialize(compacted(documents.withColumn("is_copy", is_copy)), "borrowers")
     copied = documents.groupBy("family").agg(F.expr("2 * count_if(is_copy) > count(*) AS is_copied")).where("is_copied")
     origin = F.expr("if(is_copy OR is_copied AND 2 * borrowed >= total, family, key)")
     return lookup(documents, copied, "family").withColumn("origin", origin)
