@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clausemill.operators.relational import lookup
-from clausemill.sources.workspace import materialize, materialize_measuring
+from clausemill.sources.workspace import compacted, materialize, materialize_measuring
 
 _STEPS_PER_TABLE = 6
 
@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Kiveris et al., 2014), which needs few iterations even on long chains and never adds edges.
     """
     ordered = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower")
-    stars = materialize(ordered.distinct(), "components")
+    stars = materialize(compacted(ordered.distinct()), "components")
     while not _is_star_forest(stars):
-        stars = materialize(_small_star(_large_star(stars)), "components")
+        stars = materialize(compacted(_small_star(_large_star(stars))), "components")
     return stars.withColumnRenamed("lower", "lowest")
 
 
@@ -56,12 +56,12 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     Every iteration doubles the distance that each node looks up, so depth d takes about log2(d) joins.
     """
     first_steps = parents.selectExpr("node", "coalesce(parent, node) AS root", "int(parent IS NOT NULL) AS depth")
-    paths, deepest = materialize_measuring(first_steps, F.max("depth"), "roots")
+    paths, deepest = materialize_measuring(compacted(first_steps), F.max("depth"), "roots")
     reach = 1
     while deepest == reach:
         onward = paths.selectExpr("node AS root", "root AS next_root", "depth AS next_depth")
         doubled = lookup(paths, onward, "root").selectExpr("node", "next_root AS root", "depth + next_depth AS depth")
-        paths, deepest = materialize_measuring(doubled, F.max("depth"), "roots")
+        paths, deepest = materialize_measuring(compacted(doubled), F.max("depth"), "roots")
         reach *= 2
     return paths
 
