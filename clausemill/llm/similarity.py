@@ -27,7 +27,7 @@ from clausemill.llm.columns import computed, whole_text, with_fields
 from clausemill.llm.partenum import PARITY_WORDS, PartEnum, ShingleSets, fewest_differences
 from clausemill.operators.graph import connected_components, tree_roots
 from clausemill.operators.relational import broadcast_if_small, first_per_key, lookup
-from clausemill.sources.workspace import materialize, materialize_measuring
+from clausemill.sources.workspace import compacted, materialize, materialize_measuring
 
 _HOT_IN_BATCH = 8
 _SLICE_NODES = 256
@@ -86,7 +86,8 @@ def drop_near_duplicates(
     """
     components = similarity_components(docs, shingle_words, percent, doc_id, text)
     fates = components.groupBy("doc_id").agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("n"))
-    affected, n_repeated = materialize_measuring(fates.where("NOT stays OR n > 1"), F.count_if("stays"), "duplicates")
+    affected = compacted(fates.where("NOT stays OR n > 1"))
+    affected, n_repeated = materialize_measuring(affected, F.count_if("stays"), "duplicates")
     kept = docs.join(broadcast_if_small(affected.select(F.col("doc_id").alias(doc_id))), doc_id, "left_anti")
     if n_repeated:
         repeated = docs.join(affected.where("stays").select(F.col("doc_id").alias(doc_id)), doc_id, "left_semi")
@@ -169,7 +170,7 @@ def _join_leaders(buckets: DataFrame, percent: int, verify: Verifier) -> DataFra
     leaders = members.groupBy("bucket").agg(F.max("a").alias("b"))
     promising = lookup(members, leaders, "bucket", "inner").where(F.expr("a.id != b.id") & _may_link(percent))
     best = promising.groupBy(F.col("a.id").alias("a")).agg(F.expr("max(struct(b.typical, b.id)).id AS b"))
-    links = materialize(verify(best), "leader-links")
+    links = materialize(compacted(verify(best)), "leader-links")
     ends = links.selectExpr("stack(2, a, b, b, bigint(null)) AS (node, parent)")
     parents = ends.groupBy("node").agg(F.max("parent").alias("parent"))
     return tree_roots(parents).selectExpr("node AS id", "root AS component")
@@ -223,15 +224,17 @@ def _mark_loners(unsettled: DataFrame, texts: DataFrame, width: int, percent: in
             sets = ShingleSets.of(rows["text"], width)
             yield rows.drop_columns("text").take(owners(sets.offsets)).append_column("shingle", sets.hashes.view("i8"))
 
-    crowds = materialize(unsettled.where("in_crowd").select("node.id", "node.component", "node.size").distinct())
+    crowds = unsettled.where("in_crowd").select("node.id", "node.component", "node.size").distinct()
+    crowds = materialize(compacted(crowds), "crowds")
     crowded = texts.join(broadcast_if_small(crowds), "id")
     shingles = crowded.mapInArrow(list_shingles, "id bigint, component bigint, size bigint, shingle bigint")
     shared = shingles.groupBy("shingle").agg(F.expr("min(component) != max(component) AS is_shared")).where("is_shared")
-    own = lookup(shingles, broadcast_if_small(materialize(shared.select("shingle"))), "shingle", "left_anti")
+    shared = materialize(compacted(shared.select("shingle")), "shared-shingles")
+    own = lookup(shingles, broadcast_if_small(shared), "shingle", "left_anti")
     loners = own.groupBy("id", "size").agg(F.count("*").alias("n_own")).where(~_is_tolerable("n_own", "size", percent))
     # The texts of one ID are counted together, which says nothing about each.
     loners = loners.join(crowded.groupBy("id").count().where("count > 1"), "id", "left_anti")
-    loners = broadcast_if_small(materialize(loners.selectExpr("id", "true AS has_own"), "loners"))
+    loners = broadcast_if_small(materialize(compacted(loners.selectExpr("id", "true AS has_own")), "loners"))
     marked = lookup(unsettled.withColumn("id", F.col("node.id")), loners, "id")
     return marked.withColumn("is_loner", F.expr("in_crowd AND has_own IS NOT NULL"))
 
@@ -262,7 +265,7 @@ def _sifted_and_verified(texts: DataFrame, width: int, percent: int, pairs: Data
     bounded = with_fields(both, computed(lambda a, b: [fewest_differences(a, b)], "differences bigint", *parities))
     likely = bounded.where(_is_tolerable("differences", "a_sketch.size + b_sketch.size", percent))
     # Two Python steps in one stage would double the workers that every executor keeps.
-    return _verified(texts, width, percent, materialize(likely.select(*pairs.columns), "likely-pairs"))
+    return _verified(texts, width, percent, materialize(compacted(likely.select(*pairs.columns)), "likely-pairs"))
 
 
 def _verified(texts: DataFrame, width: int, percent: int, pairs: DataFrame) -> DataFrame:
