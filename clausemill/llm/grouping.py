@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from clausemill.operators.relational import broadcast_if_small, lookup
-from clausemill.sources.workspace import materialize
+from clausemill.sources.workspace import compacted, materialize, materialize_measuring
+
+TASK_ROWS = 1 << 18
 
 
 def with_positions(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
@@ -28,6 +30,23 @@ def with_positions(rows: DataFrame, group: str, order: Sequence[str]) -> DataFra
     return placed.select(*rows.columns, (F.col("serial") + F.col("shift")).alias("position"), "group_size")
 
 
+def with_row_numbers(rows: DataFrame, group: str, order: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
+    """Adds each row's `number` in its group, counted from 1, where most groups are small. Groups must not be null.
+
+    A group of over `task_rows` is dealt to many tasks, even if its rows are all alike. The rows are read twice or more.
+    """
+    large = rows.groupBy(group).count().where(F.col("count") > task_rows).select(group)
+    large, n_large = materialize_measuring(compacted(large), F.count("*"), "large-groups")
+    number = F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("bigint")
+    if not n_large:
+        return rows.withColumn("number", number)
+    large = broadcast_if_small(large)
+    crowded = lookup(rows, large, group, "left_semi").withColumn("tie", F.monotonically_increasing_id())
+    dealt = with_positions(materialize(crowded, "crowded"), group, [*order, "tie"])
+    dealt = dealt.select(*rows.columns, (F.col("position") + 1).alias("number"))
+    return dealt.unionByName(lookup(rows, large, group, "left_anti").withColumn("number", number))
+
+
 def cogroup_in_batches(
     residents: DataFrame, visitors: DataFrame, key: str, batch_rows: int, identity: Sequence[str]
 ) -> PandasCogroupedOps:

@@ -6,11 +6,14 @@ falling depth. A task then meets every node after its children, which have left
 A shard holds whole pieces of the trie. Nodes are put into stages by the order of magnitude of their number of
 conversations, and a piece is a connected part of one stage. So a piece has few branches even below a greeting that
 opens most conversations. The roots of finished pieces hand their totals, added up per parent, to the later stages.
+
+The levels are also cut into bands, so that many tasks share a very long conversation. All bands are then totalled side
+by side, twice: first on their own, and again once it is known what lies below each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
@@ -22,10 +25,11 @@ from pyspark.sql import functions as F
 
 from clausemill.llm.buffers import objects
 from clausemill.llm.columns import whole_text
+from clausemill.llm.grouping import TASK_ROWS, with_row_numbers
 from clausemill.llm.spilling_queue import SpillingQueue
 from clausemill.operators.relational import broadcast_if_small, lookup
 from clausemill.sources.filesystem import SparkPath
-from clausemill.sources.workspace import materialize, materialize_measuring, scratch_path
+from clausemill.sources.workspace import compacted, materialize, materialize_measuring, scratch_path
 
 _NODE = ["conv_id", "depth"]
 _TOTALS = ["n_children", "n_leaves", "saved_tokens"]
@@ -63,7 +67,11 @@ class PrefixTrie:
 
 
 def build_prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, piece_branches: int = 64, queue_entries: int = 250_000
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    piece_branches: int = 64,
+    queue_entries: int = 250_000,
+    band_levels: int = TASK_ROWS,
 ) -> PrefixTrie:
     """The trie of rows of (conv_id, turn, role, text). `conversations` may list further IDs, which have no turns.
 
@@ -72,60 +80,110 @@ def build_prefix_trie(
     any conversation there is not even a root.
 
     Texts are never shuffled: prefixes are compared by 128-bit hashes. A piece has fewer than `piece_branches`
-    branches, and a task's queue spills to the shared scratch folder at `queue_entries`. Neither affects the result.
+    branches and at most `band_levels` levels, and a task's queue spills to the shared scratch folder at
+    `queue_entries`. None of these affects the result.
     """
-    if piece_branches < 2:
-        raise ValueError("A piece needs room for at least two branches")
-    steps = _steps(_prefixes(turns, conversations), piece_branches)
-    steps, stages = materialize_measuring(steps.where("is_end OR member = conv_id"), F.collect_set("stage"), "steps")
+    if min(piece_branches, band_levels) < 2:
+        raise ValueError("A piece needs room for at least two branches and two levels")
+    steps = _steps(_prefixes(turns, conversations, band_levels), piece_branches, band_levels)
+    needed = steps.where("is_end OR opens_band OR member = conv_id")
+    shape = F.struct(F.collect_set("stage").alias("stages"), F.bool_or("opens_band").alias("has_bands"))
+    steps, (stages, has_bands) = materialize_measuring(needed, shape, "steps")
     spill_folder = SparkPath(turns.sparkSession, scratch_path(turns.sparkSession, "queues"))
     spill_folder.make_folder()
-    pass_totals_up = partial(_pass_totals_up, spill_folder.uri(), queue_entries)
+    within_bands = partial(_within_bands, partial(_pass_totals_up, spill_folder.uri(), queue_entries), stages)
 
     zero = F.lit(0).cast("bigint")
     own = {"n_children": zero, "n_leaves": zero, "saved_tokens": (F.col("n_convs") - 1) * F.col("n_chars")}
     nodes = steps.where("member = conv_id").withColumns(own).drop("member", "is_end", "n_chars")
-    finished = None
-    for stage in sorted(stages) or [0]:
-        due = nodes.where(F.col("stage") == stage)
-        if finished is not None:
-            due = _with_totals_of(finished.where(F.col("parent_stage") == stage), due)
-        shards = due.repartition("piece").sortWithinPartitions(F.desc("depth"), "conv_id").drop("piece")
-        totalled = materialize(shards.mapInArrow(pass_totals_up, shards.schema), "trie-nodes")
-        finished = totalled if finished is None else finished.unionByName(totalled)
+    if has_bands:
+        # Counting the children in the next band keeps their parents from being taken for leaves.
+        local = within_bands(_with_totals_of(nodes.where("opens_band").withColumn("saved_tokens", zero), nodes))
+        nodes = _with_totals_of(_across_bands(local.where("opens_band"), steps.where("opens_band")), nodes)
     ends = steps.where("is_end").select("member", *_NODE)
-    return PrefixTrie(finished.select(*_NODE, "parent_conv_id", "n_convs", *_TOTALS), ends)
+    return PrefixTrie(within_bands(nodes).select(*_NODE, "parent_conv_id", "n_convs", *_TOTALS), ends)
 
 
-def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+def _prefixes(turns: DataFrame, conversations: DataFrame | None, band_levels: int) -> DataFrame:
     """For each `member` and each `depth` from 0: a hash of its turns so far, and the `n_chars` of the last."""
     member, role, text = F.col("conv_id").cast("bigint").alias("member"), whole_text("role"), whole_text("text")
     digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).substr(1, 16)
     hashed = turns.select(member, "turn", digest.alias("digest"), F.length(text).alias("n_chars"))
-    in_order = Window.partitionBy("member").orderBy("turn", "digest").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = hashed.dropna(subset="member").withColumn("depth", F.row_number().over(in_order).cast("bigint"))
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "depth", "digest")).over(in_order).alias(half) for half in _PREFIX)
-    prefixes = materialize(numbered.select("member", "depth", "n_chars", *halves), "prefixes")
+    hashed = materialize(hashed.dropna(subset="member"), "turn-digests")
+    numbered = with_row_numbers(hashed, "member", ["turn", "digest"], band_levels).withColumnRenamed("number", "depth")
+    banded = numbered.withColumn("band", F.expr(f"depth div {band_levels}"))
+    so_far = Window.partitionBy("member", "band").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "depth", "digest")).over(so_far).alias(half) for half in _PREFIX)
+    prefixes = banded.select("member", "band", "depth", "n_chars", *halves)
+    prefixes, last_band = materialize_measuring(prefixes, F.max("band"), "prefixes")
 
     members = prefixes.where("depth = 1").select("member")
     if conversations is not None:
         members = members.union(conversations.select(member).dropna()).distinct()
-    return prefixes.unionByName(members, allowMissingColumns=True).fillna(0)
+    if last_band:
+        prefixes = _with_earlier_bands(prefixes, band_levels)
+    return prefixes.drop("band").unionByName(members, allowMissingColumns=True).fillna(0)
+
 
+def _with_earlier_bands(prefixes: DataFrame, band_levels: int) -> DataFrame:
+    """Extends hashes of the turns since the start of a band to hashes of all turns so far."""
+    so_far = Window.partitionBy("member").orderBy("band")
+    earlier = F.struct(*(F.bit_xor(half).over(so_far).alias(half) for half in _PREFIX)).alias("earlier")
+    carried = prefixes.where((F.col("depth") + 1) % band_levels == 0).select("member", "band", earlier)
+    carried = materialize(compacted(carried.withColumn("band", F.col("band") + 1)), "carried-hashes")
+    whole = {half: F.expr(f"{half} ^ coalesce(earlier.{half}, 0)") for half in _PREFIX}
+    return lookup(prefixes, broadcast_if_small(carried), ["member", "band"]).withColumns(whole).drop("earlier")
 
-def _steps(prefixes: DataFrame, piece_branches: int) -> DataFrame:
-    """Replaces each prefix by its node, with the node's parent, its `stage` and its `piece`."""
+
+def _steps(prefixes: DataFrame, piece_branches: int, band_levels: int) -> DataFrame:
+    """Replaces each prefix by its node, with the node's parent, its `stage`, its `piece`, and if it `opens_band`."""
     shared = prefixes.groupBy(*_PREFIX).agg(F.min("member").alias("conv_id"), F.count("*").alias("n_convs"))
-    shared = broadcast_if_small(materialize(shared.where("n_convs > 1"), "shared-prefixes"))
+    shared = broadcast_if_small(materialize(compacted(shared.where("n_convs > 1")), "shared-prefixes"))
     if_alone = {"conv_id": F.coalesce("conv_id", "member"), "n_convs": F.coalesce("n_convs", F.lit(1))}
     named = lookup(prefixes, shared, _PREFIX).drop(*_PREFIX).withColumns(if_alone)
     staged = named.withColumn("stage", F.floor(F.log(float(piece_branches), "n_convs")))
 
-    path = Window.partitionBy("member").orderBy("depth")
-    parent = {f"parent_{name}": F.lag(name).over(path) for name in ("conv_id", "stage")}
-    linked = staged.withColumns({**parent, "is_end": F.lead("depth").over(path).isNull()})
+    # A step at the edge of a band also visits the band of its neighbour.
+    visits = staged.selectExpr(
+        "*",
+        f"depth > 0 AND depth % {band_levels} = 0 AS opens_band",
+        f"explode(sequence((depth - 1) div {band_levels}, (depth + 1) div {band_levels})) AS band",
+    )
+    path = Window.partitionBy("member", "band").orderBy("depth")
+    neighbours = {
+        "parent_conv_id": F.lag("conv_id").over(path),
+        "parent_stage": F.when(~F.col("opens_band"), F.lag("stage").over(path)),
+        "is_end": F.lead("depth").over(path).isNull(),
+    }
+    linked = visits.withColumns(neighbours).where(f"band = depth div {band_levels}")
     piece_root = F.when(~F.col("stage").eqNullSafe(F.col("parent_stage")), F.xxhash64(*_NODE))
-    return linked.withColumn("piece", F.last(piece_root, ignorenulls=True).over(path))
+    return linked.withColumn("piece", F.last(piece_root, ignorenulls=True).over(path)).drop("band")
+
+
+def _within_bands(pass_totals_up: Callable[[Batches], Batches], stages: Sequence[int], nodes: DataFrame) -> DataFrame:
+    """Passes the totals of the nodes up through the stages, as far as the top of each band."""
+    finished = None
+    for stage in sorted(stages) or [0]:
+        due = nodes.where(F.col("stage") == stage)
+        if finished is not None:
+            due = _with_totals_of(finished.where(F.col("parent_stage") == stage), due)
+        shards = due.repartition("piece").sortWithinPartitions(F.desc("depth"), "conv_id").drop("piece")
+        totalled = materialize(shards.mapInArrow(pass_totals_up, shards.schema), "trie-nodes")
+        finished = totalled if finished is None else finished.unionByName(totalled)
+    return finished
+
+
+def _across_bands(tops: DataFrame, crossings: DataFrame) -> DataFrame:
+    """The whole totals of the nodes that open bands, from their totals within them and a row for each member.
+
+    Each such node below another is counted once, on the path of its lowest member.
+    """
+    summed = _TOTALS[1:]
+    own = tops.select(F.col("conv_id").alias("member"), "depth", *summed)
+    below = Window.partitionBy("member").orderBy(F.desc("depth"))
+    paths = crossings.join(own, ["member", "depth"], "left")
+    paths = paths.withColumns({name: F.sum(name).over(below) for name in summed})
+    return paths.groupBy(*_NODE, "parent_conv_id").agg(*(F.sum(name).alias(name) for name in summed))
 
 
 def _with_totals_of(children: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -146,7 +204,7 @@ def _pass_totals_up(folder_uri: str, queue_entries: int, batches: Batches) -> Ba
         for conv_id, depth, parent, stage, parent_stage, n_children, n_leaves, saved in nodes:
             for _, _, leaves_below, saved_below in queue.pop_below((-depth, conv_id + 1)):
                 n_children, n_leaves, saved = n_children + 1, n_leaves + leaves_below, saved + saved_below
-            n_leaves = max(n_leaves, 1)
+            n_leaves = n_leaves if n_children else 1
             if parent_stage == stage:
                 queue.push((1 - depth, parent, n_leaves, saved))
             totals.append((n_children, n_leaves, saved))

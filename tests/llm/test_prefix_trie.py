@@ -7,6 +7,7 @@ from hashlib import sha256
 
 import pytest
 
+from clausemill.llm.grouping import with_row_numbers
 from clausemill.llm.prefix_trie import build_prefix_trie
 from clausemill.llm.spilling_queue import SpillingQueue
 from clausemill.sources.tables import constant_table
@@ -82,6 +83,28 @@ def test_a_common_greeting_does_not_make_a_large_piece(spark):
     assert max(size for _, size in rows_of(nodes.groupBy("piece").count())) < 8 * 7 < nodes.count() / 10
 
 
+def test_long_conversations_are_cut_into_bands_and_equal_brute_force(spark):
+    # They end and branch just above, at and just below the edges of bands, and meet again in equal turns.
+    long = [("u", "x" * (n % 5)) for n in range(400)]
+    conversations = chats(60) | {7: long, 8: long, 9: [("v", "other"), *long[1:]]}
+    conversations |= {-n: long[:n] for n in (3, 4, 5, 11, 12)}
+    conversations |= {100 + n: [*long[:n], ("v", "aside"), *long[n + 1 : 30]] for n in (2, 3, 4, 7, 8, 9)}
+    trie = build_prefix_trie(table(spark, as_rows(conversations)[::-1]), piece_branches=9, band_levels=4)
+    assert rows_of(trie.with_end_digests()) == brute_force(conversations)
+    nodes = spark.read.parquet(*trie.ends.inputFiles()).where("member = conv_id")
+    assert max(size for _, size in rows_of(nodes.groupBy("piece").count())) < 9 * 4
+
+
+def test_a_conversation_of_one_repeated_row_is_numbered_by_many_tasks(spark):
+    rows = constant_table(spark, [(1, 0, "u", "x")] * 2000 + [(2, 5, "u", "b"), (2, None, "u", "a")], SCHEMA)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_row_numbers(rows, "conv_id", ["turn"], task_rows=100)
+    expected = [(1, n + 1, "x") for n in range(2000)] + [(2, 1, "a"), (2, 2, "b")]
+    assert rows_of(numbered, "conv_id", "number", "text") == expected
+    shares = spark.read.parquet(*(path for path in numbered.inputFiles() if "/numbered-" in path))
+    assert max(size for _, size in rows_of(shares.groupBy("share").count())) < 500
+
+
 def test_odd_conversations(spark):
     rows = [(1, 0, "a", "b"), (1, None, None, None), (2, 5, "", ""), (2, 6, "a", "b"), (2, 6, "a", "b")]
     rows += [(3, 0, "a:", "b"), (4, 0, "a", ":b"), (5, 0, "u", LONG_TEXT), (6, 0, "u", LONG_TEXT), (None, 0, "u", "x")]
