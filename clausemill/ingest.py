@@ -12,6 +12,7 @@ from clausemill.functions.identifiers import is_firm_folder
 from clausemill.operators.archive import listed_files
 from clausemill.operators.failures import FAILURE_SCHEMA, log_failures, unreadable_files
 from clausemill.sources import ingested, tree
+from clausemill.sources.filesystem import SparkPath
 from clausemill.sources.name_file import NAME_COLUMN, load_name_file
 from clausemill.sources.tables import check_apart, check_replaceable, constant_table, table_path, write_table
 from clausemill.sources.workspace import materialize, materialize_measuring
@@ -19,6 +20,8 @@ from clausemill.sources.workspace import materialize, materialize_measuring
 logger = logging.getLogger(__name__)
 
 _FILE_SCHEMA = "path string, folder_cik string, role string, content binary, header string, error string"
+_COMPLETIONS = {"attachments": ingested.completed_attachments, "envelopes": ingested.completed_envelopes}
+_LOOKUP_TABLES = "firm_map", "filing_index"
 
 
 @dataclass(frozen=True)
@@ -83,6 +86,28 @@ def ingest(
     return IngestResult(ingested.stored_files(files, envelopes), failures, n_firms, n_unreadable, names.error)
 
 
+def adopt_tables(spark: SparkSession, source_dir: str, data_dir: str) -> dict[str, DataFrame]:
+    """Copies an archive that exists only as tables into `data_dir`, with the columns that `ingest` would have added.
+
+    From then on, the jobs that identify firms or check downloads read none of its documents. Every row is kept, and
+    none is shuffled. The source may mix ingested and plain files, as after another tool has appended to it. `firm_map`
+    and `filing_index` are copied too if they are there. Returns the written tables by name.
+
+    A missing table of attachments or envelopes raises, as does a target that overlaps a source table. Nothing is
+    written then.
+    """
+    sources = {name: table_path(source_dir, name) for name in (*_COMPLETIONS, *_LOOKUP_TABLES)}
+    lookups = (name for name in _LOOKUP_TABLES if SparkPath(spark, sources[name]).exists())
+    tables = {name: spark.read.parquet(sources[name]) for name in lookups}
+    for name, completed in _COMPLETIONS.items():
+        tables[name] = completed(ingested.read_stored(spark, sources[name], name))
+    paths = {name: table_path(data_dir, name) for name in tables}
+    for path in paths.values():
+        check_apart(spark, path, *sources.values())
+        check_replaceable(spark, path, is_input=True)
+    return {name: write_table(rows, paths[name], is_input=True) for name, rows in tables.items()}
+
+
 def _read_tree(folders: DataFrame, root: str, listed_only: bool) -> tuple[DataFrame, DataFrame]:
     """The files in the filings, and the submission files, from one listing of the filings."""
     listing = tree.list_files(folders, root)

@@ -3,15 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clausemill.functions.identifiers import file_path
 from clausemill.incremental.archive import StoredArchive
 from clausemill.incremental.batches import BatchedRun
 from clausemill.incremental.dataset import StoredDataset
+from clausemill.ingest import adopt_tables
 from clausemill.rules import DEFAULT_RULES, Rules
 from clausemill.sources.tables import read_corpus, read_table
 from clausemill.sources.workspace import scratch_path
 
 
+def ingest_tables(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Stores the archive's tables again with headers apart, and lists each row's `role`, `header` and read `error`.
+
+    `stored_in` names the row's table. Jobs that need only headers read no document from the tables under `output`.
+    """
+    tables = adopt_tables(spark, data_dir, output or scratch_path(spark, "tables"))
+    columns = "folder_cik", "role", "header", "error"
+    files = tables["attachments"].select(F.lit("attachments").alias("stored_in"), file_path(), *columns)
+    return files.union(tables["envelopes"].select(F.lit("envelopes"), "path", *columns))
+
+
 def merge_redownloads(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Applies the redownloads to the stored archive, and reports the `action` taken on every file.
 

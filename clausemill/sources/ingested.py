@@ -53,12 +53,21 @@ def read_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(f"{SCHEMAS[name]}, {_ADDED_COLUMNS[name]}").parquet(path)
 
 
+def completed_attachments(files: DataFrame) -> DataFrame:
+    """Attachments of `read_stored` with all that `ingest` adds. A recorded cause of a failed read is kept."""
+    return attachment_rows(files.withColumn("error", read_error("content")))
+
+
+def completed_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Envelopes of `read_stored` with all that `ingest` adds. Recorded causes and original bytes are kept."""
+    return envelopes.withColumns({"role": _envelope_role(), "header": header_text("raw"), "error": read_error("raw")})
+
+
 def read_headers(spark: SparkSession, path: str) -> DataFrame:
     """Each envelope of a table as (path, folder_cik, role, header, error). If it was ingested, `raw` stays unread."""
     envelopes = read_stored(spark, path, "envelopes")
     if not _is_ingested(envelopes):
-        derived = {"role": _envelope_role(), "header": header_text("raw"), "error": read_error("raw")}
-        envelopes = envelopes.withColumns(derived)
+        envelopes = completed_envelopes(envelopes)
     return envelopes.select("path", "folder_cik", "role", "header", "error")
 
 

@@ -10,18 +10,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
 from clausemill import BuildConfig, build, runner
 from clausemill.cli import main
-from clausemill.ingest import ingest
+from clausemill.ingest import adopt_tables, ingest
 from clausemill.plans import JOBS
 from clausemill.sources import file_tasks, name_file
-from clausemill.sources.ingested import read_headers
+from clausemill.sources.ingested import read_headers, stored_files
 from clausemill.sources.name_file import load_name_file
 from clausemill.sources.tables import table_path
 from tests.support import (
     arrow_table,
     clause,
+    configured,
     document,
     envelope,
     files_under,
@@ -281,3 +283,26 @@ def test_a_failing_cluster_is_not_taken_for_a_bad_name_file(spark, tmp_path, mes
     failure = Py4JJavaError("", spark._jvm.org.apache.spark.SparkException(message, getattr(spark._jvm, cause)()))
     with patch.object(name_file, "_read_lines", side_effect=failure), pytest.raises(Py4JJavaError):
         load_name_file(spark, str(tmp_path))
+
+
+def test_adopted_tables_identify_firms_without_reading_documents(spark, plain_dir, tmp_path):
+    adopted = str(tmp_path / "adopted")
+    JOBS["ingest_tables"](spark, plain_dir, output=adopted)
+    for name in ("header_cik", "header_name", "download_gaps"):
+        assert rows_of(JOBS[name](spark, adopted)) == rows_of(JOBS[name](spark, plain_dir))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "raw:string" in plan_of(JOBS["header_name"](spark, plain_dir))
+        assert "raw:string" not in plan_of(JOBS["header_name"](spark, adopted))
+
+
+def test_adopting_ingested_tables_keeps_their_bytes_and_the_causes_of_failed_reads(spark, landed, tmp_path):
+    tables = adopt_tables(spark, landed[0], str(tmp_path))
+    assert rows_of(stored_files(tables["attachments"], tables["envelopes"])) == rows_of(landed[1].files)
+
+
+def test_adopting_writes_nothing_over_its_source_or_without_one(spark, plain_dir, tmp_path):
+    with pytest.raises(ValueError, match="overlaps"):
+        adopt_tables(spark, plain_dir, plain_dir)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        adopt_tables(spark, str(tmp_path / "missing"), str(tmp_path / "adopted"))
+    assert list(tmp_path.iterdir()) == []
