@@ -55,6 +55,12 @@ class ShingleSets:
         pairs = zip(*(np.split(sets.hashes, sets.offsets[1:-1]) for sets in (self, other)), strict=True)
         return np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in pairs])
 
+    def differences(self, other: ShingleSets) -> ShingleSets:
+        """The shingles that only one has, of each set and the other block's set in the same row."""
+        pairs = zip(*(np.split(sets.hashes, sets.offsets[1:-1]) for sets in (self, other)), strict=True)
+        rows = [np.setxor1d(a, b, assume_unique=True) for a, b in pairs]
+        return ShingleSets(np.concatenate(rows), offsets_of(list(map(len, rows))))
+
     def parities(self) -> np.ndarray:
         """A row of bits for each set, of which each shingle flips one. Sets differ at least as much as their rows."""
         n_bits = 64 * PARITY_WORDS

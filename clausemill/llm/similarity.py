@@ -6,8 +6,10 @@
 3. Each node is compared with the most typical node that it meets. This joins a group of near copies, however
    large, with one comparison per member. A group that was misled by a neighbouring one tries again on its own.
 4. Nodes that meet but are still apart are compared as well, so no link that matters is missed. Parities of a few
-   bits per shingle rule out nearly all of these pairs before their texts are moved. In a crowd, such as texts on one
-   template, those with too many shingles of their own to link with each other are not even paired.
+   bits per shingle rule out nearly all of these pairs before their texts are moved.
+5. A crowd, such as a group with the texts that narrowly miss it, or texts on one template, is not compared pair by
+   pair. Its nodes are described by how they differ from what is usual there, and meet only if they have so many of
+   these differences in common that they could link.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from clausemill.sources.workspace import compacted, materialize, materialize_mea
 
 _HOT_IN_BATCH = 8
 _SLICE_NODES = 256
+_GROUP_NODES = 2
 _CROWD_NODES = 16
 _CROWD_COMPONENTS = 64
 _MIN_PROGRESS = 0.1
@@ -179,19 +182,21 @@ def _join_leaders(buckets: DataFrame, percent: int, verify: Verifier) -> DataFra
 def _join_the_rest(buckets: DataFrame, components: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Completes the components by comparing, in each bucket, the nodes outside its main component with the others.
 
-    A crowded bucket is cut into slices, so that many tasks share its comparisons.
+    Buckets that hold a group or many components are first replaced by finer ones, which lead to the same components:
+    each node meets the centre of its crowd, and the nodes with which it has enough differences in common.
     """
     placed = lookup(buckets, components, "id").withColumn("component", F.coalesce("component", "id"))
-    makeup = placed.groupBy("bucket", "component").count().groupBy("bucket")
-    n_slices = F.ceil(F.sum("count") / _SLICE_NODES).alias("n_slices")
-    mixed = makeup.agg(F.expr("max(struct(count, component)).component AS main"), n_slices, F.count("*").alias("n"))
     node = F.struct("component", "id", "size", "parity").alias("node")
-    in_crowd = ((F.col("n") > _CROWD_COMPONENTS) & (F.col("component") != F.col("main"))).alias("in_crowd")
-    unsettled = lookup(placed, mixed.where("n > 1"), "bucket", "inner")
-    unsettled = unsettled.select("bucket", "main", "n_slices", in_crowd, F.lit(False).alias("is_loner"), node)
+    in_crowd = (F.col("n_main") > _GROUP_NODES) | (F.col("n_components") > _CROWD_COMPONENTS)
+    unsettled = _mixed_buckets(placed.select("bucket", node, F.lit(False).alias("is_loner")), in_crowd)
     unsettled, has_crowds = materialize_measuring(unsettled, F.bool_or("in_crowd"), "unsettled")
-    meetings = _meetings(_mark_loners(unsettled, texts, width, percent) if has_crowds else unsettled)
-    pairs = meetings.where(F.expr("b.component = main OR a.component < b.component") & _may_link(percent))
+    if has_crowds:
+        unsettled = materialize(_with_pivots(unsettled), "pivots")
+        variants = _with_centres(_variants(unsettled.dropna(subset="pivot"), texts, width), percent)
+        at_centres = variants.selectExpr("variant AS bucket", "explode(array(node, centre)) AS node", "false is_loner")
+        finer = materialize(compacted(_difference_buckets(variants, percent).unionByName(at_centres)), "finer")
+        unsettled = unsettled.where("pivot IS NULL").drop("pivot").unionByName(_mixed_buckets(finer, F.lit(True)))
+    pairs = _meetings(unsettled).where(F.expr("b.component = main OR a.component < b.component") & _may_link(percent))
     pairs = pairs.selectExpr(
         "least(a.id, b.id) AS a",
         "greatest(a.id, b.id) AS b",
@@ -204,6 +209,23 @@ def _join_the_rest(buckets: DataFrame, components: DataFrame, texts: DataFrame,
     return lookup(named, merged, "component").selectExpr("id", "coalesce(lowest, component) AS component").distinct()
 
 
+def _mixed_buckets(placed: DataFrame, in_crowd: Column) -> DataFrame:
+    """The rows of the buckets that hold several components, of which the `main` one has the most nodes there.
+
+    A large bucket is cut into slices, so that many tasks share its comparisons.
+    """
+    counts = F.count("*").alias("count"), F.count_if("is_loner").alias("n_loners")
+    makeup = placed.groupBy("bucket", "node.component").agg(*counts).groupBy("bucket")
+    mixed = makeup.agg(
+        F.expr("max(struct(count, component)).component AS main"),
+        F.max("count").alias("n_main"),
+        F.sum("count").alias("n_nodes"),
+        F.count("*").alias("n_components"),
+        F.ceil(F.expr("sum(count - n_loners)") / _SLICE_NODES).alias("n_slices"),
+    )
+    return lookup(placed, mixed.where("n_components > 1"), "bucket", "inner").withColumn("in_crowd", in_crowd)
+
+
 def _meetings(unsettled: DataFrame) -> DataFrame:
     """Each node `a` outside the main component of a bucket, with each node `b` there, unless both are loners."""
     kinds = "explode(if(in_crowd AND NOT is_loner, array(false, true), array(false))) AS kind"
@@ -213,30 +235,88 @@ def _meetings(unsettled: DataFrame) -> DataFrame:
     return outsiders.join(members, ["bucket", "slice", "kind"])
 
 
-def _mark_loners(unsettled: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Sets `is_loner` for the nodes in crowds whose own shingles exceed their half of what a link tolerates.
+def _with_pivots(unsettled: DataFrame) -> DataFrame:
+    """Gives a `pivot` to each bucket with half or more of its nodes in crowds: the ID of a text that resembles them.
 
-    A shingle is a node's own if no other component in any crowd has it. So two loners that are apart cannot link.
+    That is the leader of a group that holds most of the bucket. Other buckets take the largest group that any of
+    their nodes meets, so that a node has few pivots. The choice bears only on the cost, not on the links.
     """
+    largest = unsettled.where("in_crowd").groupBy("node.id").agg(F.expr("max(struct(n_main, main)) AS largest"))
+    nodes = unsettled.selectExpr("bucket", "node.id", "if(in_crowd AND 2 * n_main > n_nodes, main, null) AS leader")
+    pivot = F.expr("if(2 * count(largest) >= count(*), coalesce(max(leader), max(largest).main), null) AS pivot")
+    return lookup(unsettled, lookup(nodes, largest, "id").groupBy("bucket").agg(pivot), "bucket")
+
+
+def _variants(crowded: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Each text around a pivot, with its `differences` from the set of shingles that most of those texts have."""
+
+    def compare(ones: pa.Array, others: pa.Array) -> list:
+        sets = ShingleSets.of(ones, width)
+        differences = sets.differences(ShingleSets.of(others, width))
+        parities = as_lists(sets.parities().ravel(), np.arange(len(ones) + 1) * PARITY_WORDS)
+        return [sets.sizes, parities, as_lists(differences.hashes.view(np.int64), differences.offsets)]
+
+    crowds = materialize(compacted(crowded.select("pivot", "node").distinct()), "crowds")
+    pivots = texts.join(broadcast_if_small(crowds.selectExpr("pivot AS id").distinct()), "id", "left_semi")
+    pivots = pivots.groupBy(F.col("id").alias("pivot")).agg(F.min("text").alias("pivot_text"))
+    both = lookup(lookup(crowds.select("*", "node.id"), texts, "id", "inner"), pivots, "pivot", "inner")
+    schema = "size bigint, parity array<bigint>, differences array<bigint>"
+    compared = with_fields(both, computed(compare, schema, F.col("text"), F.col("pivot_text")))
+    # An ID can have several texts, and each goes with its own profile.
+    compared = compared.where("size = node.size AND parity = node.parity")
+    compared = compared.selectExpr("pivot", "node", "xxhash64(pivot, id, text) AS variant", "differences")
+    compared = materialize(compacted(compared), "differences")
+
+    counts = compared.selectExpr("pivot", "explode(differences) AS shingle").groupBy("pivot", "shingle").count()
+    counts = lookup(counts, compared.groupBy("pivot").agg(F.count("*").alias("n_texts")), "pivot", "inner")
+    usual = counts.where("2 * count > n_texts").groupBy("pivot").agg(F.collect_list("shingle").alias("usual"))
+    unusual = "coalesce(concat(array_except(differences, usual), array_except(usual, differences)), differences)"
+    return lookup(compared, usual, "pivot").selectExpr("pivot", "node", "variant", f"{unusual} AS differences")
+
+
+def _with_centres(variants: DataFrame, percent: int) -> DataFrame:
+    """Adds the `excess` of each text's differences over its half of what a link tolerates, and its pivot's `centre`.
+
+    Differences that two texts have in common cancel. With k of them, they link exactly if their excesses add up to at
+    most 2k(100 + percent). So a text that needs none to link with some other also links with the centre, the node of
+    least excess. From here on it counts towards the centre's `component`.
+    """
+    excess = F.expr(f"bigint(size(differences)) * {100 + percent} - node.size * {100 - percent}")
+    variants = materialize(variants.withColumn("excess", excess), "variants")
+    centres = variants.groupBy("pivot").agg(F.expr("min(struct(excess, node)) AS best"))
+    centres = materialize(compacted(centres.selectExpr("pivot", "best.excess lowest", "best.node centre")), "centres")
+    component = F.expr("if(excess + lowest <= 0, centre.component, node.component)")
+    centred = lookup(variants, centres, "pivot", "inner").withColumn("component", component)
+    return centred.withColumn("is_central", F.expr("component = centre.component"))
+
+
+def _difference_buckets(variants: DataFrame, percent: int) -> DataFrame:
+    """A bucket for each difference that components share, with the nodes that could link if it is their rarest.
 
-    def list_shingles(batches: Batches) -> Batches:
-        for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
-            sets = ShingleSets.of(rows["text"], width)
-            yield rows.drop_columns("text").take(owners(sets.offsets)).append_column("shingle", sets.hashes.view("i8"))
-
-    crowds = unsettled.where("in_crowd").select("node.id", "node.component", "node.size").distinct()
-    crowds = materialize(compacted(crowds), "crowds")
-    crowded = texts.join(broadcast_if_small(crowds), "id")
-    shingles = crowded.mapInArrow(list_shingles, "id bigint, component bigint, size bigint, shingle bigint")
-    shared = shingles.groupBy("shingle").agg(F.expr("min(component) != max(component) AS is_shared")).where("is_shared")
-    shared = materialize(compacted(shared.select("shingle")), "shared-shingles")
-    own = lookup(shingles, broadcast_if_small(shared), "shingle", "left_anti")
-    loners = own.groupBy("id", "size").agg(F.count("*").alias("n_own")).where(~_is_tolerable("n_own", "size", percent))
-    # The texts of one ID are counted together, which says nothing about each.
-    loners = loners.join(crowded.groupBy("id").count().where("count > 1"), "id", "left_anti")
-    loners = broadcast_if_small(materialize(compacted(loners.selectExpr("id", "true AS has_own")), "loners"))
-    marked = lookup(unsettled.withColumn("id", F.col("node.id")), loners, "id")
-    return marked.withColumn("is_loner", F.expr("in_crowd AND has_own IS NOT NULL"))
+    All nodes rank differences alike. If two meet at their rarest common one, they have at most those in common that
+    either has left from there on, which leaves each only so much `room` for the other's excess. A loner has less room
+    than excess, so two loners need not meet. Differences with the same holders are one bucket.
+    """
+    listed = variants.select("pivot", "variant", "component", "is_central", "excess", F.explode("differences"))
+    listed = listed.withColumn("difference", F.xxhash64("pivot", "col")).drop("pivot", "col")
+    holders = listed.groupBy("difference").agg(
+        F.expr("min(component) != max(component) AS is_shared"),
+        F.count("*").alias("crowd"),
+        F.bit_xor("variant").alias("bucket"),
+        F.min("excess").alias("least"),
+        F.expr("min(excess) FILTER (WHERE NOT is_central) AS least_outside"),
+    )
+    n_left = F.count("*").over(Window.partitionBy("variant").orderBy(F.desc("crowd"), "bucket"))
+    ranked = lookup(listed, holders.where("is_shared"), "difference", "inner")
+    ranked = ranked.withColumn("room", 2 * n_left * (100 + percent) - F.col("excess"))
+    needed = ranked.where("room >= if(is_central, least_outside, least)")
+    needed = needed.selectExpr("variant", "bucket", "excess", "room", "room < excess AS is_loner").distinct()
+    needed = materialize(compacted(needed), "needed-differences")
+    partners = needed.where("NOT is_loner").groupBy("bucket")
+    partners = partners.agg(F.min("excess").alias("least"), F.max("room").alias("most_room"))
+    needed = lookup(needed, partners, "bucket", "inner").where("room >= least AND excess <= most_room")
+    nodes = variants.select("variant", F.col("node").withField("component", F.col("component")).alias("node"))
+    return lookup(needed, nodes, "variant", "inner").select("bucket", "node", "is_loner")
 
 
 def _may_link(percent: int) -> Column:

@@ -134,6 +134,44 @@ def test_the_links_in_a_crowd_on_one_template_equal_brute_force(spark):
     assert rows_of(similarity_components(documents(spark, rows), 4, 85)) == expected
 
 
+def reworded(text, n_words, draw, n_choices=10**9):
+    words = text.split()
+    for place in draw.sample(range(len(words)), n_words):
+        words[place] = f"edit{draw.randrange(n_choices)}"
+    return " ".join(words)
+
+
+def test_texts_that_narrowly_miss_a_group_are_not_paired_with_all_its_members(spark, monkeypatch):
+    meetings, n_met = similarity._meetings, []
+
+    def count_meetings(unsettled):
+        n_met.append(meetings(unsettled).count())
+        return meetings(unsettled)
+
+    monkeypatch.setattr(similarity, "_meetings", count_meetings)
+    draw, original = random.Random(1), prose("original", 400)
+    for n_texts in (200, 800):
+        rows = list(enumerate([original, *(reworded(original, 11 if n % 2 else 4, draw) for n in range(n_texts))]))
+        expected = components_by_brute_force(rows, 5, 80)
+        assert 0.4 * n_texts < len({row[2] for row in expected}) < 0.6 * n_texts
+        assert rows_of(similarity_components(documents(spark, rows), 5, 80)) == expected
+    assert n_met[1] <= 4 * n_met[0]
+
+
+def test_links_that_rest_on_common_edits_equal_brute_force(spark):
+    draw, texts = random.Random(1), []
+    for size in (40, 120, 400):
+        drafts = [reworded(prose(size, size), draw.randint(1, size // 30 + 1), draw, 2) for _ in range(120)]
+        texts += [*drafts, *(edited(draw.choice(drafts), draw.randint(1, size // 25 + 1), draw) for _ in range(120))]
+        texts += [draft[: len(draft) * draw.randint(80, 99) // 100] for draft in drafts[:40]]
+    rows = list(enumerate(texts))
+    expected = components_by_brute_force(rows, 5, 80)
+    assert 100 < len({row[2] for row in expected}) < len(expected) - 100
+    # Further texts under the same IDs, with the same shingles.
+    twins = [(doc_id, text.upper()) for doc_id, text in rows[::7]]
+    assert rows_of(similarity_components(documents(spark, rows + twins), 5, 80)) == sorted(expected + expected[::7])
+
+
 def test_the_threshold_itself_links_and_one_row_of_each_group_stays(spark):
     words = [f"w{n}" for n in range(24)]
     at_threshold = [(2, " ".join(words)), (1, " ".join(words[:20]))]
